@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.keys import content_digest
-from tiffin.operators.dedupe import dedupe_content
+from tiffin.operators.dedupe import dedupe_content, first_per_key
 from tiffin.operators.shred import shred
 from tiffin.sources.feeds import OUTBOX
 
@@ -79,3 +79,12 @@ def bonus_lines(events: DataFrame) -> DataFrame:
     )
     lines = entries.select("*", "line.*").drop("line")
     return lines.where("product_id IS NOT NULL AND bonus_payment >= 0 AND bonus_grant >= 0")
+
+
+def digested_lines(rows: DataFrame) -> DataFrame:
+    """The bonus lines of a batch of sound outbox rows, keyed by ``event_digest`` and ``line_no``.
+
+    A replay within the batch gives no lines, and one in a later batch gives the same keys.
+    """
+    transactions = with_digest(rows.where(F.col("event_type") == TRANSACTION))
+    return bonus_lines(first_per_key(transactions, ["event_digest"], ["id"]))

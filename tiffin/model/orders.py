@@ -27,21 +27,16 @@ def flatten_orders(documents: DataFrame) -> DataFrame:
     price times quantity and is null for an order without items.
     """
     ids, prices, quantities = (F.col(f"order_items.{name}") for name in ("id", "price", "quantity"))
-    return documents.select(
-        F.col("order_id").alias("order_key"),
-        "seq",
-        "fetched_at",
-        "order_date",
-        "update_ts",
-        "final_status",
-        F.col("restaurant.id").alias("restaurant_id"),
-        F.col("order_user.id").alias("user_id"),
-        F.arrays_zip(ids, prices, quantities).cast(ITEMS).alias("items"),
-        list_total(prices, quantities).alias("order_sum"),
-        "statuses",
-        "cost",
-        "payment",
+    flat = documents.withColumns(
+        {
+            "order_key": F.col("order_id"),
+            "restaurant_id": F.col("restaurant.id"),
+            "user_id": F.col("order_user.id"),
+            "items": F.arrays_zip(ids, prices, quantities).cast(ITEMS),
+            "order_sum": list_total(prices, quantities),
+        }
     )
+    return flat.drop("order_id", "restaurant", "order_user", "order_items")
 
 
 def order_states(order_feed: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.times import OPEN_END, at
 from tiffin.operators.dedupe import latest_per_key
+from tiffin.operators.joins import lookup
 from tiffin.operators.ordered import over_earlier_rows
 
 
@@ -34,11 +35,25 @@ def merge_versions(
     A late version splits the interval that it falls in. Of two versions with the same start, the
     one with the greater ``revision`` stays.
     """
-    touched = history.join(changes.select(*key).distinct().hint("rebalance"), list(key), "semi")
+    touched = lookup(history, changes.select(*key).distinct(), list(key), "semi")
     versions = changes.unionByName(touched.select(*changes.columns))
     return close_intervals(latest_per_key(versions, [*key, "active_from"], [revision]), key)
 
 
+def overtaken_rows(
+    rows: DataFrame, changes: DataFrame, key: str, time: str, version_start: str
+) -> DataFrame:
+    """The rows whose point-in-time join may come out differently after ``changes``.
+
+    ``changes`` has the ``key`` and ``active_from`` of versions that were added, replaced or
+    removed. They matter to rows from their start on, and to rows that are older than the version
+    they were given, which starts at ``version_start``.
+    """
+    earliest = changes.groupBy(key).agg(F.min("active_from").alias("_since"))
+    affected = lookup(rows, earliest, key).where(f"{time} >= _since OR {time} < {version_start}")
+    return affected.drop("_since")
+
+
 def compact_runs(
     versions: DataFrame, key: Sequence[str], compared: Sequence[str], carried: Sequence[str] = ()
 ) -> DataFrame:

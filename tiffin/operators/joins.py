@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.dedupe import latest_per_key
 from tiffin.operators.ordered import group_sizes, over_earlier_rows
+from tiffin.storage.folders import materialize
 
 # Up to this many versions of a key, or steps of a scale, a row is simply compared with each.
 SHORT_HISTORY = 128
@@ -50,8 +51,12 @@ def mark_missing_parents(rows: DataFrame, parents: Mapping[str, DataFrame]) -> D
 
 
 def ready_and_held(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those whose ``waiting_for`` is empty and those to retry in a later load."""
-    return marked.where("size(waiting_for) = 0"), marked.where("size(waiting_for) > 0")
+    """Split rows into those whose ``waiting_for`` is empty and those to retry in a later load.
+
+    The rows are computed once, and both parts read the stored copy.
+    """
+    stored = materialize(marked)
+    return stored.where("size(waiting_for) = 0"), stored.where("size(waiting_for) > 0")
 
 
 def join_as_of(rows: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:

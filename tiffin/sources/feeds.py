@@ -26,6 +26,8 @@ from tiffin.operators.rules import (
 )
 from tiffin.operators.shred import shred
 
+SYSTEMS = ("orders", "bonuses", "deliveries")
+
 
 @dataclass(frozen=True)
 class Source:
