@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,9 +59,10 @@ def with_courier_month(delivered: DataFrame) -> DataFrame:
     return delivered.select("*", *year_and_month("order_date", "settlement"))
 
 
-def monthly_payouts(delivered: DataFrame, terms: Terms = STANDARD_TERMS) -> DataFrame:
-    """The ledger without names, from delivered orders that have their courier month."""
-    key = list(COURIER_LEDGER.key)
+def monthly_payouts(
+    delivered: DataFrame, terms: Terms = STANDARD_TERMS, key: Sequence[str] = COURIER_LEDGER.key
+) -> DataFrame:
+    """The ledger's figures for each ``key``, from delivered orders with their courier month."""
     total, tips = F.col("orders_total_sum"), F.col("courier_tips_sum")
     rating = (F.col("rate_sum"), F.col("orders_count"))
     if terms.minimum_per_order:
@@ -73,7 +76,7 @@ def monthly_payouts(delivered: DataFrame, terms: Terms = STANDARD_TERMS) -> Data
     if terms.minimum_per_order:
         # The month's rating is joined back; a window would give a busy courier to one task.
         earning = tiered_payout(to_money(F.col("order_sum")), *rating, terms.tiers)
-        rated = lookup(delivered, months, key)
+        rated = lookup(delivered, months, list(key))
         months = rated.groupBy(*months.columns).agg(F.sum(earning).alias("earned"))
     else:
         months = months.withColumn("earned", tiered_payout(total, *rating, terms.tiers))

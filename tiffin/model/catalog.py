@@ -34,6 +34,12 @@ def restaurant_versions(documents: DataFrame) -> DataFrame:
     return latest_per_key(documents, ["restaurant_id", "active_from"], ["source_seq"])
 
 
+def latest_restaurants(restaurant_feed: DataFrame) -> DataFrame:
+    """The newest version of each restaurant."""
+    documents = restaurant_documents(restaurant_feed)
+    return latest_per_key(documents, ["restaurant_id"], ["active_from", "source_seq"])
+
+
 def menu_entries(documents: DataFrame) -> DataFrame:
     """One row per menu entry, with its position ``entry_no`` and the columns of its document."""
     entries = documents.select("*", F.posexplode("menu").alias("entry_no", "entry"))

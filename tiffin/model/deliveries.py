@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
-from tiffin.model.orders import IS_CLOSED
+from tiffin.model.orders import payable_orders
 from tiffin.operators.dedupe import first_per_key, latest_per_key
 from tiffin.operators.joins import lookup
 from tiffin.sources.feeds import COURIERS, DELIVERIES
@@ -12,6 +12,8 @@ from tiffin.sources.feeds import COURIERS, DELIVERIES
 # Of several deliveries of one order the last counts; the id settles equal times.
 DELIVERY_PRECEDENCE = ("delivery_ts", "delivery_id")
 
+IS_LOW_RATING = "rate <= 3"
+
 
 def courier_records(courier_feed: DataFrame) -> DataFrame:
     """Every sound entry of every pull of the courier list."""
@@ -49,11 +51,11 @@ def last_delivery_per_order(deliveries: DataFrame) -> DataFrame:
 
 def delivered_orders(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each closed order that has items, with the delivery that counts for it."""
-    payable = orders.where(IS_CLOSED).where("order_sum IS NOT NULL")
+    payable = payable_orders(orders).select("order_key", "order_date", "order_sum")
     counted = last_delivery_per_order(deliveries).select(
         "order_key", "delivery_id", "courier_id", "delivery_ts", "rate", "tip_sum"
     )
-    return payable.select("order_key", "order_date", "order_sum").join(counted, "order_key")
+    return payable.join(counted, "order_key")
 
 
 def mean_rating(rate_sum: Column, rate_count: Column) -> Column:

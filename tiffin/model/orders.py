@@ -54,6 +54,11 @@ def closed_orders(order_feed: DataFrame) -> DataFrame:
     return current_orders(order_feed).where(IS_CLOSED)
 
 
+def payable_orders(orders: DataFrame) -> DataFrame:
+    """The orders that are closed and have items."""
+    return orders.where(IS_CLOSED).where("order_sum IS NOT NULL")
+
+
 def order_items(orders: DataFrame) -> DataFrame:
     """One row per item, with its position ``item_no`` and the columns of its order."""
     items = orders.select("*", F.posexplode("items").alias("item_no", "item"))

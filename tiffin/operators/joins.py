@@ -16,9 +16,9 @@ from tiffin.storage.folders import materialize
 SHORT_HISTORY = 128
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames, matched by column name."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], *, fill_missing: bool = False) -> DataFrame:
+    """The rows of all frames, matched by column name; with ``fill_missing``, gaps become nulls."""
+    return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
 
 
 def lookup(

@@ -56,13 +56,8 @@ def load_order_deliveries(load: Load) -> None:
         "id AS delivery_id", "order_key", "order_id", "courier_id", "courier_key", "rate", "tip_sum"
     )
     facts = payable.join(deliveries, "order_key")
-    load.replace_facts(
-        schema.FCT_ORDER_DELIVERY,
-        facts if load.is_first else materialize(facts),
-        scope,
-        schema.STALE_COURIER_MONTHS,
-        delivered_orders_of,
-    )
+    stale = schema.STALE_COURIER_MONTHS
+    load.replace_facts(schema.FCT_ORDER_DELIVERY, facts, scope, stale, delivered_orders_of)
 
 
 def load_bonus_lines(load: Load) -> None:
@@ -108,9 +103,9 @@ def load_product_sales(load: Load) -> None:
             "order_ts": whole_seconds("order_date"),
         }
     ).select(*schema.FCT_PRODUCT_SALES.schema.names)
-    stale = schema.STALE_RESTAURANT_DAYS
+    table, stale = schema.FCT_PRODUCT_SALES, schema.STALE_RESTAURANT_DAYS
     writes = [
-        partial(load.replace_facts, schema.FCT_PRODUCT_SALES, facts, scope, stale, sales_of),
+        partial(load.replace_facts, table, facts, scope, stale, sales_of, materialized=True),
         partial(load.warehouse[schema.HELD_ITEMS].merge, held, scope, materialized=True),
     ]
     run_together(load.warehouse.spark, writes)

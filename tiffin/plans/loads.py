@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.joins import in_scope, union_all
 from tiffin.plans.warehouse import Warehouse
+from tiffin.storage.folders import materialize
 from tiffin.storage.tables import TableSpec
 
 
@@ -62,11 +63,13 @@ class Load:
         scope: DataFrame | None,
         stale_groups: TableSpec,
         with_group: Callable[[DataFrame], DataFrame],
+        *,
+        materialized: bool = False,
     ) -> None:
-        """Swap the facts in ``scope``, noting first the mart groups of the old and the new ones.
-
-        Unless this is a first load, ``facts`` must be materialized.
-        """
-        if scope is not None:
-            self.note(stale_groups, map(with_group, [in_scope(self.read(spec), scope), facts]))
-        self.warehouse[spec].merge(facts, scope, materialized=scope is not None)
+        """Swap the facts in ``scope``, noting first the mart groups of the old and the new ones."""
+        if scope is None:
+            self.warehouse[spec].merge(facts, scope)
+            return
+        facts = facts if materialized else materialize(facts)
+        self.note(stale_groups, map(with_group, [in_scope(self.read(spec), scope), facts]))
+        self.warehouse[spec].merge(facts, scope, materialized=True)

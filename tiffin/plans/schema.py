@@ -42,6 +42,7 @@ STG_RANKS = TableSpec(
     load_no bigint""",
     key=("id",),
     partitioning=by_hash("id", buckets=1),
+    version=("load_no",),
 )
 
 STG_MEMBERS = TableSpec(
@@ -49,6 +50,7 @@ STG_MEMBERS = TableSpec(
     "id bigint, order_user_id string, load_no bigint",
     key=("id",),
     partitioning=by_hash("id"),
+    version=("load_no",),
 )
 
 STG_EVENTS = TableSpec(
@@ -56,6 +58,7 @@ STG_EVENTS = TableSpec(
     "id bigint, event_ts timestamp_ntz, event_type string, event_value string, load_no bigint",
     key=("id",),
     partitioning=by_month("event_ts"),
+    version=("load_no",),
 )
 
 STG_COURIERS = TableSpec(

@@ -106,18 +106,24 @@ STAGED_SOURCES = tuple(
 
 
 def stage_rows(warehouse: Warehouse, source: Source, rows: DataFrame, load_no: int) -> None:
-    """Upsert one batch of source rows into staging and set its unsound rows aside."""
+    """Upsert the sound rows of one batch into the source's staging table."""
     staging = STAGING_OF[source]
     staged = staging.shape(source.sound(rows)).withColumn("load_no", F.lit(load_no))
     writes = [partial(warehouse[staging.table].upsert, staged)]
     if staging.journal:
         writes.append(partial(warehouse[staging.journal].overwrite_partitions, staged))
+    run_together(warehouse.spark, writes)
+
+
+def _stage_batch(warehouse: Warehouse, source: Source, rows: DataFrame, load_no: int) -> None:
+    stage = partial(stage_rows, warehouse, source, rows, load_no)
     reject = partial(set_aside, warehouse.root, source, rows, load_no)
     if not warehouse.strict:
-        writes.append(reject)
+        run_together(warehouse.spark, [stage, reject])
     elif first := reject().read([load_no]).select(source.position, "reasons").first():
         raise UnsoundBatchError(f"{source.name} row {first[0]} breaks: {', '.join(first[1])}")
-    run_together(warehouse.spark, writes)
+    else:
+        stage()
 
 
 def write_staging(
@@ -131,7 +137,7 @@ def write_staging(
         increment = read_increment(source, sources[source], cursor, until)
         if not increment.row_count:
             return None
-        stage_rows(warehouse, source, increment.rows, load_no)
+        _stage_batch(warehouse, source, increment.rows, load_no)
         return StagedBatch(increment.row_count, Cursor(load_no, increment.last_position, until))
 
     loads = [partial(load, source, cursors[source.name]) for source in sources]

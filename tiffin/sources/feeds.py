@@ -57,7 +57,8 @@ class Source:
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """All rows of the table, with the declared schema."""
-        return spark.read.schema(self.schema).parquet(f"{folder}/{self.name}.parquet")
+        rows = spark.read.schema(self.schema).parquet(f"{folder}/{self.name}.parquet")
+        return rows.selectExpr(*self.schema.names)
 
     def typed(self, rows: DataFrame) -> DataFrame:
         """The rows with their payload, if any, read into typed columns."""

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import at
-from tiffin.sources.feeds import Source
+from tiffin.sources.feeds import Feeds, Source
 from tiffin.storage.cursors import Cursor
 
 # The default cut-offs at which the ready-made queries divide history into successive loads.
@@ -35,10 +36,15 @@ def available(source: Source, until: datetime | None) -> Column:
     return clock.isNotNull() & (clock < at(until))
 
 
-def cut_into_loads(source: Source, rows: DataFrame, cuts: Sequence[datetime]) -> list[DataFrame]:
-    """The rows before the first cut, between successive cuts, and all the rest."""
-    seen = [F.lit(False), *(available(source, until) for until in (*cuts, None))]
-    return [rows.where(now & ~before) for before, now in zip(seen, seen[1:])]
+def cut_into_loads(feeds: Feeds, cuts: Sequence[datetime]) -> list[Feeds]:
+    """The source rows before the first cut, between successive cuts, and all the rest."""
+
+    def between(source: Source, since: datetime | None, until: datetime | None) -> DataFrame:
+        rows = feeds[source].where(available(source, until))
+        return rows if since is None else rows.where(~available(source, since))
+
+    spans = pairwise([None, *cuts, None])
+    return [{source: between(source, *span) for source in feeds} for span in spans]
 
 
 def read_increment(

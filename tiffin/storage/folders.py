@@ -7,10 +7,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from tiffin.session import run_together
+
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -68,3 +71,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch}/{uuid.uuid4().hex}" if scratch else new_folder(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize several independent frames side by side."""
+    return run_together(frames[0].sparkSession, (partial(materialize, rows) for rows in frames))
