@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.sample_data import messy_sources
 from tiffin.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
@@ -17,6 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # Thousands of tiny jobs never repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -44,3 +47,9 @@ def medium_tables() -> str:
 @pytest.fixture(scope="session")
 def large_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def messy_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The folder of small, made-up source tables in which odd rows are the rule."""
+    return messy_sources(seed=1).write(tmp_path_factory.mktemp("messy"))

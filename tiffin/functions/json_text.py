@@ -29,6 +29,11 @@ _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 _NEXT_BARE_NUMBER = rf'\G((?:[^"\d-]++|"{_STRING_BODY}")*+)({_NUMBER})(?!\s*:)'
 
+# Spark reads a bare number as a double and spells it anew. These come through as they were, and
+# the second pattern finds, cheaply, the texts that may hold any other.
+_KEPT_NUMBER = r"(?:0|-?[1-9]\d*+|-?(?!0\.000)\d{1,7}+\.(?:0|\d{0,6}[1-9]))"
+_RESPELLED_NUMBER = rf":(?<!\d:)\s*+(?=[-\d])(?!{_KEPT_NUMBER}\s*+[,}}])"
+
 # The forms that a value's text must have. A time's zone suffix is allowed and ignored.
 _INTEGER_FORM = r"\A-?\d+\z"
 _DECIMAL_FORM = r"\A-?\d+(?:\.\d+)?\z"
@@ -87,10 +92,11 @@ def _text_fields(fields: StructType, *, open_lists: bool) -> StructType:
 def json_texts(text: Column, fields: StructType) -> Column:
     """A struct with the text of each of ``fields``, or null if ``text`` is not one JSON object.
 
-    Fields are scalars or lists of flat objects. Of a repeated key the last counts. Bare numbers
-    are put in quotes first, because Spark would read them as doubles and respell them.
+    Fields are scalars or lists of flat objects. Of a repeated key the last counts. Where Spark
+    would respell a number, the text's numbers are put in quotes first.
     """
-    quoted = F.regexp_replace(text, _NEXT_BARE_NUMBER, '$1"$2"')
+    all_quoted = F.regexp_replace(text, _NEXT_BARE_NUMBER, '$1"$2"')
+    quoted = F.when(text.rlike(_RESPELLED_NUMBER), all_quoted).otherwise(text)
     in_one_pass = _one_object(quoted, _text_fields(fields, open_lists=True))
     lists = [field for field in fields if isinstance(field.dataType, ArrayType)]
     if not lists:

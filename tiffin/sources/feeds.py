@@ -210,3 +210,15 @@ DELIVERIES = _json_feed(
     not_negative("tip_sum:out_of_range", "tip_sum"),
     in_years("delivery_ts:out_of_range", "delivery_ts"),
 )
+
+ALL_SOURCES = (
+    ORDERS,
+    RESTAURANTS,
+    USERS,
+    RANKS,
+    MEMBERS,
+    OUTBOX,
+    COURIERS,
+    DELIVERY_RESTAURANTS,
+    DELIVERIES,
+)
