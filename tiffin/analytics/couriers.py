@@ -89,10 +89,8 @@ def courier_payout_adjustments(
     A month is paid from what was known when ``settlement_day`` of the next month began. All
     months are reconstructed in one pass, rather than by a ledger run for each.
     """
-    shifted = F.date_sub(F.to_date("fetched_at"), settlement_day - 1)
-    spans = _payable_spans(
-        read_feeds(spark, source, LEDGER_SOURCES), F.add_months(month_start(shifted), -1)
-    )
+    settled_in = month_start(F.date_sub(F.to_date("fetched_at"), settlement_day - 1))
+    spans = _payable_spans(read_feeds(spark, source, LEDGER_SOURCES), settled_in)
     month, still_holds = month_start("order_date"), F.col("until").isNull()
     was_paid = (F.col("since") <= month) & (still_holds | (month < F.col("until")))
     views = F.array_compact(F.array(F.when(was_paid, "paid"), F.when(still_holds, "final")))

@@ -25,8 +25,9 @@ def delivery_time_model(
     the hour have been, and the size of the order. Training times are capped at their 97th
     percentile, so that a few stranded orders do not slow a whole restaurant's estimate.
     """
+    deliveries = delivery_examples(spark, source).where("delivery_ts >= order_ts")
     examples = materialize(
-        delivery_examples(spark, source).select(
+        deliveries.select(
             "delivery_id",
             "restaurant_id",
             F.substring_index("address", ",", 1).alias("street"),
