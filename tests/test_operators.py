@@ -19,7 +19,7 @@ from tiffin.functions.times import OPEN_END
 from tiffin.operators.diff import keyed_changes, table_diff
 from tiffin.operators.graph import link_sharers, with_clusters
 from tiffin.operators.history import compact_runs, merge_versions
-from tiffin.operators.joins import SHORT_HISTORY, join_as_of, join_step
+from tiffin.operators.as_of import SHORT_HISTORY, join_as_of, join_step
 from tiffin.operators.ordered import SMALL_GROUP, exact_summary, over_earlier_rows
 from tiffin.operators.paging import keyset_batches, next_ids, offset_pages
 from tiffin.operators.rules import apply_defaults, not_negative, not_null, violations

@@ -17,7 +17,8 @@ from tiffin.model.catalog import (
 from tiffin.model.orders import closed_orders, order_items
 from tiffin.operators.dedupe import latest_per_key
 from tiffin.operators.history import compact_runs, snapshot_changes, with_next_time
-from tiffin.operators.joins import join_as_of, lookup
+from tiffin.operators.as_of import join_as_of
+from tiffin.operators.joins import lookup
 from tiffin.sources.feeds import ORDERS, RESTAURANTS
 from tiffin.sources.increments import MID_FEBRUARY
 from tiffin.storage.folders import materialize

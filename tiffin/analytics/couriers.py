@@ -72,7 +72,7 @@ def _payable_spans(feeds: Feeds, settled_in: Column) -> DataFrame:
         delivery_records(feeds[DELIVERIES]), ["delivery_id"], ["seq"], settled_in
     )
     couriers = first_seen(courier_records(feeds[COURIERS]), "courier_id")
-    pairs = lookup(records, couriers, "courier_id").join(orders, "order_key")
+    pairs = lookup(lookup(records, couriers, "courier_id"), orders, "order_key")
     return pairs.selectExpr(
         *("order_key", "order_date", "order_sum", "courier_id", "rate", "tip_sum"),
         *DELIVERY_PRECEDENCE,

@@ -13,7 +13,7 @@ from tiffin.model.bonuses import BALANCE, EVENT_VERSION, RANK, outbox_events, re
 from tiffin.model.orders import closed_orders, current_users
 from tiffin.operators.dedupe import first_per_key, latest_per_key
 from tiffin.operators.history import compact_runs
-from tiffin.operators.joins import join_step
+from tiffin.operators.as_of import join_step
 from tiffin.operators.ordered import over_earlier_rows
 from tiffin.sources.feeds import MEMBERS, ORDERS, OUTBOX, RANKS, USERS
 from tiffin.storage.folders import materialize

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.model.orders import IS_CLOSED, order_items
-from tiffin.operators.joins import join_as_of
+from tiffin.operators.as_of import join_as_of
 from tiffin.operators.rules import not_null
 
 # What an ordered product needs to count as a sale; a broken rule names what it waits for.

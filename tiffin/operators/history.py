@@ -35,7 +35,7 @@ def merge_versions(
     A late version splits the interval that it falls in. Of two versions with the same start, the
     one with the greater ``revision`` stays.
     """
-    touched = lookup(history, changes.select(*key).distinct(), list(key), "semi")
+    touched = lookup(history, changes.select(*key).distinct(), key, "semi")
     versions = changes.unionByName(touched.select(*changes.columns))
     return close_intervals(latest_per_key(versions, [*key, "active_from"], [revision]), key)
 

@@ -1,20 +1,15 @@
-"""Dimension lookups, existence gates and point-in-time joins."""
+"""Dimension lookups and existence gates."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.dedupe import latest_per_key
-from tiffin.operators.ordered import group_sizes, over_earlier_rows
 from tiffin.storage.folders import materialize
 
-# Up to this many versions of a key, or steps of a scale, a row is simply compared with each.
-SHORT_HISTORY = 128
-
 
 def union_all(frames: Iterable[DataFrame], *, fill_missing: bool = False) -> DataFrame:
     """The rows of all frames, matched by column name; with ``fill_missing``, gaps become nulls."""
@@ -22,20 +17,32 @@ def union_all(frames: Iterable[DataFrame], *, fill_missing: bool = False) -> Dat
 
 
 def lookup(
-    rows: DataFrame, dimension: DataFrame, on: str | list[str] | Column, how: str = "inner"
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: str | Sequence[str],
+    how: str = "inner",
+    condition: str = "true",
 ) -> DataFrame:
-    """Join rows whose keys may be very uneven to a dimension that was computed by that key.
+    """Join rows whose keys may be very uneven to a dimension, adding its other columns.
 
-    Spark splits a hot partition only if both sides come straight from a shuffle, and a freshly
-    aggregated dimension would skip its own. Rebalancing restores it, and lets Spark measure the
-    dimension and broadcast it only if it really is small.
+    Unless the dimension is small enough to broadcast, Spark has to split the hot partitions. It
+    will not if the join shares its shuffle with a step before or after it that groups by the
+    same key. Joining on the key's hash as well gives the join a shuffle of its own.
     """
-    return rows.join(dimension.hint("rebalance"), on, how)
+    own = [key] if isinstance(key, str) else list(key)
+    other = [f"_dimension_{column}" for column in own]
+    equal = [f"hash({', '.join(own)}) = hash({', '.join(other)})"]
+    equal += [f"{left} = {right}" for left, right in zip(own, other)]
+    # Equal values of different types would hash differently.
+    if set(own) - {name for name, _ in set(rows.dtypes) & set(dimension.dtypes)}:
+        raise TypeError(f"Both sides of a lookup need the columns {own}, with the same types")
+    renamed = dimension.withColumnsRenamed(dict(zip(own, other)))
+    return rows.join(renamed, F.expr(" AND ".join([*equal, f"({condition})"])), how).drop(*other)
 
 
 def in_scope(rows: DataFrame, scope: DataFrame | None) -> DataFrame:
     """The rows that match a row of ``scope`` on all its columns; None lets every row through."""
-    return rows if scope is None else rows.join(scope, scope.columns, "left_semi")
+    return rows if scope is None else lookup(rows, scope, scope.columns, "semi")
 
 
 def mark_missing_parents(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
@@ -57,63 +64,3 @@ def ready_and_held(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     stored = materialize(marked)
     return stored.where("size(waiting_for) = 0"), stored.where("size(waiting_for) > 0")
-
-
-def join_as_of(rows: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
-    """Add to each row the version of its key that was in force at ``time``.
-
-    ``versions`` has one row per key and ``active_from``. A row older than all versions of its
-    key gets the latest one, and a row whose key has none gets nulls. No row is repeated.
-
-    Short histories are joined by key with a range condition. That is quadratic for a key with
-    many rows and many versions, so long histories are sorted in among the rows instead.
-    """
-    longest, _ = group_sizes(versions, [key])
-    if longest > SHORT_HISTORY:
-        latest = latest_per_key(versions, [key], ["active_from"]).withColumn("_from", F.lit(None))
-        steps = versions.withColumn("_from", F.col("active_from")).unionByName(latest)
-        return _carry_forward(rows, time, steps, "_from", [key])
-
-    timeline = Window.partitionBy(key).orderBy("active_from")
-    spans = versions.withColumns(
-        {
-            "_first": F.first("active_from").over(timeline),
-            "_next": F.lead("active_from").over(timeline),
-        }
-    ).withColumnRenamed(key, "_key")
-    applies = F.expr(
-        f"""{key} = _key AND CASE WHEN _next IS NULL THEN {time} >= active_from OR {time} < _first
-                                  ELSE {time} >= active_from AND {time} < _next END"""
-    )
-    return lookup(rows, spans, applies, "left").drop("_key", "_first", "_next")
-
-
-def join_step(rows: DataFrame, value: str, steps: DataFrame, threshold: str) -> DataFrame:
-    """Add to each row the step with the greatest ``threshold`` at most ``value``, or nulls.
-
-    ``steps`` has each threshold once. It is broadcast only after counting that it is short.
-    """
-    thresholds = [step[0] for step in steps.select(threshold).take(SHORT_HISTORY + 1)]
-    if len(thresholds) > SHORT_HISTORY:
-        return _carry_forward(rows, value, steps, threshold, [])
-    reached = [F.when(F.col(value) >= bound, bound) for bound in sorted(thresholds, reverse=True)]
-    placed = rows.withColumn(threshold, F.coalesce(*reached, F.lit(None)))
-    return placed.join(F.broadcast(steps), threshold, "left").drop(threshold)
-
-
-def _carry_forward(
-    rows: DataFrame, value: str, steps: DataFrame, start: str, key: Sequence[str]
-) -> DataFrame:
-    """Sort rows and steps together and hand each row the last step at or before it."""
-    carried = [column for column in steps.columns if column not in (*key, start)]
-    step_marks = steps.select(
-        *key, F.col(start).alias("_at"), F.struct(start, *carried).alias("_step")
-    )
-    # A step has no tie-breaker and sorts first; the hash lets rows of one instant be cut apart.
-    row_marks = rows.withColumns({"_at": F.col(value), "_tie": F.xxhash64(*rows.columns)})
-    marks = row_marks.unionByName(step_marks, allowMissingColumns=True)
-    filled = over_earlier_rows(marks, key, ["_at", "_tie"], "max", F.col("_step"), "_found")
-    found = F.when(F.col(value).isNotNull(), F.col("_found"))
-    return filled.where("_tie IS NOT NULL").select(
-        *rows.columns, *(found[column].alias(column) for column in carried)
-    )

@@ -8,6 +8,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tiffin.operators.joins import lookup
 from tiffin.storage.folders import materialize
 
 Aggregate = Literal["sum", "min", "max"]
@@ -98,5 +99,5 @@ def exact_summary(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     running = over_earlier_rows(histogram, key, [value], "sum", F.col("_rows"), "_below")
     below = F.coalesce("_below", F.lit(0))
     holds_middle = (2 * below < F.col("count")) & (2 * (below + F.col("_rows")) >= F.col("count"))
-    middle = running.join(totals.hint("rebalance"), list(key)).where(holds_middle)
+    middle = lookup(running, totals, key).where(holds_middle)
     return middle.select(*key, "count", "sum", "max", F.col(value).alias("median"))

@@ -19,7 +19,8 @@ from tiffin.model.catalog import (
 from tiffin.model.deliveries import last_delivery_per_order
 from tiffin.model.orders import IS_FINISHED, flatten_orders
 from tiffin.operators.history import close_intervals, merge_versions, overtaken_rows
-from tiffin.operators.joins import in_scope, join_as_of, lookup, ready_and_held
+from tiffin.operators.as_of import join_as_of
+from tiffin.operators.joins import in_scope, lookup, ready_and_held
 from tiffin.operators.rules import broken_rules, not_null
 from tiffin.plans import schema
 from tiffin.plans.loads import Load

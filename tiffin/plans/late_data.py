@@ -14,13 +14,8 @@ from tiffin.model.deliveries import courier_records, delivery_records
 from tiffin.model.orders import IS_FINISHED, current_orders, order_states
 from tiffin.operators.dedupe import first_per_key
 from tiffin.operators.history import overtaken_rows
-from tiffin.operators.joins import (
-    in_scope,
-    join_as_of,
-    mark_missing_parents,
-    ready_and_held,
-    union_all,
-)
+from tiffin.operators.as_of import join_as_of
+from tiffin.operators.joins import in_scope, mark_missing_parents, ready_and_held, union_all
 from tiffin.plans.warehouse import Warehouse
 from tiffin.session import run_together
 from tiffin.sources.feeds import COURIERS, DELIVERIES, ORDERS, RESTAURANTS, Feeds, read_feeds

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tiffin.operators.dedupe import latest_per_key
+from tiffin.operators.joins import lookup
 from tiffin.operators.rules import Rule, apply_defaults, enforce, not_null
 from tiffin.storage.folders import list_folder, materialize, scratch_space
 
@@ -204,7 +205,7 @@ class Table:
             self.clear(losing - keeping - gaining)
             shared = keeping & (losing | gaining)
             if shared:
-                rows = rows.unionByName(self.read(shared).join(scope, scope.columns, "left_anti"))
+                rows = rows.unionByName(lookup(self.read(shared), scope, scope.columns, "anti"))
             if shared or gaining:
                 self.overwrite_partitions(rows)
 
@@ -215,7 +216,7 @@ class Table:
         if scope is None:
             stored = self.read().select(partition, loses)
         else:
-            marked = self.read().join(scope.select("*", loses), scope.columns, "left")
+            marked = lookup(self.read(), scope.select("*", loses), scope.columns, "left")
             stored = marked.select(partition, F.coalesce("_effect", F.lit("keeps")))
         effects = stored.union(rows.select(partition, F.lit("gains"))).distinct().collect()
         return [
