@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_ahead
 from tiffin.jobs import JOBS
 
 SQL_OF_JOB = {
@@ -91,17 +88,12 @@ MARTS = ["courier_ledger", "courier_ledger_per_order", "settlement_report_monthl
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, messy_tables) -> Iterator[dict[str, Future]]:
-    """The selected comparisons, run a few at a time: one small job leaves most cores idle."""
-
+def comparisons(request, spark, messy_tables):
     def compare(name: str) -> None:
         assert_matches_sql(JOBS[name](spark, messy_tables), SQL_OF_JOB[name], messy_tables)
 
-    tests = (item for item in request.session.items if "comparisons" in item.fixturenames)
-    names = [test.callspec.params["name"] for test in tests]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {name: pool.submit(compare, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    with run_ahead(request, compare) as outcomes:
+        yield outcomes
 
 
 @pytest.mark.parametrize("name", SQL_OF_JOB)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.dedupe import latest_per_key
 from tiffin.operators.joins import lookup
-from tiffin.operators.ordered import group_sizes, over_earlier_rows
+from tiffin.operators.ordered import group_sizes, scan_in_slices
 
 # Up to this many versions of a key, or steps of a scale, a row is simply compared with each.
 SHORT_HISTORY = 128
@@ -66,7 +66,7 @@ def _carry_forward(
     # A step has no tie-breaker and sorts first; the hash lets rows of one instant be cut apart.
     row_marks = rows.withColumns({"_at": F.col(value), "_tie": F.xxhash64(*rows.columns)})
     marks = row_marks.unionByName(step_marks, allowMissingColumns=True)
-    filled = over_earlier_rows(marks, key, ["_at", "_tie"], "max", F.col("_step"), "_found")
+    filled = scan_in_slices(marks, key, ["_at", "_tie"], "max", F.col("_step"), "_found")
     found = F.when(F.col(value).isNotNull(), F.col("_found"))
     return filled.where("_tie IS NOT NULL").select(
         *rows.columns, *(found[column].alias(column) for column in carried)

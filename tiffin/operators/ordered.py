@@ -50,16 +50,29 @@ def over_earlier_rows(
 ) -> DataFrame:
     """Add the column ``name``: the aggregate of ``value`` over the earlier rows of the same key.
 
-    It is null for the first row of a key. An empty ``key`` makes all rows one sequence.
+    It is null for the first row of a key. A window sends each key to one task, so it is used only
+    after counting that no key exceeds a task's fair share; otherwise ``scan_in_slices`` is.
+    """
+    if not key or _has_hot_key(rows, key):
+        return scan_in_slices(rows, key, order, aggregate, value, name)
+    compute, _ = _AGGREGATES[aggregate]
+    return rows.withColumn(name, compute(value).over(_earlier_rows(key, order)))
+
 
-    A window sends each key to one task, which is used only after counting that no key exceeds a
-    task's fair share. Otherwise the sorted rows are cut into equal slices, each is scanned on
-    its own, and a key that crosses a cut gets its earlier slices' result carried in.
+def scan_in_slices(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[Column | str],
+    aggregate: Aggregate,
+    value: Column,
+    name: str,
+) -> DataFrame:
+    """Like ``over_earlier_rows``, for keys of any size; an empty ``key`` is one key for all rows.
+
+    The sorted rows are cut into equal slices and each is scanned on its own. A key that crosses
+    a cut gets the result of its earlier slices carried in.
     """
     compute, combine = _AGGREGATES[aggregate]
-    if key and not _has_hot_key(rows, key):
-        return rows.withColumn(name, compute(value).over(_earlier_rows(key, order)))
-
     # The cuts come from a sample, so the slices are stored before they are read twice.
     in_order = rows.repartitionByRange(*key, *order)
     sliced = materialize(in_order.withColumn("_slice", F.spark_partition_id()))
@@ -81,7 +94,7 @@ def over_earlier_rows(
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 0 in ``order``, without gaps and without sorting them in one task."""
-    counted = over_earlier_rows(rows, [], order, "sum", F.lit(1), name)
+    counted = scan_in_slices(rows, [], order, "sum", F.lit(1), name)
     return counted.withColumn(name, F.coalesce(name, F.lit(0)))
 
 

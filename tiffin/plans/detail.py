@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import Future
 from dataclasses import dataclass
 from functools import partial
 
 from tiffin.plans import dimensions, facts, schema
 from tiffin.plans.loads import Load
 from tiffin.plans.warehouse import Warehouse
-from tiffin.session import run_together
+from tiffin.session import side_by_side
 from tiffin.sources.feeds import COURIERS, DELIVERIES, ORDERS, OUTBOX, RESTAURANTS, USERS, Source
 from tiffin.storage.cursors import Cursor
 from tiffin.storage.folders import scratch_space
@@ -25,37 +26,33 @@ class Step:
     source: Source | None = None
     also_needs: tuple[TableSpec, ...] = ()
 
-
-# The loads of a wave need only earlier waves, and run side by side.
-_WAVES = (
-    (
-        Step(schema.DM_USERS, dimensions.load_users, USERS),
-        Step(schema.DM_RESTAURANTS, dimensions.load_restaurants, RESTAURANTS),
-        Step(schema.DM_TIMESTAMPS, dimensions.load_timestamps, ORDERS),
-        Step(schema.DM_COURIERS, dimensions.load_couriers, COURIERS),
-        Step(schema.BONUS_LINES, facts.load_bonus_lines, OUTBOX),
-    ),
-    (
-        Step(schema.DM_PRODUCTS, dimensions.load_products, RESTAURANTS),
-        Step(schema.DM_ORDERS, dimensions.load_orders, ORDERS),
-    ),
-    (
-        Step(schema.DM_DELIVERIES, dimensions.load_deliveries, DELIVERIES),
-        Step(schema.FCT_PRODUCT_SALES, facts.load_product_sales, ORDERS, (schema.BONUS_LINES,)),
-    ),
-    (Step(schema.FCT_ORDER_DELIVERY, facts.load_order_deliveries),),
+    @property
+    def needs(self) -> tuple[TableSpec, ...]:
+        return (*self.table.parents.values(), *self.also_needs)
+
+
+# Parents come before their children.
+_STEPS = (
+    Step(schema.DM_USERS, dimensions.load_users, USERS),
+    Step(schema.DM_RESTAURANTS, dimensions.load_restaurants, RESTAURANTS),
+    Step(schema.DM_TIMESTAMPS, dimensions.load_timestamps, ORDERS),
+    Step(schema.DM_COURIERS, dimensions.load_couriers, COURIERS),
+    Step(schema.BONUS_LINES, facts.load_bonus_lines, OUTBOX),
+    Step(schema.DM_PRODUCTS, dimensions.load_products, RESTAURANTS),
+    Step(schema.DM_ORDERS, dimensions.load_orders, ORDERS),
+    Step(schema.DM_DELIVERIES, dimensions.load_deliveries, DELIVERIES),
+    Step(schema.FCT_PRODUCT_SALES, facts.load_product_sales, ORDERS, (schema.BONUS_LINES,)),
+    Step(schema.FCT_ORDER_DELIVERY, facts.load_order_deliveries),
 )
 
 
 def _steps_for(tables: Iterable[TableSpec]) -> list[Step]:
-    """The loads of some tables and of everything that they build on."""
-    needed, steps = set(tables), []
-    for wave in reversed(_WAVES):
-        for step in wave:
-            if step.table in needed:
-                needed.update(step.table.parents.values(), step.also_needs)
-                steps.append(step)
-    return steps
+    """The loads of some tables and of everything that they build on, parents first."""
+    needed = set(tables)
+    for step in reversed(_STEPS):
+        if step.table in needed:
+            needed.update(step.needs)
+    return [step for step in _STEPS if step.table in needed]
 
 
 def sources_of(tables: Iterable[TableSpec]) -> list[Source]:
@@ -68,8 +65,8 @@ def write_detail(
 ) -> dict[str, Cursor]:
     """Bring tables and their parents up to the staging cursors ``staged``.
 
-    A load whose sources have nothing new is skipped. Returns the cursors to save, which are
-    none if nothing ran.
+    A load starts as soon as its parents have ended, and is skipped if its sources have nothing
+    new. Returns the cursors to save, which are none if nothing ran.
     """
     done = warehouse.cursors(schema.DETAIL).read()
     number = max((cursor.load_no for cursor in staged.values()), default=0)
@@ -79,16 +76,18 @@ def write_detail(
         loads = (staged.get(source.name, Cursor()).load_no for source in sources_of([step.table]))
         return max(loads) > done[step.table.name].load_no
 
-    due = {
-        step: Load(warehouse, done[step.table.name].load_no, number)
-        for step in steps
-        if is_behind(step)
-    }
-    for wave in _WAVES:
+    def run(step: Step, parents: list[Future]) -> None:
+        for parent in parents:
+            parent.result()
         with scratch_space(warehouse.spark):
-            loads = (partial(step.run, due[step]) for step in wave if step in due)
-            run_together(warehouse.spark, loads)
-    return {step.table.name: Cursor(number) for step in steps} if due else {}
+            step.run(Load(warehouse, done[step.table.name].load_no, number))
+
+    running: dict[TableSpec, Future] = {}
+    with side_by_side(warehouse.spark) as submit:
+        for step in filter(is_behind, steps):
+            parents = [running[table] for table in step.needs if table in running]
+            running[step.table] = submit(partial(run, step, parents))
+    return {step.table.name: Cursor(number) for step in steps} if running else {}
 
 
 def run_detail(warehouse: Warehouse, tables: Iterable[TableSpec] = schema.DETAIL_TABLES) -> None:

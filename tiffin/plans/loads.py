@@ -47,8 +47,8 @@ class Load:
         self.warehouse[log].append(noted.withColumn("load_no", F.lit(self.number)))
 
     def noted(self, log: TableSpec) -> DataFrame | None:
-        """The distinct keys in a change log that this load has not dealt with."""
-        return None if self.is_first else self.new_rows(log).drop("load_no").distinct()
+        """The keys in a change log that this load has not dealt with, once per noting."""
+        return None if self.is_first else self.new_rows(log).drop("load_no")
 
     def scope(self, log: TableSpec, find: Callable[[Load], Iterable[DataFrame]]) -> DataFrame | None:
         """Note the keys that ``find`` gives, and return them with those of earlier attempts."""

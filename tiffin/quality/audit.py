@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.json_text import LOSSLESS
-from tiffin.operators.joins import union_all
-from tiffin.operators.rules import Rule, duplicate_keys, violations
+from tiffin.operators.joins import in_scope, union_all
+from tiffin.operators.rules import duplicate_keys, violations
+from tiffin.storage.folders import materialize, scratch_space
 from tiffin.storage.tables import Partitioning, Table, TableSpec
 
 VIOLATIONS = TableSpec(
@@ -19,30 +20,60 @@ VIOLATIONS = TableSpec(
     partitioning=Partitioning("table_name"),
 )
 
-# Reference rules are named by this prefix and the column that points at nothing.
+# A reference rule is named by this prefix and the column that points at nothing.
 ORPHAN = "orphan:"
 
 
-def find_violations(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
-    """One row per broken ``rule`` and stored row, which ``row_key`` identifies as JSON."""
-    rows = Table(spark, root, spec).read()
+def _findings(spec: TableSpec, rule: Column, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    row_key = F.to_json(F.struct(*key), LOSSLESS)
+    return rows.select(F.lit(spec.name), rule, row_key).toDF(*VIOLATIONS.schema.names)
 
-    def findings(broken: DataFrame, key: Sequence[str]) -> DataFrame:
-        row_key = F.to_json(F.struct(*key), LOSSLESS).alias("row_key")
-        return broken.select(F.lit(spec.name).alias("table_name"), "rule", row_key)
 
-    linked, rules = rows, list(spec.rules)
-    for column, parent in spec.parents.items():
-        parent_ids = Table(spark, root, parent).read().selectExpr(f"id AS _{column}")
-        linked = linked.join(parent_ids, F.expr(f"{column} = _{column}"), "left")
-        rules.append(Rule(ORPHAN + column, f"{column} IS NOT NULL AND _{column} IS NULL"))
-    found = [findings(violations(linked, rules), spec.key)]
+def _id_mentions(spec: TableSpec, rows: DataFrame, audited: bool) -> DataFrame:
+    """One row for each id that a row has, with ``owners`` 1, and for each that it points at."""
+    mentions = [(spec, "id", 1)] if "id" in rows.columns else []
+    mentions += [(parent, column, 0) for column, parent in spec.parents.items() if audited]
+    entries = ", ".join(
+        f"named_struct('owner', '{owner.name}', 'id', {column}, 'owners', {count})"
+        for owner, column, count in mentions
+    )
+    return rows.selectExpr(f"inline(array({entries}))").dropna(subset="id")
 
-    unique_keys = {"duplicate_key": spec.key}
-    if "id" in rows.columns and spec.key != ("id",):
-        unique_keys["duplicate_id"] = ("id",)
-    for rule, key in unique_keys.items():
-        found.append(findings(duplicate_keys(rows, key).withColumn("rule", F.lit(rule)), key))
+
+def _id_violations(
+    stored: Mapping[TableSpec, DataFrame], specs: Sequence[TableSpec]
+) -> Iterator[DataFrame]:
+    """Repeated ids and references to nothing.
+
+    One aggregation over all ids and references finds those that do not have exactly one owner.
+    It shuffles nothing else, and the tables are joined to its result only if there are any.
+    """
+    linked = [spec for spec, rows in stored.items() if "id" in rows.columns or spec.parents]
+    if not linked:
+        return
+    mentions = union_all(_id_mentions(spec, stored[spec], spec in specs) for spec in linked)
+    counted = mentions.groupBy("owner", "id").agg(F.sum("owners").alias("owners"))
+    faulty = materialize(counted.where("owners <> 1"))
+    if faulty.isEmpty():
+        return
+    for spec in specs:
+        repeated = faulty.where((F.col("owner") == spec.name) & (F.col("owners") > 1))
+        yield _findings(spec, F.lit("duplicate_id"), repeated, ["id"])
+        for column, parent in spec.parents.items():
+            missing = faulty.where((F.col("owner") == parent.name) & (F.col("owners") == 0))
+            orphans = in_scope(stored[spec], missing.select(F.col("id").alias(column)))
+            yield _findings(spec, F.lit(ORPHAN + column), orphans, spec.key)
+
+
+def find_violations(spark: SparkSession, root: str, specs: Sequence[TableSpec]) -> DataFrame:
+    """One row per ``table_name``, broken ``rule`` and stored row, whose ``row_key`` is JSON."""
+    involved = dict.fromkeys(table for spec in specs for table in (spec, *spec.parents.values()))
+    stored = {spec: Table(spark, root, spec).read() for spec in involved}
+    found = list(_id_violations(stored, specs))
+    for spec in specs:
+        rows, key = stored[spec], spec.key
+        found.append(_findings(spec, F.col("rule"), violations(rows, spec.rules), key))
+        found.append(_findings(spec, F.lit("duplicate_key"), duplicate_keys(rows, key), key))
     return union_all(found)
 
 
@@ -50,6 +81,8 @@ def report_violations(spark: SparkSession, root: str, specs: Sequence[TableSpec]
     """Audit some tables, store the findings in place of their earlier ones, and return them."""
     report = Table(spark, root, VIOLATIONS)
     names = [spec.name for spec in specs]
-    report.clear(names)
-    report.overwrite_partitions(union_all(find_violations(spark, root, spec) for spec in specs))
+    with scratch_space(spark):
+        findings = find_violations(spark, root, specs)
+        report.clear(names)
+        report.overwrite_partitions(findings)
     return report.read(names)

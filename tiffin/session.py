@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -12,6 +13,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_JOBS_AT_ONCE = 12
+
 # Results do not depend on these settings; speed does.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -33,14 +36,27 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent jobs at once, so that small ones fill the slots that large ones leave.
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[[Callable[[], T]], Future[T]]]:
+    """Give a function that starts a job at once, so that small jobs fill the slots large ones leave.
 
-    Returns their results in order. A failure is raised only after all jobs have ended, so no
-    write is still under way when the caller retries.
+    The block ends when all jobs have. Only then is the first failure raised, so no write is still
+    under way when the caller retries.
     """
-    with ThreadPoolExecutor() as pool:
-        futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
-        ]
+    futures = []
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+
+        def submit(job: Callable[[], T]) -> Future[T]:
+            futures.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(job)))
+            return futures[-1]
+
+        yield submit
+    for future in futures:
+        future.result()
+
+
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent jobs side by side and return their results in order."""
+    with side_by_side(spark) as submit:
+        futures = [submit(job) for job in jobs]
     return [future.result() for future in futures]
