@@ -44,9 +44,10 @@ class Sources:
     def restaurant(
         self, restaurant_id: str = "r", prices: dict | None = None, **columns: object
     ) -> Sources:
+        prices = {"p": 100} if prices is None else prices
         menu = [
             {"_id": product, "id": number, "name": f"Dish {product}", "price": _money(price)}
-            for number, (product, price) in enumerate(({"p": 100} if prices is None else prices).items())
+            for number, (product, price) in enumerate(prices.items())
         ]
         defaults = {"name": f"Place {restaurant_id}", "menu": menu, "update_ts": DECEMBER}
         return self.add(feeds.RESTAURANTS, restaurant_id=restaurant_id, **{**defaults, **columns})
@@ -76,7 +77,9 @@ class Sources:
         }
         return self.add(feeds.ORDERS, order_id=order_id, **{**defaults, **columns})
 
-    def delivery(self, order_id: str = "o", fetched_at: datetime = JANUARY, **fields: object) -> Sources:
+    def delivery(
+        self, order_id: str = "o", fetched_at: datetime = JANUARY, **fields: object
+    ) -> Sources:
         record = {
             "order_id": order_id,
             "order_ts": JANUARY,
@@ -92,7 +95,9 @@ class Sources:
         present = {name: value for name, value in record.items() if value is not ...}
         return self.add(feeds.DELIVERIES, fetched_at, payload=json.dumps(present, default=str))
 
-    def event(self, event_type: str, event_ts: datetime | None = JANUARY, **payload: object) -> Sources:
+    def event(
+        self, event_type: str, event_ts: datetime | None = JANUARY, **payload: object
+    ) -> Sources:
         text = json.dumps(payload, default=str)
         return self.add(feeds.OUTBOX, event_ts=event_ts, event_type=event_type, event_value=text)
 
@@ -159,7 +164,9 @@ class _Mess:
         return range(self.random.randint(0, most))
 
     def add_user(self) -> None:
-        login = self.pick("", " ", *(f"login{number}" for number in range(25)), "LOGIN1", " login2 ")
+        login = self.pick(
+            "", " ", *(f"login{number}" for number in range(25)), "LOGIN1", " login2 "
+        )
         self.sources.user(
             self.pick(*self.users),
             name=self.mostly(self.pick("Ann", " Ann", "Юлия", "x" * 3000), None),
@@ -256,7 +263,9 @@ class _Mess:
                 "product_payments": self.mostly([line() for _ in self.several(5)], None, 3, {}),
             },
             "user_balance": {"balance": self.mostly(self.pick(10, "20.5", -3), None)},
-            "user_rank": {"rank_id": self.pick(0, "1", 1, 3, "x"), "rank_name": self.pick("A", None)},
+            "user_rank": {
+                "rank_id": self.pick(0, "1", 1, 3, "x"), "rank_name": self.pick("A", None)
+            },
         }
         event_type = self.pick("bonus_transaction", *payloads)
         self.sources.event(
@@ -285,7 +294,9 @@ class _Mess:
             self.sources.add(feeds.MEMBERS, id=member, order_user_id=user)
         ranks = [("Bronze", 0), ("Silver", 2000), ("Silver", 2000), ("Lost", None), ("x" * 2049, 1)]
         for rank, (name, threshold) in enumerate(ranks):
-            amounts = {"bonus_percent": Decimal("0.03125"), "min_payment_threshold": _money(threshold)}
+            amounts = {
+                "bonus_percent": Decimal("0.03125"), "min_payment_threshold": _money(threshold)
+            }
             self.sources.add(feeds.RANKS, id=rank, name=name, **amounts)
         for source, table in rows.items():
             if source.position == "seq":
@@ -295,5 +306,5 @@ class _Mess:
 
 
 def messy_sources(seed: int) -> Sources:
-    """Small tables with every kind of dirt, in which even ``seq`` does not follow the poll times."""
+    """Small tables with every kind of dirt, where even ``seq`` does not follow the poll times."""
     return _Mess(seed).build()

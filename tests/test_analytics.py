@@ -23,7 +23,8 @@ def test_adjustments_equal_a_ledger_run_on_every_settlement_day(spark, request,
         rows = duckdb_over(folder, until).sql(equivalent_sql("courier_ledger")).fetchall()
         return {(row[0], row[2], row[3]): (row[4], row[10]) for row in rows}
 
-    months = "-- uses: sound_orders\nSELECT DISTINCT year(order_date), month(order_date) FROM sound_orders"
+    months = """-- uses: sound_orders
+        SELECT DISTINCT year(order_date), month(order_date) FROM sound_orders"""
     final, paid = ledger(None), {}
     for year, month in duckdb_over(folder).sql(standalone(months)).fetchall():
         known = ledger(datetime(year + month // 12, month % 12 + 1, 10))
@@ -65,7 +66,9 @@ def test_customer_estimates_stay_close_to_the_exact_counts(spark, large_tables):
         SELECT restaurant_id, coalesce(month, 'all'), count(*), count(DISTINCT user_id)
         FROM (SELECT *, strftime(order_date, '%Y-%m') AS month FROM current_orders)
         WHERE final_status = 'CLOSED' GROUP BY restaurant_id, ROLLUP (month)"""
-    truth = {row[:2]: row[2:] for row in duckdb_over(large_tables).sql(standalone(exact)).fetchall()}
+    truth = {
+        row[:2]: row[2:] for row in duckdb_over(large_tables).sql(standalone(exact)).fetchall()
+    }
     estimates = sales.approx_restaurant_customers(spark, large_tables).collect()
     assert len(estimates) == len(truth)
     for restaurant, period, orders, users in estimates:

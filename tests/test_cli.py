@@ -35,17 +35,22 @@ def test_layers_run_one_by_one_and_can_be_queried_and_exported(spark, run, sourc
 
     (tmp_path / "terms.json").write_text('{"tip_share": 1}')
     assert "|210.00|" in run("marts", *warehouse, "--rebuild", "--terms", tmp_path / "terms.json")
-    joined = "SELECT user_login, order_status FROM dds_dm_orders o JOIN dds_dm_users u ON o.user_id = u.id"
+    joined = """SELECT user_login, order_status
+        FROM dds_dm_orders AS orders JOIN dds_dm_users AS users ON orders.user_id = users.id"""
     assert "|u|CLOSED|" in run("sql", *warehouse, joined)
 
     database = embedded_database(spark)
     settings = tmp_path / "database.json"
     settings.write_text(json.dumps({"url": database.url, "text_type": database.text_type}))
-    assert "|dm_courier_ledger|1|1|100.00|210.00|" in run("export", *warehouse, "--settings", settings)
+    assert "|dm_courier_ledger|1|1|100.00|210.00|" in run(
+        "export", *warehouse, "--settings", settings
+    )
 
 
 def test_a_job_stores_its_result(run, source, tmp_path):
-    assert "|u|u|1|" in run("job", "user_identity_clusters", "--source", source, "--output", tmp_path)
+    assert "|u|u|1|" in run(
+        "job", "user_identity_clusters", "--source", source, "--output", tmp_path
+    )
     assert list(tmp_path.glob("results/user_identity_clusters/*/*.parquet"))
 
 

@@ -91,7 +91,8 @@ def read_plainly(text: str) -> tuple:
     )
     integer = int(i) if re.fullmatch("-?[0-9]+", i or "") and -(2**31) <= int(i) < 2**31 else None
     money = time = None
-    if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", m or "") and abs(Decimal(m)) < Decimal("999999999999.995"):
+    too_large = Decimal("999999999999.995")
+    if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", m or "") and abs(Decimal(m)) < too_large:
         money = Decimal(m).quantize(Decimal("0.01"), ROUND_HALF_UP)
     form = r"(\d{4}-\d\d-\d\d[ T](?!24)\d\d:\d\d:\d\d(\.\d{1,6})?)(Z|[+-]\d\d:\d\d)?"
     if found := re.fullmatch(form, t or ""):
@@ -107,7 +108,7 @@ def mutations(count: int) -> list[str]:
     texts = []
     for _ in range(count):
         amount = round(chance.uniform(-1, 1) * 10 ** chance.randint(-4, 9), chance.randint(0, 9))
-        text = f'{{"s": {amount}, "i": 42, "m": {amount}, "t": "2024-01-05 10:00:00", "x": [1, "é"]}}'
+        text = f'{{"s": {amount}, "i": 42, "m": {amount}, "t": "{TIMES[0]}", "x": [1, "é"]}}'
         for _ in range(chance.randint(0, 2)):
             spot = chance.randrange(len(text) + 1)
             added = chance.choice(["", *'{}[]",:\\.-0e9 '])
@@ -145,7 +146,10 @@ def test_kinds_follow_the_last_value_of_each_key(texts):
     ("entries", "expected"),
     [
         ('[{"m": 1.005}, {"m": "2"}]', ["1.01", "2"]),
-        ('[{"m": 1}, null, 7, "x", [{"m": 5}], {"m": 12345678.905}]', ["1", *[None] * 4, "12345678.91"]),
+        (
+            '[{"m": 1}, null, 7, "x", [{"m": 5}], {"m": 12345678.905}]',
+            ["1", None, None, None, None, "12345678.91"],
+        ),
         ("[]", []),
         ('{"m": 1}', None),
         ("3", None),
@@ -153,6 +157,8 @@ def test_kinds_follow_the_last_value_of_each_key(texts):
 )
 def test_a_bad_list_entry_spoils_nothing_around_it(spark, entries, expected):
     rows = spark.range(1).select(F.lit(f'{{"list": {entries}, "i": 1}}').alias("text"))
-    row = shred(rows, "text", "i int, list array<struct<m: decimal(14,2)>>").select("i", "list.m").first()
+    row = shred(
+        rows, "text", "i int, list array<struct<m: decimal(14,2)>>"
+    ).select("i", "list.m").first()
     assert row.i == 1
     assert row.m == (expected and [amount and Decimal(amount) for amount in expected])

@@ -67,14 +67,17 @@ def test_an_order_counts_in_the_month_it_was_placed(ledger):
 
 
 def test_the_minimum_can_apply_to_every_order(spark, payout_tables, ledger):
-    per_order = courier_ledger_per_order(spark, payout_tables).where("courier_id = 'tipped'").first()
+    per_order = courier_ledger_per_order(spark, payout_tables).where(
+        "courier_id = 'tipped'"
+    ).first()
     assert (ledger["tipped"].courier_order_sum, ledger["tipped"].courier_reward_sum) == (200, 295)
     assert (per_order.courier_order_sum, per_order.courier_reward_sum) == (400, 495)
 
 
 def test_terms_are_parameters(spark, payout_tables):
     terms = Terms.from_json(
-        '{"fee_share": 0.1, "tip_share": 1, "tiers": [{"from_rating": 0, "share": 0.125, "minimum": 1}]}'
+        """{"fee_share": 0.1, "tip_share": 1,
+            "tiers": [{"from_rating": 0, "share": 0.125, "minimum": 1}]}"""
     )
     row = courier_ledger(spark, payout_tables, terms=terms).where("courier_id = 'tipped'").first()
     assert (row.order_processing_fee, row.courier_reward_sum) == (200, 350)

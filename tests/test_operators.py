@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, settings
 from tiffin.functions.keys import surrogate_id
 from tiffin.functions.times import OPEN_END
+from tiffin.operators.as_of import SHORT_HISTORY, join_as_of, join_step
 from tiffin.operators.diff import keyed_changes, table_diff
 from tiffin.operators.graph import link_sharers, with_clusters
 from tiffin.operators.history import compact_runs, merge_versions
-from tiffin.operators.as_of import SHORT_HISTORY, join_as_of, join_step
 from tiffin.operators.ordered import SMALL_GROUP, exact_summary, over_earlier_rows
 from tiffin.operators.paging import keyset_batches, next_ids, offset_pages
 from tiffin.operators.rules import apply_defaults, not_negative, not_null, violations
@@ -43,7 +43,9 @@ def many_slices(spark):
 def test_running_aggregates_cover_exactly_the_earlier_rows(spark, size, aggregate):
     chance = random.Random(1)
     keys = ["hot"] * size + [chance.choice(["a", "z", None]) for _ in range(size // 2)]
-    rows = [(key, n, chance.choice([None, chance.randint(-999, 999)])) for n, key in enumerate(keys)]
+    rows = [
+        (key, n, chance.choice([None, chance.randint(-999, 999)])) for n, key in enumerate(keys)
+    ]
     seen, expected = defaultdict(list), []
     for key, number, value in rows:
         expected.append((key, number, value, aggregate(seen[key]) if seen[key] else None))
@@ -58,7 +60,9 @@ def test_the_median_is_the_lower_middle_value(spark, size):
     chance = random.Random(2)
     values = {"hot": [chance.randrange(size * 2) for _ in range(size)], "one": [4], "two": [9, 1]}
     frame = spark.createDataFrame([(k, v) for k in values for v in values[k]], "key string, v long")
-    expected = [(k, len(v), sum(v), max(v), sorted(v)[(len(v) - 1) // 2]) for k, v in values.items()]
+    expected = [
+        (k, len(v), sum(v), max(v), sorted(v)[(len(v) - 1) // 2]) for k, v in values.items()
+    ]
     assert_same_rows(exact_summary(frame, ["key"], "v"), expected)
 
 
@@ -70,7 +74,9 @@ def test_equal_neighbours_merge_into_touching_intervals(spark, size):
     ends = [run[0][1] for run in runs[1:]] + [OPEN_END]
     frame = spark.createDataFrame(versions, "key string, active_from timestamp_ntz, v string")
     assert_same_rows(
-        compact_runs(frame, ["key"], ["v"]).select("v", "active_from", "active_to", "versions_merged"),
+        compact_runs(frame, ["key"], ["v"]).select(
+            "v", "active_from", "active_to", "versions_merged"
+        ),
         [(run[0][2], run[0][1], end, len(run)) for run, end in zip(runs, ends)],
     )
 
@@ -101,7 +107,9 @@ def test_a_value_gets_the_highest_step_that_it_reaches(spark, length):
     values = [None, -1, 0, 9, 10, 25, 10**6]
     rows = spark.createDataFrame([(value,) for value in values], "v long")
     expected = [
-        (v, min(v // 10, length - 1) if length and v is not None and v >= 0 else None) for v in values
+        (
+            v, min(v // 10, length - 1) if length and v is not None and v >= 0 else None
+        ) for v in values
     ]
     assert_same_rows(join_step(rows, "v", steps, "threshold"), expected)
 
@@ -117,7 +125,9 @@ def test_histories_do_not_depend_on_how_changes_are_batched(spark, batches):
     for number, batch in enumerate(batches):
         changes = [(key, minute(t), (t * 7 + number * 3) % 5) for key, t in batch]
         stored = spark.createDataFrame(history, f"{columns}, active_to timestamp_ntz")
-        merged = merge_versions(stored, spark.createDataFrame(changes, columns), ["key"], "revision")
+        merged = merge_versions(
+            stored, spark.createDataFrame(changes, columns), ["key"], "revision"
+        )
         history = [row for row in history if row.key not in dict(batch)] + merged.collect()
         for key, start, revision in changes:
             newest[key, start] = max(revision, newest.get((key, start), 0))
@@ -160,8 +170,12 @@ def test_clusters_follow_long_chains_and_huge_groups(spark):
     tokens = [(node, step) for step, link in enumerate(pairwise(chain)) for node in link]
     tokens += [(node, -1) for node in range(1000, 3000)] + [(5000, -2), (5000, -2)]
     rows = spark.createDataFrame(tokens, "who int, token int")
-    clusters = with_clusters(rows.select("who").distinct(), "who", link_sharers(rows, "who", "token"))
-    expected = [(node, 0, 300) for node in chain] + [(node, 1000, 2000) for node in range(1000, 3000)]
+    clusters = with_clusters(
+        rows.select("who").distinct(), "who", link_sharers(rows, "who", "token")
+    )
+    expected = [(node, 0, 300) for node in chain] + [
+        (node, 1000, 2000) for node in range(1000, 3000)
+    ]
     assert_same_rows(clusters, [*expected, (5000, 5000, 1)])
 
 
@@ -169,7 +183,9 @@ def test_differences_match_nulls_and_count_repeats(spark):
     actual = spark.createDataFrame([(1, None), (2, "b"), (2, "b"), (2, "b")], "k int, v string")
     expected = spark.createDataFrame([(1, None), (2, "b"), (3, None)], "k int, v string")
     assert_same_rows(
-        table_diff(actual, expected), [("actual", 2, "b"), ("actual", 2, "b"), ("expected", 3, None)]
+        table_diff(actual, expected), [
+            ("actual", 2, "b"), ("actual", 2, "b"), ("expected", 3, None)
+        ]
     )
     after = spark.createDataFrame([(1, None), (2, None), (4, None)], "k int, v string")
     assert_same_rows(
@@ -182,5 +198,7 @@ def test_a_default_fills_an_omitted_column_but_not_a_null(spark):
     rows = spark.createDataFrame([(1, None), (2, -5), (3, 5)], "id int, tip int")
     filled = apply_defaults(rows, {"tip": 0, "fee": 0})
     rules = [not_null("null_value", "tip", "fee"), not_negative("negative", "tip", "fee")]
-    assert_same_rows(violations(filled, rules), [(1, None, 0, "null_value"), (2, -5, 0, "negative")])
+    assert_same_rows(
+        violations(filled, rules), [(1, None, 0, "null_value"), (2, -5, 0, "negative")]
+    )
     assert violations(filled, []).isEmpty()

@@ -48,7 +48,9 @@ def test_delivery_times_beat_the_median_by_a_fifth(spark, large_tables):
 def test_low_ratings_are_ranked_well(spark, large_tables):
     rows = examples_in(large_tables).query("delivery_ts >= '2024-03-01'")
     scored = low_rating_model(spark, large_tables).toPandas()
-    assert dict(zip(scored.delivery_id, scored.is_low)) == dict(zip(rows.delivery_id, rows.rate <= 3))
+    assert dict(zip(scored.delivery_id, scored.is_low)) == dict(
+        zip(rows.delivery_id, rows.rate <= 3)
+    )
     low, others = scored.is_low.sum(), (~scored.is_low).sum()
     rank_sum = scored.low_probability.rank()[scored.is_low].sum()
     assert (rank_sum - low * (low + 1) / 2) / (low * others) >= 0.8
@@ -59,7 +61,9 @@ def test_the_forecast_beats_repeating_last_week_by_a_fifth(spark, large_tables):
     daily = """-- uses: current_orders
         SELECT restaurant_id, order_date::DATE, count(*) FROM current_orders
         WHERE final_status = 'CLOSED' GROUP BY ALL"""
-    counts = {row[:2]: row[2] for row in duckdb_over(large_tables).sql(standalone(daily)).fetchall()}
+    counts = {
+        row[:2]: row[2] for row in duckdb_over(large_tables).sql(standalone(daily)).fetchall()
+    }
     rows = restaurant_demand_forecast(spark, large_tables).collect()
     assert len(rows) == 31 * len({name for name, day in counts if str(day) < "2024-03-01"})
     error = naive_error = 0
@@ -99,7 +103,9 @@ def scoring_tables(folder, **outcome: object) -> str:
         (low_rating_model, {"rate": 1, "tip_sum": 500}, 1),
     ],
 )
-def test_estimates_cover_unseen_keys_and_ignore_the_outcome(spark, tmp_path, model, outcome, highest):
+def test_estimates_cover_unseen_keys_and_ignore_the_outcome(
+    spark, tmp_path, model, outcome, highest
+):
     usual, other = (
         {row[0]: row[2] for row in model(spark, scoring_tables(tmp_path / name, **changed)).collect()}
         for name, changed in [("usual", {}), ("other", outcome)]

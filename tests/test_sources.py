@@ -38,10 +38,11 @@ def pages_of(records: list[dict], most: int = 50):
     def fetch(parameters) -> str:
         if None in parameters.values():
             raise ValueError("a null parameter was sent")
+        start, end = parameters.get("from", ""), parameters.get("to", "z")
         wanted = [
             record
             for record in records
-            if parameters.get("from", "") <= record.get("delivery_ts", "") < parameters.get("to", "z")
+            if start <= record.get("delivery_ts", "") < end
             and parameters.get("restaurant_id") in (None, record.get("restaurant"))
         ]
         return json.dumps(wanted[parameters["offset"] :][: min(parameters["limit"], most)])
@@ -83,7 +84,9 @@ def test_time_slices_neither_lose_nor_repeat_records_on_their_edges(spark, minut
 
 
 def test_a_page_is_split_without_respelling_its_records():
-    assert paged.split_page(' [ {"a": 1.50} ,\n{"b":"\\u00e9"}] ') == ['{"a": 1.50}', '{"b":"\\u00e9"}']
+    assert paged.split_page(' [ {"a": 1.50} ,\n{"b":"\\u00e9"}] ') == [
+        '{"a": 1.50}', '{"b":"\\u00e9"}'
+    ]
     for broken in ["", '{"error": "busy"}', '[{"a": [1]', "[[1]"]:
         with pytest.raises(ValueError):
             paged.split_page(broken)
@@ -127,11 +130,13 @@ def test_an_export_reads_back_exactly(spark, messy_tables, tmp_path, source):
 def test_corrupt_export_lines_are_kept_with_their_text(spark, tmp_path):
     corrupt = ['{"_id": "cut", "update_ts": "2024-03-01T00:00:00"', "not json"]
     good = [
-        '{"seq": 1, "_id": "at the cursor", "update_ts": "2024-02-20T12:00:00"}',
-        '{"seq": 2, "_id": "new", "update_ts": "2024-02-20T12:00:00.000001", "order_items": [null]}',
+        '{"_id": "at the cursor", "update_ts": "2024-02-20T12:00:00"}',
+        '{"_id": "new", "update_ts": "2024-02-20T12:00:00.000001", "order_items": [null]}',
     ]
     (tmp_path / "orders.json").write_text("\n".join([*good, "", *corrupt]))
-    found = changed_order_headers(spark, str(tmp_path / "orders.json"), FEBRUARY, str(tmp_path / "bad"))
+    found = changed_order_headers(
+        spark, str(tmp_path / "orders.json"), FEBRUARY, str(tmp_path / "bad")
+    )
     assert_same_rows(found.select("order_id", "restaurant_id", "item_count"), [("new", None, 1)])
     assert {row.line for row in spark.read.parquet(str(tmp_path / "bad")).collect()} == set(corrupt)
 
@@ -215,7 +220,9 @@ def test_settings_take_their_secrets_from_the_environment(monkeypatch):
         "deliveries": {
             "headers": {"Key": "$SAMPLE_SECRET"},
             "start": "2024-01-01",
-            "sources": {"delivery_feed": "https://api.invalid/d", "courier_feed": "https://api.invalid/c"},
+            "sources": {
+                "delivery_feed": "https://api.invalid/d", "courier_feed": "https://api.invalid/c"
+            },
         },
     }
     outbox, users, deliveries, couriers = connectors = connectors_from(json.dumps(settings))

@@ -12,7 +12,15 @@ from tiffin.equivalent_sql import equivalent_sql
 from tiffin.plans import schema, staging_jobs
 from tiffin.plans.staging import UnsoundBatchError, run_staging, write_staging
 from tiffin.plans.warehouse import Warehouse, warehouse_init
-from tiffin.sources.feeds import COURIERS, DELIVERIES, ORDERS, OUTBOX, RESTAURANTS, USERS, read_feeds
+from tiffin.sources.feeds import (
+    COURIERS,
+    DELIVERIES,
+    ORDERS,
+    OUTBOX,
+    RESTAURANTS,
+    USERS,
+    read_feeds,
+)
 from tiffin.sources.rejects import rejected_rows
 
 
@@ -102,4 +110,6 @@ def test_a_source_system_can_be_staged_alone(spark, small_tables):
 def test_creating_the_layers_again_keeps_their_rows(spark, messy_tables):
     tables = {(row.layer, row.table_name): row.row_count for row in warehouse_init(spark, messy_tables).collect()}
     assert len(tables) == 22
-    assert {name: count for name, count in tables.items() if count} == {("stg", "bonussystem_ranks"): 3}
+    assert {name: count for name, count in tables.items() if count} == {
+        ("stg", "bonussystem_ranks"): 3
+    }

@@ -41,7 +41,9 @@ def table(spark, tmp_path, rows):
 def test_an_upsert_keeps_the_greatest_version_and_leaves_other_months_alone(table, rows):
     january = data_files(f"{table.location}/period=202401")
     table.upsert(rows((1, MAR, 4, 11), (2, MAR, 6, 21), (2, FEB, 1, 0), (4, FEB, 1, 40)))
-    assert_same_rows(table.read(), [(1, JAN, 5, 10), (2, MAR, 6, 21), (3, FEB, 5, 30), (4, FEB, 1, 40)])
+    assert_same_rows(
+        table.read(), [(1, JAN, 5, 10), (2, MAR, 6, 21), (3, FEB, 5, 30), (4, FEB, 1, 40)]
+    )
     assert january and data_files(f"{table.location}/period=202401") == january
 
 

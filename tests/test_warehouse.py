@@ -1,4 +1,4 @@
-"""Incremental loads give what one load over the same rows gives, wherever they are cut or stopped."""
+"""Incremental loads equal one load over the same rows, wherever they are cut or stopped."""
 
 from __future__ import annotations
 
@@ -86,7 +86,9 @@ def results(spark, messy_tables, tmp_path_factory) -> dict:
 
 def test_each_load_leaves_the_marts_of_all_rows_so_far(results, messy_tables):
     cuts = enumerate([MID_FEBRUARY, MID_MARCH, None], start=1)
-    expected = [(n, *row) for n, until in cuts for row in sql_rows("mart_totals", messy_tables, until)]
+    expected = [
+        (n, *row) for n, until in cuts for row in sql_rows("mart_totals", messy_tables, until)
+    ]
     assert_same_rows(results["loads"], expected)
 
 
@@ -191,10 +193,13 @@ def test_a_load_can_be_stopped_after_any_write(spark, tmp_path, monkeypatch):
 
 
 def test_only_months_that_change_are_rewritten(spark, tmp_path):
-    sources = Sources().order("same", order_date=DECEMBER).order("moves").order("stays", order_date=FEBRUARY)
+    sources = Sources().order("same", order_date=DECEMBER).order("moves")
+    sources.order("stays", order_date=FEBRUARY)
     sources.order("same", order_date=DECEMBER, update_ts=APRIL, fetched_at=APRIL)
     sources.order("moves", order_date=FEBRUARY, update_ts=APRIL, fetched_at=APRIL)
-    first, second = cut_into_loads(read_feeds(spark, sources.write(tmp_path / "in"), [ORDERS]), [MID_MARCH])
+    first, second = cut_into_loads(
+        read_feeds(spark, sources.write(tmp_path / "in"), [ORDERS]), [MID_MARCH]
+    )
     store = Warehouse(spark, str(tmp_path / "out"))
     rewrite_order_months(Load(store, 0, 1), first[ORDERS])
     december = data_files(f"{store[ORDER_TOTALS].location}/period=202312")
@@ -226,7 +231,9 @@ def test_verdicts_are_appended_to_the_test_log(spark, tmp_path):
     store = Warehouse(spark, str(tmp_path))
     rows = spark.range(3)
     record_tests(store, {"equal": (rows, rows)})
-    latest = record_tests(store, {"doubled": (rows.union(rows), rows), "empty": (rows.limit(0),) * 2})
+    latest = record_tests(
+        store, {"doubled": (rows.union(rows), rows), "empty": (rows.limit(0),) * 2}
+    )
     assert_same_rows(
         latest.drop("test_date_time"), [("doubled", 3, 6, 3, False), ("empty", 0, 0, 0, True)]
     )

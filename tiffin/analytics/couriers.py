@@ -39,7 +39,7 @@ def courier_roster_changes(spark: SparkSession, source: str) -> DataFrame:
     return snapshot_changes(entries, ["courier_id"], ["courier_name"], "seq").selectExpr(
         "changed_at AS pulled_at",
         "courier_id",
-        "CASE WHEN old IS NULL THEN 'joined' WHEN new IS NULL THEN 'left' ELSE 'renamed' END change",
+        "IF(old IS NULL, 'joined', IF(new IS NULL, 'left', 'renamed')) AS change",
         "old.courier_name AS old_name",
         "new.courier_name AS new_name",
     )

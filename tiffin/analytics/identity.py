@@ -24,7 +24,9 @@ def user_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
     user_feed = USERS.read(spark, source)
     login = F.translate(F.trim("login"), ascii_uppercase, ascii_lowercase)
     logins = USERS.sound(user_feed).withColumn("login", login).where("login <> ''")
-    return with_clusters(known_users(user_feed), "user_id", link_sharers(logins, "user_id", "login"))
+    return with_clusters(
+        known_users(user_feed), "user_id", link_sharers(logins, "user_id", "login")
+    )
 
 
 def _clues(rows: DataFrame, equal: str, similar: str) -> DataFrame:
@@ -49,7 +51,9 @@ def duplicate_customers(user_feed: DataFrame, addresses: DataFrame) -> DataFrame
     found through shared signatures and then chained, so no pairs are ever listed.
     """
     users = current_users(user_feed)
-    states = USERS.sound(user_feed).selectExpr("user_id", "name AS user_name", "login AS user_login")
+    states = USERS.sound(user_feed).selectExpr(
+        "user_id", "name AS user_name", "login AS user_login"
+    )
     homes = lookup(addresses, users, "user_id")
     clues = union_all(
         [

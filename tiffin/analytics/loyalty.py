@@ -11,9 +11,9 @@ from tiffin.functions.money import money_or_zero, to_money
 from tiffin.functions.times import OPEN_END, at, month_start, year_and_month
 from tiffin.model.bonuses import BALANCE, EVENT_VERSION, RANK, outbox_events, readable_events
 from tiffin.model.orders import closed_orders, current_users
+from tiffin.operators.as_of import join_step
 from tiffin.operators.dedupe import first_per_key, latest_per_key
 from tiffin.operators.history import compact_runs
-from tiffin.operators.as_of import join_step
 from tiffin.operators.ordered import over_earlier_rows
 from tiffin.sources.feeds import MEMBERS, ORDERS, OUTBOX, RANKS, USERS
 from tiffin.storage.folders import materialize
@@ -51,7 +51,9 @@ def bonus_balance_month_end(
     # The window holds at most one row per month.
     next_report = F.lead("month").over(Window.partitionBy("user_id").orderBy("month"))
     spans = closing.withColumn("through", F.coalesce(F.add_months(next_report, -1), last))
-    months = spans.withColumn("month", F.explode(F.expr("sequence(month, through, INTERVAL 1 MONTH)")))
+    months = spans.withColumn(
+        "month", F.explode(F.expr("sequence(month, through, INTERVAL 1 MONTH)"))
+    )
     return months.select(
         "user_id",
         *year_and_month("month", "balance"),

@@ -30,7 +30,9 @@ def top_products_by_restaurant(spark: SparkSession, source: str, places: int = 5
     """Rank each restaurant's best-selling products of every month by revenue."""
     sales = sales_from_feeds(read_feeds(spark, source, SETTLEMENT_SOURCES))
     products = sales.groupBy("restaurant_id", *year_and_month("order_date", "order"), "product_id")
-    sold = products.agg(F.sum("count").alias("units"), to_money(F.sum("total_sum")).alias("revenue"))
+    sold = products.agg(
+        F.sum("count").alias("units"), to_money(F.sum("total_sum")).alias("revenue")
+    )
     month = ["restaurant_id", "order_year", "order_month"]
     ranked = top_per_key(sold, month, [F.desc("revenue"), "product_id"], places, "place")
     return ranked.select(*month, "place", "product_id", "units", "revenue")
@@ -38,7 +40,9 @@ def top_products_by_restaurant(spark: SparkSession, source: str, places: int = 5
 
 def _status_timeline(statuses: Column) -> Column:
     """An order's complete status entries, sorted by time and then by status."""
-    complete = F.filter(statuses, lambda entry: entry.status_id.isNotNull() & entry.dttm.isNotNull())
+    complete = F.filter(
+        statuses, lambda entry: entry.status_id.isNotNull() & entry.dttm.isNotNull()
+    )
     return F.array_sort(
         F.transform(
             complete,

@@ -23,7 +23,9 @@ def link_sharers(rows: DataFrame, node: str, token: str) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at the lowest node around it."""
     lowest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    return lookup(links, lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
+    return lookup(links, lowest, "root", "left").selectExpr(
+        "node", "coalesce(lowest, root) AS root"
+    )
 
 
 def _small_star(links: DataFrame) -> DataFrame:

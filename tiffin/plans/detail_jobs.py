@@ -34,11 +34,15 @@ def load_tables(
     return warehouse
 
 
-def _load_at_once(spark: SparkSession, source: str, output: str | None, table: TableSpec) -> Warehouse:
+def _load_at_once(
+    spark: SparkSession, source: str, output: str | None, table: TableSpec
+) -> Warehouse:
     return load_tables(Warehouse.at(spark, output), source, [table])
 
 
-def _load_in_two(spark: SparkSession, source: str, output: str | None, table: TableSpec) -> Warehouse:
+def _load_in_two(
+    spark: SparkSession, source: str, output: str | None, table: TableSpec
+) -> Warehouse:
     warehouse = load_tables(Warehouse.at(spark, output), source, [table], MID_FEBRUARY)
     return load_tables(warehouse, source, [table])
 

@@ -50,7 +50,9 @@ class Load:
         """The keys in a change log that this load has not dealt with, once per noting."""
         return None if self.is_first else self.new_rows(log).drop("load_no")
 
-    def scope(self, log: TableSpec, find: Callable[[Load], Iterable[DataFrame]]) -> DataFrame | None:
+    def scope(
+        self, log: TableSpec, find: Callable[[Load], Iterable[DataFrame]]
+    ) -> DataFrame | None:
         """Note the keys that ``find`` gives, and return them with those of earlier attempts."""
         if not self.is_first:
             self.note(log, find(self))

@@ -39,7 +39,8 @@ ROUTES = {
 
 def route_events(events: DataFrame) -> DataFrame:
     """Give each event its ``route`` and, on the typed ones, its payload fields instead of text."""
-    routed = [events.where(~F.col("event_type").isin(*PAYLOADS)).withColumn("route", F.lit("other"))]
+    unknown = events.where(~F.col("event_type").isin(*PAYLOADS))
+    routed = [unknown.withColumn("route", F.lit("other"))]
     for event_type in PAYLOADS:
         readable = F.expr(is_readable(event_type))
         verdict = {

@@ -1,6 +1,7 @@
 -- uses: sound_orders, sound_users, sound_restaurants, sound_outbox, sound_ranks, sound_members
 -- uses: sound_couriers, sound_deliveries, current_deliveries
-SELECT source_table, rows_read, rows_read - sound_rows AS rows_rejected, rows_stored, last_id, last_ts
+SELECT source_table, rows_read, rows_read - sound_rows AS rows_rejected, rows_stored,
+       last_id, last_ts
 FROM (
     SELECT 'order_feed' AS source_table, (SELECT count(*) FROM order_feed) AS rows_read,
            count(*) AS sound_rows, count(DISTINCT order_id) AS rows_stored,

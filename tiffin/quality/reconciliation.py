@@ -18,7 +18,7 @@ from tiffin.storage.folders import materialize
 
 
 def order_amount_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    """List closed orders whose items do not add up to what each system states, or that one lacks."""
+    """List closed orders for which some system states another amount than the items', or none."""
     orders = closed_orders(ORDERS.read(spark, source)).select(
         "order_key",
         money_or_zero("order_sum").alias("item_total"),

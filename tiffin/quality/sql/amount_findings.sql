@@ -12,7 +12,8 @@ FROM (
         FROM current_deliveries GROUP BY ALL
     ) USING (order_id)
     LEFT JOIN (
-        SELECT order_id, sum(product_cost)::DECIMAL(14, 2) AS bonus_cost FROM bonus_lines GROUP BY ALL
+        SELECT order_id, sum(product_cost)::DECIMAL(14, 2) AS bonus_cost
+        FROM bonus_lines GROUP BY ALL
     ) USING (order_id)
     WHERE final_status = 'CLOSED'
 )

@@ -8,8 +8,9 @@ FROM (
     UNION ALL
     SELECT 'menu_product', product_id
     FROM menu_entries
-    JOIN (SELECT restaurant_id, max(active_from) AS active_from FROM restaurant_versions GROUP BY ALL)
-        USING (restaurant_id, active_from)
+    JOIN (
+        SELECT restaurant_id, max(active_from) AS active_from FROM restaurant_versions GROUP BY ALL
+    ) USING (restaurant_id, active_from)
 )
 GROUP BY ALL
 HAVING count(*) > 1

@@ -38,7 +38,7 @@ def build_session(
 
 @contextmanager
 def side_by_side(spark: SparkSession) -> Iterator[Callable[[Callable[[], T]], Future[T]]]:
-    """Give a function that starts a job at once, so that small jobs fill the slots large ones leave.
+    """Give a function that starts a job at once, so that small jobs can fill idle task slots.
 
     The block ends when all jobs have. Only then is the first failure raised, so no write is still
     under way when the caller retries.

@@ -43,7 +43,9 @@ def with_document_json(
     return rows.withColumnsRenamed(_FIELD_NAMES[source]).withColumn(name, canonical_json(fields))
 
 
-def parse_documents(source: Source, rows: DataFrame, text: str, columns: Sequence[str]) -> DataFrame:
+def parse_documents(
+    source: Source, rows: DataFrame, text: str, columns: Sequence[str]
+) -> DataFrame:
     """Add some feed columns, read from the JSON in the column ``text``, and ``is_corrupt``.
 
     The one-row generator keeps Spark from parsing the text again in each later filter.

@@ -79,7 +79,9 @@ def _winner(event_type: str) -> Column:
 def _update_members(load: Load, batch: Feeds) -> None:
     events = with_digest(OUTBOX.sound(batch[OUTBOX]))
     decoded = (readable_events(events, event_type) for event_type in (BALANCE, RANK))
-    arrived = materialize(union_all(decoded, fill_missing=True).select(*_LATEST_EVENTS.schema.names))
+    arrived = materialize(
+        union_all(decoded, fill_missing=True).select(*_LATEST_EVENTS.schema.names)
+    )
     members = arrived.select("user_id").distinct()
     rivals = in_scope(load.read(_LATEST_EVENTS), members).unionByName(arrived)
     instants = rivals.groupBy("user_id", "event_type").agg(F.max("event_ts").alias("event_ts"))
