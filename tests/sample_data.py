@@ -207,7 +207,10 @@ class _Mess:
             for _ in self.several(4)
         ]
         statuses = [
-            {"status_id": self.mostly(self.pick(1, 2, 3, 4), None), "dttm": self.mostly(self.time(), None)}
+            {
+                "status_id": self.mostly(self.pick(1, 2, 3, 4), None),
+                "dttm": self.mostly(self.time(), None),
+            }
             for _ in self.several(5)
         ]
         order_date = self.mostly(self.time(), None, datetime(2021, 12, 31), datetime(2300, 5, 5))

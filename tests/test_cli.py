@@ -56,7 +56,8 @@ def test_a_job_stores_its_result(run, source, tmp_path):
 
 def test_a_stream_reads_what_has_arrived(spark, run, source, tmp_path):
     ORDERS.read(spark, source).write.parquet(f"{tmp_path}/inbox/order_feed.parquet/load_no=1")
-    run("stream", "orders", "--source", tmp_path / "inbox", "--output", tmp_path, "--batch-bytes", 9999)
+    folders = ("--source", tmp_path / "inbox", "--output", tmp_path)
+    run("stream", "orders", *folders, "--batch-bytes", 9999)
     assert spark.read.parquet(f"{tmp_path}/state/orders").first().order_key == "o"
 
 

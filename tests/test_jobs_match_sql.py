@@ -49,6 +49,7 @@ SQL_OF_JOB = {
     "validate_order_documents": "order_rejections",
     "validate_reference_documents": "user_and_restaurant_rejections",
     "validate_delivery_records": "delivery_problems",
+    "rejection_rates": "rejection_rates",
     "delivery_strict_load": "strict_poll_verdicts",
     "delivery_apply_defaults": "defaulted_tips",
     "payload_key_profile": "payload_keys",
@@ -59,6 +60,7 @@ SQL_OF_JOB = {
     "settlement_table_diff": "replay_damage",
     "order_amount_reconciliation": "amount_findings",
     "bonus_balance_audit": "balance_differences",
+    "bonus_grant_audit": "wrong_grants",
     "unsettled_sales": "unsettled_sales",
     "catalog_as_of": "past_catalog",
     "item_price_audit": "price_findings",

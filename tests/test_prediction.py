@@ -106,9 +106,10 @@ def scoring_tables(folder, **outcome: object) -> str:
 def test_estimates_cover_unseen_keys_and_ignore_the_outcome(
     spark, tmp_path, model, outcome, highest
 ):
-    usual, other = (
-        {row[0]: row[2] for row in model(spark, scoring_tables(tmp_path / name, **changed)).collect()}
-        for name, changed in [("usual", {}), ("other", outcome)]
-    )
+    def estimates(folder: str) -> dict:
+        return {row[0]: row[2] for row in model(spark, folder).collect()}
+
+    usual = estimates(scoring_tables(tmp_path / "usual"))
+    other = estimates(scoring_tables(tmp_path / "other", **outcome))
     assert len(usual) == 3 and all(0 < estimate < highest for estimate in usual.values())
     assert other == pytest.approx(usual)

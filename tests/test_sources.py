@@ -127,6 +127,19 @@ def test_an_export_reads_back_exactly(spark, messy_tables, tmp_path, source):
     assert corrupt.isEmpty()
 
 
+def test_an_export_may_wrap_its_values_and_give_times_a_zone(spark, tmp_path):
+    document = {
+        "_id": {"$oid": "65a1"},
+        "name": 'The {"$oid": "x"} Diner',
+        "menu": [{"_id": {"$oid": "65b2"}, "price": {"$numberDecimal": "12345678.90"}}],
+        "update_ts": {"$date": "2024-01-10T12:00:00Z"},
+    }
+    (tmp_path / "menus.json").write_text(json.dumps(document))
+    documents, _ = read_export(spark, RESTAURANTS, str(tmp_path / "menus.json"))
+    menu = [("65b2", None, None, Decimal("12345678.90"))]
+    assert_same_rows(documents, [(None, "65a1", document["name"], menu, JANUARY)])
+
+
 def test_corrupt_export_lines_are_kept_with_their_text(spark, tmp_path):
     corrupt = ['{"_id": "cut", "update_ts": "2024-03-01T00:00:00"', "not json"]
     good = [

@@ -75,6 +75,7 @@ def test_updated_rows_keep_their_ids_and_an_idle_run_writes_nothing(spark, tmp_p
     order, courier = states[1]
     assert [row.id for row in states[0]] == [order.id, courier.id]
     assert "CLOSED" in order.object_value and "Renamed" in courier.object_value
+    assert warehouse.cursors(schema.STAGING).read()[COURIERS.name].last_position is None
 
     files = data_files(warehouse.root)
     assert run_staging(warehouse, feeds) == {}
@@ -108,7 +109,8 @@ def test_a_source_system_can_be_staged_alone(spark, small_tables):
 
 
 def test_creating_the_layers_again_keeps_their_rows(spark, messy_tables):
-    tables = {(row.layer, row.table_name): row.row_count for row in warehouse_init(spark, messy_tables).collect()}
+    found = warehouse_init(spark, messy_tables).collect()
+    tables = {(row.layer, row.table_name): row.row_count for row in found}
     assert len(tables) == 22
     assert {name: count for name, count in tables.items() if count} == {
         ("stg", "bonussystem_ranks"): 3

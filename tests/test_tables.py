@@ -101,6 +101,19 @@ def test_a_created_table_shows_its_schema_to_any_reader(spark, tmp_path, rows):
     assert_same_rows(spark.read.parquet(table.location), [(1, JAN, 1, 1, 202401)])
 
 
+def test_a_daily_table_rewrites_and_fetches_single_days(spark, tmp_path, rows):
+    Table(spark, str(tmp_path), AMOUNTS).create(daily=True)
+    table = Table(spark, str(tmp_path), AMOUNTS)
+    table.create()
+    table.upsert(rows((1, JAN, 1, 10), (2, date(2024, 1, 6), 1, 20)))
+    fifth = data_files(f"{table.location}/period_day=20240105")
+    table.upsert(rows((2, date(2024, 1, 7), 2, 21)))
+    assert fifth and fifth < data_files(table.location)
+    fetched = table.fetch(rows((2, JAN, 0, 0)).select("id"))
+    assert_same_rows(fetched.select("id", "amount"), [(2, 21)])
+    assert {Path(name).parent.name for name in fetched.inputFiles()} == {"period_day=20240107"}
+
+
 def test_an_audit_finds_nulls_ranges_repeats_and_orphans(spark, tmp_path, table):
     notes = TableSpec(
         "notes",

@@ -72,8 +72,9 @@ def changes_after_mid_march(name: str, folder: str, key: list[int]) -> list[tupl
 
 @pytest.fixture(scope="module")
 def results(spark, messy_tables, tmp_path_factory) -> dict:
-    """The jobs with several loads, run side by side, and the warehouse of the longest."""
+    """The jobs with several loads, and the warehouse of the longest, which has daily folders."""
     root = str(tmp_path_factory.mktemp("incremental"))
+    Warehouse(spark, root).create(daily=True)
     jobs = {
         "loads": lambda: runs.warehouse_incremental_run(spark, messy_tables, root),
         "ledger": lambda: runs.courier_ledger_refresh(spark, messy_tables),

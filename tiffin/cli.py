@@ -63,6 +63,7 @@ _OPTIONS = {
     "--terms": {"type": _terms_in, "default": STANDARD_TERMS, "help": "a JSON file of pay terms"},
     "--system": {"choices": SYSTEMS, "action": "append", "help": "only this source system"},
     "--table": {"choices": _DETAIL_TABLES, "action": "append", "help": "only this and its parents"},
+    "--daily": {"action": "store_true", "help": "one folder per day instead of per month"},
     "--rebuild": {"action": "store_true", "help": "refresh all groups, not only touched ones"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
     "--batch-bytes": {"type": int, "help": "the most input per source in one micro-batch"},
@@ -87,7 +88,7 @@ def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
 def _init(spark: SparkSession, args: Namespace) -> DataFrame:
     """Create the three layers; tables that exist are left alone."""
     warehouse = _warehouse(spark, args)
-    warehouse.create()
+    warehouse.create(daily=args.daily)
     return warehouse.inventory()
 
 
@@ -168,7 +169,7 @@ def _job(spark: SparkSession, args: Namespace) -> DataFrame:
 
 _COMMANDS = {
     "extract": (_extract, "--settings", "--source", "--until"),
-    "init": (_init, "--warehouse"),
+    "init": (_init, "--warehouse", "--daily"),
     "stage": (_stage, "--source", "--warehouse", "--system", "--until", "--strict"),
     "detail": (_detail, "--warehouse", "--table", "--strict"),
     "marts": (_marts, "--warehouse", "--terms", "--rebuild", "--strict"),

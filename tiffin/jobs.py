@@ -68,6 +68,7 @@ JOBS = {
         validation.validate_order_documents,
         validation.validate_reference_documents,
         validation.validate_delivery_records,
+        validation.rejection_rates,
         validation.delivery_strict_load,
         validation.delivery_apply_defaults,
         validation.payload_key_profile,
@@ -78,6 +79,7 @@ JOBS = {
         comparison.settlement_table_diff,
         reconciliation.order_amount_reconciliation,
         reconciliation.bonus_balance_audit,
+        reconciliation.bonus_grant_audit,
         reconciliation.unsettled_sales,
         # Reports
         catalog.catalog_as_of,

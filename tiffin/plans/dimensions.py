@@ -134,8 +134,9 @@ def load_timestamps(load: Load) -> None:
 
 def staged_orders(load: Load, scope: DataFrame | None) -> DataFrame:
     """The staged orders in ``scope``, flattened. Only their JSON is parsed."""
-    staged = load.read(schema.STG_ORDERS).withColumnRenamed("object_id", "order_key")
-    wanted = in_scope(staged, scope).withColumnRenamed("order_key", "order_id")
+    object_ids = None if scope is None else scope.toDF("object_id")
+    staged = load.warehouse[schema.STG_ORDERS].fetch(object_ids)
+    wanted = staged.withColumnRenamed("object_id", "order_id")
     fields = ["order_date", "final_status", "restaurant", "order_user", "order_items"]
     documents = parse_documents(ORDERS, wanted, "object_value", fields)
     return flatten_orders(documents.select("id", "order_id", "update_ts", *fields))
@@ -202,7 +203,7 @@ def load_deliveries(load: Load) -> None:
     Deliveries whose order or courier has not arrived are held and retried; they displace nothing.
     """
     scope = load.scope(schema.CHANGED_DELIVERIES, _orders_to_redeliver)
-    staged = in_scope(load.read(schema.STG_DELIVERIES), scope)
+    staged = load.warehouse[schema.STG_DELIVERIES].fetch(scope)
     deliveries = DELIVERIES.typed(staged.selectExpr("order_key", "object_value AS payload")).select(
         "order_key", "delivery_id", "courier_id", "address", "delivery_ts", "rate", "tip_sum"
     )

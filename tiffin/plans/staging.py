@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from tiffin.functions.keys import surrogate_id
 from tiffin.model.orders import DOCUMENT_VERSION
 from tiffin.operators.dedupe import latest_per_key
+from tiffin.operators.joins import lookup
 from tiffin.plans import schema
 from tiffin.plans.warehouse import Warehouse
 from tiffin.session import run_together
 from tiffin.sources import feeds
 from tiffin.sources.documents import with_document_json
 from tiffin.sources.feeds import Feeds, Source
-from tiffin.sources.increments import read_increment
-from tiffin.sources.rejects import set_aside
+from tiffin.sources.increments import Increment, available, read_increment
+from tiffin.sources.rejects import rejected_rows, set_aside
 from tiffin.storage.cursors import Cursor
 from tiffin.storage.tables import TableSpec
 
@@ -49,11 +50,13 @@ class Staging:
         table: The staging table, upserted by its key.
         shape: Turns sound source rows into its rows.
         journal: A table that also gets every row, superseded ones included.
+        full_pulls: Whether the source is read without a cursor, and compared with the journal.
     """
 
     table: TableSpec
     shape: Callable[[DataFrame], DataFrame] = _unchanged
     journal: TableSpec | None = None
+    full_pulls: bool = False
 
 
 def raw_envelopes(rows: DataFrame, key: str, *lifted: str) -> DataFrame:
@@ -93,7 +96,10 @@ STAGING_OF = {
         schema.RESTAURANT_JOURNAL,
     ),
     feeds.COURIERS: Staging(
-        schema.STG_COURIERS, partial(raw_envelopes, key="_id"), schema.COURIER_JOURNAL
+        schema.STG_COURIERS,
+        partial(raw_envelopes, key="_id"),
+        schema.COURIER_JOURNAL,
+        full_pulls=True,
     ),
     feeds.DELIVERIES: Staging(schema.STG_DELIVERIES, _delivery_envelopes),
     feeds.DELIVERY_RESTAURANTS: Staging(schema.STG_DELIVERY_RESTAURANTS, _restaurant_list_rows),
@@ -115,17 +121,27 @@ def stage_rows(warehouse: Warehouse, source: Source, rows: DataFrame, load_no: i
     run_together(warehouse.spark, writes)
 
 
-def _stage_batch(warehouse: Warehouse, source: Source, rows: DataFrame, load_no: int) -> None:
-    stage = partial(stage_rows, warehouse, source, rows, load_no)
-    reject = partial(set_aside, warehouse.root, source, rows, load_no)
+def _stage_batch(warehouse: Warehouse, source: Source, rows: DataFrame, loads: range) -> None:
+    stage = partial(stage_rows, warehouse, source, rows, loads[-1])
+    reject = partial(set_aside, warehouse.root, source, rows, loads)
     if not warehouse.strict:
         run_together(warehouse.spark, [stage, reject])
-    elif first := reject().read([load_no]).select(source.position, "reasons").first():
+    elif first := reject().select(source.position, "reasons").first():
         raise UnsoundBatchError(f"{source.name} row {first[0]} breaks: {', '.join(first[1])}")
     else:
         stage()
 
 
+def _unseen_entries(
+    warehouse: Warehouse, source: Source, pulls: DataFrame, last_load: int
+) -> Increment:
+    """The rows of a list that no finished load has put in its journal or rejected."""
+    journal = warehouse[STAGING_OF[source].journal].read().select("source_seq", "load_no")
+    seen = warehouse[rejected_rows(source)].read().select("seq", "load_no").union(journal)
+    unseen = lookup(pulls, seen.where(F.col("load_no") <= last_load).distinct(), "seq", "anti")
+    return Increment(unseen, unseen.count(), last_position=None)
+
+
 def write_staging(
     warehouse: Warehouse, sources: Feeds, until: datetime | None = None
 ) -> dict[Source, StagedBatch]:
@@ -134,10 +150,14 @@ def write_staging(
     load_no = max((cursor.load_no for cursor in cursors.values()), default=0) + 1
 
     def load(source: Source, cursor: Cursor) -> StagedBatch | None:
-        increment = read_increment(source, sources[source], cursor, until)
+        if STAGING_OF[source].full_pulls:
+            pulls = sources[source].where(available(source, until))
+            increment = _unseen_entries(warehouse, source, pulls, cursor.load_no)
+        else:
+            increment = read_increment(source, sources[source], cursor, until)
         if not increment.row_count:
             return None
-        _stage_batch(warehouse, source, increment.rows, load_no)
+        _stage_batch(warehouse, source, increment.rows, range(cursor.load_no + 1, load_no + 1))
         return StagedBatch(increment.row_count, Cursor(load_no, increment.last_position, until))
 
     loads = [partial(load, source, cursors[source.name]) for source in sources]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +40,12 @@ class Warehouse:
     def cursors(self, layer: str) -> Cursors:
         return Cursors(self.spark, self.root, layer)
 
-    def create(self) -> None:
-        """Create the tables of the three layers. Doing so again destroys nothing."""
-        run_together(self.spark, (self[spec].create for spec in LAYER_TABLES))
+    def create(self, *, daily: bool = False) -> None:
+        """Create the tables of the three layers. Doing so again destroys nothing.
+
+        ``daily`` gives them a folder per day instead of per month, which suits a large warehouse.
+        """
+        run_together(self.spark, (partial(self[spec].create, daily=daily) for spec in LAYER_TABLES))
 
     def inventory(self) -> DataFrame:
         """The ``layer``, ``table_name`` and ``row_count`` of each declared table that exists."""

@@ -7,13 +7,21 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.money import money_or_zero, to_money
 from tiffin.functions.times import year_and_month
-from tiffin.model.bonuses import BALANCE, EVENT_VERSION, bonus_lines, outbox_events, readable_events
+from tiffin.model.bonuses import (
+    BALANCE,
+    EVENT_VERSION,
+    RANK,
+    bonus_lines,
+    outbox_events,
+    readable_events,
+)
 from tiffin.model.catalog import menu_entries, restaurant_documents, restaurant_versions
 from tiffin.model.deliveries import current_deliveries, last_delivery_per_order
 from tiffin.model.orders import closed_orders, known_restaurants, known_users, order_items
+from tiffin.operators.as_of import join_as_of
 from tiffin.operators.dedupe import latest_per_key
 from tiffin.operators.joins import lookup, mark_missing_parents
-from tiffin.sources.feeds import DELIVERIES, ORDERS, OUTBOX, RESTAURANTS, USERS
+from tiffin.sources.feeds import DELIVERIES, ORDERS, OUTBOX, RANKS, RESTAURANTS, USERS
 from tiffin.storage.folders import materialize
 
 
@@ -58,6 +66,33 @@ def bonus_balance_audit(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def bonus_grant_audit(spark: SparkSession, source: str) -> DataFrame:
+    """List bonus lines whose grant is not the member's rank percentage of what was paid in money.
+
+    The rank is the one last announced before the transaction. Lines of members without such a
+    rank, or without a readable cost, cannot be judged and are left out.
+    """
+    events = outbox_events(OUTBOX.read(spark, source))
+    announced = latest_per_key(readable_events(events, RANK), ["user_id", "event_ts"], ["id"])
+    spells = announced.selectExpr(
+        "user_id", "event_ts + INTERVAL 1 MICROSECOND AS active_from", "rank_id"
+    )
+    lines = bonus_lines(events).withColumnRenamed("id", "event_id")
+    ranked = join_as_of(lines, materialize(spells), "user_id", "event_ts")
+    ranks = RANKS.sound(RANKS.read(spark, source)).selectExpr("id AS rank_id", "bonus_percent")
+    due = (F.col("product_cost") - F.col("bonus_payment")) * F.col("bonus_percent")
+    audited = lookup(ranked.where("active_from <= event_ts"), ranks, "rank_id").select(
+        "event_id",
+        "line_no",
+        "user_id",
+        "order_key",
+        "rank_id",
+        "bonus_grant",
+        to_money(due).alias("due_grant"),
+    )
+    return audited.where("abs(bonus_grant - due_grant) > 0.01")
+
+
 def unsettled_sales(spark: SparkSession, source: str) -> DataFrame:
     """Add up the items of closed orders that the settlement leaves out, by their first cause."""
     restaurant_feed = RESTAURANTS.read(spark, source)

@@ -6,16 +6,25 @@ from collections.abc import Sequence
 from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.json_text import json_kinds
 from tiffin.functions.money import to_money
 from tiffin.operators.joins import in_scope, union_all
-from tiffin.operators.rules import passes
+from tiffin.operators.rules import broken_rules, passes
 from tiffin.operators.shred import shred
 from tiffin.session import run_together
-from tiffin.sources.feeds import DELIVERIES, ORDERS, OUTBOX, RESTAURANTS, USERS, Source, read_feeds
+from tiffin.sources.feeds import (
+    ALL_SOURCES,
+    DELIVERIES,
+    ORDERS,
+    OUTBOX,
+    RESTAURANTS,
+    USERS,
+    Source,
+    read_feeds,
+)
 from tiffin.sources.rejects import rejected_rows, set_aside
 from tiffin.storage.folders import materialize, new_folder
 from tiffin.storage.tables import Table, TableSpec, by_month
@@ -90,6 +99,28 @@ def validate_delivery_records(
     ).distinct()
 
 
+def rejection_rates(spark: SparkSession, source: str) -> DataFrame:
+    """Count each feed's rejections by day and reason, so that a source going wrong stands out.
+
+    ``rows_read`` is all the day's rows. Repeated rows count each time, as they do in a load.
+    """
+    rows = union_all(
+        feed.typed(feed.read(spark, source)).select(
+            F.lit(feed.name).alias("source_table"),
+            F.to_date("fetched_at").alias("load_date"),
+            broken_rules(feed.rules).alias("reasons"),
+        )
+        for feed in ALL_SOURCES
+        if feed.clock == "fetched_at"
+    )
+    day = ["source_table", "load_date"]
+    # Every row is also counted under a null reason, which gives the day's total in the same pass.
+    counted = rows.withColumn("reason", F.explode(F.array_append("reasons", F.lit(None))))
+    counts = counted.groupBy(*day, "reason").agg(F.count("*").alias("rows_rejected"))
+    rows_read = F.max("rows_rejected").over(Window.partitionBy(*day))
+    return counts.withColumn("rows_read", rows_read).dropna(subset="reason")
+
+
 def delivery_strict_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load deliveries poll by poll, where one unsound row voids its whole poll; report each poll.
 

@@ -7,7 +7,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from tiffin.functions.json_text import canonical_json
 from tiffin.functions.times import at
@@ -22,6 +29,9 @@ _FIELD_NAMES = {
 
 _CORRUPT = "_corrupt_record"
 
+# How a document store's export tool wraps ids, times and decimals, as in {"$oid": "65a1"}.
+_WRAPPED_VALUE = r'\{\s*"\$(?:oid|date|numberDecimal)"\s*:\s*("[^"\\]*")\s*\}'
+
 
 def document_columns(source: Source) -> list[str]:
     """The columns of a feed that belong to the document rather than to the poller."""
@@ -35,6 +45,14 @@ def _fields(source: Source, columns: Sequence[str]) -> StructType:
     )
 
 
+def _with_text_times(data_type: DataType) -> DataType:
+    if isinstance(data_type, StructType):
+        return StructType([StructField(f.name, _with_text_times(f.dataType)) for f in data_type])
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_with_text_times(data_type.elementType))
+    return StringType() if isinstance(data_type, TimestampNTZType) else data_type
+
+
 def with_document_json(
     source: Source, rows: DataFrame, name: str, extra: Sequence[str] = ()
 ) -> DataFrame:
@@ -48,14 +66,18 @@ def parse_documents(
 ) -> DataFrame:
     """Add some feed columns, read from the JSON in the column ``text``, and ``is_corrupt``.
 
+    Times are read as text and then cast, which ignores a zone suffix instead of failing on it.
     The one-row generator keeps Spark from parsing the text again in each later filter.
     """
     fields = _fields(source, columns)
-    shape = StructType([*fields, StructField(_CORRUPT, StringType())])
+    shape = _with_text_times(fields).add(_CORRUPT, StringType())
     document = F.from_json(text, shape, {"columnNameOfCorruptRecord": _CORRUPT})
     return rows.withColumn("_document", F.explode(F.array(document))).selectExpr(
         *rows.columns,
-        *(f"_document.{field} AS {name}" for field, name in zip(fields.names, columns)),
+        *(
+            f"try_cast(_document.{field.name} AS {field.dataType.simpleString()}) AS {name}"
+            for field, name in zip(fields, columns)
+        ),
         f"_document IS NULL OR _document.{_CORRUPT} IS NOT NULL AS is_corrupt",
     )
 
@@ -75,7 +97,12 @@ def read_export(
     """
     columns = ["seq", *document_columns(source)]
     lines = spark.read.text(path).selectExpr("value AS line", "_metadata.file_path AS file")
-    parsed = parse_documents(source, lines.where("trim(line) <> ''"), "line", columns)
+    line = F.col("line")
+    plain = F.when(
+        line.contains('"$'), F.regexp_replace(line, _WRAPPED_VALUE, "$1")
+    ).otherwise(line)
+    texts = lines.where(F.trim(line) != "").withColumn("text", plain)
+    parsed = parse_documents(source, texts, "text", columns)
     documents = parsed.where("NOT is_corrupt").select(*columns)
     if after is not None:
         documents = documents.where(F.col("update_ts") > at(after))

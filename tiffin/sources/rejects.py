@@ -22,13 +22,13 @@ def rejected_rows(source: Source) -> TableSpec:
     )
 
 
-def set_aside(root: str, source: Source, rows: DataFrame, load_no: int | None = None) -> Table:
-    """Store the unsound rows of one load under ``root``, replacing those of an earlier attempt.
+def set_aside(root: str, source: Source, rows: DataFrame, loads: range = range(1)) -> DataFrame:
+    """Store the unsound rows of one batch under ``root``, and return them as stored.
 
-    Without ``load_no``, ``rows`` is the whole source and replaces the last such pass.
+    The batch has the last of the numbers ``loads``; what failed attempts at it have left under
+    any of them is replaced. Load 0 stands for a pass over the whole source.
     """
     table = Table(rows.sparkSession, root, rejected_rows(source))
-    load_no = load_no or 0
-    table.clear([load_no])
-    table.overwrite_partitions(source.unsound(rows).withColumn("load_no", F.lit(load_no)))
-    return table
+    table.clear(loads)
+    table.overwrite_partitions(source.unsound(rows).withColumn("load_no", F.lit(loads[-1])))
+    return table.read([loads[-1]])

@@ -22,6 +22,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder does not exist."""
     file_system, location = _locate(spark, path)

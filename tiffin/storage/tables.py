@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tiffin.operators.dedupe import latest_per_key
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import in_scope, lookup
 from tiffin.operators.rules import Rule, apply_defaults, enforce, not_null
-from tiffin.storage.folders import list_folder, materialize, scratch_space
+from tiffin.storage.folders import exists, list_folder, materialize, scratch_space
 
 # The folder name that Spark reads as a null partition value. It holds a file without rows, from
 # which other tools can learn the schema of an empty table.
@@ -28,10 +28,14 @@ _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How rows map to folders: by a column of the table, or by an integer SQL expression."""
+    """How rows map to folders: by a column of the table, or by an integer SQL expression.
+
+    ``daily`` is the finer division that a table of this kind can be created with instead.
+    """
 
     column: str
     expression: str | None = None
+    daily: Partitioning | None = None
 
     @property
     def value(self) -> Column:
@@ -40,7 +44,8 @@ class Partitioning:
 
 def by_month(time: str) -> Partitioning:
     """One folder per calendar month of a time or date, such as ``period=202401``."""
-    return Partitioning("period", f"year({time}) * 100 + month({time})")
+    month = f"(year({time}) * 100 + month({time}))"
+    return Partitioning("period", month, Partitioning("period_day", f"{month} * 100 + day({time})"))
 
 
 def by_hash(key: str, buckets: int = 4) -> Partitioning:
@@ -105,9 +110,23 @@ class Table:
         self.strict = strict
         self.location = f"{root.rstrip('/')}/{spec.path}"
 
-    def create(self) -> None:
-        """Give the table its folder and schema. Rows already there are left alone."""
-        self._no_rows().write.mode("ignore").parquet(self._folder(_NO_VALUE))
+    @cached_property
+    def partitioning(self) -> Partitioning:
+        """The declared partitioning, unless the table was created with daily folders."""
+        declared = self.spec.partitioning
+        if declared.daily and exists(self.spark, self._folder(_NO_VALUE, declared.daily)):
+            return declared.daily
+        return declared
+
+    def create(self, *, daily: bool = False) -> None:
+        """Give the table its folder and schema; one that exists is left alone.
+
+        With ``daily``, a table divided by month is divided by day, so that merges rewrite less.
+        """
+        if not list_folder(self.spark, self.location):
+            declared = self.spec.partitioning
+            self.partitioning = declared.daily if daily and declared.daily else declared
+            self._no_rows().write.mode("ignore").parquet(self._folder(_NO_VALUE))
 
     def partitions(self) -> list[str]:
         """The partition values that have been written to."""
@@ -116,19 +135,33 @@ class Table:
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions. A table never written to is empty."""
-        present = self.partitions()
+        present = set(self.partitions())
         if partitions is None:
             paths = [self.location] if present else []
         else:
             paths = [self._folder(value) for value in partitions if str(value) in present]
-        schema, partitioning = self.spec.schema, self.spec.partitioning
+        schema = self.spec.schema
         if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        if partitioning.expression:
-            schema = StructType([*schema, StructField(partitioning.column, IntegerType())])
+            nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema)
+            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        if self.partitioning.expression:
+            schema = StructType([*schema, StructField(self.partitioning.column, IntegerType())])
         stored = self.spark.read.schema(schema).option("basePath", self.location).parquet(*paths)
         return stored.selectExpr(*(f"`{name}`" for name in self.spec.schema.names))
 
+    def fetch(self, scope: DataFrame | None) -> DataFrame:
+        """The rows of a wide table that match ``scope``, or all of them if it is None.
+
+        Key columns are read first, so that the rest is read only from partitions with a match.
+        """
+        if scope is None:
+            return self.read()
+        return in_scope(self.read(self.partitions_of(in_scope(self.read(), scope))), scope)
+
+    def partitions_of(self, rows: DataFrame) -> list[object]:
+        """The partition values that some rows fall in."""
+        return [row[0] for row in rows.select(self.partitioning.value).distinct().collect()]
+
     def read_after(self, load_no: int) -> DataFrame:
         """The rows that loads later than ``load_no`` have written."""
         if self.spec.partitioning == BY_LOAD:
@@ -211,7 +244,7 @@ class Table:
 
     def _effect(self, rows: DataFrame, scope: DataFrame | None) -> list[set[object]]:
         """The partitions that lose, keep and gain rows in a merge. It reads key columns only."""
-        partition = self.spec.partitioning.value
+        partition = self.partitioning.value
         loses = F.lit("loses").alias("_effect")
         if scope is None:
             stored = self.read().select(partition, loses)
@@ -234,13 +267,13 @@ class Table:
         return enforce(rows, self.spec.rules, self.spec.name) if self.strict else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        partitioning = self.spec.partitioning
+        partitioning = self.partitioning
         rows = self._conform(rows).withColumn(partitioning.column, partitioning.value)
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         return rows.hint("rebalance", partitioning.column).write.partitionBy(partitioning.column)
 
     def _no_rows(self) -> DataFrame:
-        return self.read(()).drop(self.spec.partitioning.column)
+        return self.read(()).drop(self.partitioning.column)
 
-    def _folder(self, value: object) -> str:
-        return f"{self.location}/{self.spec.partitioning.column}={value}"
+    def _folder(self, value: object, partitioning: Partitioning | None = None) -> str:
+        return f"{self.location}/{(partitioning or self.partitioning).column}={value}"

@@ -60,10 +60,8 @@ def start(
             source: batch.dropna(subset=source.name).select(f"{source.name}.*")
             for source in job.sources
         }
-        rejections = (
-            partial(set_aside, store.root, source, rows, load.number)
-            for source, rows in feeds.items()
-        )
+        loads = range(load.number, load.number + 1)
+        rejections = (partial(set_aside, store.root, *feed, loads) for feed in feeds.items())
         with scratch_space(store.spark):
             run_together(store.spark, [partial(job.apply, load, feeds), *rejections])
 
