@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from tests.sample_data import APRIL, FEBRUARY, Sources
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, data_files
 from tiffin.functions.money import Tier
 from tiffin.marts.ledger import courier_ledger, courier_ledger_per_order
 from tiffin.marts.settlement import settlement_report, settlement_report_monthly
@@ -96,7 +96,9 @@ def test_a_rerun_changes_nothing_and_later_feeds_are_merged_in(spark, tmp_path):
     history.order("b", order_date=FEBRUARY).delivery("b")
     folder = history.write(tmp_path / "history")
     first = courier_ledger(spark, folder, output).collect()
+    files = data_files(f"{output}/cdm")
     assert_same_rows(courier_ledger(spark, folder, output), first)
+    assert data_files(f"{output}/cdm") == files
 
     recent = Sources().parties().order("b", order_date=FEBRUARY, final_status="CANCELLED")
     recent.delivery("b").order("c", order_date=APRIL).delivery("c")

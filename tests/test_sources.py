@@ -29,7 +29,7 @@ from tiffin.sources.increments import read_increment
 from tiffin.sources.jdbc import embedded_database, read_table_increment, upsert_table
 from tiffin.sources.settings import connectors_from
 from tiffin.storage.cursors import Cursor
-from tiffin.storage.tables import TableSpec, by_hash
+from tiffin.storage.tables import UNDIVIDED, TableSpec
 
 
 def pages_of(records: list[dict], most: int = 50):
@@ -176,7 +176,7 @@ def test_a_database_read_is_parallel_and_stops_at_its_upper_bound(spark, databas
 
 
 def test_a_database_upsert_is_keyed_and_all_or_nothing(spark, database):
-    spec = TableSpec("pay", "who string, amount decimal(14,2)", ("who",), by_hash("who"))
+    spec = TableSpec("pay", "who string, amount decimal(14,2)", ("who",), UNDIVIDED)
 
     def publish(*rows: tuple, **options: bool) -> None:
         amounts = spark.createDataFrame([(who, Decimal(n)) for who, n in rows], spec.columns)

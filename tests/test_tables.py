@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import shutil
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from tiffin.operators.rules import not_negative
 from tiffin.quality.audit import report_violations
 from tiffin.storage.cursors import Cursor, Cursors
 from tiffin.storage.folders import materialize, scratch_space
-from tiffin.storage.tables import Table, TableSpec, by_hash, by_month
+from tiffin.storage.tables import UNDIVIDED, Table, TableSpec, by_month
 
 JAN, FEB, MAR = (date(2024, month, 5) for month in (1, 2, 3))
 
@@ -47,6 +48,16 @@ def test_an_upsert_keeps_the_greatest_version_and_leaves_other_months_alone(tabl
     assert january and data_files(f"{table.location}/period=202401") == january
 
 
+@pytest.mark.parametrize(
+    ("version", "amounts"), [(("revision",), [10, 20, 31]), ((), [11, 21, 31])]
+)
+def test_an_undivided_table_is_upserted_by_the_same_rules(spark, tmp_path, rows, version, amounts):
+    table = Table(spark, str(tmp_path), replace(AMOUNTS, partitioning=UNDIVIDED, version=version))
+    table.upsert(rows((0, JAN, 5, 0), (1, JAN, 5, 10), (2, JAN, 5, 20), (3, JAN, 5, 30)))
+    table.upsert(rows((1, JAN, 4, 11), (2, JAN, 5, 21), (3, JAN, 6, 31), (4, JAN, 1, 40)))
+    assert_same_rows(table.read().select("id", "amount"), list(enumerate([0, *amounts, 40])))
+
+
 def test_a_repeated_or_empty_upsert_writes_nothing(table, rows):
     files = data_files(table.location)
     table.upsert(rows((1, JAN, 5, 10)))
@@ -119,7 +130,7 @@ def test_an_audit_finds_nulls_ranges_repeats_and_orphans(spark, tmp_path, table)
         "notes",
         "id int, name string, amount_id int",
         key=("name",),
-        partitioning=by_hash("name"),
+        partitioning=UNDIVIDED,
         checks=(not_negative("negative_id", "id"),),
         parents={"amount_id": AMOUNTS},
     )

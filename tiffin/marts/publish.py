@@ -26,7 +26,7 @@ def publish(
     mart = Table(spark, output, spec)
 
     def store_mart() -> None:
-        mart.merge(rows, scope=periods)
+        mart.amend(rows, scope=periods)
         report_violations(spark, output, [spec])
 
     rejections = (partial(set_aside, output, source, feed) for source, feed in feeds.items())

@@ -67,7 +67,7 @@ def load_restaurants(load: Load) -> None:
     documents = _restaurant_documents(load.new_rows(schema.RESTAURANT_JOURNAL))
     changes = materialize(documents.drop("menu"))
     history = merge_versions(table.read(), changes, ["restaurant_id"], "source_seq")
-    table.merge(
+    table.amend(
         history.withColumn("id", surrogate_id("restaurant_id", "active_from")),
         scope=changes.select("restaurant_id").distinct(),
     )
@@ -107,7 +107,7 @@ def load_products(load: Load) -> None:
             "restaurant_id": surrogate_id("restaurant_id", "active_from"),
         }
     )
-    table.merge(history, products)
+    table.amend(history, products)
 
 
 def stored_products(load: Load) -> DataFrame:

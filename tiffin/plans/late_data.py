@@ -21,7 +21,7 @@ from tiffin.session import run_together
 from tiffin.sources.feeds import COURIERS, DELIVERIES, ORDERS, RESTAURANTS, Feeds, read_feeds
 from tiffin.sources.increments import MID_FEBRUARY, MID_MARCH, cut_into_loads
 from tiffin.storage.folders import materialize, scratch_space
-from tiffin.storage.tables import Partitioning, TableSpec, by_hash, by_month
+from tiffin.storage.tables import UNDIVIDED, Partitioning, TableSpec, by_month
 
 _DELIVERY = "delivery_id string, order_id string, courier_id string, arrived_load int"
 
@@ -34,9 +34,9 @@ RELEASED_DELIVERIES = TableSpec(
     ("delivery_id",),
     Partitioning("released_load"),
 )
-_SEEN_ORDERS = TableSpec("gate/orders", "order_id string", ("order_id",), by_hash("order_id"))
+_SEEN_ORDERS = TableSpec("gate/orders", "order_id string", ("order_id",), UNDIVIDED)
 _SEEN_COURIERS = TableSpec(
-    "gate/couriers", "courier_id string", ("courier_id",), by_hash("courier_id")
+    "gate/couriers", "courier_id string", ("courier_id",), UNDIVIDED
 )
 
 ORDER_VERSIONS = TableSpec(

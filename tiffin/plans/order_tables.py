@@ -11,7 +11,6 @@ from tiffin.functions.money import money_or_zero, to_money
 from tiffin.functions.times import year_and_month
 from tiffin.model.orders import DOCUMENT_VERSION, ITEMS, order_states, payable_orders
 from tiffin.operators.diff import keyed_changes
-from tiffin.operators.joins import in_scope
 from tiffin.operators.ordered import over_earlier_rows
 from tiffin.operators.paging import next_ids
 from tiffin.operators.rules import duplicate_keys, passes
@@ -114,15 +113,7 @@ def rewrite_order_months(load: Load, order_feed: DataFrame) -> None:
         *year_and_month("order_date", "order"),
         to_money(F.col("order_sum")).alias("order_sum"),
     )
-    if load.is_first:
-        load.warehouse[ORDER_TOTALS].merge(totals, scope=None)
-        return
-    stored = in_scope(load.read(ORDER_TOTALS), orders.select("order_key"))
-    with scratch_space(load.warehouse.spark):
-        compared = keyed_changes(stored, totals, ["order_key"])
-        changes = materialize(compared.where("change <> 'unchanged'"))
-        rows = changes.where("change <> 'deleted'").select("order_key", "new.*")
-        load.warehouse[ORDER_TOTALS].merge(rows, changes.select("order_key"), materialized=True)
+    load.warehouse[ORDER_TOTALS].amend(totals, scope=orders.select("order_key"))
 
 
 def order_month_rewrite(

@@ -13,7 +13,7 @@ from tiffin.marts.ledger import COURIER_LEDGER
 from tiffin.marts.settlement import SETTLEMENT_REPORT
 from tiffin.operators.rules import Rule, in_years, not_negative, within
 from tiffin.storage.cursors import cursor_table
-from tiffin.storage.tables import BY_LOAD, TableSpec, by_hash, by_month
+from tiffin.storage.tables import BY_LOAD, UNDIVIDED, Partitioning, TableSpec, by_month
 
 STAGING, DETAIL, MARTS = LAYERS = ("stg", "dds", "cdm")
 
@@ -22,26 +22,26 @@ STAGING, DETAIL, MARTS = LAYERS = ("stg", "dds", "cdm")
 _ENVELOPE = "id binary, object_id string, object_value string, source_seq bigint, load_no bigint"
 
 
-def _documents(name: str) -> TableSpec:
+def _documents(name: str, partitioning: Partitioning) -> TableSpec:
     return TableSpec(
         f"stg/{name}",
         f"{_ENVELOPE}, update_ts timestamp_ntz",
         key=("object_id",),
-        partitioning=by_month("update_ts"),
+        partitioning=partitioning,
         version=("update_ts", "source_seq"),
     )
 
 
-STG_ORDERS = _documents("ordersystem_orders")
-STG_RESTAURANTS = _documents("ordersystem_restaurants")
-STG_USERS = _documents("ordersystem_users")
+STG_ORDERS = _documents("ordersystem_orders", by_month("update_ts"))
+STG_RESTAURANTS = _documents("ordersystem_restaurants", UNDIVIDED)
+STG_USERS = _documents("ordersystem_users", UNDIVIDED)
 
 STG_RANKS = TableSpec(
     "stg/bonussystem_ranks",
     """id bigint, name string, bonus_percent decimal(19,5), min_payment_threshold decimal(19,5),
     load_no bigint""",
     key=("id",),
-    partitioning=by_hash("id", buckets=1),
+    partitioning=UNDIVIDED,
     version=("load_no",),
 )
 
@@ -49,7 +49,7 @@ STG_MEMBERS = TableSpec(
     "stg/bonussystem_users",
     "id bigint, order_user_id string, load_no bigint",
     key=("id",),
-    partitioning=by_hash("id"),
+    partitioning=UNDIVIDED,
     version=("load_no",),
 )
 
@@ -65,7 +65,7 @@ STG_COURIERS = TableSpec(
     "stg/delivery_couriers",
     _ENVELOPE,
     key=("object_id",),
-    partitioning=by_hash("object_id"),
+    partitioning=UNDIVIDED,
     version=("source_seq",),
 )
 
@@ -82,7 +82,7 @@ STG_DELIVERY_RESTAURANTS = TableSpec(
     "stg/delivery_restaurants",
     "restaurant_id string, restaurant_name string, source_seq bigint, load_no bigint",
     key=("restaurant_id",),
-    partitioning=by_hash("restaurant_id"),
+    partitioning=UNDIVIDED,
     version=("source_seq",),
 )
 
@@ -96,14 +96,14 @@ DM_USERS = TableSpec(
     "dds/dm_users",
     "id binary, user_id string, user_name string, user_login string",
     key=("user_id",),
-    partitioning=by_hash("user_id"),
+    partitioning=UNDIVIDED,
 )
 
 DM_COURIERS = TableSpec(
     "dds/dm_couriers",
     "id binary, courier_id string, courier_name string, source_seq bigint",
     key=("courier_id",),
-    partitioning=by_hash("courier_id"),
+    partitioning=UNDIVIDED,
     # The complement reverses the order: the record read first wins.
     version=("~source_seq",),
 )
@@ -224,19 +224,19 @@ HELD_ORDERS = TableSpec(
     "work/held_orders",
     "order_key string, user_id string, restaurant_id string, waiting_for array<string>",
     key=("order_key",),
-    partitioning=by_hash("order_key", buckets=1),
+    partitioning=UNDIVIDED,
 )
 HELD_DELIVERIES = TableSpec(
     "work/held_deliveries",
     "delivery_id string, order_key string, courier_id string, waiting_for array<string>",
     key=("delivery_id",),
-    partitioning=by_hash("order_key", buckets=1),
+    partitioning=UNDIVIDED,
 )
 HELD_ITEMS = TableSpec(
     "work/held_items",
     "order_key string, product_id string, waiting_for array<string>",
     key=("order_key", "product_id"),
-    partitioning=by_hash("order_key", buckets=1),
+    partitioning=UNDIVIDED,
 )
 
 

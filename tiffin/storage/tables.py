@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tiffin.operators.dedupe import latest_per_key
+from tiffin.operators.diff import keyed_changes
 from tiffin.operators.joins import in_scope, lookup
 from tiffin.operators.rules import Rule, apply_defaults, enforce, not_null
 from tiffin.storage.folders import exists, list_folder, materialize, scratch_space
@@ -48,13 +49,12 @@ def by_month(time: str) -> Partitioning:
     return Partitioning("period", month, Partitioning("period_day", f"{month} * 100 + day({time})"))
 
 
-def by_hash(key: str, buckets: int = 4) -> Partitioning:
-    """A fixed number of folders, for tables without a time. Large ones hold many files each."""
-    return Partitioning("bucket", f"pmod(hash({key}), {buckets})")
-
-
 BY_LOAD = Partitioning("load_no")
 
+# For tables whose changes fall anywhere, so that every merge would touch every partition anyway.
+# The one folder still holds as many files, written by as many tasks, as its size calls for.
+UNDIVIDED = Partitioning("part", "0")
+
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
@@ -200,17 +200,27 @@ class Table:
             changes = latest_per_key(changes, key, version)
         if not self.partitions():
             self.overwrite_partitions(changes)
+        elif self.partitioning == UNDIVIDED:
+            stored = self.read().withColumn("_stored", F.lit(True))
+            both = stored.union(self._conform(changes).withColumn("_stored", F.lit(False)))
+            precedence = [*version, "_stored"] if version else ["NOT _stored"]
+            self.overwrite_partitions(latest_per_key(both, key, precedence))
+        else:
+            with scratch_space(self.spark):
+                changes = materialize(self._conform(self._newer(changes) if version else changes))
+                self.merge(changes, changes.select(*key), materialized=True)
+
+    def amend(self, rows: DataFrame, scope: DataFrame | None) -> None:
+        """Like ``merge``, but compare first, so that rows which stay equal cause no rewrite."""
+        if not self.partitions():
+            self.overwrite_partitions(rows)
             return
-        if version:
-            same_key = " AND ".join(f"stored.{column} = incoming.{column}" for column in key)
-            rank = f"struct({', '.join(version)}) AS _rank"
-            changes = changes.selectExpr("*", rank).alias("incoming")
-            stored = self.read().selectExpr(*key, rank).alias("stored")
-            outdated = F.expr(f"{same_key} AND stored._rank >= incoming._rank")
-            changes = changes.join(stored, outdated, "left_anti")
+        key = self.spec.key
+        compared = keyed_changes(in_scope(self.read(), scope), self._conform(rows), key)
         with scratch_space(self.spark):
-            changes = materialize(self._conform(changes))
-            self.merge(changes, changes.select(*key), materialized=True)
+            changes = materialize(compared.where("change <> 'unchanged'").select(*key, "new"))
+            written = changes.dropna(subset="new").select(*key, "new.*")
+            self.merge(written, changes.select(*key), materialized=True)
 
     def merge(
         self, rows: DataFrame, scope: DataFrame | None, *, materialized: bool = False
@@ -242,6 +252,14 @@ class Table:
             if shared or gaining:
                 self.overwrite_partitions(rows)
 
+    def _newer(self, changes: DataFrame) -> DataFrame:
+        """The changes whose key is new or whose version is greater than the stored one."""
+        rank = f"struct({', '.join(self.spec.version)}) AS _rank"
+        stored = self.read().selectExpr(*self.spec.key, rank).alias("stored")
+        same_key = " AND ".join(f"stored.{column} = incoming.{column}" for column in self.spec.key)
+        outdated = F.expr(f"{same_key} AND stored._rank >= incoming._rank")
+        return changes.selectExpr("*", rank).alias("incoming").join(stored, outdated, "anti")
+
     def _effect(self, rows: DataFrame, scope: DataFrame | None) -> list[set[object]]:
         """The partitions that lose, keep and gain rows in a merge. It reads key columns only."""
         partition = self.partitioning.value

@@ -19,7 +19,7 @@ from tiffin.plans.loads import Load
 from tiffin.plans.schema import BONUS_LINES
 from tiffin.sources.feeds import OUTBOX, Feeds
 from tiffin.storage.folders import materialize
-from tiffin.storage.tables import TableSpec, by_hash, by_month
+from tiffin.storage.tables import UNDIVIDED, TableSpec, by_month
 from tiffin.streaming.runner import StreamJob, stream_history
 
 BONUS_TOTALS = TableSpec(
@@ -35,7 +35,7 @@ MEMBER_STATE = TableSpec(
     """user_id bigint, balance decimal(14,2), balance_ts timestamp_ntz, rank_id bigint,
     rank_ts timestamp_ntz""",
     key=("user_id",),
-    partitioning=by_hash("user_id"),
+    partitioning=UNDIVIDED,
     nullable=("balance", "balance_ts", "rank_id", "rank_ts"),
 )
 
@@ -46,7 +46,7 @@ _LATEST_EVENTS = TableSpec(
     """user_id bigint, event_type string, event_ts timestamp_ntz, event_digest binary, id bigint,
     balance decimal(14,2), rank_id bigint""",
     key=("event_digest",),
-    partitioning=by_hash("user_id"),
+    partitioning=UNDIVIDED,
     nullable=("balance", "rank_id"),
 )
 
@@ -94,7 +94,7 @@ def _update_members(load: Load, batch: Feeds) -> None:
         rank["rank_id"].alias("rank_id"),
         rank["event_ts"].alias("rank_ts"),
     )
-    load.warehouse[MEMBER_STATE].merge(state, members, materialized=True)
+    load.warehouse[MEMBER_STATE].upsert(state)
 
 
 BONUS_TOTALS_JOB = StreamJob((OUTBOX,), _update_totals)
