@@ -12,6 +12,7 @@ from tiffin.marts.ledger import ledger_from_feeds
 from tiffin.marts.settlement import settlement_from_feeds
 from tiffin.model.deliveries import delivery_records
 from tiffin.model.orders import current_orders
+from tiffin.operators import prefilter
 from tiffin.operators.joins import lookup
 from tiffin.operators.ordered import over_earlier_rows
 from tiffin.sources.feeds import ALL_SOURCES, DELIVERIES, ORDERS, read_feeds
@@ -72,6 +73,16 @@ def test_a_lookup_refuses_keys_of_different_types(spark):
         lookup(spark.range(1), spark.range(1).selectExpr("CAST(id AS int)"), "id")
 
 
+def test_a_prefilter_keeps_every_match_and_little_else_without_a_shuffle(spark, monkeypatch):
+    stored, keys = spark.range(3_000_000), spark.range(0, 3_000_000, 3)
+    assert prefilter.prefilter(stored, keys) is stored
+    monkeypatch.setattr(prefilter, "LARGE_TABLE_BYTES", 0)
+    counts = prefilter.prefilter(stored, keys).selectExpr("count_if(id % 3 = 0)", "count(*)")
+    assert "hashpartitioning(id" not in executed_plan(counts)
+    matches, passed = counts.collect()[0]
+    assert matches == 1_000_000 and passed < 1_010_000
+
+
 def test_a_running_aggregate_spreads_a_hot_key_over_tasks(uneven):
     running = over_earlier_rows(uneven, ["key"], ["id"], "max", F.col("value"), "so_far")
     tasks = running.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("so_far"))

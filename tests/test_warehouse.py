@@ -12,6 +12,7 @@ from tests.support import assert_matches_sql, assert_same_rows, data_files, duck
 from tiffin.equivalent_sql import equivalent_sql
 from tiffin.marts.ledger import COURIER_LEDGER
 from tiffin.marts.settlement import SETTLEMENT_REPORT
+from tiffin.operators import prefilter
 from tiffin.plans import runs, schema, views
 from tiffin.plans.detail_jobs import sales_fact_corrections
 from tiffin.plans.late_data import PENDING_DELIVERIES, RELEASED_DELIVERIES, release_deliveries
@@ -173,16 +174,22 @@ def test_a_load_can_be_stopped_after_any_write(spark, tmp_path, monkeypatch):
     warehouse = Warehouse(spark, str(tmp_path / "out"))
     runs.run_warehouse(warehouse, feeds, FEBRUARY)
 
-    stopped_at, lock, merge = set(), threading.Lock(), Table.merge
+    stopped_at, lock = set(), threading.Lock()
 
-    def merge_and_stop_once(table: Table, *args: object, **options: object) -> None:
-        merge(table, *args, **options)
-        with lock:
-            if table.spec not in stopped_at:
-                stopped_at.add(table.spec)
-                raise Stopped
+    def then_stop_once(write):
+        def write_and_stop(table: Table, *args: object, **options: object) -> None:
+            write(table, *args, **options)
+            with lock:
+                if table.spec not in stopped_at:
+                    stopped_at.add(table.spec)
+                    raise Stopped
 
-    monkeypatch.setattr(Table, "merge", merge_and_stop_once)
+        return write_and_stop
+
+    monkeypatch.setattr(Table, "merge", then_stop_once(Table.merge))
+    monkeypatch.setattr(Table, "upsert", then_stop_once(Table.upsert))
+    # The same run takes the path for large tables, with a filter before every join.
+    monkeypatch.setattr(prefilter, "LARGE_TABLE_BYTES", 0)
     while True:
         try:
             runs.run_warehouse(warehouse, feeds)

@@ -7,11 +7,11 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.functions.similarity import folded_words, typo_signatures
+from tiffin.functions.similarity import folded_words, typo_signatures, words_signature
 from tiffin.model.deliveries import current_deliveries
 from tiffin.model.orders import current_orders, current_users, known_users
 from tiffin.operators.graph import link_sharers, with_clusters
-from tiffin.operators.joins import lookup, union_all
+from tiffin.operators.joins import lookup
 from tiffin.sources.feeds import DELIVERIES, ORDERS, USERS
 from tiffin.storage.folders import materialize
 
@@ -29,18 +29,21 @@ def user_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _clues(rows: DataFrame, equal: str, similar: str) -> DataFrame:
-    """A ``clue`` that users share if one field is equal and another equal up to a typo."""
-    words = rows.select(
-        "user_id", *(folded_words(F.col(field)).alias(field) for field in (equal, similar))
+def _clues(rows: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+    """Hashes that users share if, of some pair of fields, one is equal and the other similar."""
+    fields = {field: folded_words(F.col(field)) for pair in pairs for field in pair}
+    clues = (
+        F.when(
+            (F.size(equal) > 0) & (F.size(similar) > 0),
+            F.struct(
+                F.xxhash64(F.lit([equal, similar]), words_signature(F.col(equal))).alias("equal"),
+                typo_signatures(F.col(similar)).alias("signatures"),
+            ),
+        )
+        for equal, similar in pairs
     )
-    filled = words.where((F.size(equal) > 0) & (F.size(similar) > 0))
-    signed = filled.select(
-        "user_id",
-        F.xxhash64(F.lit(f"{equal}, {similar}"), equal).alias("equal_part"),
-        F.explode(typo_signatures(F.col(similar))).alias("similar_part"),
-    )
-    return signed.select("user_id", F.struct("equal_part", "similar_part").alias("clue"))
+    signed = rows.withColumns(fields).select("user_id", F.inline(F.array(*clues)))
+    return signed.select("user_id", "equal", F.explode("signatures").alias("similar"))
 
 
 def duplicate_customers(user_feed: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -55,15 +58,9 @@ def duplicate_customers(user_feed: DataFrame, addresses: DataFrame) -> DataFrame
         "user_id", "name AS user_name", "login AS user_login"
     )
     homes = lookup(addresses, users, "user_id")
-    clues = union_all(
-        [
-            _clues(states.distinct(), "user_login", "user_name"),
-            _clues(states.distinct(), "user_name", "user_login"),
-            _clues(homes, "address", "user_name"),
-            _clues(homes, "address", "user_login"),
-        ]
-    )
-    links = link_sharers(materialize(clues), "user_id", "clue")
+    clues = _clues(states.distinct(), ("user_login", "user_name"), ("user_name", "user_login"))
+    clues = clues.union(_clues(homes, ("address", "user_name"), ("address", "user_login")))
+    links = link_sharers(materialize(clues), "user_id", "equal", "similar")
     return with_clusters(users, "user_id", links).where("cluster_size > 1")
 
 

@@ -7,8 +7,6 @@ accepts a text only if it has the form of its declared type. Everything else rea
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -24,6 +22,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from tiffin.functions.binding import with_value
+
 # Tokens of the JSON grammar.
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
@@ -49,11 +49,6 @@ _STANDARD_JSON = {
 LOSSLESS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _one_object(text: Column, shape: DataType) -> Column:
     """Parse text that is exactly one JSON object; anything else gives null.
 
@@ -68,7 +63,7 @@ def _one_object(text: Column, shape: DataType) -> Column:
         ]
     )
     framed = F.concat(F.lit('{"body":['), text, F.lit('],"end":1}'))
-    return _with_value(
+    return with_value(
         F.from_json(framed, frame, _STANDARD_JSON),
         lambda parsed: F.when(
             parsed["corrupt"].isNull() & (parsed["end"] == 1) & (F.size(parsed["body"]) == 1),
@@ -110,7 +105,7 @@ def json_texts(text: Column, fields: StructType) -> Column:
 
     # A list entry that is no object fails the single pass; it must not spoil its neighbours.
     flat = _one_object(quoted, _text_fields(fields, open_lists=False))
-    return F.coalesce(in_one_pass, _with_value(flat, entry_by_entry))
+    return F.coalesce(in_one_pass, with_value(flat, entry_by_entry))
 
 
 def _entries(list_text: Column, entry: StructType) -> Column:
@@ -161,7 +156,7 @@ def json_kinds(text: Column) -> Column:
         return F.struct(F.substr(entry["key"], F.lit(2)).alias("json_key"), kind.alias("kind"))
 
     def last_of_each_key(backwards: Column) -> Column:
-        return _with_value(
+        return with_value(
             backwards["key"],
             lambda keys: F.filter(
                 backwards, lambda entry, index: F.array_position(keys, entry["key"]) == index + 1
@@ -169,7 +164,7 @@ def json_kinds(text: Column) -> Column:
         )
 
     entries = F.map_entries(_one_object(marked, MapType(StringType(), StringType())))
-    return F.transform(_with_value(F.reverse(entries), last_of_each_key), describe)
+    return F.transform(with_value(F.reverse(entries), last_of_each_key), describe)
 
 
 def _keys_sorted(value: Column, data_type: DataType) -> Column:

@@ -7,6 +7,8 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tiffin.functions.binding import with_value
+
 # Small Latin and Cyrillic letters that are another letter with a mark on it, and those letters.
 _MARKED = [
     letter
@@ -20,34 +22,36 @@ _ORDINARY_WORD = r"\A\p{L}{4,40}\z"
 
 
 def folded_words(text: Column) -> Column:
-    """The runs of letters and of digits in a text, without case, accents or punctuation."""
+    """The distinct runs of letters and of digits in a text, without case or accents."""
     plain = F.translate(F.lower(text), "".join(_MARKED), "".join(_UNMARKED))
     unmarked = F.regexp_replace(plain, r"\p{M}", "")
-    return F.regexp_extract_all(unmarked, F.lit(r"\p{L}+|\p{N}+"), 0)
+    return F.array_distinct(F.regexp_extract_all(unmarked, F.lit(r"\p{L}+|\p{N}+"), 0))
+
+
+def words_signature(words: Column) -> Column:
+    """A hash of distinct words that does not depend on their order."""
+    return F.aggregate(
+        words, F.lit(0).cast("bigint"), lambda so_far, word: so_far.bitwiseXOR(F.xxhash64(word))
+    )
 
 
 def typo_signatures(words: Column) -> Column:
-    """Hashes of which two word lists share one if they differ by at most one typo.
+    """Hashes of which two lists of distinct words share one if they differ by at most one typo.
 
-    A typo is a letter added, lost or replaced, or two neighbours swapped. Each signature stands
-    for the words, in any order, with one letter or none left out. A sum of word hashes lets one
-    word be exchanged without hashing the rest again, so the cost is linear in the text.
+    A typo is a letter added, lost or replaced, or two neighbours swapped. The signatures are those
+    of the words with one letter or none left out. Each is got from the first by exchanging one
+    word's hash, so the cost is linear in the length of the text.
     """
 
-    def weight(word: Column) -> Column:
-        return F.xxhash64(word).cast("decimal(30,0)")
-
-    def shortenings(word: Column) -> Column:
+    def exchanges(word: Column) -> Column:
         cuts = F.when(word.rlike(_ORDINARY_WORD), F.sequence(F.lit(1), F.length(word)))
         return F.transform(
             F.coalesce(cuts, F.array()),
-            lambda cut: weight(F.overlay(word, F.lit(""), cut, F.lit(1))) - weight(word),
+            lambda cut: F.xxhash64(F.overlay(word, F.lit(""), cut, 1)).bitwiseXOR(F.xxhash64(word)),
         )
 
-    shifts = F.array_append(F.flatten(F.transform(words, shortenings)), F.lit(0))
-    return F.aggregate(
-        words,
-        F.lit(0).cast("decimal(30,0)"),
-        lambda total, word: (total + weight(word)).cast("decimal(30,0)"),
-        lambda total: F.transform(shifts, lambda shift: total + shift),
+    changes = F.array_append(F.flatten(F.transform(words, exchanges)), F.lit(0))
+    return with_value(
+        words_signature(words),
+        lambda whole: F.transform(changes, lambda change: whole.bitwiseXOR(change)),
     )

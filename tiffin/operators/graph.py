@@ -9,14 +9,14 @@ from tiffin.operators.joins import lookup
 from tiffin.storage.folders import materialize
 
 
-def link_sharers(rows: DataFrame, node: str, token: str) -> DataFrame:
-    """Links that connect all nodes with the same ``token``.
+def link_sharers(rows: DataFrame, node: str, *token: str) -> DataFrame:
+    """Links that connect all nodes that have a row with the same ``token`` columns.
 
-    Each is linked to the lowest of them, which takes one link per node rather than one per pair.
+    Each is linked to the lowest of them, which takes one link per row rather than one per pair.
     """
-    holders = rows.select(F.col(node).alias("node"), token).distinct()
-    lowest = holders.groupBy(token).agg(F.min("node").alias("root"), F.count("*").alias("holders"))
-    links = lookup(holders, lowest.where("holders > 1"), token)
+    holders = rows.select(F.col(node).alias("node"), *token)
+    ends = holders.groupBy(*token).agg(F.min("node").alias("root"), F.max("node").alias("highest"))
+    links = lookup(holders, ends.where("root < highest"), token)
     return links.where("node <> root").select("node", "root")
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.times import OPEN_END, at
 from tiffin.operators.dedupe import latest_per_key
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import in_scope, lookup
 from tiffin.operators.ordered import over_earlier_rows
+from tiffin.operators.prefilter import prefilter
 
 
 def with_next_time(rows: DataFrame, key: Sequence[str], time: str, name: str) -> DataFrame:
@@ -35,7 +36,7 @@ def merge_versions(
     A late version splits the interval that it falls in. Of two versions with the same start, the
     one with the greater ``revision`` stays.
     """
-    touched = lookup(history, changes.select(*key).distinct(), key, "semi")
+    touched = in_scope(history, changes.select(*key).distinct())
     versions = changes.unionByName(touched.select(*changes.columns))
     return close_intervals(latest_per_key(versions, [*key, "active_from"], [revision]), key)
 
@@ -50,8 +51,8 @@ def overtaken_rows(
     they were given, which starts at ``version_start``.
     """
     earliest = changes.groupBy(key).agg(F.min("active_from").alias("_since"))
-    affected = lookup(rows, earliest, key).where(f"{time} >= _since OR {time} < {version_start}")
-    return affected.drop("_since")
+    candidates = lookup(prefilter(rows, changes.select(key)), earliest, key)
+    return candidates.where(f"{time} >= _since OR {time} < {version_start}").drop("_since")
 
 
 def compact_runs(

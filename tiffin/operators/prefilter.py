@@ -1,0 +1,35 @@
+"""Thinning out a large table before it is joined with an increment."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A smaller table is shuffled faster than a filter for it is built.
+LARGE_TABLE_BYTES = 1 << 30
+
+# The filter has this many 64-bit words. With 20 million keys, about one other key in 20 passes.
+_WORDS = 1 << 21
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that match a row of ``keys`` on its columns, and some that do not.
+
+    An increment that is too large to broadcast would have the whole stored table shuffled to meet
+    it. A Bloom filter of its keys has a fixed size, so it can be broadcast whatever their number,
+    and drops most stored rows where they are read. The exact join must still follow.
+    """
+    if _estimated_bytes(rows) < LARGE_TABLE_BYTES:
+        return rows
+    digest = f"xxhash64({', '.join(keys.columns)})"
+    word = f"({digest} & {_WORDS - 1})"
+    bits = " | ".join(
+        f"shiftleft(1L, int(shiftright({digest}, {n}) & 63))" for n in (32, 40, 48, 56)
+    )
+    words = keys.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    all_set = F.expr(f"{word} = _word AND (_bits | {bits}) = _bits")
+    return rows.join(F.broadcast(words), all_set, "semi")

@@ -19,6 +19,7 @@ from pyspark.sql.types import (
 from tiffin.functions.json_text import canonical_json
 from tiffin.functions.times import at
 from tiffin.sources.feeds import ORDERS, RESTAURANTS, USERS, Source
+from tiffin.storage.folders import materialize
 
 # The feed columns that have another name in the documents themselves.
 _FIELD_NAMES = {
@@ -93,7 +94,8 @@ def read_export(
     """Read a collection's export files, one JSON document per line, with the declared schema.
 
     Returns the documents changed strictly after ``after``, under the feed's column names, and
-    the corrupt lines with their text in ``line`` and the ``file`` that they came from.
+    the corrupt lines with their text in ``line`` and the ``file`` that they came from. The files
+    are parsed once for both.
     """
     columns = ["seq", *document_columns(source)]
     lines = spark.read.text(path).selectExpr("value AS line", "_metadata.file_path AS file")
@@ -103,10 +105,11 @@ def read_export(
     ).otherwise(line)
     texts = lines.where(F.trim(line) != "").withColumn("text", plain)
     parsed = parse_documents(source, texts, "text", columns)
-    documents = parsed.where("NOT is_corrupt").select(*columns)
+    corrupt = F.col("is_corrupt")
     if after is not None:
-        documents = documents.where(F.col("update_ts") > at(after))
-    return documents, parsed.where("is_corrupt").select("line", "file")
+        parsed = parsed.where(corrupt | (F.col("update_ts") > at(after)))
+    stored = materialize(parsed.select(*columns, F.when(corrupt, line).alias("line"), "file"))
+    return stored.where(line.isNull()).select(*columns), stored.select(line, "file").dropna()
 
 
 def changed_order_headers(

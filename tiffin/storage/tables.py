@@ -18,7 +18,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tiffin.operators.dedupe import latest_per_key
 from tiffin.operators.diff import keyed_changes
-from tiffin.operators.joins import in_scope, lookup
+from tiffin.operators.joins import in_scope, lookup, union_all
+from tiffin.operators.prefilter import prefilter
 from tiffin.operators.rules import Rule, apply_defaults, enforce, not_null
 from tiffin.storage.folders import exists, list_folder, materialize, scratch_space
 
@@ -187,7 +188,7 @@ class Table:
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet; ``rows`` has each key once."""
-        self.append(rows.join(self.read(), list(self.spec.key), "left_anti"))
+        self.append(rows.join(self._stored_near(rows), list(self.spec.key), "anti"))
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert new keys and overwrite stored ones; nothing is deleted.
@@ -252,28 +253,33 @@ class Table:
             if shared or gaining:
                 self.overwrite_partitions(rows)
 
+    def _stored_near(self, rows: DataFrame) -> DataFrame:
+        """At least the stored rows that have the key of one of ``rows``."""
+        return prefilter(self.read(), self._conform(rows).select(*self.spec.key))
+
     def _newer(self, changes: DataFrame) -> DataFrame:
         """The changes whose key is new or whose version is greater than the stored one."""
         rank = f"struct({', '.join(self.spec.version)}) AS _rank"
-        stored = self.read().selectExpr(*self.spec.key, rank).alias("stored")
+        stored = self._stored_near(changes).selectExpr(*self.spec.key, rank).alias("stored")
         same_key = " AND ".join(f"stored.{column} = incoming.{column}" for column in self.spec.key)
         outdated = F.expr(f"{same_key} AND stored._rank >= incoming._rank")
         return changes.selectExpr("*", rank).alias("incoming").join(stored, outdated, "anti")
 
-    def _effect(self, rows: DataFrame, scope: DataFrame | None) -> list[set[object]]:
+    def _effect(self, rows: DataFrame, scope: DataFrame | None) -> tuple[set, set, set]:
         """The partitions that lose, keep and gain rows in a merge. It reads key columns only."""
-        partition = self.partitioning.value
-        loses = F.lit("loses").alias("_effect")
-        if scope is None:
-            stored = self.read().select(partition, loses)
-        else:
-            marked = lookup(self.read(), scope.select("*", loses), scope.columns, "left")
-            stored = marked.select(partition, F.coalesce("_effect", F.lit("keeps")))
-        effects = stored.union(rows.select(partition, F.lit("gains"))).distinct().collect()
-        return [
-            {value for value, effect in effects if effect == wanted}
-            for wanted in ("loses", "keeps", "gains")
-        ]
+        stored = self.read()
+        parts = {"stored": stored, "removed": in_scope(stored, scope), "added": rows}
+        tagged = (
+            part.select(self.partitioning.value, F.lit(tag).alias("tag"))
+            for tag, part in parts.items()
+        )
+        tallies = (F.count_if(F.col("tag") == tag).alias(tag) for tag in parts)
+        counts = union_all(tagged).groupBy(self.partitioning.column).agg(*tallies).collect()
+        return (
+            {count[0] for count in counts if count.removed},
+            {count[0] for count in counts if count.stored > count.removed},
+            {count[0] for count in counts if count.added},
+        )
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         rows = apply_defaults(rows, self.spec.defaults).selectExpr(
