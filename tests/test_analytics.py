@@ -39,7 +39,7 @@ def test_adjustments_equal_a_ledger_run_on_every_settlement_day(spark, request,
     assert_same_rows(couriers.courier_payout_adjustments(spark, folder), expected)
 
 
-def test_planted_anomalies_are_flagged_and_a_single_bad_rating_is_not(spark, tmp_path):
+def test_planted_anomalies_are_flagged_and_a_short_bad_streak_is_not(spark, tmp_path):
     chance, sources = random.Random(7), Sources().parties()
 
     def work(courier: str, orders: int, rates=(2, 3, 4, 5, 5, 5), tips=(0, 20, 40)) -> None:

@@ -28,7 +28,7 @@ from tiffin.sources.feeds import COURIERS, DELIVERIES, ORDERS, OUTBOX, RESTAURAN
 from tiffin.sources.increments import read_increment
 from tiffin.sources.jdbc import embedded_database, read_table_increment, upsert_table
 from tiffin.sources.settings import connectors_from
-from tiffin.storage.cursors import Cursor
+from tiffin.storage.cursors import Cursor, Cursors
 from tiffin.storage.tables import UNDIVIDED, TableSpec
 
 
@@ -222,6 +222,16 @@ def test_polls_resume_where_each_source_left_off(spark, tmp_path, database):
         assert_same_rows(landed.select("seq", "fetched_at", "order_id"), stamps)
 
 
+def test_rows_landed_before_a_stop_stay_and_are_read_again(spark, tmp_path, monkeypatch):
+    couriers = [PagedList(COURIERS, pages_of([{"_id": "c", "name": "Rider"}]), readers=1)]
+    with monkeypatch.context() as patch:
+        patch.setattr(Cursors, "save", lambda *_: None)
+        extract(spark, str(tmp_path), couriers, FEBRUARY)
+    extract(spark, str(tmp_path), couriers, APRIL)
+    landed = COURIERS.read(spark, str(tmp_path))
+    assert_same_rows(landed.select("seq", "fetched_at"), [(1, FEBRUARY), (2, APRIL)])
+
+
 def test_settings_take_their_secrets_from_the_environment(monkeypatch):
     monkeypatch.setenv("SAMPLE_SECRET", "made-up")
     settings = {

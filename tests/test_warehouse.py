@@ -144,6 +144,7 @@ def late_arrivals() -> Sources:
     sources.order("redated", order_date=FEBRUARY, **late)
     sold("late user", user="new")
     sources.user("new", **late)
+    sold("still held", user="new", restaurant="never")
     sold("late restaurant and product", "new", restaurant="new")
     sold("late product", "new")
     sources.restaurant("new", {"new": 1}, **late)
@@ -198,6 +199,8 @@ def test_a_load_can_be_stopped_after_any_write(spark, tmp_path, monkeypatch):
             continue
     assert stopped_at >= {*schema.DETAIL_TABLES, *schema.MART_TABLES}
     assert_up_to_date(warehouse, folder)
+    held = warehouse[schema.HELD_ORDERS].read().select("order_key", "waiting_for")
+    assert_same_rows(held, [("still held", ["restaurant"])])
 
 
 def test_only_months_that_change_are_rewritten(spark, tmp_path):

@@ -10,6 +10,7 @@ from tiffin.functions.times import month_start, seconds_between, year_and_month
 from tiffin.marts.ledger import (
     COURIER_LEDGER,
     LEDGER_SOURCES,
+    ledger_rows,
     monthly_payouts,
     payable_deliveries,
     with_courier_month,
@@ -26,6 +27,7 @@ from tiffin.model.orders import DOCUMENT_VERSION, order_states, payable_orders
 from tiffin.operators.dedupe import latest_per_key
 from tiffin.operators.history import snapshot_changes, states_by_period, with_next_time
 from tiffin.operators.joins import lookup
+from tiffin.operators.outliers import score_group_means
 from tiffin.sources.feeds import COURIERS, DELIVERIES, ORDERS, RESTAURANTS, USERS, Feeds, read_feeds
 from tiffin.storage.folders import materialize
 
@@ -113,51 +115,33 @@ def courier_payout_adjustments(
 
 
 def unusual_courier_months(delivered: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """One row per courier month and measure that lies ``threshold`` deviations from the usual.
+    """One row per courier month and ``measure`` that lies ``threshold`` deviations from the usual.
 
-    A mean rating or tip is compared with that of all the month's deliveries, in standard errors,
-    so a few orders need a larger gap than many. The order count is compared with those of the
-    month's other couriers on a log scale, since counts are spread unevenly by nature.
+    Ratings and tips are compared with those of the month's other couriers. So is the number of
+    orders, on a log scale, since workloads are spread unevenly by nature.
     """
     month = ["settlement_year", "settlement_month"]
-    values = {"rating": F.col("rate").cast("double"), "tip": F.col("tip_sum").cast("double")}
-
-    def moments(measure: str, size: Column, total: Column, squares: Column) -> Column:
-        parts = {"measure": F.lit(measure), "size": size, "total": total, "squares": squares}
-        return F.struct(*(part.alias(name) for name, part in parts.items()))
-
-    orders = F.count("*")
-    measures = [moments(name, orders, F.sum(x), F.sum(x * x)) for name, x in values.items()]
-    measures.append(moments("volume", F.lit(1), F.log(orders), F.log(orders) ** 2))
-    couriers = delivered.groupBy(*COURIER_LEDGER.key).agg(
-        orders.alias("orders_count"), F.array(*measures).alias("measures")
+    key = ["courier_id", *month]
+    marks = delivered.selectExpr(*key, "double(rate) AS rating", "double(tip_sum) AS tip")
+    volumes = delivered.groupBy(*key).agg(F.lit("volume"), F.log(F.count("*")))
+    values = marks.unpivot(key, ["rating", "tip"], "measure", "value").union(volumes)
+    scored = score_group_means(values, "courier_id", [*month, "measure"], "value")
+    is_volume = F.col("measure") == "volume"
+    return scored.where(F.abs("score") >= threshold).withColumns(
+        {name: F.when(is_volume, F.exp(name)).otherwise(F.col(name)) for name in ("value", "usual")}
     )
-    couriers = materialize(couriers.select("*", F.inline("measures")).drop("measures"))
-    mean = F.sum("total") / F.sum("size")
-    variance = F.sum("squares") / F.sum("size") - mean * mean
-    usual = couriers.groupBy(*month, "measure").agg(mean.alias("mean"), variance.alias("variance"))
-
-    def readable(value: Column) -> Column:
-        return F.when(F.col("measure") == "volume", F.exp(value)).otherwise(value)
-
-    own = F.col("total") / F.col("size")
-    score = F.try_divide(own - F.col("mean"), F.sqrt(F.col("variance") / F.col("size")))
-    scored = lookup(couriers, usual.where("variance > 1e-9"), [*month, "measure"]).select(
-        *COURIER_LEDGER.key,
-        "measure",
-        "orders_count",
-        readable(own).alias("value"),
-        readable(F.col("mean")).alias("usual_value"),
-        score.alias("score"),
-    )
-    return scored.where(F.abs("score") >= threshold)
 
 
 def courier_payout_anomalies(spark: SparkSession, source: str, threshold: float = 3.5) -> DataFrame:
-    """Flag ledger months with an unusual mean rating, mean tip or volume, before they are paid."""
+    """Flag ledger months with an unusual mean rating, mean tip or volume, and the pay at stake."""
     feeds = read_feeds(spark, source, LEDGER_SOURCES)
-    delivered = payable_deliveries(feeds, listed_couriers(feeds[COURIERS]))
-    return unusual_courier_months(delivered, threshold)
+    key, couriers = list(COURIER_LEDGER.key), listed_couriers(feeds[COURIERS])
+    delivered = payable_deliveries(feeds, couriers).select(*key, "order_sum", "rate", "tip_sum")
+    delivered = materialize(delivered)
+    at_stake = ledger_rows(delivered, couriers).select(
+        *key, "courier_name", "orders_count", "courier_reward_sum"
+    )
+    return at_stake.join(unusual_courier_months(delivered, threshold), key)
 
 
 def approx_delivery_time_quantiles(spark: SparkSession, source: str) -> DataFrame:

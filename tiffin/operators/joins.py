@@ -67,3 +67,8 @@ def ready_and_held(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     stored = materialize(marked)
     return stored.where("size(waiting_for) = 0"), stored.where("size(waiting_for) > 0")
+
+
+def no_longer_waiting(held: DataFrame, name: str, parents: DataFrame) -> DataFrame:
+    """The held rows that waited for the parent ``name`` and find it among the keys ``parents``."""
+    return in_scope(held.where(F.array_contains("waiting_for", name)), parents)

@@ -20,7 +20,7 @@ from tiffin.model.deliveries import last_delivery_per_order
 from tiffin.model.orders import IS_FINISHED, flatten_orders
 from tiffin.operators.as_of import join_as_of
 from tiffin.operators.history import close_intervals, merge_versions, overtaken_rows
-from tiffin.operators.joins import in_scope, ready_and_held
+from tiffin.operators.joins import in_scope, no_longer_waiting, ready_and_held
 from tiffin.operators.rules import broken_rules, not_null
 from tiffin.plans import schema
 from tiffin.plans.loads import Load
@@ -115,13 +115,14 @@ def stored_products(load: Load) -> DataFrame:
     return load.read(schema.DM_PRODUCTS).withColumn("restaurant_id", F.col("restaurant_key"))
 
 
-def _changed_orders(load: Load) -> DataFrame:
-    return load.new_rows(schema.STG_ORDERS).withColumnRenamed("object_id", "order_key")
+def _newly_staged(load: Load, spec: TableSpec, key: str) -> DataFrame:
+    """The ids, under the name ``key``, of the envelopes that this load has not seen."""
+    return load.new_rows(spec).select(F.col("object_id").alias(key))
 
 
 def load_timestamps(load: Load) -> None:
     """Give every finished order a row of calendar fields, under the order's own surrogate id."""
-    changed = _changed_orders(load)
+    changed = load.new_rows(schema.STG_ORDERS).withColumnRenamed("object_id", "order_key")
     orders = parse_documents(ORDERS, changed, "object_value", ["order_date", "final_status"])
     times = orders.where(IS_FINISHED).select(
         "id",
@@ -144,9 +145,11 @@ def staged_orders(load: Load, scope: DataFrame | None) -> DataFrame:
 
 def _orders_to_resolve(load: Load) -> Iterator[DataFrame]:
     """Changed orders, held ones whose parents have come, and those that new versions overtake."""
-    yield _changed_orders(load)
-    held = in_scope(load.read(schema.HELD_ORDERS), load.read(schema.DM_USERS).select("user_id"))
-    yield in_scope(held, load.read(schema.DM_RESTAURANTS).select("restaurant_id").distinct())
+    yield _newly_staged(load, schema.STG_ORDERS, "order_key")
+    held = load.read(schema.HELD_ORDERS)
+    yield no_longer_waiting(held, "user", _newly_staged(load, schema.STG_USERS, "user_id"))
+    restaurants = _newly_staged(load, schema.STG_RESTAURANTS, "restaurant_id")
+    yield no_longer_waiting(held, "restaurant", restaurants)
     versions = load.new_rows(schema.RESTAURANT_JOURNAL).selectExpr(
         "object_id AS restaurant_key", "update_ts AS active_from"
     )
@@ -193,8 +196,7 @@ def _orders_to_redeliver(load: Load) -> Iterator[DataFrame]:
     yield changed
     yield in_scope(load.read(schema.DM_DELIVERIES), changed.select("delivery_id"))
     yield in_scope(held, changed.select("delivery_id"))
-    couriers = load.read(schema.DM_COURIERS).select("courier_id")
-    yield in_scope(held.where("array_contains(waiting_for, 'courier')"), couriers)
+    yield no_longer_waiting(held, "courier", _newly_staged(load, schema.STG_COURIERS, "courier_id"))
 
 
 def load_deliveries(load: Load) -> None:

@@ -15,7 +15,7 @@ from tiffin.marts.settlement import with_restaurant_day
 from tiffin.model.bonuses import digested_lines
 from tiffin.model.sales import SALE_NEEDS, ordered_products
 from tiffin.operators.history import overtaken_rows
-from tiffin.operators.joins import in_scope, ready_and_held
+from tiffin.operators.joins import in_scope, no_longer_waiting, ready_and_held
 from tiffin.operators.rules import broken_rules
 from tiffin.plans import schema
 from tiffin.plans.dimensions import changed_product_versions, staged_orders, stored_products
@@ -71,8 +71,8 @@ def _orders_to_resell(load: Load) -> Iterator[DataFrame]:
     products = materialize(changed_product_versions(load))
     yield load.new_rows(schema.CHANGED_ORDERS)
     yield load.new_rows(schema.BONUS_LINES)
-    held = load.read(schema.HELD_ITEMS).where("array_contains(waiting_for, 'product')")
-    yield in_scope(held, products.select("product_id").distinct())
+    held = load.read(schema.HELD_ITEMS)
+    yield no_longer_waiting(held, "product", products.select("product_id").distinct())
     yield overtaken_rows(
         load.read(schema.FCT_PRODUCT_SALES),
         products.withColumnRenamed("product_id", "product_key"),

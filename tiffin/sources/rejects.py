@@ -30,5 +30,7 @@ def set_aside(root: str, source: Source, rows: DataFrame, loads: range = range(1
     """
     table = Table(rows.sparkSession, root, rejected_rows(source))
     table.clear(loads)
-    table.overwrite_partitions(source.unsound(rows).withColumn("load_no", F.lit(loads[-1])))
+    # The few rejects of many tasks are gathered into files of a useful size.
+    rejected = source.unsound(rows).hint("rebalance")
+    table.overwrite_partitions(rejected.withColumn("load_no", F.lit(loads[-1])))
     return table.read([loads[-1]])

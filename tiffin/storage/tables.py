@@ -293,8 +293,10 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         partitioning = self.partitioning
         rows = self._conform(rows).withColumn(partitioning.column, partitioning.value)
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        return rows.hint("rebalance", partitioning.column).write.partitionBy(partitioning.column)
+        if partitioning.expression and partitioning != UNDIVIDED:
+            # Instead of a file per task and period, each period gets as many as its size needs.
+            rows = rows.hint("rebalance", partitioning.column)
+        return rows.write.partitionBy(partitioning.column)
 
     def _no_rows(self) -> DataFrame:
         return self.read(()).drop(self.partitioning.column)
