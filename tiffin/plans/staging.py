@@ -115,10 +115,11 @@ def stage_rows(warehouse: Warehouse, source: Source, rows: DataFrame, load_no: i
     """Upsert the sound rows of one batch into the source's staging table."""
     staging = STAGING_OF[source]
     staged = staging.shape(source.sound(rows)).withColumn("load_no", F.lit(load_no))
-    writes = [partial(warehouse[staging.table].upsert, staged)]
     if staging.journal:
-        writes.append(partial(warehouse[staging.journal].overwrite_partitions, staged))
-    run_together(warehouse.spark, writes)
+        journal = warehouse[staging.journal]
+        journal.overwrite_partitions(staged)
+        staged = journal.read([load_no])
+    warehouse[staging.table].upsert(staged)
 
 
 def _stage_batch(warehouse: Warehouse, source: Source, rows: DataFrame, loads: range) -> None:

@@ -128,9 +128,10 @@ def delivery_strict_load(spark: SparkSession, source: str, output: str | None =
     pass and all committed polls are upserted together.
     """
     table = Table(spark, output or new_folder(spark, "strict"), COMMITTED_DELIVERIES)
-    feed = DELIVERIES.read(spark, source)
     bad_seq = F.when(~passes(DELIVERIES.rules), F.col("seq")).alias("bad_seq")
-    verdicts = DELIVERIES.typed(feed).select("fetched_at", "seq", bad_seq).distinct()
+    typed = DELIVERIES.typed(DELIVERIES.read(spark, source))
+    records = materialize(typed.select(*COMMITTED_DELIVERIES.schema.names, bad_seq))
+    verdicts = records.select("fetched_at", "seq", "bad_seq").distinct()
     polls = materialize(
         verdicts.groupBy("fetched_at").agg(
             F.count("*").alias("row_count"),
@@ -139,7 +140,7 @@ def delivery_strict_load(spark: SparkSession, source: str, output: str | None =
             (F.count("bad_seq") == 0).alias("committed"),
         )
     )
-    table.upsert(DELIVERIES.typed(in_scope(feed, polls.where("committed").select("fetched_at"))))
+    table.upsert(in_scope(records, polls.where("committed").select("fetched_at")))
     kept = table.read().groupBy("fetched_at").agg(F.count("*").alias("rows_in_table"))
     return polls.join(kept, "fetched_at", "left").fillna(0, "rows_in_table")
 
