@@ -47,6 +47,13 @@ def test_layers_run_one_by_one_and_can_be_queried_and_exported(spark, run, sourc
     )
 
 
+def test_a_strict_audit_fails_on_a_negative_reward(spark, run, tmp_path):
+    source = Sources().parties().order().transaction(lines=[("p", 90, 0)]).write(tmp_path / "in")
+    assert "|-15.00|" in run("settlement", "--source", source, "--output", tmp_path)
+    with pytest.raises(SystemExit, match="1 violations"):
+        run("audit", "--warehouse", tmp_path, "--strict")
+
+
 def test_a_job_stores_its_result(run, source, tmp_path):
     assert "|u|u|1|" in run(
         "job", "user_identity_clusters", "--source", source, "--output", tmp_path

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import io
 import json
+import subprocess
+import sys
 from dataclasses import replace
 from datetime import datetime, timedelta
 from decimal import Decimal
 from urllib.error import HTTPError
 
 import pytest
+from pyspark import cloudpickle
 
 from tests.sample_data import APRIL, FEBRUARY, JANUARY, Sources
 from tests.support import assert_same_rows, executed_plan
-from tiffin.sources import paged
+from tiffin.sources import paged, retries
 from tiffin.sources.delivery_api import backfill_deliveries, read_couriers
 from tiffin.sources.documents import changed_order_headers, export_lines, read_export
 from tiffin.sources.extract import (
@@ -106,8 +109,8 @@ def test_http_pages_retry_passing_failures_only(monkeypatch):
         return reply
 
     monkeypatch.setattr(paged, "urlopen", answer)
-    monkeypatch.setattr(paged, "sleep", waits.append)
-    fetch = paged.HttpPages("https://api.invalid/list", {"Key": "made-up"}, attempts=3)
+    monkeypatch.setattr(retries, "sleep", waits.append)
+    fetch = paged.HttpPages("https://api.invalid/list", {"Key": "made-up"}, retries.Retries(3))
     assert fetch({"from": "2024-01-01 00:00:00"}) == "[]"
     assert requests[0].full_url == "https://api.invalid/list?from=2024-01-01+00%3A00%3A00"
     assert requests[0].get_header("Key") == "made-up" and "made-up" not in repr(fetch)
@@ -209,7 +212,7 @@ def test_polls_resume_where_each_source_left_off(spark, tmp_path, database):
     extract(spark, landing, [deliveries, *others], FEBRUARY)
     database.append(outbox.where("event_type = 'late'"), "outbox")
     with pytest.raises(Exception, match="must be a JSON array"):
-        extract(spark, landing, [replace(deliveries, fetch=lambda _: "down"), *others], APRIL)
+        extract(spark, landing, [replace(deliveries, fetch=lambda _: "down"), *others], APRIL, 1)
     extract(spark, landing, [deliveries, *others[:2]], APRIL)
 
     tables = [DELIVERIES, OUTBOX, ORDERS, COURIERS]
@@ -222,14 +225,24 @@ def test_polls_resume_where_each_source_left_off(spark, tmp_path, database):
         assert_same_rows(landed.select("seq", "fetched_at", "order_id"), stamps)
 
 
-def test_rows_landed_before_a_stop_stay_and_are_read_again(spark, tmp_path, monkeypatch):
-    couriers = [PagedList(COURIERS, pages_of([{"_id": "c", "name": "Rider"}]), readers=1)]
-    with monkeypatch.context() as patch:
-        patch.setattr(Cursors, "save", lambda *_: None)
-        extract(spark, str(tmp_path), couriers, FEBRUARY)
-    extract(spark, str(tmp_path), couriers, APRIL)
-    landed = COURIERS.read(spark, str(tmp_path))
-    assert_same_rows(landed.select("seq", "fetched_at"), [(1, FEBRUARY), (2, APRIL)])
+def test_a_failed_poll_is_repeated_and_what_it_landed_stays(spark, tmp_path, monkeypatch):
+    failures, save = [OSError("the cursor could not be written")], Cursors.save
+
+    def save_unless_failing(*args: object) -> None:
+        if failures:
+            raise failures.pop()
+        save(*args)
+
+    monkeypatch.setattr(Cursors, "save", save_unless_failing)
+    couriers = PagedList(COURIERS, pages_of([{"_id": "c", "name": "Rider"}]), readers=1)
+    extract(spark, str(tmp_path), [couriers], APRIL)
+    assert_same_rows(COURIERS.read(spark, str(tmp_path)).select("seq"), [(1,), (2,)])
+
+
+def test_an_http_fetch_can_be_sent_to_a_process_without_this_package(tmp_path):
+    sent = cloudpickle.dumps(paged.HttpPages("https://api.invalid/list"))
+    code = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'tiffin' not in sys.modules"
+    subprocess.run([sys.executable, "-c", code], input=sent, cwd=tmp_path, check=True)
 
 
 def test_settings_take_their_secrets_from_the_environment(monkeypatch):

@@ -76,8 +76,7 @@ def _payable_spans(feeds: Feeds, settled_in: Column) -> DataFrame:
     couriers = first_seen(courier_records(feeds[COURIERS]), "courier_id")
     pairs = lookup(lookup(records, couriers, "courier_id"), orders, "order_key")
     return pairs.selectExpr(
-        *("order_key", "order_date", "order_sum", "courier_id", "rate", "tip_sum"),
-        *DELIVERY_PRECEDENCE,
+        "*",
         "greatest(order_since, known_from, courier_id_since) AS since",
         "least(order_until, known_to) AS until",
     ).where("until IS NULL OR since < until")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import datetime, timezone
@@ -22,7 +23,7 @@ from tiffin.plans.runs import control_totals, run_warehouse
 from tiffin.plans.schema import DETAIL_TABLES, MART_TABLES
 from tiffin.plans.staging import STAGED_SOURCES, run_staging
 from tiffin.plans.warehouse import Warehouse
-from tiffin.quality.audit import report_violations
+from tiffin.quality.audit import VIOLATIONS, report_violations
 from tiffin.session import build_session
 from tiffin.sources.extract import extract, landed_counts
 from tiffin.sources.feeds import SYSTEMS, read_feeds
@@ -59,7 +60,7 @@ _OPTIONS = {
     "--output": {"required": True, "help": "the folder for the tables that are written"},
     "--settings": {"required": True, "type": _text_of, "help": "a JSON file, as in the README"},
     "--until": {"type": datetime.fromisoformat, "help": "leave rows from this time on for later"},
-    "--strict": {"action": "store_true", "help": "fail at the first row that breaks a rule"},
+    "--strict": {"action": "store_true", "help": "fail if any row breaks a rule"},
     "--terms": {"type": _terms_in, "default": STANDARD_TERMS, "help": "a JSON file of pay terms"},
     "--system": {"choices": SYSTEMS, "action": "append", "help": "only this source system"},
     "--table": {"choices": _DETAIL_TABLES, "action": "append", "help": "only this and its parents"},
@@ -124,6 +125,8 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
 def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check dimensions, facts and marts against their rules, and store the violations."""
     findings = report_violations(spark, args.warehouse, (*DETAIL_TABLES, *MART_TABLES))
+    if args.strict and not findings.isEmpty():
+        raise SystemExit(f"{findings.count()} violations; see {args.warehouse}/{VIOLATIONS.path}")
     return findings.groupBy("table_name", "rule").count()
 
 
@@ -174,7 +177,7 @@ _COMMANDS = {
     "detail": (_detail, "--warehouse", "--table", "--strict"),
     "marts": (_marts, "--warehouse", "--terms", "--rebuild", "--strict"),
     "run": (_run, "--source", "--warehouse", "--until", "--terms", "--strict"),
-    "audit": (_audit, "--warehouse"),
+    "audit": (_audit, "--warehouse", "--strict"),
     "export": (_export, "--warehouse", "--settings"),
     "sql": (_sql, "--warehouse", "statement"),
     "ledger": (_ledger, "--source", "--output", "--terms"),
@@ -204,6 +207,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, job in JOBS.items():
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tiffin").setLevel(logging.INFO)
     spark = build_session(args.master)
     with scratch_space(spark):
         result = args.action(spark, args)

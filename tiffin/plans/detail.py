@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from tiffin.storage.cursors import Cursor
 from tiffin.storage.folders import scratch_space
 from tiffin.storage.tables import TableSpec
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Step:
@@ -81,6 +84,7 @@ def write_detail(
             parent.result()
         with scratch_space(warehouse.spark):
             step.run(Load(warehouse, done[step.table.name].load_no, number))
+        log.info("Load %d is in %s", number, step.table.name)
 
     running: dict[TableSpec, Future] = {}
     with side_by_side(warehouse.spark) as submit:

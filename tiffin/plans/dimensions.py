@@ -20,7 +20,7 @@ from tiffin.model.deliveries import last_delivery_per_order
 from tiffin.model.orders import IS_FINISHED, flatten_orders
 from tiffin.operators.as_of import join_as_of
 from tiffin.operators.history import close_intervals, merge_versions, overtaken_rows
-from tiffin.operators.joins import in_scope, no_longer_waiting, ready_and_held
+from tiffin.operators.joins import in_scope, lookup, no_longer_waiting, ready_and_held
 from tiffin.operators.rules import broken_rules, not_null
 from tiffin.plans import schema
 from tiffin.plans.loads import Load
@@ -134,13 +134,14 @@ def load_timestamps(load: Load) -> None:
 
 
 def staged_orders(load: Load, scope: DataFrame | None) -> DataFrame:
-    """The staged orders in ``scope``, flattened. Only their JSON is parsed."""
+    """The staged orders in ``scope``, flattened. Only their JSON is parsed, and only once."""
     object_ids = None if scope is None else scope.toDF("object_id")
     staged = load.warehouse[schema.STG_ORDERS].fetch(object_ids)
     wanted = staged.withColumnRenamed("object_id", "order_id")
     fields = ["order_date", "final_status", "restaurant", "order_user", "order_items"]
     documents = parse_documents(ORDERS, wanted, "object_value", fields)
-    return flatten_orders(documents.select("id", "order_id", "update_ts", *fields))
+    orders = flatten_orders(documents.select("id", "order_id", "update_ts", *fields))
+    return orders if scope is None else materialize(orders)
 
 
 def _orders_to_resolve(load: Load) -> Iterator[DataFrame]:
@@ -163,13 +164,14 @@ def load_orders(load: Load) -> None:
     Orders whose user or restaurant has not arrived are held and retried.
     """
     scope = load.scope(schema.CHANGED_ORDERS, _orders_to_resolve)
-    users = load.read(schema.DM_USERS).selectExpr("user_id", "id AS user_ref")
-    restaurants = load.read(schema.DM_RESTAURANTS).selectExpr(
-        "restaurant_id", "active_from", "id AS restaurant_ref"
-    )
     orders = staged_orders(load, scope).where(IS_FINISHED).drop("items")
+    users = load.near(load.read(schema.DM_USERS), orders.select("user_id"))
+    restaurants = load.near(load.read(schema.DM_RESTAURANTS), orders.select("restaurant_id"))
     linked = join_as_of(
-        orders.join(users, "user_id", "left"), restaurants, "restaurant_id", "update_ts"
+        lookup(orders, users.selectExpr("user_id", "id AS user_ref"), "user_id", "left"),
+        restaurants.selectExpr("restaurant_id", "active_from", "id AS restaurant_ref"),
+        "restaurant_id",
+        "update_ts",
     )
     ready, held = ready_and_held(linked.withColumn("waiting_for", broken_rules(_ORDER_NEEDS)))
     rows = ready.withColumn("order_ts", whole_seconds("order_date")).selectExpr(
@@ -211,7 +213,7 @@ def load_deliveries(load: Load) -> None:
     )
     couriers = load.read(schema.DM_COURIERS).selectExpr("courier_id", "id AS courier_ref")
     orders = in_scope(load.read(schema.DM_ORDERS), scope).selectExpr("order_key", "id AS order_ref")
-    linked = deliveries.join(couriers, "courier_id", "left").join(orders, "order_key", "left")
+    linked = lookup(lookup(deliveries, couriers, "courier_id", "left"), orders, "order_key", "left")
     ready, held = ready_and_held(linked.withColumn("waiting_for", broken_rules(_DELIVERY_NEEDS)))
     rows = last_delivery_per_order(ready).selectExpr(
         "order_ref AS id",

@@ -13,6 +13,7 @@ from tiffin.functions.times import whole_seconds
 from tiffin.marts.ledger import with_courier_month
 from tiffin.marts.settlement import with_restaurant_day
 from tiffin.model.bonuses import digested_lines
+from tiffin.model.orders import order_items
 from tiffin.model.sales import SALE_NEEDS, ordered_products
 from tiffin.operators.history import overtaken_rows
 from tiffin.operators.joins import in_scope, no_longer_waiting, ready_and_held
@@ -91,7 +92,8 @@ def load_product_sales(load: Load) -> None:
     # Every finished order is either in the dimension or held, and the held ones are far fewer.
     orders = staged_orders(load, scope).join(load.read(schema.HELD_ORDERS), "order_key", "anti")
     lines = in_scope(load.read(schema.BONUS_LINES), scope)
-    matched = ordered_products(orders, lines, stored_products(load))
+    products = load.near(stored_products(load), order_items(orders).select("product_id"))
+    matched = ordered_products(orders, lines, products)
     ready, held = ready_and_held(matched.withColumn("waiting_for", broken_rules(SALE_NEEDS)))
     facts = ready.withColumns(
         {

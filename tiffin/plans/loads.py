@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.joins import in_scope, union_all
+from tiffin.operators.prefilter import prefilter
 from tiffin.plans.warehouse import Warehouse
 from tiffin.storage.folders import materialize
 from tiffin.storage.tables import TableSpec
@@ -40,6 +41,10 @@ class Load:
         """The rows of a table that this load has not seen."""
         return self.warehouse[spec].read_after(self.after)
 
+    def near(self, dimension: DataFrame, keys: DataFrame) -> DataFrame:
+        """At least the rows of a dimension that ``keys`` name. A first load needs nearly all."""
+        return dimension if self.is_first else prefilter(dimension, keys)
+
     def note(self, log: TableSpec, keys: Iterable[DataFrame]) -> None:
         """Add keys to a change log. Each frame has the log's columns, and may have others."""
         columns = [name for name in log.schema.names if name != "load_no"]

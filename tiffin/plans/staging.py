@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
@@ -25,6 +26,8 @@ from tiffin.sources.rejects import rejected_rows, set_aside
 from tiffin.storage.cursors import Cursor
 from tiffin.storage.tables import TableSpec
 
+log = logging.getLogger(__name__)
+
 
 class UnsoundBatchError(ValueError):
     """A strict load met a source row that is not fit to load."""
@@ -159,6 +162,7 @@ def write_staging(
         if not increment.row_count:
             return None
         _stage_batch(warehouse, source, increment.rows, range(cursor.load_no + 1, load_no + 1))
+        log.info("Load %d read %d rows of %s", load_no, increment.row_count, source.name)
         return StagedBatch(increment.row_count, Cursor(load_no, increment.last_position, until))
 
     loads = [partial(load, source, cursors[source.name]) for source in sources]
