@@ -30,6 +30,11 @@ def duckdb_over(folder: str, until: datetime | None = None) -> duckdb.DuckDBPyCo
     return connection
 
 
+def sql_rows(name: str, folder: str, until: datetime | None = None) -> list[tuple]:
+    """The rows of one of the library's SQL files."""
+    return duckdb_over(folder, until).sql(equivalent_sql(name)).fetchall()
+
+
 def _comparable(value: object) -> object:
     if isinstance(value, float):
         return round(value, 9)

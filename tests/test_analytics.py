@@ -10,9 +10,8 @@ from datetime import datetime
 import pytest
 
 from tests.sample_data import Sources
-from tests.support import assert_same_rows, duckdb_over
+from tests.support import assert_same_rows, sql_rows
 from tiffin.analytics import couriers, identity, sales
-from tiffin.equivalent_sql import equivalent_sql, standalone
 
 
 @pytest.mark.parametrize("tables", ["messy_tables", "small_tables"])
@@ -20,13 +19,12 @@ def test_adjustments_equal_a_ledger_run_on_every_settlement_day(spark, request,
     folder = request.getfixturevalue(tables)
 
     def ledger(until: datetime | None) -> dict:
-        rows = duckdb_over(folder, until).sql(equivalent_sql("courier_ledger")).fetchall()
+        rows = sql_rows("courier_ledger", folder, until)
         return {(row[0], row[2], row[3]): (row[4], row[10]) for row in rows}
 
-    months = """-- uses: sound_orders
-        SELECT DISTINCT year(order_date), month(order_date) FROM sound_orders"""
+    order_dates = [order[3] for order in sql_rows("sound_orders", folder)]
     final, paid = ledger(None), {}
-    for year, month in duckdb_over(folder).sql(standalone(months)).fetchall():
+    for year, month in {(day.year, day.month) for day in order_dates}:
         known = ledger(datetime(year + month // 12, month % 12 + 1, 10))
         paid.update({key: row for key, row in known.items() if key[1:] == (year, month)})
     sides = {key: (paid.get(key, (0, 0)), final.get(key, (0, 0))) for key in paid.keys() | final}
@@ -62,13 +60,7 @@ def test_planted_anomalies_are_flagged_and_a_short_bad_streak_is_not(spark, tmp_
 
 
 def test_customer_estimates_stay_close_to_the_exact_counts(spark, large_tables):
-    exact = """-- uses: current_orders
-        SELECT restaurant_id, coalesce(month, 'all'), count(*), count(DISTINCT user_id)
-        FROM (SELECT *, strftime(order_date, '%Y-%m') AS month FROM current_orders)
-        WHERE final_status = 'CLOSED' GROUP BY restaurant_id, ROLLUP (month)"""
-    truth = {
-        row[:2]: row[2:] for row in duckdb_over(large_tables).sql(standalone(exact)).fetchall()
-    }
+    truth = {row[:2]: row[2:] for row in sql_rows("exact_restaurant_customers", large_tables)}
     estimates = sales.approx_restaurant_customers(spark, large_tables).collect()
     assert len(estimates) == len(truth)
     for restaurant, period, orders, users in estimates:
@@ -78,11 +70,7 @@ def test_customer_estimates_stay_close_to_the_exact_counts(spark, large_tables):
 
 
 def test_quantile_estimates_stay_within_one_percent_in_rank(spark, large_tables):
-    exact = """-- uses: current_deliveries
-        SELECT year(order_ts), month(order_ts), hour(order_ts),
-               list_sort(list((epoch_us(delivery_ts) - epoch_us(order_ts)) // 1000000))
-        FROM current_deliveries WHERE delivery_ts >= order_ts GROUP BY ALL"""
-    truth = {row[:3]: row[3] for row in duckdb_over(large_tables).sql(standalone(exact)).fetchall()}
+    truth = {row[:3]: row[3] for row in sql_rows("sorted_delivery_times", large_tables)}
     estimates = couriers.approx_delivery_time_quantiles(spark, large_tables).collect()
     assert len(estimates) == len(truth)
     for row in estimates:

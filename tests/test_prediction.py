@@ -8,20 +8,15 @@ from datetime import timedelta
 import pytest
 
 from tests.sample_data import APRIL, JANUARY, Sources
-from tests.support import assert_same_rows, duckdb_over
-from tiffin.equivalent_sql import standalone
+from tests.support import assert_same_rows, duckdb_over, sql_rows
+from tiffin.equivalent_sql import equivalent_sql
 from tiffin.prediction.delivery_time import delivery_time_model
 from tiffin.prediction.demand import market_curve, restaurant_demand_forecast
 from tiffin.prediction.ratings import courier_rating_adjusted, low_rating_model
 
-EXAMPLES = """-- uses: current_deliveries, current_orders
-    SELECT delivery_id, courier_id, restaurant_id, rate, order_ts, delivery_ts,
-           (epoch_us(delivery_ts) - epoch_us(order_ts)) / 60e6 AS minutes
-    FROM current_deliveries JOIN current_orders USING (order_id)"""
-
 
 def examples_in(folder: str):
-    return duckdb_over(folder).sql(standalone(EXAMPLES)).df()
+    return duckdb_over(folder).sql(equivalent_sql("delivery_examples")).df()
 
 
 def test_adjusted_ratings_equal_ten_plain_sweeps(spark, messy_tables):
@@ -58,12 +53,7 @@ def test_low_ratings_are_ranked_well(spark, large_tables):
 
 
 def test_the_forecast_beats_repeating_last_week_by_a_fifth(spark, large_tables):
-    daily = """-- uses: current_orders
-        SELECT restaurant_id, order_date::DATE, count(*) FROM current_orders
-        WHERE final_status = 'CLOSED' GROUP BY ALL"""
-    counts = {
-        row[:2]: row[2] for row in duckdb_over(large_tables).sql(standalone(daily)).fetchall()
-    }
+    counts = {row[:2]: row[2] for row in sql_rows("daily_closed_orders", large_tables)}
     rows = restaurant_demand_forecast(spark, large_tables).collect()
     assert len(rows) == 31 * len({name for name, day in counts if str(day) < "2024-03-01"})
     error = naive_error = 0
@@ -84,6 +74,16 @@ def test_the_market_curve_continues_a_trend_and_a_weekly_rhythm():
     assert market_curve({}, 2) == [0, 0]
 
 
+@pytest.mark.parametrize("model", [delivery_time_model, low_rating_model])
+@pytest.mark.parametrize("rates", [[], [5], [1, 5]], ids=["nothing", "one row", "two rows"])
+def test_models_cope_with_next_to_nothing_to_learn_from(spark, tmp_path, model, rates):
+    sources = Sources().order("new").delivery("new", order_ts=APRIL, delivery_ts=APRIL)
+    for rate in rates:
+        sources.order(f"o{rate}").delivery(f"o{rate}", rate=rate)
+    ((_, _, estimate),) = model(spark, sources.write(tmp_path)).collect()
+    assert 0 <= estimate < math.inf
+
+
 def scoring_tables(folder, **outcome: object) -> str:
     sources = Sources()
     for number in range(40):

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import threading
-from datetime import datetime
 
 import pytest
 
 from tests.sample_data import APRIL, DECEMBER, FEBRUARY, JANUARY, Sources
-from tests.support import assert_matches_sql, assert_same_rows, data_files, duckdb_over
-from tiffin.equivalent_sql import equivalent_sql
+from tests.support import assert_matches_sql, assert_same_rows, data_files, sql_rows
 from tiffin.marts.ledger import COURIER_LEDGER
 from tiffin.marts.settlement import SETTLEMENT_REPORT
 from tiffin.operators import prefilter
@@ -53,10 +51,6 @@ def assert_up_to_date(warehouse: Warehouse, folder: str) -> None:
     assert report_violations(warehouse.spark, warehouse.root, schema.DETAIL_TABLES).isEmpty()
 
 
-def sql_rows(name: str, folder: str, until: datetime | None = None) -> list[tuple]:
-    return duckdb_over(folder, until).sql(equivalent_sql(name)).fetchall()
-
-
 def changes_after_mid_march(name: str, folder: str, key: list[int]) -> list[tuple]:
     """The old row, new row and kind of change of every key, from two runs of plain SQL."""
     before, after = (

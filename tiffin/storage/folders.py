@@ -28,13 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_folder(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names in a folder, without hidden ones; none if the folder does not exist."""
+def list_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names in a folder, without hidden ones; none if the folder does not exist."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    if file_system.exists(location):
+        names = (status.getPath().getName() for status in file_system.listStatus(location))
+        yield from (name for name in names if not name.startswith(("_", ".")))
 
 
 def _shared_folder(spark: SparkSession) -> str:

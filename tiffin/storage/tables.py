@@ -8,7 +8,7 @@ running it again. A table takes one writer at a time.
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -124,22 +124,22 @@ class Table:
 
         With ``daily``, a table divided by month is divided by day, so that merges rewrite less.
         """
-        if not list_folder(self.spark, self.location):
+        if not any(list_folder(self.spark, self.location)):
             declared = self.spec.partitioning
             self.partitioning = declared.daily if daily and declared.daily else declared
             self._no_rows().write.mode("ignore").parquet(self._folder(_NO_VALUE))
 
-    def partitions(self) -> list[str]:
+    def partitions(self) -> Iterator[str]:
         """The partition values that have been written to."""
         values = (name.partition("=")[2] for name in list_folder(self.spark, self.location))
-        return [value for value in values if value not in ("", _NO_VALUE)]
+        return (value for value in values if value not in ("", _NO_VALUE))
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions. A table never written to is empty."""
-        present = set(self.partitions())
         if partitions is None:
-            paths = [self.location] if present else []
+            paths = [self.location] if any(self.partitions()) else []
         else:
+            present = set(self.partitions())
             paths = [self._folder(value) for value in partitions if str(value) in present]
         schema = self.spec.schema
         if not paths:
@@ -199,7 +199,7 @@ class Table:
         key, version = self.spec.key, self.spec.version
         if version:
             changes = latest_per_key(changes, key, version)
-        if not self.partitions():
+        if not any(self.partitions()):
             self.overwrite_partitions(changes)
         elif self.partitioning == UNDIVIDED:
             stored = self.read().withColumn("_stored", F.lit(True))
@@ -213,7 +213,7 @@ class Table:
 
     def amend(self, rows: DataFrame, scope: DataFrame | None) -> None:
         """Like ``merge``, but compare first, so that rows which stay equal cause no rewrite."""
-        if not self.partitions():
+        if not any(self.partitions()):
             self.overwrite_partitions(rows)
             return
         key = self.spec.key
@@ -233,7 +233,7 @@ class Table:
             scope: Values of some of the table's columns; None stands for the whole table.
             materialized: Whether ``rows`` is cheap to read twice and independent of this table.
         """
-        if not self.partitions():
+        if not any(self.partitions()):
             self.overwrite_partitions(rows)
             return
         with scratch_space(self.spark):
