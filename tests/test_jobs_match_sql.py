@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from tests.support import assert_matches_sql, run_ahead
 from tiffin.jobs import JOBS
+from tiffin.operators import as_of, ordered
+from tiffin.session import run_together
 
 SQL_OF_JOB = {
     "courier_ledger": "courier_ledger",
@@ -88,13 +92,26 @@ SQL_OF_JOB = {
 
 MARTS = ["courier_ledger", "courier_ledger_per_order", "settlement_report_monthly"]
 
+# Jobs that take another path when one key has very many rows or versions.
+SPLITTING_JOBS = [
+    "settlement_report_monthly",
+    "item_price_audit",
+    "menu_change_log",
+    "product_history_compaction",
+    "order_status_durations",
+    "order_upsert_outcomes",
+    "user_rank_from_payments",
+    "user_rank_history",
+]
+
+
+def compare(spark, folder: str, name: str) -> None:
+    assert_matches_sql(JOBS[name](spark, folder), SQL_OF_JOB[name], folder)
+
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, messy_tables):
-    def compare(name: str) -> None:
-        assert_matches_sql(JOBS[name](spark, messy_tables), SQL_OF_JOB[name], messy_tables)
-
-    with run_ahead(request, compare) as outcomes:
+    with run_ahead(request, partial(compare, spark, messy_tables)) as outcomes:
         yield outcomes
 
 
@@ -105,4 +122,10 @@ def test_job_matches_its_sql_on_messy_tables(comparisons, name):
 
 @pytest.mark.parametrize("name", MARTS)
 def test_mart_matches_its_sql_on_realistic_tables(spark, medium_tables, name):
-    assert_matches_sql(JOBS[name](spark, medium_tables), SQL_OF_JOB[name], medium_tables)
+    compare(spark, medium_tables, name)
+
+
+def test_jobs_give_the_same_when_every_key_is_treated_as_huge(spark, messy_tables, monkeypatch):
+    monkeypatch.setattr(ordered, "_has_hot_key", lambda rows, key: True)
+    monkeypatch.setattr(as_of, "SHORT_HISTORY", 0)
+    run_together(spark, [partial(compare, spark, messy_tables, name) for name in SPLITTING_JOBS])
