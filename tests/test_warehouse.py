@@ -12,6 +12,7 @@ from tiffin.marts.ledger import COURIER_LEDGER
 from tiffin.marts.settlement import SETTLEMENT_REPORT
 from tiffin.operators import prefilter
 from tiffin.plans import runs, schema, views
+from tiffin.plans.detail import run_detail
 from tiffin.plans.detail_jobs import sales_fact_corrections
 from tiffin.plans.late_data import PENDING_DELIVERIES, RELEASED_DELIVERIES, release_deliveries
 from tiffin.plans.loads import Load
@@ -21,12 +22,12 @@ from tiffin.plans.order_tables import (
     assign_order_ids,
     rewrite_order_months,
 )
-from tiffin.plans.staging import STAGED_SOURCES
+from tiffin.plans.staging import STAGED_SOURCES, run_staging, write_staging
 from tiffin.plans.warehouse import Warehouse
 from tiffin.quality.audit import report_violations
 from tiffin.quality.comparison import TEST_RESULTS, record_tests
 from tiffin.session import run_together
-from tiffin.sources.feeds import ORDERS, read_feeds
+from tiffin.sources.feeds import ORDERS, USERS, read_feeds
 from tiffin.sources.increments import MID_FEBRUARY, MID_MARCH, cut_into_loads
 from tiffin.storage.tables import Table
 
@@ -197,6 +198,17 @@ def test_a_load_can_be_stopped_after_any_write(spark, tmp_path, monkeypatch):
     assert_same_rows(held, [("still held", ["restaurant"])])
 
 
+def test_rows_of_a_stopped_source_are_not_lost_when_another_source_goes_on(spark, tmp_path):
+    folder = Sources().user().order().write(tmp_path / "in")
+    orders, users = (read_feeds(spark, folder, [source]) for source in (ORDERS, USERS))
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    write_staging(warehouse, orders)
+    for feeds in (users, orders):
+        run_staging(warehouse, feeds)
+        run_detail(warehouse, [schema.DM_USERS, schema.DM_TIMESTAMPS])
+    assert_same_rows(views.order_times(warehouse).select("order_key"), [("o",)])
+
+
 def test_only_months_that_change_are_rewritten(spark, tmp_path):
     sources = Sources().order("same", order_date=DECEMBER).order("moves")
     sources.order("stays", order_date=FEBRUARY)

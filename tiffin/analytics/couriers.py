@@ -103,7 +103,8 @@ def courier_payout_adjustments(
         return F.sum(F.when(F.col("view") == view, F.col(measure)).otherwise(0))
 
     key = COURIER_LEDGER.key
-    compared = monthly_payouts(counted, terms, ["view", *key]).groupBy(*key).agg(
+    payouts = monthly_payouts(counted, terms, ["view", *key])
+    compared = payouts.groupBy(*key).agg(
         side("paid", "orders_count").alias("paid_orders"),
         side("final", "orders_count").alias("final_orders"),
         money_or_zero(side("paid", "courier_reward_sum")).alias("paid_reward"),

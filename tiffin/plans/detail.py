@@ -13,7 +13,7 @@ from tiffin.plans.loads import Load
 from tiffin.plans.warehouse import Warehouse
 from tiffin.session import side_by_side
 from tiffin.sources.feeds import COURIERS, DELIVERIES, ORDERS, OUTBOX, RESTAURANTS, USERS, Source
-from tiffin.storage.cursors import Cursor
+from tiffin.storage.cursors import Cursor, last_load
 from tiffin.storage.folders import scratch_space
 from tiffin.storage.tables import TableSpec
 
@@ -64,37 +64,33 @@ def sources_of(tables: Iterable[TableSpec]) -> list[Source]:
 
 
 def write_detail(
-    warehouse: Warehouse, staged: dict[str, Cursor], tables: Iterable[TableSpec]
+    warehouse: Warehouse, load_no: int, tables: Iterable[TableSpec]
 ) -> dict[str, Cursor]:
-    """Bring tables and their parents up to the staging cursors ``staged``.
+    """Bring tables and their parents up to a staging load, and return the cursors to save.
 
-    A load starts as soon as its parents have ended, and is skipped if its sources have nothing
-    new. Returns the cursors to save, which are none if nothing ran.
+    A table's load starts as soon as those of its parents have ended. It runs even if the cursors
+    of its own sources have not moved, since a source that stopped before saving its cursor may
+    have staged rows under the same load number.
     """
     done = warehouse.cursors(schema.DETAIL).read()
-    number = max((cursor.load_no for cursor in staged.values()), default=0)
-    steps = _steps_for(tables)
-
-    def is_behind(step: Step) -> bool:
-        loads = (staged.get(source.name, Cursor()).load_no for source in sources_of([step.table]))
-        return max(loads) > done[step.table.name].load_no
 
     def run(step: Step, parents: list[Future]) -> None:
         for parent in parents:
             parent.result()
         with scratch_space(warehouse.spark):
-            step.run(Load(warehouse, done[step.table.name].load_no, number))
-        log.info("Load %d is in %s", number, step.table.name)
+            step.run(Load(warehouse, done[step.table.name].load_no, load_no))
+        log.info("Load %d is in %s", load_no, step.table.name)
 
     running: dict[TableSpec, Future] = {}
     with side_by_side(warehouse.spark) as submit:
-        for step in filter(is_behind, steps):
-            parents = [running[table] for table in step.needs if table in running]
-            running[step.table] = submit(partial(run, step, parents))
-    return {step.table.name: Cursor(number) for step in steps} if running else {}
+        for step in _steps_for(tables):
+            if done[step.table.name].load_no < load_no:
+                parents = [running[table] for table in step.needs if table in running]
+                running[step.table] = submit(partial(run, step, parents))
+    return {table.name: Cursor(load_no) for table in running}
 
 
 def run_detail(warehouse: Warehouse, tables: Iterable[TableSpec] = schema.DETAIL_TABLES) -> None:
     """Load what has been staged into some detail tables and their parents, then save cursors."""
-    cursors = write_detail(warehouse, warehouse.cursors(schema.STAGING).read(), tables)
-    warehouse.cursors(schema.DETAIL).save(cursors)
+    staged = last_load(warehouse.cursors(schema.STAGING).read().values())
+    warehouse.cursors(schema.DETAIL).save(write_detail(warehouse, staged, tables))

@@ -23,7 +23,7 @@ from tiffin.sources.documents import with_document_json
 from tiffin.sources.feeds import Feeds, Source
 from tiffin.sources.increments import Increment, available, read_increment
 from tiffin.sources.rejects import rejected_rows, set_aside
-from tiffin.storage.cursors import Cursor
+from tiffin.storage.cursors import Cursor, last_load
 from tiffin.storage.tables import TableSpec
 
 log = logging.getLogger(__name__)
@@ -151,7 +151,7 @@ def write_staging(
 ) -> dict[Source, StagedBatch]:
     """Stage what each source has gained, without saving cursors. Idle sources are left out."""
     cursors = warehouse.cursors(schema.STAGING).read()
-    load_no = max((cursor.load_no for cursor in cursors.values()), default=0) + 1
+    load_no = last_load(cursors.values()) + 1
 
     def load(source: Source, cursor: Cursor) -> StagedBatch | None:
         if STAGING_OF[source].full_pulls:

@@ -100,9 +100,8 @@ def read_export(
     columns = ["seq", *document_columns(source)]
     lines = spark.read.text(path).selectExpr("value AS line", "_metadata.file_path AS file")
     line = F.col("line")
-    plain = F.when(
-        line.contains('"$'), F.regexp_replace(line, _WRAPPED_VALUE, "$1")
-    ).otherwise(line)
+    unwrapped = F.regexp_replace(line, _WRAPPED_VALUE, "$1")
+    plain = F.when(line.contains('"$'), unwrapped).otherwise(line)
     texts = lines.where(F.trim(line) != "").withColumn("text", plain)
     parsed = parse_documents(source, texts, "text", columns)
     corrupt = F.col("is_corrupt")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -29,6 +29,11 @@ class Cursor:
     cut_off: datetime | None = None
 
 
+def last_load(cursors: Iterable[Cursor]) -> int:
+    """The greatest load number among some cursors, 0 if there are none."""
+    return max((cursor.load_no for cursor in cursors), default=0)
+
+
 def cursor_table(layer: str) -> TableSpec:
     """The cursor table of a layer. Each load has a folder, so saving one never risks another."""
     return TableSpec(

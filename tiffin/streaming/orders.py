@@ -70,7 +70,8 @@ ALERTS_JOB = StreamJob((ORDERS,), update_alerts)
 
 def stream_orders_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Keep the latest state of every order from its change stream, and return the stored table."""
-    return stream_history(spark, ORDERS_JOB, source, output)[CURRENT_ORDERS].read().select(
+    orders = stream_history(spark, ORDERS_JOB, source, output)[CURRENT_ORDERS].read()
+    return orders.select(
         F.col("order_key").alias("order_id"),
         F.col("seq").alias("source_seq"),
         "update_ts",
