@@ -65,15 +65,20 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         file_system.delete(location, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage and read them back.
+def scratch_path(spark: SparkSession) -> str:
+    """The path of an unused folder that lasts as long as the current ``scratch_space``, if any."""
+    scratch = _scratch_folder.get()
+    return f"{scratch}/{uuid.uuid4().hex}" if scratch else new_folder(spark, "rows")
+
+
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a new folder of shared storage and read them back.
 
     Unlike a cache, the copy survives a lost executor and a rewrite of the tables it came from,
     and the planner knows its real size when it weighs a broadcast.
     """
     spark = rows.sparkSession
-    scratch = _scratch_folder.get()
-    path = f"{scratch}/{uuid.uuid4().hex}" if scratch else new_folder(spark, "rows")
+    path = path or scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
