@@ -69,7 +69,9 @@ def _shared(occurrences: DataFrame) -> DataFrame:
     holders = stored.groupBy(*_SYMBOL).agg(
         F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
     )
-    found = lookup(stored, holders.where("first_id < last_id").hint("shuffle_hash"), _SYMBOL)
+    # Storing the few shared symbols frees the count's shuffle before the join's is written.
+    shared = materialize(holders.where("first_id < last_id").drop("last_id"))
+    found = lookup(stored, shared.hint("shuffle_hash"), _SYMBOL)
     return found.selectExpr(
         *_ROW, "checksum", "doc_id > first_id AS is_later", "struct(start, windows) AS span"
     )
