@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,41 +13,58 @@ from tiffin.functions.times import at
 from tiffin.prediction.features import TRAINING_END, delivery_examples, with_group_effects
 from tiffin.storage.folders import materialize
 
-_FACTORS = ("restaurant_id", "street", "order_hour")
+_FACTORS = ("restaurant_id", "area", "address", "order_hour")
+_REFITS = 4
+
+
+def _fit_huber(rows: DataFrame, usual_error: float) -> LinearRegressionModel:
+    """Regress ``minutes`` under Huber's loss, by weighing large errors down and fitting again."""
+    squares = LinearRegression(
+        labelCol="minutes", weightCol="weight", regParam=1e-3, solver="normal"
+    )
+    error = F.abs(F.col("minutes") - F.col("prediction"))
+    weight = usual_error / F.greatest(error, F.lit(usual_error))
+    model = squares.fit(rows.withColumn("weight", F.lit(1.0)))
+    for _ in range(_REFITS):
+        model = squares.fit(model.transform(rows).withColumn("weight", weight).drop("prediction"))
+    return model
 
 
 def delivery_time_model(
-    spark: SparkSession, source: str, training_end: datetime = TRAINING_END
+    spark: SparkSession,
+    source: str,
+    training_end: datetime = TRAINING_END,
+    usual_error: float = 10.0,
 ) -> DataFrame:
     """Predict the minutes from order to door for the orders placed from ``training_end`` on.
 
-    A linear regression adds up what is known at ordering: how slow the restaurant, the street and
-    the hour have been, and the size of the order. Training times are capped at their 97th
-    percentile, so that a few stranded orders do not slow a whole restaurant's estimate.
+    A linear regression adds up what is known at ordering: how slow the restaurant, the address,
+    its area and the hour have been, and the size of the order. The area is the address without its
+    numbers. Slowness is measured on a log scale and errors beyond ``usual_error`` minutes count
+    linearly, so that a few stranded orders do not slow a whole restaurant's estimate.
     """
     deliveries = delivery_examples(spark, source).where("delivery_ts >= order_ts")
     examples = materialize(
         deliveries.select(
             "delivery_id",
             "restaurant_id",
-            F.substring_index("address", ",", 1).alias("street"),
+            F.xxhash64(F.regexp_replace("address", r"\d+", "")).alias("area"),
+            F.xxhash64("address").alias("address"),
             F.hour("order_ts").alias("order_hour"),
             F.log1p("item_count").alias("size"),
             "minutes",
-            F.when(F.col("order_ts") < at(training_end), F.col("minutes")).alias("label"),
+            F.when(F.col("order_ts") < at(training_end), F.log1p("minutes")).alias("label"),
         )
     )
-    cap = examples.agg(F.percentile_approx("label", 0.97)).first()[0]
-    if cap is None:
+    mean = examples.agg(F.avg("label")).first()[0]
+    if mean is None:
         scored = examples.withColumn("prediction", F.lit(0.0))
     else:
-        label = F.col("label")
-        capped = examples.withColumn("label", F.when(label > cap, cap).otherwise(label))
-        encoded = with_group_effects(capped, _FACTORS, capped.agg(F.avg(label)).first()[0], 3.0)
+        encoded = with_group_effects(examples, _FACTORS, mean, 3.0)
         inputs = F.array("size", *(f"{factor}_effect" for factor in _FACTORS))
         rows = materialize(encoded).withColumn("features", array_to_vector(inputs))
-        model = LinearRegression(regParam=1e-3, solver="normal").fit(rows.where(label.isNotNull()))
-        scored = model.transform(rows.where(label.isNull()))
+        model = _fit_huber(rows.where("label IS NOT NULL"), usual_error)
+        scored = model.transform(rows.where("label IS NULL"))
     return scored.select(
         "delivery_id",
         F.col("minutes").alias("actual_minutes"),

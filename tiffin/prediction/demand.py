@@ -14,23 +14,41 @@ from tiffin.prediction.features import TRAINING_END
 from tiffin.sources.feeds import ORDERS
 from tiffin.storage.folders import materialize
 
-# The forecast looks back this many whole weeks, and halves a day's weight every eight weeks.
-_HISTORY_DAYS = 7 * 26
+# Every day of history counts, with a weight that halves every eight weeks.
 _HALF_LIFE_DAYS = 56
 
+# The weekly growth, as a share of the market, that is thought usual before any is seen.
+_USUAL_GROWTH = 0.03
+_SWEEPS = 20
+
 
 def market_curve(orders_by_day: Mapping[int, int], horizon: int) -> list[float]:
     """The expected orders of all restaurants on days 0 to ``horizon`` - 1, from earlier days.
 
-    It is a straight line through the totals of whole weeks, times each weekday's share of a week.
+    It is a straight line over the weeks times a factor for each weekday, fitted in turns. A day
+    weighs by its recency and by the orders of the week up to it, so a stray order long before the
+    market opened bends nothing. The slope shrinks as far as history is short and noisy.
     """
-    weeks = max(-min(orders_by_day, default=0) // 7, 1)
-    history = np.array([orders_by_day.get(day, 0) for day in range(-7 * weeks, 0)], dtype=float)
-    by_week = history.reshape(weeks, 7)
-    weekday_shares = by_week.sum(axis=0) / max(history.sum(), 1.0)
-    trend = np.polyfit(np.arange(-weeks, 0), by_week.sum(axis=1), deg=1 if weeks >= 4 else 0)
+    past = np.arange(min(orders_by_day, default=-1), 0)
+    orders = np.array([orders_by_day.get(day, 0) for day in past], dtype=float)
+    weights = np.convolve(orders, np.ones(7))[: len(past)] * 2 ** (past / _HALF_LIFE_DAYS)
+    if not weights @ orders:
+        return [0.0] * horizon
+    weights /= weights.max()
+    middle = np.average(past // 7, weights=weights)
+    weeks, weekdays = past // 7 - middle, past % 7
+    level, slope = np.average(orders, weights=weights), 0.0
+    usual_slope = _USUAL_GROWTH * level
+    for _ in range(_SWEEPS):
+        line = level + slope * weeks
+        scale = np.bincount(weekdays, weights * line * line, 7)
+        factors = np.bincount(weekdays, weights * line * orders, 7) / np.where(scale, scale, 1)
+        terms = factors[weekdays] * np.stack([np.ones(len(past)), weeks])
+        noise = np.average((orders - factors[weekdays] * line) ** 2, weights=weights)
+        normal = weights * terms @ terms.T + np.diag([0, noise / usual_slope**2 + 1e-9])
+        level, slope = np.linalg.solve(normal, weights * terms @ orders)
     days = np.arange(horizon)
-    return (np.maximum(np.polyval(trend, days // 7), 0.0) * weekday_shares[days % 7]).tolist()
+    return np.maximum((level + slope * (days // 7 - middle)) * factors[days % 7], 0.0).tolist()
 
 
 def restaurant_demand_forecast(
@@ -44,16 +62,15 @@ def restaurant_demand_forecast(
     day = F.datediff(F.to_date("order_date"), F.lit(first_day)).alias("day")
     orders = closed_orders(ORDERS.read(spark, source))
     counts = materialize(orders.groupBy("restaurant_id", day).agg(F.count("*").alias("orders")))
-    recent = F.col("day").between(-_HISTORY_DAYS, -1)
-    market = dict(counts.where(recent).groupBy("day").sum("orders").collect())
+    history = counts.where("day < 0")
+    market = dict(history.groupBy("day").sum("orders").collect())
 
     # A restaurant that opened late is measured against the market since its first order.
-    past_days = range(-1, -_HISTORY_DAYS - 1, -1)
+    past_days = range(-1, min(market, default=-1) - 1, -1)
     market_since = np.cumsum([market.get(d, 0) * 2 ** (d / _HALF_LIFE_DAYS) for d in past_days])
-    weighted = F.when(recent, F.col("orders") * F.pow(2, F.col("day") / _HALF_LIFE_DAYS))
-    days_open = F.least(-F.min("day"), F.lit(_HISTORY_DAYS))
-    share = F.try_divide(F.sum(weighted), F.element_at(F.lit(market_since), days_open))
-    shares = counts.where("day < 0").groupBy("restaurant_id").agg(share.alias("share"))
+    weighted = F.col("orders") * F.pow(2, F.col("day") / _HALF_LIFE_DAYS)
+    share = F.try_divide(F.sum(weighted), F.element_at(F.lit(market_since), -F.min("day")))
+    shares = history.groupBy("restaurant_id").agg(share.alias("share"))
 
     curve = F.lit(np.array(market_curve(market, horizon)))
     days = shares.select("*", F.posexplode(curve).alias("day", "market"))

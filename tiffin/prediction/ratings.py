@@ -15,8 +15,8 @@ from tiffin.operators.joins import lookup
 from tiffin.prediction.features import TRAINING_END, delivery_examples, with_group_effects
 from tiffin.storage.folders import materialize
 
-# Beyond three hours a longer wait says no more about the rating.
-_LONGEST_WAIT_MINUTES = 180.0
+# Around this wait, each further minute begins to say less about the rating.
+_LONG_WAIT_MINUTES = 120.0
 
 
 def courier_rating_adjusted(
@@ -65,13 +65,12 @@ def low_rating_model(
     restaurant were rated low before then.
     """
     is_low = F.expr(IS_LOW_RATING)
-    wait = F.least(F.greatest("minutes", F.lit(0.0)), F.lit(_LONGEST_WAIT_MINUTES))
     examples = materialize(
         delivery_examples(spark, source).select(
             "delivery_id",
             "courier_id",
             "restaurant_id",
-            wait.alias("wait"),
+            "minutes",
             is_low.alias("is_low"),
             F.when(F.col("delivery_ts") < at(training_end), is_low.cast("double")).alias("label"),
         )
@@ -81,7 +80,11 @@ def low_rating_model(
         scored, chance = examples.where("label IS NULL"), F.lit(base_rate)
     else:
         encoded = with_group_effects(examples, ["courier_id", "restaurant_id"], base_rate, 10.0)
-        inputs = F.array("courier_id_effect", "restaurant_id_effect", "wait")
+        # A delivery dated before its order has an unknown wait, and a coefficient of its own.
+        is_timed = (F.col("minutes") >= 0).cast("double")
+        wait = is_timed * F.col("minutes")
+        waits = (is_timed, F.log1p(wait), F.tanh(wait / _LONG_WAIT_MINUTES))
+        inputs = F.array("courier_id_effect", "restaurant_id_effect", *waits)
         rows = materialize(encoded).withColumn("features", array_to_vector(inputs))
         model = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4, family="binomial").fit(
             rows.where("label IS NOT NULL")
