@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from tiffin.model.deliveries import current_deliveries
 from tiffin.model.orders import current_orders, current_users, known_users
 from tiffin.operators.graph import link_sharers, with_clusters
 from tiffin.operators.joins import lookup
-from tiffin.sources.feeds import DELIVERIES, ORDERS, USERS
+from tiffin.sources.feeds import DELIVERIES, DELIVERY_CUSTOMERS, ORDERS, USERS
 from tiffin.storage.folders import materialize
 
 
@@ -29,7 +30,7 @@ def user_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _clues(rows: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+def _clues(rows: DataFrame, min_letters: int, *pairs: tuple[str, str]) -> DataFrame:
     """Hashes that users share if, of some pair of fields, one is equal and the other similar."""
     fields = {field: folded_words(F.col(field)) for pair in pairs for field in pair}
     clues = (
@@ -37,7 +38,7 @@ def _clues(rows: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
             (F.size(equal) > 0) & (F.size(similar) > 0),
             F.struct(
                 F.xxhash64(F.lit([equal, similar]), words_signature(F.col(equal))).alias("equal"),
-                typo_signatures(F.col(similar)).alias("signatures"),
+                typo_signatures(F.col(similar), min_letters).alias("signatures"),
             ),
         )
         for equal, similar in pairs
@@ -46,27 +47,61 @@ def _clues(rows: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
     return signed.select("user_id", "equal", F.explode("signatures").alias("similar"))
 
 
-def duplicate_customers(user_feed: DataFrame, addresses: DataFrame) -> DataFrame:
+def duplicate_customers(
+    accounts: DataFrame, states: DataFrame, addresses: DataFrame, min_letters: int = 4
+) -> DataFrame:
     """The accounts that look like the same person as some other account, with their cluster.
 
-    Two accounts match if two of name, login and delivery address agree, one of them perhaps only
-    up to a typo. One field alone is not enough: namesakes and neighbours stay apart. Matches are
-    found through shared signatures and then chained, so no pairs are ever listed.
+    ``accounts`` has the current ``user_name`` and ``user_login`` of each ``user_id``, and
+    ``states`` all that it ever had. Two accounts match if two of name, login and address agree,
+    one of them perhaps only up to a typo in a word of ``min_letters`` or more. One field alone is
+    not enough: namesakes and neighbours stay apart. Matches are found through shared signatures
+    and then chained, so no pairs are ever listed.
     """
-    users = current_users(user_feed)
-    states = USERS.sound(user_feed).selectExpr(
-        "user_id", "name AS user_name", "login AS user_login"
-    )
-    homes = lookup(addresses, users, "user_id")
-    clues = _clues(states.distinct(), ("user_login", "user_name"), ("user_name", "user_login"))
-    clues = clues.union(_clues(homes, ("address", "user_name"), ("address", "user_login")))
+    name, login = "user_name", "user_login"
+    homes = lookup(addresses, accounts, "user_id")
+    clues = _clues(states.distinct(), min_letters, (login, name), (name, login))
+    clues = clues.union(_clues(homes, min_letters, ("address", name), ("address", login)))
     links = link_sharers(materialize(clues), "user_id", "equal", "similar")
-    return with_clusters(users, "user_id", links).where("cluster_size > 1")
+    return with_clusters(accounts, "user_id", links).where("cluster_size > 1")
 
 
-def user_fuzzy_match(spark: SparkSession, source: str) -> DataFrame:
-    """Find duplicate customers from similar names, logins and the addresses they order to."""
+def _order_system_accounts(spark: SparkSession, source: str) -> list[DataFrame]:
+    """The current users, all their states, and the addresses that they have ordered to."""
+    user_feed = USERS.read(spark, source)
     orders = current_orders(ORDERS.read(spark, source)).select("order_key", "user_id")
     deliveries = current_deliveries(DELIVERIES.read(spark, source))
     addresses = lookup(deliveries, orders, "order_key").select("user_id", "address").distinct()
-    return duplicate_customers(USERS.read(spark, source), materialize(addresses))
+    return [
+        current_users(user_feed),
+        USERS.sound(user_feed).selectExpr("user_id", "name AS user_name", "login AS user_login"),
+        materialize(addresses),
+    ]
+
+
+def user_fuzzy_match(spark: SparkSession, source: str, min_letters: int = 4) -> DataFrame:
+    """Find duplicate customers from similar names, logins and the addresses they order to."""
+    return duplicate_customers(*_order_system_accounts(spark, source), min_letters)
+
+
+def customer_cross_system_match(
+    spark: SparkSession, source: str, min_letters: int = 4, placeholders: Sequence[str] = ("guest",)
+) -> DataFrame:
+    """Match the delivery system's hand-typed customers with each other and with the users.
+
+    Account ids begin with ``orders:`` or ``deliveries:``. The lower-case ``placeholders`` are
+    names that identify nobody.
+    """
+    customers = DELIVERY_CUSTOMERS.read(spark, source).select(
+        F.format_string("deliveries:%d", "id").alias("user_id"),
+        F.when(~F.lower(F.trim("name")).isin(*placeholders), F.col("name")).alias("user_name"),
+        F.col("login").alias("user_login"),
+        "addresses",
+    )
+    accounts = customers.drop("addresses")
+    homes = customers.select("user_id", F.explode(F.array_distinct("addresses")).alias("address"))
+    both = (
+        users.withColumn("user_id", F.concat(F.lit("orders:"), "user_id")).unionByName(others)
+        for users, others in zip(_order_system_accounts(spark, source), [accounts, accounts, homes])
+    )
+    return duplicate_customers(*both, min_letters).withColumnRenamed("user_id", "account_id")

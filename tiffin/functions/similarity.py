@@ -17,15 +17,16 @@ _MARKED = [
 ]
 _UNMARKED = [unicodedata.normalize("NFD", letter)[0] for letter in _MARKED]
 
-# A typo is forgiven in words like these. Numbers, initials and longer runs must be equal.
-_ORDINARY_WORD = r"\A\p{L}{4,40}\z"
-
 
 def folded_words(text: Column) -> Column:
-    """The distinct runs of letters and of digits in a text, without case or accents."""
+    """The distinct runs of letters in a text, without case or accents, and a word of its numbers.
+
+    The numbers keep their order and repeats: house 4, flat 12 is not house 12, flat 4.
+    """
     plain = F.translate(F.lower(text), "".join(_MARKED), "".join(_UNMARKED))
-    unmarked = F.regexp_replace(plain, r"\p{M}", "")
-    return F.array_distinct(F.regexp_extract_all(unmarked, F.lit(r"\p{L}+|\p{N}+"), 0))
+    words = F.regexp_extract_all(F.regexp_replace(plain, r"\p{M}", ""), F.lit(r"\p{L}+"), 0)
+    numbers = F.array_join(F.regexp_extract_all(text, F.lit(r"\p{N}+"), 0), " ")
+    return F.array_remove(F.array_append(F.array_distinct(words), numbers), "")
 
 
 def words_signature(words: Column) -> Column:
@@ -35,16 +36,17 @@ def words_signature(words: Column) -> Column:
     )
 
 
-def typo_signatures(words: Column) -> Column:
+def typo_signatures(words: Column, min_letters: int = 4) -> Column:
     """Hashes of which two lists of distinct words share one if they differ by at most one typo.
 
-    A typo is a letter added, lost or replaced, or two neighbours swapped. The signatures are those
-    of the words with one letter or none left out. Each is got from the first by exchanging one
-    word's hash, so the cost is linear in the length of the text.
+    A typo is a letter added, lost or replaced, or two neighbours swapped, in a word of at least
+    ``min_letters``; numbers and initials must be equal. The signatures are those of the words with
+    one letter or none left out. Each is got from the first by exchanging one word's hash.
     """
+    forgiving = rf"\A\p{{L}}{{{min_letters},}}\z"
 
     def exchanges(word: Column) -> Column:
-        cuts = F.when(word.rlike(_ORDINARY_WORD), F.sequence(F.lit(1), F.length(word)))
+        cuts = F.when(word.rlike(forgiving), F.sequence(F.lit(1), F.length(word)))
         return F.transform(
             F.coalesce(cuts, F.array()),
             lambda cut: F.xxhash64(F.overlay(word, F.lit(""), cut, 1)).bitwiseXOR(F.xxhash64(word)),

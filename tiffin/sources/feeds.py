@@ -222,3 +222,13 @@ ALL_SOURCES = (
     DELIVERY_RESTAURANTS,
     DELIVERIES,
 )
+
+# The delivery system's own customer accounts, typed in by hand. The warehouse does not load them.
+DELIVERY_CUSTOMERS = Source(
+    "delivery_customers",
+    "deliveries",
+    "id bigint, name string, login string, addresses array<string>",
+    (),
+    position="id",
+    clock=None,
+)
