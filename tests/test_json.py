@@ -51,6 +51,10 @@ SHAPES = [
     '{"i": 1}, {"i": 2}',
     '{"i": 1}, "m": 2',
     '{"i": 1,}',
+    '{"i": 1}],"k":[1',
+    '{"i": 1}],"end":1} junk',
+    '{"i": 1}],"k":[]}} junk',
+    ']},"frame":{"k":[{"i": 1}',
     "{'i': 1}",
     '{1: 2, "m": 1e2}',
     '{"i": 1, "i": 2}',

@@ -13,7 +13,6 @@ from pyspark.sql.types import (
     ArrayType,
     DataType,
     DecimalType,
-    IntegerType,
     IntegralType,
     MapType,
     StringType,
@@ -52,23 +51,29 @@ LOSSLESS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:
 def _one_object(text: Column, shape: DataType) -> Column:
     """Parse text that is exactly one JSON object; anything else gives null.
 
-    ``from_json`` stops at the end of the first value and ignores what follows. Inside a frame
-    whose last field has to be reached, trailing text is an error like any other.
+    ``from_json`` stops at the end of the first value and ignores what follows. So the text is put
+    between the only two keys of a frame, where trailing text is an error like any other. Both keys
+    are a hash of the text, which therefore cannot close the frame or open another.
     """
-    frame = StructType(
+    wrapper = StructType(
         [
-            StructField("body", ArrayType(shape)),
-            StructField("end", IntegerType()),
+            StructField("frame", MapType(StringType(), ArrayType(shape))),
             StructField("corrupt", StringType()),
         ]
     )
-    framed = F.concat(F.lit('{"body":['), text, F.lit('],"end":1}'))
+
+    def parse(text: Column, seal: Column) -> Column:
+        pieces = map(F.lit, ('{"frame":{"', seal, '":[', text, '],"', seal, '":[]}}'))
+
+        def body(parsed: Column) -> Column:
+            values = F.get(F.map_values(parsed["frame"]), 0)
+            is_sealed = F.map_keys(parsed["frame"]) == F.array(seal, seal)
+            return F.when(parsed["corrupt"].isNull() & is_sealed & (F.size(values) == 1), values[0])
+
+        return with_value(F.from_json(F.concat(*pieces), wrapper, _STANDARD_JSON), body)
+
     return with_value(
-        F.from_json(framed, frame, _STANDARD_JSON),
-        lambda parsed: F.when(
-            parsed["corrupt"].isNull() & (parsed["end"] == 1) & (F.size(parsed["body"]) == 1),
-            parsed["body"][0],
-        ),
+        text, lambda own: with_value(F.xxhash64(own).cast("string"), lambda seal: parse(own, seal))
     )
 
 
