@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.dedupe import latest_per_key
 from tiffin.operators.joins import lookup
-from tiffin.operators.ordered import group_sizes, scan_in_slices
+from tiffin.operators.ordered import scan_in_slices
 
 # Up to this many versions of a key, or steps of a scale, a row is simply compared with each.
 SHORT_HISTORY = 128
@@ -22,14 +22,25 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, time: str) -> Dat
     key gets the latest one, and a row whose key has none gets nulls. No row is repeated.
 
     Short histories are joined by key with a range condition. That is quadratic for a key with
-    many rows and many versions, so long histories are sorted in among the rows instead.
+    many rows and many versions, so the rows of such keys, and no others, are sorted in among them.
     """
-    longest, _ = group_sizes(versions, [key])
-    if longest > SHORT_HISTORY:
-        latest = latest_per_key(versions, [key], ["active_from"]).withColumn("_from", F.lit(None))
-        steps = versions.withColumn("_from", F.col("active_from")).unionByName(latest)
-        return _carry_forward(rows, time, steps, "_from", [key])
+    sizes = versions.groupBy(key).count()
+    long_keys = sizes.where(F.col("count") > SHORT_HISTORY).select(key)
+    if long_keys.isEmpty():
+        return _join_by_range(rows, versions, key, time)
+    short, long = (
+        [lookup(side, long_keys, key, how) for side in (rows, versions)] for how in ("anti", "semi")
+    )
+    return _join_by_range(*short, key, time).unionByName(_join_by_merge(*long, key, time))
+
+
+def _join_by_merge(rows: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
+    latest = latest_per_key(versions, [key], ["active_from"]).withColumn("_from", F.lit(None))
+    steps = versions.withColumn("_from", F.col("active_from")).unionByName(latest)
+    return _carry_forward(rows, time, steps, "_from", [key])
+
 
+def _join_by_range(rows: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
     timeline = Window.partitionBy(key).orderBy("active_from")
     spans = versions.withColumns(
         {
