@@ -24,6 +24,7 @@ from tiffin.sources.feeds import Feeds, Source
 from tiffin.sources.increments import Increment, available, read_increment
 from tiffin.sources.rejects import rejected_rows, set_aside
 from tiffin.storage.cursors import Cursor, last_load
+from tiffin.storage.recovery import finish_interrupted_swaps
 from tiffin.storage.tables import TableSpec
 
 log = logging.getLogger(__name__)
@@ -150,6 +151,7 @@ def write_staging(
     warehouse: Warehouse, sources: Feeds, until: datetime | None = None
 ) -> dict[Source, StagedBatch]:
     """Stage what each source has gained, without saving cursors. Idle sources are left out."""
+    finish_interrupted_swaps(warehouse.spark, warehouse.root)
     cursors = warehouse.cursors(schema.STAGING).read()
     load_no = last_load(cursors.values()) + 1
 

@@ -14,6 +14,7 @@ from tiffin.session import run_together
 from tiffin.sources.feeds import RANKS
 from tiffin.storage.cursors import Cursors
 from tiffin.storage.folders import list_folder, new_folder
+from tiffin.storage.recovery import finish_interrupted_swaps
 from tiffin.storage.tables import Table, TableSpec
 
 
@@ -31,7 +32,9 @@ class Warehouse:
 
     @classmethod
     def at(cls, spark: SparkSession, location: str | None) -> Warehouse:
-        """The warehouse at ``location``, or a new one under the checkpoint folder."""
+        """The warehouse at ``location``, fit for writing, or a new one in the checkpoint folder."""
+        if location:
+            finish_interrupted_swaps(spark, location)
         return cls(spark, location or new_folder(spark, "warehouse"))
 
     def __getitem__(self, spec: TableSpec) -> Table:

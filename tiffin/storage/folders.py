@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -36,6 +37,19 @@ def list_folder(spark: SparkSession, path: str) -> Iterator[str]:
         yield from (name for name in names if not name.startswith(("_", ".")))
 
 
+def find(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """The paths under ``root`` that match a glob pattern."""
+    literal_root = re.sub(r"[][{}*?\\]", r"\\\g<0>", root.rstrip("/"))
+    file_system, location = _locate(spark, f"{literal_root}/{pattern}")
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless there is one."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
