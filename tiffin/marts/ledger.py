@@ -15,10 +15,17 @@ from tiffin.model.deliveries import (
     by_listed_courier,
     current_deliveries,
     delivered_orders,
+    delivery_records,
     listed_couriers,
     mean_rating,
 )
-from tiffin.model.orders import closed_orders, known_restaurants, known_users, with_known_parties
+from tiffin.model.orders import (
+    closed_orders,
+    known_restaurants,
+    known_users,
+    order_states,
+    with_known_parties,
+)
 from tiffin.operators.joins import lookup
 from tiffin.operators.rules import not_negative, within
 from tiffin.sources.feeds import COURIERS, DELIVERIES, ORDERS, RESTAURANTS, USERS, Feeds, read_feeds
@@ -100,15 +107,15 @@ def ledger_rows(
     return named.select(*COURIER_LEDGER.schema.names)
 
 
-def payable_deliveries(feeds: Feeds, couriers: DataFrame) -> DataFrame:
-    """The delivered orders that the ledger pays for, each with its courier month."""
+def payable_deliveries(feeds: Feeds, couriers: DataFrame, *carried: str) -> DataFrame:
+    """The delivered orders that the ledger pays for, with their month and ``carried`` columns."""
     orders = with_known_parties(
         closed_orders(feeds[ORDERS]),
         known_users(feeds[USERS]),
         known_restaurants(feeds[RESTAURANTS]),
     )
     deliveries = by_listed_courier(current_deliveries(feeds[DELIVERIES]), couriers)
-    return with_courier_month(delivered_orders(orders, deliveries))
+    return with_courier_month(delivered_orders(orders, deliveries, *carried))
 
 
 def ledger_from_feeds(feeds: Feeds, terms: Terms = STANDARD_TERMS) -> DataFrame:
@@ -117,6 +124,13 @@ def ledger_from_feeds(feeds: Feeds, terms: Terms = STANDARD_TERMS) -> DataFrame:
     return ledger_rows(payable_deliveries(feeds, couriers), couriers, terms)
 
 
+def _named_months(feeds: Feeds) -> DataFrame:
+    """Each courier month that some record of a delivery and some state of its order point to."""
+    months = with_courier_month(order_states(feeds[ORDERS]).select("order_key", "order_date"))
+    couriers = delivery_records(feeds[DELIVERIES]).select("order_key", "courier_id")
+    return couriers.distinct().join(months.drop("order_date").distinct(), "order_key")
+
+
 def courier_ledger(
     spark: SparkSession, source: str, output: str | None = None, terms: Terms = STANDARD_TERMS
 ) -> DataFrame:
@@ -127,11 +141,10 @@ def courier_ledger(
     under ``output``, by default a new folder. Returns the stored mart; a rerun leaves it equal.
     """
     feeds = read_feeds(spark, source, LEDGER_SOURCES)
-    months = ORDERS.sound(feeds[ORDERS]).select(*year_and_month("order_date", "settlement"))
     output = output or new_folder(spark, "ledger")
     with scratch_space(spark):
         ledger = ledger_from_feeds(feeds, terms)
-        return publish(output, COURIER_LEDGER, ledger, months.distinct(), feeds)
+        return publish(output, COURIER_LEDGER, ledger, _named_months, feeds)
 
 
 def courier_ledger_per_order(spark: SparkSession, source: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,23 +11,29 @@ from tiffin.quality.audit import report_violations
 from tiffin.session import run_together
 from tiffin.sources.feeds import Feeds
 from tiffin.sources.rejects import set_aside
+from tiffin.storage.recovery import finish_interrupted_swaps
 from tiffin.storage.tables import Table, TableSpec
 
 
 def publish(
-    output: str, spec: TableSpec, rows: DataFrame, periods: DataFrame, feeds: Feeds
+    output: str,
+    spec: TableSpec,
+    rows: DataFrame,
+    named_keys: Callable[[Feeds], DataFrame],
+    feeds: Feeds,
 ) -> DataFrame:
     """Upsert a mart by its key under ``output`` and return the stored table.
 
-    Stored rows of the ``periods`` that the feeds cover are withdrawn if ``rows`` no longer has
-    their key, so that a cancelled order is not paid; other periods stay. Next to the mart go the
-    feeds' unsound rows and the mart's rule violations.
+    A stored row is withdrawn if some record of the feeds names its key and ``rows`` no longer has
+    it, so that a cancelled order is not paid; all other rows stay. Next to the mart go the feeds'
+    unsound rows and the mart's rule violations.
     """
     spark = rows.sparkSession
+    finish_interrupted_swaps(spark, output)
     mart = Table(spark, output, spec)
 
     def store_mart() -> None:
-        mart.amend(rows, scope=periods)
+        mart.amend(rows, named_keys(feeds).select(*spec.key) if any(mart.partitions()) else None)
         report_violations(spark, output, [spec])
 
     rejections = (partial(set_aside, output, source, feed) for source, feed in feeds.items())

@@ -9,10 +9,23 @@ from tiffin.functions.money import fee_split, to_money
 from tiffin.functions.times import year_and_month
 from tiffin.marts.publish import publish
 from tiffin.marts.terms import STANDARD_TERMS, Terms
-from tiffin.model.bonuses import bonus_lines, outbox_events
-from tiffin.model.catalog import product_catalog, restaurant_documents, restaurant_versions
-from tiffin.model.orders import closed_orders, known_restaurants, known_users, with_known_parties
+from tiffin.model.bonuses import bonus_lines, outbox_lines
+from tiffin.model.catalog import (
+    menu_entries,
+    product_catalog,
+    restaurant_documents,
+    restaurant_versions,
+)
+from tiffin.model.orders import (
+    closed_orders,
+    known_restaurants,
+    known_users,
+    order_items,
+    order_states,
+    with_known_parties,
+)
 from tiffin.model.sales import product_sales
+from tiffin.operators.joins import lookup
 from tiffin.operators.rules import Rule, in_years, not_negative
 from tiffin.sources.feeds import ORDERS, OUTBOX, RESTAURANTS, USERS, Feeds, read_feeds
 from tiffin.storage.folders import new_folder, scratch_space
@@ -108,7 +121,7 @@ def sales_from_feeds(feeds: Feeds, events: DataFrame | None = None) -> DataFrame
         known_users(feeds[USERS]),
         known_restaurants(feeds[RESTAURANTS]),
     )
-    lines = bonus_lines(outbox_events(feeds[OUTBOX]) if events is None else events)
+    lines = outbox_lines(feeds[OUTBOX]) if events is None else bonus_lines(events)
     return product_sales(orders, lines, product_catalog(feeds[RESTAURANTS]))
 
 
@@ -120,6 +133,17 @@ def settlement_from_feeds(
     return settlement_rows(with_restaurant_day(sales_from_feeds(feeds, events)), restaurants, terms)
 
 
+def _named_days(feeds: Feeds) -> DataFrame:
+    """Each restaurant day on which some state of an order has a product that it ever offered."""
+    ordered = with_restaurant_day(order_items(order_states(feeds[ORDERS])))
+    offered = menu_entries(restaurant_documents(feeds[RESTAURANTS]))
+    return lookup(
+        ordered.select("product_id", "settlement_date").distinct(),
+        offered.select("product_id", "restaurant_id").distinct(),
+        "product_id",
+    )
+
+
 def settlement_report(
     spark: SparkSession, source: str, output: str | None = None, terms: Terms = STANDARD_TERMS
 ) -> DataFrame:
@@ -130,11 +154,10 @@ def settlement_report(
     stored mart; a rerun leaves it equal.
     """
     feeds = read_feeds(spark, source, SETTLEMENT_SOURCES)
-    days = with_restaurant_day(ORDERS.sound(feeds[ORDERS])).select("settlement_date")
     output = output or new_folder(spark, "settlement")
     with scratch_space(spark):
         report = settlement_from_feeds(feeds, terms)
-        return publish(output, SETTLEMENT_REPORT, report, days.distinct(), feeds)
+        return publish(output, SETTLEMENT_REPORT, report, _named_days, feeds)
 
 
 def settlement_report_monthly(spark: SparkSession, source: str) -> DataFrame:

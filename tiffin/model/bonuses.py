@@ -63,28 +63,36 @@ def readable_events(events: DataFrame, event_type: str) -> DataFrame:
     return decoded_events(events, event_type).where(is_readable(event_type)).drop("event_value")
 
 
+def _transactions(events: DataFrame) -> DataFrame:
+    """The transactions that name their order, with their payments typed and their text gone."""
+    parsed = shred(events.where(F.col("event_type") == TRANSACTION), "event_value", _LINE_FIELDS)
+    named = parsed.where("order_id IS NOT NULL").withColumnRenamed("order_id", "order_key")
+    return named.drop("event_type", "event_value", "texts")
+
+
+def _payment_lines(transactions: DataFrame) -> DataFrame:
+    entries = transactions.select("*", F.posexplode("product_payments").alias("line_no", "line"))
+    lines = entries.select("*", "line.*").drop("product_payments", "line")
+    return lines.where("product_id IS NOT NULL AND bonus_payment >= 0 AND bonus_grant >= 0")
+
+
 def bonus_lines(events: DataFrame) -> DataFrame:
     """One row per product payment of a transaction that names its order, product and amounts.
 
     ``line_no`` is the position in the payload; a bad entry keeps its number and is left out.
     """
-    transactions = shred(
-        events.where(F.col("event_type") == TRANSACTION), "event_value", _LINE_FIELDS
-    )
-    entries = transactions.where("order_id IS NOT NULL").select(
-        *(column for column in events.columns if column not in ("event_type", "event_value")),
-        "user_id",
-        F.col("order_id").alias("order_key"),
-        F.posexplode("product_payments").alias("line_no", "line"),
-    )
-    lines = entries.select("*", "line.*").drop("line")
-    return lines.where("product_id IS NOT NULL AND bonus_payment >= 0 AND bonus_grant >= 0")
+    return _payment_lines(_transactions(events))
 
 
 def digested_lines(rows: DataFrame) -> DataFrame:
     """The bonus lines of a batch of sound outbox rows, keyed by ``event_digest`` and ``line_no``.
 
-    A replay within the batch gives no lines, and one in a later batch gives the same keys.
+    A replay within the batch gives no lines, and one in a later batch gives the same keys. Replays
+    are dropped after parsing, so the payload's text is never shuffled.
     """
-    transactions = with_digest(rows.where(F.col("event_type") == TRANSACTION))
-    return bonus_lines(first_per_key(transactions, ["event_digest"], ["id"]))
+    return _payment_lines(first_per_key(_transactions(with_digest(rows)), ["event_digest"], ["id"]))
+
+
+def outbox_lines(outbox: DataFrame) -> DataFrame:
+    """The bonus lines of all events in an outbox."""
+    return digested_lines(OUTBOX.sound(outbox)).drop("event_digest")

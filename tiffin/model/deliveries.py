@@ -49,9 +49,9 @@ def last_delivery_per_order(deliveries: DataFrame) -> DataFrame:
     return latest_per_key(deliveries, ["order_key"], DELIVERY_PRECEDENCE)
 
 
-def delivered_orders(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each closed order that has items, with the delivery that counts for it."""
-    payable = payable_orders(orders).select("order_key", "order_date", "order_sum")
+def delivered_orders(orders: DataFrame, deliveries: DataFrame, *carried: str) -> DataFrame:
+    """Each closed order with items, its ``carried`` columns and the delivery that counts for it."""
+    payable = payable_orders(orders).select("order_key", "order_date", "order_sum", *carried)
     counted = last_delivery_per_order(deliveries).select(
         "order_key", "delivery_id", "courier_id", "delivery_ts", "rate", "tip_sum"
     )

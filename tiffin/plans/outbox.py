@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tiffin.model.bonuses import (
     PAYLOADS,
     SUBJECTS,
-    bonus_lines,
     decoded_events,
     is_readable,
     outbox_events,
+    outbox_lines,
 )
 from tiffin.operators.dedupe import dedupe_content
 from tiffin.operators.joins import union_all
@@ -69,7 +69,7 @@ def outbox_route_by_type(spark: SparkSession, source: str, output: str | None =
 
 def bonus_lines_unnest(spark: SparkSession, source: str) -> DataFrame:
     """List the product payments inside the bonus transactions as typed lines."""
-    return bonus_lines(outbox_events(OUTBOX.read(spark, source))).selectExpr(
+    return outbox_lines(OUTBOX.read(spark, source)).selectExpr(
         "id AS event_id",
         "line_no",
         "order_key AS order_id",

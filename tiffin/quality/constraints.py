@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.marts.settlement import SETTLEMENT_REPORT, SETTLEMENT_SOURCES, settlement_from_feeds
-from tiffin.model.bonuses import bonus_lines, outbox_events
+from tiffin.model.bonuses import outbox_lines
 from tiffin.model.catalog import (
     latest_restaurants,
     menu_entries,
@@ -56,7 +56,7 @@ def check_references(spark: SparkSession, source: str) -> DataFrame:
     users = known_users(feeds.USERS.read(spark, source))
     restaurants = restaurant_versions(restaurant_documents(feeds.RESTAURANTS.read(spark, source)))
     couriers = courier_records(feeds.COURIERS.read(spark, source))
-    lines = bonus_lines(outbox_events(feeds.OUTBOX.read(spark, source)))
+    lines = outbox_lines(feeds.OUTBOX.read(spark, source))
     members = feeds.MEMBERS.sound(feeds.MEMBERS.read(spark, source))
     items = orders.select(F.explode("products").alias("product_id"))
     links = {

@@ -13,6 +13,7 @@ from tiffin.model.bonuses import (
     RANK,
     bonus_lines,
     outbox_events,
+    outbox_lines,
     readable_events,
 )
 from tiffin.model.catalog import menu_entries, restaurant_documents, restaurant_versions
@@ -33,7 +34,7 @@ def order_amount_reconciliation(spark: SparkSession, source: str) -> DataFrame:
         F.col("cost").alias("stated_cost"),
     )
     deliveries = last_delivery_per_order(current_deliveries(DELIVERIES.read(spark, source)))
-    lines = bonus_lines(outbox_events(OUTBOX.read(spark, source)))
+    lines = outbox_lines(OUTBOX.read(spark, source))
     costs = lines.groupBy("order_key").agg(to_money(F.sum("product_cost")).alias("bonus_cost"))
     amounts = orders.join(
         deliveries.selectExpr("order_key", "sum AS delivery_sum"), "order_key", "left"
@@ -97,7 +98,7 @@ def unsettled_sales(spark: SparkSession, source: str) -> DataFrame:
     """Add up the items of closed orders that the settlement leaves out, by their first cause."""
     restaurant_feed = RESTAURANTS.read(spark, source)
     menus = menu_entries(restaurant_versions(restaurant_documents(restaurant_feed)))
-    lines = bonus_lines(outbox_events(OUTBOX.read(spark, source)))
+    lines = outbox_lines(OUTBOX.read(spark, source))
     order_needs = {
         "no_user": known_users(USERS.read(spark, source)),
         "no_restaurant": known_restaurants(restaurant_feed),
