@@ -12,7 +12,7 @@ from tiffin.marts.ledger import ledger_from_feeds
 from tiffin.marts.settlement import settlement_from_feeds
 from tiffin.model.deliveries import delivery_records
 from tiffin.model.orders import current_orders
-from tiffin.operators import prefilter
+from tiffin.operators import as_of
 from tiffin.operators.joins import lookup
 from tiffin.operators.ordered import over_earlier_rows
 from tiffin.sources.feeds import ALL_SOURCES, DELIVERIES, ORDERS, read_feeds
@@ -73,14 +73,18 @@ def test_a_lookup_refuses_keys_of_different_types(spark):
         lookup(spark.range(1), spark.range(1).selectExpr("CAST(id AS int)"), "id")
 
 
-def test_a_prefilter_keeps_every_match_and_little_else_without_a_shuffle(spark, monkeypatch):
-    stored, keys = spark.range(3_000_000), spark.range(0, 3_000_000, 3)
-    assert prefilter.prefilter(stored, keys) is stored
-    monkeypatch.setattr(prefilter, "LARGE_TABLE_BYTES", 0)
-    counts = prefilter.prefilter(stored, keys).selectExpr("count_if(id % 3 = 0)", "count(*)")
-    assert "hashpartitioning(id" not in executed_plan(counts)
-    matches, passed = counts.collect()[0]
-    assert matches == 1_000_000 and passed < 1_010_000
+def test_the_settlement_shuffles_no_payload_text(feeds):
+    exchanges = re.findall("Exchange .*", executed_plan(settlement_from_feeds(feeds)))
+    assert exchanges and not any("event_value" in exchange for exchange in exchanges)
+
+
+def test_only_the_rows_of_a_long_history_are_merged_with_it(spark, monkeypatch):
+    versions = spark.range(1050).selectExpr("greatest(id - 999, 0) AS key", "id AS active_from")
+    rows = spark.range(510).selectExpr("id % 51 AS key", "id AS time")
+    merged, merge = [], as_of._join_by_merge
+    monkeypatch.setattr(as_of, "_join_by_merge", lambda *args: merged.append(args) or merge(*args))
+    assert as_of.join_as_of(rows, versions, "key", "time").dropna().count() == 510
+    assert [row.key for row in merged[0][0].collect()] == [0] * 10
 
 
 def test_a_running_aggregate_spreads_a_hot_key_over_tasks(uneven):

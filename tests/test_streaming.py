@@ -61,8 +61,8 @@ def stores(spark, messy_tables) -> dict[str, Warehouse]:
         "member_state": bonuses.MEMBERS_JOB,
         "matched_deliveries": deliveries.MATCH_JOB,
         "hourly_deliveries": deliveries.HOURLY_JOB,
-        "courier_ledger": marts.ledger_job(spark, messy_tables),
-        "settlement_report": marts.settlement_job(spark, messy_tables),
+        "courier_ledger": marts.ledger_job(),
+        "settlement_report": marts.settlement_job(),
     }
     runs = (partial(run_roughly, spark, job, messy_tables) for job in jobs.values())
     return dict(zip(jobs, run_together(spark, runs)))

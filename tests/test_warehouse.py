@@ -10,7 +10,6 @@ from tests.sample_data import APRIL, DECEMBER, FEBRUARY, JANUARY, Sources
 from tests.support import assert_matches_sql, assert_same_rows, data_files, sql_rows
 from tiffin.marts.ledger import COURIER_LEDGER
 from tiffin.marts.settlement import SETTLEMENT_REPORT
-from tiffin.operators import prefilter
 from tiffin.plans import runs, schema, views
 from tiffin.plans.detail import run_detail
 from tiffin.plans.detail_jobs import sales_fact_corrections
@@ -182,10 +181,8 @@ def test_a_load_can_be_stopped_after_any_write(spark, tmp_path, monkeypatch):
 
         return write_and_stop
 
-    monkeypatch.setattr(Table, "merge", then_stop_once(Table.merge))
-    monkeypatch.setattr(Table, "upsert", then_stop_once(Table.upsert))
-    # The same run takes the path for large tables, with a filter before every join.
-    monkeypatch.setattr(prefilter, "LARGE_TABLE_BYTES", 0)
+    for write in (Table.merge, Table.upsert, Table.amend):
+        monkeypatch.setattr(Table, write.__name__, then_stop_once(write))
     while True:
         try:
             runs.run_warehouse(warehouse, feeds)

@@ -14,7 +14,6 @@ from tiffin.functions.times import OPEN_END, at
 from tiffin.operators.dedupe import latest_per_key
 from tiffin.operators.joins import in_scope, lookup
 from tiffin.operators.ordered import over_earlier_rows
-from tiffin.operators.prefilter import prefilter
 
 
 def with_next_time(rows: DataFrame, key: Sequence[str], time: str, name: str) -> DataFrame:
@@ -51,7 +50,7 @@ def overtaken_rows(
     they were given, which starts at ``version_start``.
     """
     earliest = changes.groupBy(key).agg(F.min("active_from").alias("_since"))
-    candidates = lookup(prefilter(rows, changes.select(key)), earliest, key)
+    candidates = lookup(rows, earliest, key)
     return candidates.where(f"{time} >= _since OR {time} < {version_start}").drop("_since")
 
 

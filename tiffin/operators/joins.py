@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.prefilter import prefilter
 from tiffin.storage.folders import materialize
 
 
@@ -45,7 +44,7 @@ def in_scope(rows: DataFrame, scope: DataFrame | None) -> DataFrame:
     """The rows that match a row of ``scope`` on all its columns; None lets every row through."""
     if scope is None:
         return rows
-    return lookup(prefilter(rows, scope), scope, scope.columns, "semi")
+    return lookup(rows, scope, scope.columns, "semi")
 
 
 def mark_missing_parents(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:

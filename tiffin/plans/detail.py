@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections import ChainMap
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future
 from dataclasses import dataclass
 from functools import partial
+from itertools import filterfalse
+
+from pyspark.sql import DataFrame
 
 from tiffin.plans import dimensions, facts, schema
 from tiffin.plans.loads import Load
@@ -14,7 +18,8 @@ from tiffin.plans.warehouse import Warehouse
 from tiffin.session import side_by_side
 from tiffin.sources.feeds import COURIERS, DELIVERIES, ORDERS, OUTBOX, RESTAURANTS, USERS, Source
 from tiffin.storage.cursors import Cursor, last_load
-from tiffin.storage.folders import scratch_space
+from tiffin.storage.folders import materialize, scratch_space
+from tiffin.storage.recovery import finish_interrupted_swaps
 from tiffin.storage.tables import TableSpec
 
 log = logging.getLogger(__name__)
@@ -22,12 +27,16 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Step:
-    """The load of one table, with the staged sources and the tables that it builds on."""
+    """The load of one table, with the staged sources and the tables that it builds on.
+
+    ``also_writes`` has the logs and held rows that later loads read.
+    """
 
     table: TableSpec
     run: Callable[[Load], None]
     source: Source | None = None
     also_needs: tuple[TableSpec, ...] = ()
+    also_writes: tuple[TableSpec, ...] = ()
 
     @property
     def needs(self) -> tuple[TableSpec, ...]:
@@ -38,12 +47,24 @@ class Step:
 _STEPS = (
     Step(schema.DM_USERS, dimensions.load_users, USERS),
     Step(schema.DM_RESTAURANTS, dimensions.load_restaurants, RESTAURANTS),
-    Step(schema.DM_TIMESTAMPS, dimensions.load_timestamps, ORDERS),
+    Step(
+        schema.DM_TIMESTAMPS, dimensions.load_timestamps, ORDERS, also_writes=(schema.VACATED_DAYS,)
+    ),
     Step(schema.DM_COURIERS, dimensions.load_couriers, COURIERS),
     Step(schema.BONUS_LINES, facts.load_bonus_lines, OUTBOX),
     Step(schema.DM_PRODUCTS, dimensions.load_products, RESTAURANTS),
-    Step(schema.DM_ORDERS, dimensions.load_orders, ORDERS),
-    Step(schema.DM_DELIVERIES, dimensions.load_deliveries, DELIVERIES),
+    Step(
+        schema.DM_ORDERS,
+        dimensions.load_orders,
+        ORDERS,
+        also_writes=(schema.CHANGED_ORDERS, schema.HELD_ORDERS),
+    ),
+    Step(
+        schema.DM_DELIVERIES,
+        dimensions.load_deliveries,
+        DELIVERIES,
+        also_writes=(schema.CHANGED_DELIVERIES,),
+    ),
     Step(schema.FCT_PRODUCT_SALES, facts.load_product_sales, ORDERS, (schema.BONUS_LINES,)),
     Step(schema.FCT_ORDER_DELIVERY, facts.load_order_deliveries),
 )
@@ -63,34 +84,60 @@ def sources_of(tables: Iterable[TableSpec]) -> list[Source]:
     return list(dict.fromkeys(step.source for step in _steps_for(tables) if step.source))
 
 
+def _run_step(step: Step, load: Load) -> None:
+    """Run a load, and tell those that wait for its tables how it has ended."""
+    try:
+        with scratch_space(load.warehouse.spark):
+            step.run(load)
+    except BaseException as error:
+        for written in filterfalse(Future.done, load.promised.values()):
+            written.set_exception(error)
+        raise
+    for written in filterfalse(Future.done, load.promised.values()):
+        written.set_result(None)
+    log.info("Load %d is in %s", load.number, step.table.name)
+
+
+def load_tables(
+    warehouse: Warehouse, load_no: int, tables: Iterable[TableSpec], after: Callable[[str], int]
+) -> list[TableSpec]:
+    """Bring tables and their parents from the load that ``after`` gives by name up to ``load_no``.
+
+    All loads start at once. Each waits for another's table only when it reads it, and for all its
+    parents before it writes its own. Returns the tables that were behind.
+    """
+
+    def parse_orders(since: int) -> DataFrame:
+        return materialize(dimensions.parsed_orders(warehouse[schema.STG_ORDERS].read_after(since)))
+
+    steps = [step for step in _steps_for(tables) if after(step.table.name) < load_no]
+    written = {step: {spec: Future() for spec in (step.table, *step.also_writes)} for step in steps}
+    with scratch_space(warehouse.spark), side_by_side(warehouse.spark) as submit:
+        starts = {after(step.table.name) for step in steps if step.source == ORDERS}
+        new_orders = {since: submit(partial(parse_orders, since)).result for since in starts}
+        for step in steps:
+            since = after(step.table.name)
+            awaited = ChainMap(*(written.get(parent, {}) for parent in _steps_for(step.needs)))
+            load = Load(warehouse, since, load_no, new_orders.get(since), awaited, written[step])
+            submit(partial(_run_step, step, load))
+    return [step.table for step in steps]
+
+
 def write_detail(
     warehouse: Warehouse, load_no: int, tables: Iterable[TableSpec]
 ) -> dict[str, Cursor]:
     """Bring tables and their parents up to a staging load, and return the cursors to save.
 
-    A table's load starts as soon as those of its parents have ended. It runs even if the cursors
-    of its own sources have not moved, since a source that stopped before saving its cursor may
-    have staged rows under the same load number.
+    A table's load runs even if the cursors of its own sources have not moved, since a source that
+    stopped before saving its cursor may have staged rows under the same load number.
     """
     done = warehouse.cursors(schema.DETAIL).read()
-
-    def run(step: Step, parents: list[Future]) -> None:
-        for parent in parents:
-            parent.result()
-        with scratch_space(warehouse.spark):
-            step.run(Load(warehouse, done[step.table.name].load_no, load_no))
-        log.info("Load %d is in %s", load_no, step.table.name)
-
-    running: dict[TableSpec, Future] = {}
-    with side_by_side(warehouse.spark) as submit:
-        for step in _steps_for(tables):
-            if done[step.table.name].load_no < load_no:
-                parents = [running[table] for table in step.needs if table in running]
-                running[step.table] = submit(partial(run, step, parents))
-    return {table.name: Cursor(load_no) for table in running}
+    loaded = load_tables(warehouse, load_no, tables, lambda name: done[name].load_no)
+    return {table.name: Cursor(load_no) for table in loaded}
 
 
 def run_detail(warehouse: Warehouse, tables: Iterable[TableSpec] = schema.DETAIL_TABLES) -> None:
     """Load what has been staged into some detail tables and their parents, then save cursors."""
+    finish_interrupted_swaps(warehouse.spark, warehouse.root)
     staged = last_load(warehouse.cursors(schema.STAGING).read().values())
     warehouse.cursors(schema.DETAIL).save(write_detail(warehouse, staged, tables))

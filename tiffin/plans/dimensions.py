@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -107,6 +107,7 @@ def load_products(load: Load) -> None:
             "restaurant_id": surrogate_id("restaurant_id", "active_from"),
         }
     )
+    load.await_parents()
     table.amend(history, products)
 
 
@@ -120,28 +121,42 @@ def _newly_staged(load: Load, spec: TableSpec, key: str) -> DataFrame:
     return load.new_rows(spec).select(F.col("object_id").alias(key))
 
 
+def parsed_orders(envelopes: DataFrame) -> DataFrame:
+    """Staged orders, flattened, with what the dimensions and facts need of them."""
+    fields = ["order_date", "final_status", "restaurant", "order_user", "order_items"]
+    named = envelopes.withColumnRenamed("object_id", "order_id")
+    documents = parse_documents(ORDERS, named, "object_value", fields)
+    return flatten_orders(documents.select("id", "order_id", "update_ts", *fields))
+
+
 def load_timestamps(load: Load) -> None:
-    """Give every finished order a row of calendar fields, under the order's own surrogate id."""
-    changed = load.new_rows(schema.STG_ORDERS).withColumnRenamed("object_id", "order_key")
-    orders = parse_documents(ORDERS, changed, "object_value", ["order_date", "final_status"])
-    times = orders.where(IS_FINISHED).select(
+    """Give every finished order a row of calendar fields, under the order's own surrogate id.
+
+    The days under which the changed orders stood are looked up here, once, and noted for the order
+    dimension and both facts. All four then merge into the partitions of known days only.
+    """
+    table, changed = load.warehouse[schema.DM_TIMESTAMPS], load.new_orders()
+    scope = changed.select("order_key")
+    if not load.is_first:
+        load.note(schema.VACATED_DAYS, [in_scope(table.read(), scope)])
+    times = changed.where(IS_FINISHED).select(
         "id",
         "order_key",
         whole_seconds("order_date").alias("ts"),
         *calendar_parts(F.col("order_date")),
     )
-    load.warehouse[schema.DM_TIMESTAMPS].merge(times, scope=changed.select("order_key"))
+    among = table.partitions_on(load.order_days(times.select("ts")))
+    table.merge(times, scope, materialized=True, among=among)
 
 
 def staged_orders(load: Load, scope: DataFrame | None) -> DataFrame:
-    """The staged orders in ``scope``, flattened. Only their JSON is parsed, and only once."""
-    object_ids = None if scope is None else scope.toDF("object_id")
-    staged = load.warehouse[schema.STG_ORDERS].fetch(object_ids)
-    wanted = staged.withColumnRenamed("object_id", "order_id")
-    fields = ["order_date", "final_status", "restaurant", "order_user", "order_items"]
-    documents = parse_documents(ORDERS, wanted, "object_value", fields)
-    orders = flatten_orders(documents.select("id", "order_id", "update_ts", *fields))
-    return orders if scope is None else materialize(orders)
+    """The staged orders in ``scope``, which includes all new ones. Only the others are parsed."""
+    if scope is None:
+        return load.new_orders()
+    object_ids = scope.toDF("object_id")
+    table, is_old = load.warehouse[schema.STG_ORDERS], F.col("load_no") <= load.after
+    older = materialize(parsed_orders(table.fetch(object_ids, is_old)))
+    return load.new_orders().unionByName(older)
 
 
 def _orders_to_resolve(load: Load) -> Iterator[DataFrame]:
@@ -154,7 +169,7 @@ def _orders_to_resolve(load: Load) -> Iterator[DataFrame]:
     versions = load.new_rows(schema.RESTAURANT_JOURNAL).selectExpr(
         "object_id AS restaurant_key", "update_ts AS active_from"
     )
-    stored = load.read(schema.DM_ORDERS)
+    stored = load.restatable(schema.DM_ORDERS, versions)
     yield overtaken_rows(stored, versions, "restaurant_key", "update_ts", "restaurant_active_from")
 
 
@@ -164,9 +179,9 @@ def load_orders(load: Load) -> None:
     Orders whose user or restaurant has not arrived are held and retried.
     """
     scope = load.scope(schema.CHANGED_ORDERS, _orders_to_resolve)
-    orders = staged_orders(load, scope).where(IS_FINISHED).drop("items")
-    users = load.near(load.read(schema.DM_USERS), orders.select("user_id"))
-    restaurants = load.near(load.read(schema.DM_RESTAURANTS), orders.select("restaurant_id"))
+    staged = staged_orders(load, scope)
+    orders = staged.where(IS_FINISHED).drop("items")
+    users, restaurants = load.read(schema.DM_USERS), load.read(schema.DM_RESTAURANTS)
     linked = join_as_of(
         lookup(orders, users.selectExpr("user_id", "id AS user_ref"), "user_id", "left"),
         restaurants.selectExpr("restaurant_id", "active_from", "id AS restaurant_ref"),
@@ -186,8 +201,12 @@ def load_orders(load: Load) -> None:
         "order_sum",
         "restaurant_id AS restaurant_key",
         "active_from AS restaurant_active_from",
+        "update_ts < active_from AS predates_version",
     )
-    _store(load, scope, {schema.DM_ORDERS: rows, schema.HELD_ORDERS: held})
+    table = load.warehouse[schema.DM_ORDERS]
+    among = table.partitions_on(load.order_days(staged.select("order_date")))
+    merge = partial(table.merge, rows, scope, materialized=True, among=among)
+    store_with_held(load, merge, schema.HELD_ORDERS, held, scope)
 
 
 def _orders_to_redeliver(load: Load) -> Iterator[DataFrame]:
@@ -227,12 +246,14 @@ def load_deliveries(load: Load) -> None:
         "order_key",
         "courier_id AS courier_key",
     )
-    _store(load, scope, {schema.DM_DELIVERIES: rows, schema.HELD_DELIVERIES: held})
+    merge = partial(load.warehouse[schema.DM_DELIVERIES].merge, rows, scope, materialized=True)
+    store_with_held(load, merge, schema.HELD_DELIVERIES, held, scope)
 
 
-def _store(load: Load, scope: DataFrame | None, contents: dict[TableSpec, DataFrame]) -> None:
-    merges = (
-        partial(load.warehouse[spec].merge, rows, scope, materialized=True)
-        for spec, rows in contents.items()
-    )
-    run_together(load.warehouse.spark, merges)
+def store_with_held(
+    load: Load, store: Callable[[], None], spec: TableSpec, held: DataFrame, scope: DataFrame | None
+) -> None:
+    """Once the parents are loaded, store the ready rows and swap the held ones, side by side."""
+    load.await_parents()
+    hold = partial(load.warehouse[spec].merge, held, scope, materialized=True)
+    run_together(load.warehouse.spark, [store, hold])

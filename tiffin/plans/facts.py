@@ -13,15 +13,18 @@ from tiffin.functions.times import whole_seconds
 from tiffin.marts.ledger import with_courier_month
 from tiffin.marts.settlement import with_restaurant_day
 from tiffin.model.bonuses import digested_lines
-from tiffin.model.orders import order_items
 from tiffin.model.sales import SALE_NEEDS, ordered_products
 from tiffin.operators.history import overtaken_rows
 from tiffin.operators.joins import in_scope, no_longer_waiting, ready_and_held
 from tiffin.operators.rules import broken_rules
 from tiffin.plans import schema
-from tiffin.plans.dimensions import changed_product_versions, staged_orders, stored_products
+from tiffin.plans.dimensions import (
+    changed_product_versions,
+    staged_orders,
+    store_with_held,
+    stored_products,
+)
 from tiffin.plans.loads import Load
-from tiffin.session import run_together
 from tiffin.storage.folders import materialize
 
 
@@ -44,7 +47,9 @@ def sales_of(facts: DataFrame) -> DataFrame:
 def load_order_deliveries(load: Load) -> None:
     """Record the total, rating and tip of every closed order that has items and a delivery."""
     scope = load.noted(schema.CHANGED_DELIVERIES)
-    orders = in_scope(load.read(schema.DM_ORDERS), scope)
+    days = load.order_days(in_scope(load.read(schema.DM_ORDERS), scope).select("order_ts"))
+    dimension = load.warehouse[schema.DM_ORDERS]
+    orders = in_scope(dimension.read(dimension.partitions_on(days)), scope)
     payable = orders.where("order_status = 'CLOSED' AND order_sum IS NOT NULL").selectExpr(
         "id",
         "order_key",
@@ -58,13 +63,18 @@ def load_order_deliveries(load: Load) -> None:
     )
     facts = payable.join(deliveries, "order_key")
     stale = schema.STALE_COURIER_MONTHS
-    load.replace_facts(schema.FCT_ORDER_DELIVERY, facts, scope, stale, delivered_orders_of)
+    load.replace_facts(schema.FCT_ORDER_DELIVERY, facts, scope, stale, delivered_orders_of, days)
 
 
 def load_bonus_lines(load: Load) -> None:
     """Unnest newly staged transactions. A replay of any earlier event adds nothing."""
-    lines = digested_lines(load.new_rows(schema.STG_EVENTS))
-    load.warehouse[schema.BONUS_LINES].insert_new(lines)
+    add_bonus_lines(load, load.new_rows(schema.STG_EVENTS))
+
+
+def add_bonus_lines(load: Load, events: DataFrame) -> None:
+    """Store the lines of sound outbox rows. A replay has its event's time, and so its partition."""
+    table = load.warehouse[schema.BONUS_LINES]
+    table.insert_new(digested_lines(events), None if load.is_first else table.partitions_of(events))
 
 
 def _orders_to_resell(load: Load) -> Iterator[DataFrame]:
@@ -75,7 +85,7 @@ def _orders_to_resell(load: Load) -> Iterator[DataFrame]:
     held = load.read(schema.HELD_ITEMS)
     yield no_longer_waiting(held, "product", products.select("product_id").distinct())
     yield overtaken_rows(
-        load.read(schema.FCT_PRODUCT_SALES),
+        load.restatable(schema.FCT_PRODUCT_SALES, products),
         products.withColumnRenamed("product_id", "product_key"),
         "product_key",
         "update_ts",
@@ -89,11 +99,12 @@ def load_product_sales(load: Load) -> None:
     Items whose bonus line or product has not arrived are held and retried.
     """
     scope = load.scope(schema.CHANGED_SALES, _orders_to_resell)
+    staged = staged_orders(load, scope)
+    days = load.order_days(staged.select("order_date"))
     # Every finished order is either in the dimension or held, and the held ones are far fewer.
-    orders = staged_orders(load, scope).join(load.read(schema.HELD_ORDERS), "order_key", "anti")
+    orders = staged.join(load.read(schema.HELD_ORDERS), "order_key", "anti")
     lines = in_scope(load.read(schema.BONUS_LINES), scope)
-    products = load.near(stored_products(load), order_items(orders).select("product_id"))
-    matched = ordered_products(orders, lines, products)
+    matched = ordered_products(orders, lines, stored_products(load))
     ready, held = ready_and_held(matched.withColumn("waiting_for", broken_rules(SALE_NEEDS)))
     facts = ready.withColumns(
         {
@@ -103,11 +114,9 @@ def load_product_sales(load: Load) -> None:
             "order_id": surrogate_id("order_key"),
             "restaurant_key": F.col("restaurant_id"),
             "order_ts": whole_seconds("order_date"),
+            "predates_version": F.col("update_ts") < F.col("product_active_from"),
         }
     ).select(*schema.FCT_PRODUCT_SALES.schema.names)
     table, stale = schema.FCT_PRODUCT_SALES, schema.STALE_RESTAURANT_DAYS
-    writes = [
-        partial(load.replace_facts, table, facts, scope, stale, sales_of, materialized=True),
-        partial(load.warehouse[schema.HELD_ITEMS].merge, held, scope, materialized=True),
-    ]
-    run_together(load.warehouse.spark, writes)
+    swap = partial(load.replace_facts, table, facts, scope, stale, sales_of, days, materialized=True)
+    store_with_held(load, swap, schema.HELD_ITEMS, held, scope)

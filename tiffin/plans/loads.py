@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future
+from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.functions.times import at
 from tiffin.operators.joins import in_scope, union_all
-from tiffin.operators.prefilter import prefilter
+from tiffin.plans.schema import VACATED_DAYS
 from tiffin.plans.warehouse import Warehouse
 from tiffin.storage.folders import materialize
-from tiffin.storage.tables import TableSpec
+from tiffin.storage.tables import Table, TableSpec
 
 
 @dataclass(frozen=True)
@@ -23,11 +26,18 @@ class Load:
     re-dated order has left. So a load first notes those keys in a change log. Later tables read
     the log, and so does a second attempt after a stop. A first load does everything and notes
     nothing; its scope is None.
+
+    Loads that run side by side share work and wait for each other through the other attributes.
+    ``new_orders`` gives the newly staged orders, parsed once for all. ``awaited`` has the tables
+    that earlier loads are still writing, and ``promised`` the logs that later ones wait for.
     """
 
     warehouse: Warehouse
     after: int
     number: int
+    new_orders: Callable[[], DataFrame] | None = None
+    awaited: Mapping[TableSpec, Future] = field(default_factory=dict)
+    promised: Mapping[TableSpec, Future] = field(default_factory=dict)
 
     @property
     def is_first(self) -> bool:
@@ -35,15 +45,41 @@ class Load:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """All rows of a table."""
-        return self.warehouse[spec].read()
+        return self._loaded(spec).read()
 
     def new_rows(self, spec: TableSpec) -> DataFrame:
         """The rows of a table that this load has not seen."""
-        return self.warehouse[spec].read_after(self.after)
-
-    def near(self, dimension: DataFrame, keys: DataFrame) -> DataFrame:
-        """At least the rows of a dimension that ``keys`` name. A first load needs nearly all."""
-        return dimension if self.is_first else prefilter(dimension, keys)
+        return self._loaded(spec).read_after(self.after)
+
+    def await_parents(self) -> None:
+        """Wait until all tables that this load builds on are written, and fail if one did."""
+        for written in self.awaited.values():
+            written.result()
+
+    def _loaded(self, spec: TableSpec) -> Table:
+        if spec in self.awaited:
+            self.awaited[spec].result()
+        return self.warehouse[spec]
+
+    def restatable(self, spec: TableSpec, versions: DataFrame) -> DataFrame:
+        """At least the rows of an order table that new ``versions`` of a parent may bear on.
+
+        The bound reaches the scan, which skips the files of orders that last changed before them.
+        """
+        since = versions.agg(F.min("active_from")).first()[0]
+        if since is None:
+            return self.warehouse[spec].read(())
+        return self.read(spec).where((F.col("update_ts") >= at(since)) | F.col("predates_version"))
+
+    def order_days(self, times: DataFrame) -> list[date] | None:
+        """The days under which some orders can be stored, given the ``times`` they are placed at.
+
+        These are their present days, and those that re-dated or reopened orders have left.
+        """
+        if self.is_first:
+            return None
+        days = times.select(F.to_date(times[0])).union(self.noted(VACATED_DAYS))
+        return [day for (day,) in days.distinct().collect()]
 
     def note(self, log: TableSpec, keys: Iterable[DataFrame]) -> None:
         """Add keys to a change log. Each frame has the log's columns, and may have others."""
@@ -61,6 +97,8 @@ class Load:
         """Note the keys that ``find`` gives, and return them with those of earlier attempts."""
         if not self.is_first:
             self.note(log, find(self))
+        if log in self.promised:
+            self.promised[log].set_result(None)
         return self.noted(log)
 
     def replace_facts(
@@ -70,13 +108,18 @@ class Load:
         scope: DataFrame | None,
         stale_groups: TableSpec,
         with_group: Callable[[DataFrame], DataFrame],
+        days: list[date] | None,
         *,
         materialized: bool = False,
     ) -> None:
-        """Swap the facts in ``scope``, noting first the mart groups of the old and the new ones."""
+        """Swap the facts in ``scope``, noting first the mart groups of the old and the new ones.
+
+        Only the partitions of ``days`` are read.
+        """
+        table = self.warehouse[spec]
         if scope is None:
-            self.warehouse[spec].merge(facts, scope)
+            table.merge(facts, scope)
             return
-        facts = facts if materialized else materialize(facts)
-        self.note(stale_groups, map(with_group, [in_scope(self.read(spec), scope), facts]))
-        self.warehouse[spec].merge(facts, scope, materialized=True)
+        facts, among = facts if materialized else materialize(facts), table.partitions_on(days)
+        self.note(stale_groups, map(with_group, [in_scope(table.read(among), scope), facts]))
+        table.merge(facts, scope, materialized=True, among=among)

@@ -3,6 +3,7 @@
 In the detail layer ``id`` is a row's surrogate. A column such as ``courier_id`` is the business id
 in its own dimension and a surrogate reference elsewhere. Facts also carry business ids, ending in
 ``_key``, and the order's time, so that marts are refreshed without joining order-sized tables.
+``predates_version`` marks an order older than every version of its restaurant or product.
 
 Beside the three layers, ``work`` holds what the loads remember from one run to the next.
 """
@@ -146,7 +147,7 @@ DM_ORDERS = TableSpec(
     "dds/dm_orders",
     """id binary, user_id binary, restaurant_id binary, timestamp_id binary, order_key string,
     order_status string, order_ts timestamp_ntz, update_ts timestamp_ntz, order_sum decimal(28,2),
-    restaurant_key string, restaurant_active_from timestamp_ntz""",
+    restaurant_key string, restaurant_active_from timestamp_ntz, predates_version boolean""",
     key=("order_key",),
     partitioning=by_month("order_ts"),
     nullable=("order_sum",),
@@ -174,7 +175,8 @@ FCT_PRODUCT_SALES = TableSpec(
     """id binary, product_id binary, order_id binary, count bigint, price decimal(14,2),
     total_sum decimal(14,2), bonus_payment decimal(14,2), bonus_grant decimal(14,2),
     order_key string, product_key string, restaurant_key string,
-    product_active_from timestamp_ntz, order_ts timestamp_ntz, update_ts timestamp_ntz""",
+    product_active_from timestamp_ntz, order_ts timestamp_ntz, update_ts timestamp_ntz,
+    predates_version boolean""",
     key=("order_key", "product_key"),
     partitioning=by_month("order_ts"),
     checks=(not_negative("negative_measure", *_SALE_MEASURES),),
@@ -245,6 +247,7 @@ def change_log(name: str, columns: str) -> TableSpec:
     return TableSpec(f"work/{name}", f"{columns}, load_no bigint", key=(), partitioning=BY_LOAD)
 
 
+VACATED_DAYS = change_log("vacated_days", "date date")
 CHANGED_ORDERS = change_log("changed_orders", "order_key string")
 CHANGED_DELIVERIES = change_log("changed_deliveries", "order_key string")
 CHANGED_SALES = change_log("changed_sales", "order_key string")

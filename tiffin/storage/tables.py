@@ -1,8 +1,9 @@
 """Declared Parquet tables and the keyed merges that keep them current.
 
 A merge is a join followed by Spark's dynamic partition overwrite, so it rewrites only the
-partitions that it touches. Every merge is idempotent: a load that stopped half-way is repaired by
-running it again. A table takes one writer at a time.
+partitions that it touches. It finds them by one scan of the key columns, or by none if it is told
+``among`` which partitions to look. Every merge is idempotent: a load that stopped half-way is
+repaired by running it again. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -18,8 +20,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tiffin.operators.dedupe import latest_per_key
 from tiffin.operators.diff import keyed_changes
-from tiffin.operators.joins import in_scope, lookup, union_all
-from tiffin.operators.prefilter import prefilter
+from tiffin.operators.joins import in_scope, lookup
 from tiffin.operators.rules import Rule, apply_defaults, enforce, not_null
 from tiffin.storage.folders import exists, list_folder, materialize, scratch_space
 
@@ -150,19 +151,26 @@ class Table:
         stored = self.spark.read.schema(schema).option("basePath", self.location).parquet(*paths)
         return stored.selectExpr(*(f"`{name}`" for name in self.spec.schema.names))
 
-    def fetch(self, scope: DataFrame | None) -> DataFrame:
-        """The rows of a wide table that match ``scope``, or all of them if it is None.
+    def fetch(self, scope: DataFrame | None, condition: Column | str = "true") -> DataFrame:
+        """The rows of a wide table that meet a condition and match ``scope``, unless it is None.
 
         Key columns are read first, so that the rest is read only from partitions with a match.
         """
+        rows = self.read().where(condition)
         if scope is None:
-            return self.read()
-        return in_scope(self.read(self.partitions_of(in_scope(self.read(), scope))), scope)
+            return rows
+        holding = self.partitions_of(in_scope(rows, scope))
+        return in_scope(self.read(holding).where(condition), scope)
 
     def partitions_of(self, rows: DataFrame) -> list[object]:
         """The partition values that some rows fall in."""
         return [row[0] for row in rows.select(self.partitioning.value).distinct().collect()]
 
+    def partitions_on(self, days: Iterable[date] | None) -> set[int] | None:
+        """The partitions of some days in a table divided ``by_month``; None stands for all."""
+        form = "%Y%m" if self.partitioning.daily else "%Y%m%d"
+        return None if days is None else {int(day.strftime(form)) for day in days}
+
     def read_after(self, load_no: int) -> DataFrame:
         """The rows that loads later than ``load_no`` have written."""
         if self.spec.partitioning == BY_LOAD:
@@ -186,45 +194,54 @@ class Table:
         for value in set(map(str, partitions)).intersection(self.partitions()):
             self._no_rows().write.mode("overwrite").parquet(self._folder(value))
 
-    def insert_new(self, rows: DataFrame) -> None:
+    def insert_new(self, rows: DataFrame, among: Iterable[object] | None = None) -> None:
         """Add the rows whose key is not stored yet; ``rows`` has each key once."""
-        self.append(rows.join(self._stored_near(rows), list(self.spec.key), "anti"))
+        self.append(rows.join(self.read(among), list(self.spec.key), "anti"))
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert new keys and overwrite stored ones; nothing is deleted.
 
         If the table declares a version, a key may come several times, and only a greater version
         than the stored one is written. Otherwise ``changes`` has each key once and always wins.
+        No file is rewritten unless a stored row is replaced.
         """
         key, version = self.spec.key, self.spec.version
         if version:
             changes = latest_per_key(changes, key, version)
         if not any(self.partitions()):
             self.overwrite_partitions(changes)
-        elif self.partitioning == UNDIVIDED:
-            stored = self.read().withColumn("_stored", F.lit(True))
-            both = stored.union(self._conform(changes).withColumn("_stored", F.lit(False)))
-            precedence = [*version, "_stored"] if version else ["NOT _stored"]
-            self.overwrite_partitions(latest_per_key(both, key, precedence))
-        else:
-            with scratch_space(self.spark):
-                changes = materialize(self._conform(self._newer(changes) if version else changes))
-                self.merge(changes, changes.select(*key), materialized=True)
+            return
+        with scratch_space(self.spark):
+            changes = materialize(self._conform(changes))
+            moves = self._contest(changes).select("_held_in", self.partitioning.value, "_wins")
+            moves = moves.distinct().collect()
+            holding = {old for old, _, _ in moves} - {None}
+            winners = self._contest(changes, holding).where("_wins").select(*changes.columns)
+            won = [(old, new) for old, new, wins in moves if wins]
+            self._move(winners, winners.select(*key), won)
 
     def amend(self, rows: DataFrame, scope: DataFrame | None) -> None:
         """Like ``merge``, but compare first, so that rows which stay equal cause no rewrite."""
         if not any(self.partitions()):
             self.overwrite_partitions(rows)
             return
-        key = self.spec.key
-        compared = keyed_changes(in_scope(self.read(), scope), self._conform(rows), key)
+        key, place = self.spec.key, self.partitioning.value
+        sides = (in_scope(self.read(), scope), self._conform(rows))
+        compared = keyed_changes(*(side.withColumn("_place", place) for side in sides), key)
         with scratch_space(self.spark):
-            changes = materialize(compared.where("change <> 'unchanged'").select(*key, "new"))
-            written = changes.dropna(subset="new").select(*key, "new.*")
-            self.merge(written, changes.select(*key), materialized=True)
+            changes = compared.where("change <> 'unchanged'").select(*key, "old._place", "new")
+            changes = materialize(changes)
+            moves = changes.select("_place", F.col("new._place").alias("_to")).distinct().collect()
+            written = changes.dropna(subset="new").select(*key, "new.*").drop("_place")
+            self._move(written, changes.select(*key), moves)
 
     def merge(
-        self, rows: DataFrame, scope: DataFrame | None, *, materialized: bool = False
+        self,
+        rows: DataFrame,
+        scope: DataFrame | None,
+        *,
+        materialized: bool = False,
+        among: Iterable[object] | None = None,
     ) -> None:
         """Upsert ``rows`` by key, and delete the stored rows in ``scope`` that they lack.
 
@@ -232,6 +249,7 @@ class Table:
             rows: The complete new content of the scope.
             scope: Values of some of the table's columns; None stands for the whole table.
             materialized: Whether ``rows`` is cheap to read twice and independent of this table.
+            among: Partitions that hold all stored rows of the scope. No other is searched.
         """
         if not any(self.partitions()):
             self.overwrite_partitions(rows)
@@ -240,46 +258,57 @@ class Table:
             rows = self._conform(rows)
             if not materialized:
                 rows = materialize(rows)
-            losing, keeping, gaining = self._effect(rows, scope)
-            if not losing:
-                if gaining:
-                    self.append(rows)
-                return
-            # Emptied partitions go first, so that a stop in between leaves no key stored twice.
-            self.clear(losing - keeping - gaining)
-            shared = keeping & (losing | gaining)
-            if shared:
-                rows = rows.unionByName(lookup(self.read(shared), scope, scope.columns, "anti"))
-            if shared or gaining:
-                self.overwrite_partitions(rows)
-
-    def _stored_near(self, rows: DataFrame) -> DataFrame:
-        """At least the stored rows that have the key of one of ``rows``."""
-        return prefilter(self.read(), self._conform(rows).select(*self.spec.key))
-
-    def _newer(self, changes: DataFrame) -> DataFrame:
-        """The changes whose key is new or whose version is greater than the stored one."""
-        rank = f"struct({', '.join(self.spec.version)}) AS _rank"
-        stored = self._stored_near(changes).selectExpr(*self.spec.key, rank).alias("stored")
-        same_key = " AND ".join(f"stored.{column} = incoming.{column}" for column in self.spec.key)
-        outdated = F.expr(f"{same_key} AND stored._rank >= incoming._rank")
-        return changes.selectExpr("*", rank).alias("incoming").join(stored, outdated, "anti")
-
-    def _effect(self, rows: DataFrame, scope: DataFrame | None) -> tuple[set, set, set]:
-        """The partitions that lose, keep and gain rows in a merge. It reads key columns only."""
-        stored = self.read()
-        parts = {"stored": stored, "removed": in_scope(stored, scope), "added": rows}
-        tagged = (
-            part.select(self.partitioning.value, F.lit(tag).alias("tag"))
-            for tag, part in parts.items()
-        )
-        tallies = (F.count_if(F.col("tag") == tag).alias(tag) for tag in parts)
-        counts = union_all(tagged).groupBy(self.partitioning.column).agg(*tallies).collect()
-        return (
-            {count[0] for count in counts if count.removed},
-            {count[0] for count in counts if count.stored > count.removed},
-            {count[0] for count in counts if count.added},
+            losing, keeping, gaining = self._effect(self.read(among), rows, scope)
+            self._swap(rows, scope, losing, gaining, emptied=losing - keeping - gaining)
+
+    def _contest(self, changes: DataFrame, among: Iterable[object] | None = None) -> DataFrame:
+        """Each change with the partition that its key is ``_held_in``, and whether it ``_wins``."""
+        key, version = self.spec.key, self.spec.version
+        rank = F.struct(*map(F.expr, version or key))
+        stored = in_scope(self.read(among), changes.select(*key)).select(
+            *key, rank.alias("_rank"), self.partitioning.value.alias("_held_in")
         )
+        wins = F.coalesce(rank > F.col("_rank"), F.lit(True)) if version else F.lit(True)
+        return changes.join(stored, list(key), "left").withColumn("_wins", wins)
+
+    def _effect(self, stored: DataFrame, rows: DataFrame, scope: DataFrame | None) -> list[set]:
+        """The partitions that lose, keep and gain rows in a merge. It reads key columns only."""
+        if scope is None:
+            fated = stored.withColumn("_fate", F.lit("lose"))
+        else:
+            marks = scope.withColumn("_fate", F.lit("lose"))
+            fated = lookup(stored, marks, scope.columns, "left")
+        place = self.partitioning.value
+        fates = fated.select(place, "_fate").union(rows.select(place, F.lit("gain")))
+        found = fates.distinct().collect()
+        return [{value for value, fate in found if fate == kind} for kind in ("lose", None, "gain")]
+
+    def _others(self, partitions: set, scope: DataFrame) -> DataFrame:
+        return lookup(self.read(partitions), scope, scope.columns, "anti")
+
+    def _move(self, rows: DataFrame, scope: DataFrame, moves: list[tuple]) -> None:
+        """Swap rows, given the pairs of partitions that they leave and enter; None is neither."""
+        losing, gaining = ({move[side] for move in moves} - {None} for side in (0, 1))
+        emptied = losing - gaining
+        if emptied:
+            emptied -= set(self.partitions_of(self._others(emptied, scope)))
+        self._swap(rows, scope, losing, gaining, emptied)
+
+    def _swap(
+        self, rows: DataFrame, scope: DataFrame | None, losing: set, gaining: set, emptied: set
+    ) -> None:
+        if not losing:
+            if gaining:
+                self.append(rows)
+            return
+        if emptied:
+            # Emptied partitions go first, so that a stop in between leaves no key stored twice.
+            rows, scope = materialize(rows), None if scope is None else materialize(scope)
+            self.clear(emptied)
+        if rewritten := (losing | gaining) - emptied:
+            if scope is not None:
+                rows = rows.unionByName(self._others(rewritten, scope))
+            self.overwrite_partitions(rows)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         rows = apply_defaults(rows, self.spec.defaults).selectExpr(

@@ -5,16 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.model.bonuses import (
-    BALANCE,
-    RANK,
-    SUBJECTS,
-    digested_lines,
-    readable_events,
-    with_digest,
-)
+from tiffin.model.bonuses import BALANCE, RANK, SUBJECTS, readable_events, with_digest
 from tiffin.operators.dedupe import dedupe_content
 from tiffin.operators.joins import in_scope, lookup, union_all
+from tiffin.plans.facts import add_bonus_lines
 from tiffin.plans.loads import Load
 from tiffin.plans.schema import BONUS_LINES
 from tiffin.sources.feeds import OUTBOX, Feeds
@@ -51,14 +45,8 @@ _LATEST_EVENTS = TableSpec(
 )
 
 
-def add_bonus_lines(load: Load, outbox: DataFrame) -> None:
-    """Store the lines of a batch's transactions, but not those of an event seen at any time."""
-    events = OUTBOX.sound(outbox).withColumn("load_no", F.lit(load.number))
-    load.warehouse[BONUS_LINES].insert_new(digested_lines(events))
-
-
 def _update_totals(load: Load, batch: Feeds) -> None:
-    add_bonus_lines(load, batch[OUTBOX])
+    add_bonus_lines(load, OUTBOX.sound(batch[OUTBOX]).withColumn("load_no", F.lit(load.number)))
     touched = None if load.is_first else load.new_rows(BONUS_LINES).select("order_key").distinct()
     lines = in_scope(load.read(BONUS_LINES), touched)
     totals = lines.groupBy(F.col("order_key").alias("order_id")).agg(

@@ -63,24 +63,16 @@ def _orders_to_match(load: Load) -> Iterator[DataFrame]:
     yield in_scope(load.read(MATCHES), changed.select("delivery_id"))
 
 
-def take_in_both_sides(load: Load, batch: Feeds) -> tuple[DataFrame | None, DataFrame, DataFrame]:
-    """Store a batch of orders and deliveries; either side waits there until its match comes.
-
-    Returns the keys of the orders to match again, with their orders and all their deliveries.
-    """
+def _update_matches(load: Load, batch: Feeds) -> None:
+    """Store a batch of orders and deliveries; either side waits there until its match comes."""
     upserts = [
         partial(upsert_orders, load, batch[ORDERS]),
         partial(load.warehouse[CURRENT_DELIVERIES].upsert, _state_rows(load, batch[DELIVERIES])),
     ]
     run_together(load.warehouse.spark, upserts)
     scope = load.scope(CHANGED_DELIVERIES, _orders_to_match)
-    orders = in_scope(load.read(CURRENT_ORDERS), scope)
-    return scope, orders, in_scope(load.read(CURRENT_DELIVERIES), scope)
-
-
-def _update_matches(load: Load, batch: Feeds) -> None:
-    scope, orders, deliveries = take_in_both_sides(load, batch)
-    load.warehouse[MATCHES].merge(delivered_orders(orders, deliveries), scope)
+    sides = (in_scope(load.read(spec), scope) for spec in (CURRENT_ORDERS, CURRENT_DELIVERIES))
+    load.warehouse[MATCHES].merge(delivered_orders(*sides), scope)
 
 
 def _with_hour(deliveries: DataFrame) -> DataFrame:

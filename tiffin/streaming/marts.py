@@ -1,118 +1,72 @@
-"""Both marts, kept current from streams. Users, restaurants and couriers are known beforehand."""
+"""Both marts, kept current from streams.
+
+Each micro-batch goes through the same loads as a scheduled warehouse run. So users, menus and
+couriers may come at any time: what waits for them is held, and paid once they have.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.marts.ledger import COURIER_LEDGER, ledger_rows, with_courier_month
-from tiffin.marts.settlement import SETTLEMENT_REPORT, settlement_rows, with_restaurant_day
+from tiffin.marts.ledger import COURIER_LEDGER
+from tiffin.marts.settlement import SETTLEMENT_REPORT
 from tiffin.marts.terms import STANDARD_TERMS, Terms
-from tiffin.model.catalog import product_versions, restaurant_documents, restaurant_versions
-from tiffin.model.deliveries import by_listed_courier, delivered_orders, listed_couriers
-from tiffin.model.orders import known_restaurants, known_users, with_known_parties
-from tiffin.model.sales import product_sales
-from tiffin.operators.joins import in_scope
 from tiffin.plans import schema
+from tiffin.plans.detail import load_tables, sources_of
 from tiffin.plans.loads import Load
-from tiffin.plans.order_tables import CURRENT_ORDERS, upsert_orders
-from tiffin.plans.refresh import refresh_groups
+from tiffin.plans.refresh import FACTS_OF, refresh_ledger, refresh_settlement
+from tiffin.plans.staging import stage_rows
 from tiffin.session import run_together
-from tiffin.sources.feeds import COURIERS, DELIVERIES, ORDERS, OUTBOX, RESTAURANTS, USERS, Feeds
-from tiffin.storage.folders import materialize_all, scratch_space
-from tiffin.storage.tables import TableSpec, by_month
-from tiffin.streaming.bonuses import add_bonus_lines
-from tiffin.streaming.deliveries import MATCHES, take_in_both_sides
+from tiffin.sources.feeds import COURIERS, RESTAURANTS, USERS, Feeds
+from tiffin.storage.tables import TableSpec
 from tiffin.streaming.runner import StreamJob, stream_history
 
-SALES = TableSpec(
-    "state/sales",
-    """order_key string, product_id string, order_date timestamp_ntz, restaurant_id string,
-    product_active_from timestamp_ntz, total_sum decimal(14,2), bonus_payment decimal(14,2),
-    bonus_grant decimal(14,2)""",
-    key=("order_key", "product_id"),
-    partitioning=by_month("order_date"),
-)
+_LISTS = (USERS, RESTAURANTS, COURIERS)
 
 
-def ledger_job(spark: SparkSession, source: str, terms: Terms = STANDARD_TERMS) -> StreamJob:
-    """The job that keeps the courier ledger, with the slow-moving lists read from ``source``."""
-    users, restaurants, couriers = materialize_all(
-        known_users(USERS.read(spark, source)),
-        known_restaurants(RESTAURANTS.read(spark, source)),
-        listed_couriers(COURIERS.read(spark, source)),
-    )
+def _mart_job(mart: TableSpec, refresh: Callable[[Load], None]) -> StreamJob:
+    facts = [FACTS_OF[mart]]
 
     def update(load: Load, batch: Feeds) -> None:
-        scope, orders, deliveries = take_in_both_sides(load, batch)
-        facts = delivered_orders(
-            with_known_parties(orders, users, restaurants), by_listed_courier(deliveries, couriers)
-        )
-        stale = schema.STALE_COURIER_MONTHS
-        load.replace_facts(MATCHES, facts, scope, stale, with_courier_month)
-        refresh_groups(
-            load.warehouse[COURIER_LEDGER],
-            load.warehouse[MATCHES],
-            load.noted(stale),
-            with_courier_month,
-            partial(ledger_rows, couriers=couriers, terms=terms),
-        )
-
-    return StreamJob((ORDERS, DELIVERIES), update)
-
-
-def _orders_to_settle(load: Load) -> Iterator[DataFrame]:
-    yield load.new_rows(CURRENT_ORDERS)
-    yield load.new_rows(schema.BONUS_LINES)
-
-
-def settlement_job(spark: SparkSession, source: str, terms: Terms = STANDARD_TERMS) -> StreamJob:
-    """The job that keeps the daily settlement, with users and menus read from ``source``.
-
-    Orders and bonus lines are both stored as they come, so either can wait for the other.
-    """
-    versions = restaurant_versions(restaurant_documents(RESTAURANTS.read(spark, source)))
-    users, restaurants, products = materialize_all(
-        known_users(USERS.read(spark, source)), versions.drop("menu"), product_versions(versions)
-    )
-    restaurant_ids = restaurants.select("restaurant_id").distinct()
+        store = load.warehouse
+        stagings = (partial(stage_rows, store, *feed, load.number) for feed in batch.items())
+        run_together(store.spark, stagings)
+        load_tables(store, load.number, facts, lambda _: load.after)
+        refresh(load)
 
-    def update(load: Load, batch: Feeds) -> None:
-        arrivals = [
-            partial(upsert_orders, load, batch[ORDERS]),
-            partial(add_bonus_lines, load, batch[OUTBOX]),
-        ]
-        run_together(spark, arrivals)
-        scope = load.scope(schema.CHANGED_SALES, _orders_to_settle)
-        orders = in_scope(load.read(CURRENT_ORDERS), scope)
-        lines = in_scope(load.read(schema.BONUS_LINES), scope)
-        facts = product_sales(with_known_parties(orders, users, restaurant_ids), lines, products)
-        stale = schema.STALE_RESTAURANT_DAYS
-        load.replace_facts(SALES, facts, scope, stale, with_restaurant_day)
-        refresh_groups(
-            load.warehouse[SETTLEMENT_REPORT],
-            load.warehouse[SALES],
-            load.noted(stale),
-            with_restaurant_day,
-            partial(settlement_rows, restaurants=restaurants, terms=terms),
-        )
-
-    return StreamJob((ORDERS, OUTBOX), update)
+    return StreamJob(tuple(sources_of(facts)), update)
+
+
+def ledger_job(terms: Terms = STANDARD_TERMS) -> StreamJob:
+    """The job that keeps the courier ledger."""
+
+    def refresh(load: Load) -> None:
+        if not load.is_first:
+            # Files arrive in any order, so a courier's first name may come after a later one.
+            names = load.read(schema.DM_COURIERS).select("courier_id", "courier_name")
+            misnamed = load.read(COURIER_LEDGER).join(names, names.columns, "anti")
+            load.note(schema.STALE_COURIER_MONTHS, [misnamed])
+        refresh_ledger(load, terms)
+
+    return _mart_job(COURIER_LEDGER, refresh)
+
+
+def settlement_job(terms: Terms = STANDARD_TERMS) -> StreamJob:
+    """The job that keeps the daily settlement."""
+    return _mart_job(SETTLEMENT_REPORT, partial(refresh_settlement, terms=terms))
 
 
 def stream_courier_ledger(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Keep the courier ledger current from order and delivery streams; months never close."""
-    with scratch_space(spark):
-        store = stream_history(spark, ledger_job(spark, source), source, output)
-    return store[COURIER_LEDGER].read()
+    return stream_history(spark, ledger_job(), source, output, known=_LISTS)[COURIER_LEDGER].read()
 
 
 def stream_settlement_report(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """Keep the daily settlement current from order and bonus streams; days never close."""
-    with scratch_space(spark):
-        store = stream_history(spark, settlement_job(spark, source), source, output)
+    store = stream_history(spark, settlement_job(), source, output, known=_LISTS)
     return store[SETTLEMENT_REPORT].read()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -19,6 +19,7 @@ from tiffin.sources.feeds import Feeds, Source, read_feeds
 from tiffin.sources.increments import MID_FEBRUARY, MID_MARCH, cut_into_loads
 from tiffin.sources.rejects import set_aside
 from tiffin.storage.folders import scratch_space
+from tiffin.storage.recovery import finish_interrupted_swaps
 
 
 @dataclass(frozen=True)
@@ -65,6 +66,7 @@ def start(
         with scratch_space(store.spark):
             run_together(store.spark, [partial(job.apply, load, feeds), *rejections])
 
+    finish_interrupted_swaps(store.spark, store.root)
     tagged = (streams[source].select(F.struct("*").alias(source.name)) for source in job.sources)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
@@ -93,9 +95,14 @@ def stream_history(
     source: str,
     output: str | None,
     cuts: Sequence[datetime] = (MID_FEBRUARY, MID_MARCH),
+    known: Collection[Source] = (),
 ) -> Warehouse:
-    """Back-fill a job from stored source tables, in batches with a restart after each."""
-    store = Warehouse.at(spark, output)
-    for arrivals in cut_into_loads(read_feeds(spark, source, job.sources), cuts):
+    """Back-fill a job from stored source tables, in batches with a restart after each.
+
+    Those of its sources that are ``known`` come whole with the first batch.
+    """
+    store, feeds = Warehouse.at(spark, output), read_feeds(spark, source, job.sources)
+    first, *later = cut_into_loads({one: feeds[one] for one in feeds if one not in known}, cuts)
+    for arrivals in ({**feeds, **first}, *later):
         deliver(job, store, arrivals)
     return store
