@@ -81,11 +81,14 @@ class LanguageModel:
     patience: float = 0.0
     min_familiarity: float = 0.0
 
-    def identify(self, text: Column | str, min_score: float = 0.8) -> Column:
+    def identify(self, text: Column | str, min_score: float = 0.5) -> Column:
         """The likeliest language as ``lang``, its calibrated probability ``score``, and ``rejected``.
 
-        An answer is rejected if it scores below ``min_score`` or the text is unlike all that was
-        learnt. The whole text counts, however long, and a tie goes to the first language in
+        An answer is rejected if the text is unlike all that was learnt, or if it scores below
+        ``min_score``: by default, if it is likelier wrong than right. So a text that quotes another
+        language stays.
+
+        The whole text counts, however long, and a tie goes to the first language in
         order. A null text or one without a letter is ``und``, scores 0 and is rejected; so is
         every text if the model has learnt nothing.
         """
