@@ -118,7 +118,7 @@ class Sources:
 
     def write(self, folder: Path) -> str:
         folder.mkdir(parents=True, exist_ok=True)
-        for source in feeds.ALL_SOURCES:
+        for source in (*feeds.ALL_SOURCES, feeds.DELIVERY_CUSTOMERS):
             table = pa.Table.from_pylist(self.rows[source], to_arrow_schema(source.schema))
             pq.write_table(table, folder / f"{source.name}.parquet")
         return str(folder)

@@ -12,6 +12,7 @@ import pytest
 from tests.sample_data import Sources
 from tests.support import assert_same_rows, sql_rows
 from tiffin.analytics import couriers, identity, sales
+from tiffin.sources.feeds import DELIVERY_CUSTOMERS
 
 
 @pytest.mark.parametrize("tables", ["messy_tables", "small_tables"])
@@ -92,6 +93,10 @@ def test_fuzzy_matches_need_two_agreeing_fields(spark, tmp_path):
         "b2": ("Петр Зимарин", "zimarim77", "Oak Row, 2"),
         "neighbour": ("Ilo Brandel", "ilo", "Mill Lane, 4"),
         "namesake": ("Renée Vantor", "renee_2", "Mill Lane, 5"),
+        "swapped 1": ("Noa Pellin", "lark", "Mill Lane 4, flat 12"),
+        "swapped 2": ("Noa Pellin", "wren", "Mill Lane 12, flat 4"),
+        "c1": ("Abcde" * 20, "shared", None),
+        "c2": ("Abcde" * 10 + "x" + "Abcde" * 10, "shared", None),
         "blank 1": ("Sam Tollow", "", None),
         "blank 2": ("Sam Tollow", " ", None),
         "long 1": ("word " * 2000 + "Abelone", "long", None),
@@ -104,4 +109,23 @@ def test_fuzzy_matches_need_two_agreeing_fields(spark, tmp_path):
     clusters = defaultdict(set)
     for row in identity.user_fuzzy_match(spark, sources.write(tmp_path)).collect():
         clusters[row.cluster_id].add(row.user_id)
-    assert clusters == {"a1": {"a1", "a2", "a3", "a4"}, "b1": {"b1", "b2"}}
+    assert clusters == {"a1": {"a1", "a2", "a3", "a4"}, "b1": {"b1", "b2"}, "c1": {"c1", "c2"}}
+
+
+def test_hand_typed_customers_are_matched_with_users_but_guests_are_not(spark, tmp_path):
+    # These people and addresses are made up.
+    sources = Sources().user(name="Renée Vantor").order().delivery(address="Elm Row 4")
+    customers = [
+        (1, "Vatnor Renee", None, ["ELM ROW, 4", None, "Oak Row 9"]),
+        (2, "Renee Vatnor", "rv", ["Oak Row 9"]),
+        (3, "Guest", "", ["Elm Row 4"]),
+        (4, "GUEST ", "", ["Elm Row 4"]),
+        (5, None, None, None),
+    ]
+    for customer in customers:
+        sources.add(DELIVERY_CUSTOMERS, **dict(zip(DELIVERY_CUSTOMERS.schema.names, customer)))
+    folder = sources.write(tmp_path)
+    assert_same_rows(
+        identity.customer_cross_system_match(spark, folder).select("account_id", "cluster_id"),
+        [(account, "deliveries:1") for account in ("deliveries:1", "deliveries:2", "orders:u")],
+    )

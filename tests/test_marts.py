@@ -107,6 +107,17 @@ def test_a_rerun_changes_nothing_and_later_feeds_are_merged_in(spark, tmp_path):
     assert_same_rows(stored.select("settlement_month"), [(1,), (4,)])
 
 
+def test_a_partial_source_leaves_the_rows_of_other_parties_alone(spark, tmp_path):
+    first = Sources().parties().order().delivery().transaction()
+    second = Sources().parties().courier("c2").restaurant("r2", {"q": 5})
+    second.order("b", [("q", 5, 1)]).delivery("b", courier_id="c2").transaction("b", [("q", 0, 0)])
+    folders = first.write(tmp_path / "first"), second.write(tmp_path / "second")
+    for job, parties in [(courier_ledger, ["c", "c2"]), (settlement_report, ["r", "r2"])]:
+        for folder in folders:
+            stored = job(spark, folder, str(tmp_path / "out"))
+        assert sorted(row[0] for row in stored.collect()) == parties
+
+
 def test_doubled_records_settle_once_and_incomplete_ones_are_set_aside(spark, tmp_path):
     sources = Sources().parties().order().order().transaction().transaction()
     sources.order("no price", [("p", None, 1)]).restaurant("x", name=None).user("x", name=None)

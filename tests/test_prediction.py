@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from datetime import timedelta
+from collections import Counter
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -12,6 +13,7 @@ from tests.support import assert_same_rows, duckdb_over, sql_rows
 from tiffin.equivalent_sql import equivalent_sql
 from tiffin.prediction.delivery_time import delivery_time_model
 from tiffin.prediction.demand import market_curve, restaurant_demand_forecast
+from tiffin.prediction.features import TRAINING_END
 from tiffin.prediction.ratings import courier_rating_adjusted, low_rating_model
 
 
@@ -74,6 +76,27 @@ def test_the_market_curve_continues_a_trend_and_a_weekly_rhythm():
     assert market_curve({}, 2) == [0, 0]
 
 
+def test_one_stray_order_long_ago_hardly_moves_the_market(large_tables):
+    market = Counter()
+    for _, day, orders in sql_rows("daily_closed_orders", large_tables):
+        market[(day - TRAINING_END.date()).days] += orders
+    history = {day: orders for day, orders in market.items() if day < 0}
+    for stray in (-182, -700):
+        moved = sum(market_curve({**history, stray: 1}, 31)) / sum(market_curve(history, 31))
+        assert moved == pytest.approx(1, abs=0.005)
+
+
+def test_a_short_noisy_history_gives_next_to_no_trend():
+    curve = market_curve(dict(enumerate([3, 9, 2, 6, 1, 8, 4, 9, 3, 9, 4, 8, 5, 9], -14)), 28)
+    assert 1 < sum(curve[21:]) / sum(curve[:7]) < 1.25
+
+
+def test_orders_of_last_year_still_count(spark, tmp_path):
+    sources = Sources().order("old", restaurant="old", order_date=datetime(2023, 1, 5)).order()
+    forecast = restaurant_demand_forecast(spark, sources.write(tmp_path))
+    assert not forecast.where("restaurant_id = 'old' AND predicted_orders > 0").isEmpty()
+
+
 @pytest.mark.parametrize("model", [delivery_time_model, low_rating_model])
 @pytest.mark.parametrize("rates", [[], [5], [1, 5]], ids=["nothing", "one row", "two rows"])
 def test_models_cope_with_next_to_nothing_to_learn_from(spark, tmp_path, model, rates):
