@@ -14,10 +14,10 @@ from tiffin.marts.settlement import SETTLEMENT_REPORT
 from tiffin.plans import views
 from tiffin.plans.warehouse import Warehouse
 from tiffin.session import run_together
-from tiffin.sources.feeds import ORDERS, OUTBOX, read_feeds
+from tiffin.sources.feeds import COURIERS, ORDERS, OUTBOX, USERS, read_feeds
 from tiffin.sources.rejects import rejected_rows
 from tiffin.streaming import bonuses, deliveries, marts, orders
-from tiffin.streaming.runner import StreamJob, deliver
+from tiffin.streaming.runner import StreamJob, deliver, read_streams, start
 
 RESULTS = {
     "product_history": views.product_history,
@@ -78,6 +78,23 @@ def test_a_replayed_batch_rejects_each_row_once(spark, stores, messy_tables):
     assert_same_rows(rejected, ORDERS.unsound(ORDERS.read(spark, messy_tables)))
 
 
+def test_a_running_ledger_pays_once_a_late_user_and_courier_have_come(spark, tmp_path):
+    folder = Sources().parties().order().delivery().write(tmp_path / "in")
+    job, store, inbox = marts.ledger_job(), Warehouse.at(spark, None), tmp_path / "inbox"
+    for source in job.sources:
+        (inbox / f"{source.name}.parquet").mkdir(parents=True)
+    query = start(job, read_streams(spark, str(inbox), job.sources), store, "200 milliseconds")
+    try:
+        for arriving in (set(job.sources) - {USERS, COURIERS}, (USERS, COURIERS)):
+            assert store[COURIER_LEDGER].read().isEmpty()
+            for name in (f"{source.name}.parquet" for source in arriving):
+                (inbox / name / name).hardlink_to(f"{folder}/{name}")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(store[COURIER_LEDGER].read(), "courier_ledger", folder)
+
+
 def test_a_winner_that_turns_out_to_be_a_replay_loses_its_tie(spark, tmp_path):
     sources = Sources()
     for balance in (10, 20, 10):

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import shutil
 import threading
+from pathlib import Path
 
 import pytest
 
@@ -24,7 +26,7 @@ from tiffin.plans.order_tables import (
 from tiffin.plans.staging import STAGED_SOURCES, run_staging, write_staging
 from tiffin.plans.warehouse import Warehouse
 from tiffin.quality.audit import report_violations
-from tiffin.quality.comparison import TEST_RESULTS, record_tests
+from tiffin.quality.comparison import TEST_RESULTS, check_replay_safety, record_tests
 from tiffin.session import run_together
 from tiffin.sources.feeds import ORDERS, USERS, read_feeds
 from tiffin.sources.increments import MID_FEBRUARY, MID_MARCH, cut_into_loads
@@ -195,6 +197,61 @@ def test_a_load_can_be_stopped_after_any_write(spark, tmp_path, monkeypatch):
     assert_same_rows(held, [("still held", ["restaurant"])])
 
 
+def test_a_new_order_rewrites_no_file_and_reads_no_facts_of_other_months(spark, tmp_path):
+    sources = Sources().parties()
+    for name, time in [("old", DECEMBER), ("new", APRIL)]:
+        sources.order(name, order_date=time, update_ts=time, fetched_at=time)
+        sources.delivery(name, time, delivery_ts=time).transaction(name, event_ts=time)
+    feeds = read_feeds(spark, sources.write(tmp_path / "in"), STAGED_SOURCES)
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    runs.run_warehouse(warehouse, feeds, FEBRUARY)
+    # These files are made unreadable, so the load fails if it as much as opens them.
+    for spec in (schema.FCT_PRODUCT_SALES, schema.FCT_ORDER_DELIVERY, *schema.MART_TABLES):
+        (december,) = data_files(f"{warehouse[spec].location}/period=202312")
+        december.write_text("unreadable")
+    untouched = {file for file in data_files(warehouse.root) if "srv_wf" not in str(file)}
+    runs.run_warehouse(warehouse, feeds)
+    assert untouched < data_files(warehouse.root)
+    assert [warehouse[mart].read([202404]).count() for mart in schema.MART_TABLES] == [1, 1]
+
+
+def test_a_kill_between_removing_a_partition_and_filling_it_loses_nothing(
+    spark, tmp_path, monkeypatch
+):
+    sources = Sources().parties().order("kept").delivery("kept").order().delivery()
+    folder = sources.delivery(fetched_at=APRIL, tip_sum=50).write(tmp_path / "in")
+    feeds = read_feeds(spark, folder, STAGED_SOURCES)
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    runs.run_warehouse(warehouse, feeds, FEBRUARY, [COURIER_LEDGER])
+    overwrite = Table.overwrite_partitions
+
+    def die_in_the_swap(table: Table, rows) -> None:
+        """Take the steps of Spark's own commit, up to its worst instant."""
+        if table.spec is not schema.FCT_ORDER_DELIVERY:
+            return overwrite(table, rows)
+        table._writer(rows).parquet(f"{table.location}/.spark-staging-killed")
+        shutil.rmtree(Path(table.location, "period=202401"))
+        raise Stopped
+
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(Table, "overwrite_partitions", die_in_the_swap)
+        runs.run_warehouse(warehouse, feeds, marts=[COURIER_LEDGER])
+    runs.run_warehouse(warehouse, feeds, marts=[COURIER_LEDGER])
+    assert_matches_sql(warehouse[COURIER_LEDGER].read(), "courier_ledger", folder)
+
+
+def test_the_replay_check_passes_repeats_and_fails_a_second_payment(spark, tmp_path):
+    def records(sources: Sources) -> Sources:
+        return sources.parties().order().delivery().transaction()
+
+    clean = read_feeds(spark, records(Sources()).write(tmp_path / "clean"), STAGED_SOURCES)
+    # At another time the same transaction is no replay, so its bonus counts twice.
+    noisy = records(records(Sources())).transaction(event_ts=FEBRUARY).write(tmp_path / "noisy")
+    verdicts = check_replay_safety(spark, clean, [read_feeds(spark, noisy, STAGED_SOURCES)])
+    failed = {row.test_name for row in verdicts.collect() if not row.test_result}
+    assert verdicts.count() == 8 and failed == {"fct_product_sales", "settlement_report_monthly"}
+
+
 def test_rows_of_a_stopped_source_are_not_lost_when_another_source_goes_on(spark, tmp_path):
     folder = Sources().user().order().write(tmp_path / "in")
     orders, users = (read_feeds(spark, folder, [source]) for source in (ORDERS, USERS))

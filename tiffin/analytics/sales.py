@@ -11,9 +11,9 @@ from tiffin.marts.settlement import SETTLEMENT_SOURCES, sales_from_feeds
 from tiffin.model.orders import closed_orders, current_orders
 from tiffin.operators.dedupe import top_per_key
 from tiffin.operators.ordered import exact_summary
+from tiffin.plans.warehouse import Warehouse
 from tiffin.sources.feeds import ORDERS, read_feeds
-from tiffin.storage.folders import new_folder
-from tiffin.storage.tables import Table, TableSpec, by_month
+from tiffin.storage.tables import TableSpec, by_month
 
 CUSTOMER_SKETCHES = TableSpec(
     "reports/customer_sketches",
@@ -112,7 +112,7 @@ def approx_restaurant_customers(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """Store a sketch of each restaurant's monthly customers, and estimate by month and in all."""
-    table = Table(spark, output or new_folder(spark, "customers"), CUSTOMER_SKETCHES)
+    table = Warehouse.at(spark, output)[CUSTOMER_SKETCHES]
     orders = closed_orders(ORDERS.read(spark, source))
     # Ids are hashed first because a sketch would ignore the empty text.
     months = orders.groupBy("restaurant_id", month_start("order_date").alias("order_month")).agg(
