@@ -46,6 +46,11 @@ def _fields(source: Source, columns: Sequence[str]) -> StructType:
     )
 
 
+def stored_fields(source: Source) -> StructType:
+    """The fields of a document in its store; ``seq`` is null where the store has none."""
+    return _fields(source, ["seq", *document_columns(source)])
+
+
 def _with_text_times(data_type: DataType) -> DataType:
     if isinstance(data_type, StructType):
         return StructType([StructField(f.name, _with_text_times(f.dataType)) for f in data_type])
@@ -89,7 +94,7 @@ def export_lines(source: Source, rows: DataFrame) -> DataFrame:
 
 
 def read_export(
-    spark: SparkSession, source: Source, path: str, after: datetime | None = None
+    spark: SparkSession, source: Source, path: str | list[str], after: datetime | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Read a collection's export files, one JSON document per line, with the declared schema.
 

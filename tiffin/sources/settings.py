@@ -10,9 +10,12 @@ from string import Template
 from typing import Any
 
 from tiffin.sources import feeds
+from tiffin.sources.document_store import Collection
 from tiffin.sources.extract import (
+    USUAL_OVERLAP,
     Connector,
     DocumentExport,
+    DocumentStore,
     PagedDeliveries,
     PagedList,
     RelationalTable,
@@ -36,11 +39,16 @@ def database_from(settings: Settings) -> Database:
 
 
 def _connector(source: feeds.Source, location: str, system: Settings) -> Connector:
-    overlap = timedelta(hours=system.get("overlap_hours", 0))
+    hours = system.get("overlap_hours")
+    overlap = USUAL_OVERLAP if hours is None else timedelta(hours=hours)
     if source.system == "bonuses":
         return RelationalTable(source, database_from(system["database"]), location)
+    if source.system == "orders" and "connector" in system:
+        options = _with_secrets(system.get("options", {}))
+        options[system.get("source_option", "collection")] = location
+        return DocumentStore(Collection(source.name, source, system["connector"], options), overlap)
     if source.system == "orders":
-        return DocumentExport(source, location, system["corrupt_lines"], overlap)
+        return DocumentExport(source, location, system["corrupt_lines"])
     fetch = HttpPages(location, _with_secrets(system.get("headers", {})))
     if source == feeds.DELIVERIES:
         start = datetime.fromisoformat(system["start"])

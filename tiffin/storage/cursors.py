@@ -21,7 +21,8 @@ class Cursor:
     Attributes:
         load_no: The number of the last batch that it has finished.
         last_position: The greatest ``seq`` or ``id`` that it has read from its source.
-        cut_off: The time from which that batch left rows for later, if it did.
+        cut_off: The time from which that batch left rows for later, if it did. For a poll, the
+            greatest time that it has seen in its source.
     """
 
     load_no: int = 0

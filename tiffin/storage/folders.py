@@ -37,10 +37,14 @@ def list_folder(spark: SparkSession, path: str) -> Iterator[str]:
         yield from (name for name in names if not name.startswith(("_", ".")))
 
 
+def as_literal(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def find(spark: SparkSession, root: str, pattern: str) -> list[str]:
     """The paths under ``root`` that match a glob pattern."""
-    literal_root = re.sub(r"[][{}*?\\]", r"\\\g<0>", root.rstrip("/"))
-    file_system, location = _locate(spark, f"{literal_root}/{pattern}")
+    file_system, location = _locate(spark, f"{as_literal(root.rstrip('/'))}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
