@@ -4,10 +4,13 @@ import json
 
 import pytest
 
-from tests.sample_data import Sources
+from tests.sample_data import APRIL, Sources
+from tests.support import data_files
+from tests.test_sources import pages_of
 from tiffin import cli
 from tiffin.jobs import JOBS
-from tiffin.sources.feeds import ORDERS
+from tiffin.sources import settings as source_settings
+from tiffin.sources.feeds import DELIVERIES, ORDERS
 from tiffin.sources.jdbc import embedded_database
 
 
@@ -61,6 +64,37 @@ def test_a_job_stores_its_result(run, source, tmp_path):
     assert list(tmp_path.glob("results/user_identity_clusters/*/*.parquet"))
 
 
+def test_a_job_takes_parameters(run, source, tmp_path):
+    job = ("job", "restaurant_demand_forecast", "--source", source, "--output", tmp_path)
+    shown = run(*job, "--set", "first_day=2025-06-01", "--set", "horizon=2")
+    assert shown.count("|r|2025-06-0") == 2
+    with pytest.raises(SystemExit, match="first_day"):
+        run(*job, "--set", "last_day=2025-06-01")
+
+
+def test_a_backfill_reaches_the_ledger_and_the_regular_load_goes_on(run, tmp_path, monkeypatch):
+    sources = Sources().parties().order().delivery(tip_sum=10).order("missed").order("elsewhere")
+    warehouse = ("--warehouse", tmp_path / "warehouse")
+    assert "|209.50|" in run("run", "--source", sources.write(tmp_path / "in"), *warehouse)
+
+    served = Sources().delivery(tip_sum=20).delivery("missed", tip_sum=100).delivery("elsewhere")
+    records = [
+        {**json.loads(row["payload"]), "restaurant": restaurant}
+        for row, restaurant in zip(served.rows[DELIVERIES], "rrx")
+    ]
+    monkeypatch.setattr(source_settings, "HttpPages", lambda *_: pages_of(records))
+    system = {"start": "2024-01-01", "sources": {"delivery_feed": "https://api.invalid"}}
+    (tmp_path / "api.json").write_text(json.dumps({"deliveries": system}))
+    backfill = ("backfill", *warehouse, "--settings", tmp_path / "api.json", "--to", "2024-01-12")
+    assert "|2|200.00|314.00|" in run(*backfill, "--restaurant", "r")
+    files = data_files(tmp_path / "warehouse")
+    assert "0deliveries" in run(*backfill, "--restaurant", "r")
+    assert data_files(tmp_path / "warehouse") == files
+
+    later = sources.delivery("missed", APRIL, tip_sum=0).write(tmp_path / "later")
+    assert "|2|200.00|219.00|" in run("run", "--source", later, *warehouse)
+
+
 def test_a_stream_reads_what_has_arrived(spark, run, source, tmp_path):
     ORDERS.read(spark, source).write.parquet(f"{tmp_path}/inbox/order_feed.parquet/load_no=1")
     folders = ("--source", tmp_path / "inbox", "--output", tmp_path)

@@ -6,7 +6,7 @@ from functools import partial
 
 import pytest
 
-from tests.support import assert_matches_sql, run_ahead
+from tests.support import assert_matches_sql, run_ahead, sql_rows
 from tiffin.jobs import JOBS
 from tiffin.operators import as_of, ordered
 from tiffin.session import run_together
@@ -16,6 +16,7 @@ SQL_OF_JOB = {
     "courier_ledger_per_order": "courier_ledger_per_order",
     "settlement_report": "settlement_report",
     "settlement_report_monthly": "monthly_settlement",
+    "detail_database_export": "published_detail",
     "staging_layer_run": "staging_report",
     "stg_bonus_ranks_load": "sound_ranks",
     "stg_bonus_users_load": "sound_members",
@@ -125,6 +126,12 @@ def test_mart_matches_its_sql_on_realistic_tables(spark, medium_tables, name):
     compare(spark, medium_tables, name)
 
 
+def test_margins_match_their_sql_up_to_floating_point(spark, messy_tables):
+    margins = sorted(JOBS["restaurant_delivery_margin"](spark, messy_tables).collect())
+    expected = sorted(sql_rows("delivery_margins", messy_tables))
+    assert margins == [(*row[:-2], *map(pytest.approx, row[-2:])) for row in expected]
+
+
 def test_jobs_give_the_same_when_every_key_is_treated_as_huge(spark, messy_tables, monkeypatch):
     monkeypatch.setattr(ordered, "_has_hot_key", lambda rows, key: True)
     monkeypatch.setattr(as_of, "SHORT_HISTORY", 0)

@@ -15,12 +15,15 @@ import pytest
 from pyspark import cloudpickle
 
 from tests.sample_data import APRIL, FEBRUARY, JANUARY, Sources
-from tests.support import assert_same_rows, executed_plan
+from tests.support import assert_same_rows, data_files, executed_plan
+from tiffin.operators.rules import not_negative
 from tiffin.sources import paged, retries
 from tiffin.sources.delivery_api import backfill_deliveries, read_couriers
+from tiffin.sources.document_store import Collection, pull_documents, undated_documents
 from tiffin.sources.documents import changed_order_headers, export_lines, read_export
 from tiffin.sources.extract import (
     DocumentExport,
+    DocumentStore,
     PagedDeliveries,
     PagedList,
     RelationalTable,
@@ -29,10 +32,11 @@ from tiffin.sources.extract import (
 )
 from tiffin.sources.feeds import COURIERS, DELIVERIES, ORDERS, OUTBOX, RESTAURANTS, USERS
 from tiffin.sources.increments import read_increment
-from tiffin.sources.jdbc import embedded_database, read_table_increment, upsert_table
+from tiffin.sources.jdbc import embedded_database, read_table_increment
+from tiffin.sources.publishing import publish_tables, read_published
 from tiffin.sources.settings import connectors_from
 from tiffin.storage.cursors import Cursor, Cursors
-from tiffin.storage.tables import UNDIVIDED, TableSpec
+from tiffin.storage.tables import UNDIVIDED, Table, TableSpec
 
 
 def pages_of(records: list[dict], most: int = 50):
@@ -183,7 +187,7 @@ def test_a_database_upsert_is_keyed_and_all_or_nothing(spark, database):
 
     def publish(*rows: tuple, **options: bool) -> None:
         amounts = spark.createDataFrame([(who, Decimal(n)) for who, n in rows], spec.columns)
-        upsert_table(amounts, spec, database, "pay", **options)
+        publish_tables(spark, database, {spec: amounts}, **options)
 
     publish(("a", "1.10"), ("b", "2"))
     publish(("b", "3"), ("b", "3"), ("Юля", "4"))
@@ -195,12 +199,87 @@ def test_a_database_upsert_is_keyed_and_all_or_nothing(spark, database):
     assert_same_rows(stored, [("b", 5)])
 
 
+def test_a_publication_that_breaks_a_constraint_changes_no_table(spark, database):
+    shops = TableSpec("shops", "id binary, name string, motto string", ("name",), UNDIVIDED)
+    sales = TableSpec(
+        "sales",
+        "id binary, shop binary, amount int",
+        ("id",),
+        UNDIVIDED,
+        checks=(not_negative("negative", "amount"),),
+        parents={"shop": shops},
+    )
+
+    def publish(motto: str, shop: bytes, amount: int) -> None:
+        rows = {shops: (b"\xff" * 16, "shop", motto), sales: (b"\0" * 16, shop * 16, amount)}
+        tables = {spec: spark.createDataFrame([row], spec.columns) for spec, row in rows.items()}
+        publish_tables(spark, database, tables, complete=True)
+
+    publish("old", b"\xff", 1)
+    publish("long " * 10_000, b"\xff", 1)
+    for shop, amount, broken in [(b"?", 1, "foreign key"), (b"\xff", -1, "check constraint")]:
+        with pytest.raises(Exception, match=f"{broken}|deferred constraint"):
+            publish("never", shop, amount)
+    assert_same_rows(read_published(spark, database, shops), [("F" * 32, "shop", "long " * 10_000)])
+    assert_same_rows(read_published(spark, database, sales), [("0" * 32, "F" * 32, 1)])
+
+
+def test_a_record_that_shows_up_after_a_later_poll_still_lands_once(spark, tmp_path):
+    def clock(hour: int, minute: int = 0) -> datetime:
+        return JANUARY.replace(hour=hour, minute=minute)
+
+    export, landing, shown = tmp_path / "export", str(tmp_path / "landing"), {}
+    export.mkdir()
+    polls = {
+        clock(10): {"first": clock(9), "undated": None, "future": APRIL},
+        clock(11): {"late": clock(9, 45), "older": clock(8), "new": clock(10, 20)},
+        clock(12): {},
+    }
+    for now, times in polls.items():
+        shown |= times
+        if times:
+            lines = (json.dumps({"_id": n, "update_ts": t}, default=str) for n, t in times.items())
+            (export / f"[{now.hour}] 100%.json").write_text("\n".join([*lines, "corrupt"]))
+        store = str(tmp_path / f"store{now.hour}")
+        spark.createDataFrame(shown.items(), "_id string, update_ts timestamp_ntz").write.save(store)
+        records = [{"delivery_id": name, "delivery_ts": str(time)} for name, time in shown.items()]
+        connectors = [
+            DocumentExport(ORDERS, str(export), f"{landing}/corrupt"),
+            DocumentStore(Collection("users", USERS, "parquet", {"path": store})),
+            PagedDeliveries(pages_of(records), clock(0), readers=1),
+        ]
+        extract(spark, landing, connectors, now, attempts=1)
+    for source, key in [(ORDERS, "order_id"), (USERS, "user_id")]:
+        assert_same_rows(source.read(spark, landing).select(key, "update_ts"), [*shown.items()])
+    delivered = DELIVERIES.typed(DELIVERIES.read(spark, landing)).select("delivery_id")
+    assert_same_rows(delivered, [("first",), ("late",), ("older",), ("new",)])
+    assert spark.read.parquet(f"{landing}/corrupt").count() == 2
+
+
+def test_a_store_filters_by_time_itself_and_a_repeated_pull_changes_nothing(spark, tmp_path):
+    root, users = str(tmp_path / "out"), Collection("u", USERS, "parquet", {"path": f"{tmp_path}/u"})
+
+    def pull_after_adding(*documents: tuple):
+        added = spark.createDataFrame(documents, "_id string, update_ts timestamp_ntz")
+        added.write.mode("append").parquet(users.options["path"])
+        return pull_documents(spark, root, [users]).select("object_id", "cursor_after")
+
+    first = pull_after_adding(("a", JANUARY), ("b", JANUARY), ("undated", None))
+    assert_same_rows(first, [("a", JANUARY), ("b", JANUARY)])
+    assert_same_rows(pull_after_adding(("c", APRIL)), [("c", APRIL)])
+    files = data_files(root)
+    assert pull_after_adding().isEmpty() and data_files(root) == files
+    assert Table(spark, root, undated_documents("u")).read().count() == 1
+    assert "GreaterThan(update_ts," in executed_plan(users.changed_after(spark, JANUARY))
+
+
 def test_polls_resume_where_each_source_left_off(spark, tmp_path, database):
     sources = Sources().event("early").event("late", APRIL).order("a").order("b", update_ts=APRIL)
     sources.delivery("a").delivery("b", delivery_ts=FEBRUARY)
     folder, landing = sources.write(tmp_path / "in"), str(tmp_path / "landing")
     outbox = OUTBOX.read(spark, folder)
-    export_lines(ORDERS, ORDERS.read(spark, folder)).select("line").write.text(f"{folder}/export")
+    lines = export_lines(ORDERS, ORDERS.read(spark, folder))
+    lines.where("_id = 'a'").select("line").write.text(f"{folder}/export/1")
     records = [json.loads(row["payload"]) for row in sources.rows[DELIVERIES]]
     deliveries = PagedDeliveries(pages_of(records), JANUARY, slice_length=timedelta(days=30))
     others = [
@@ -211,6 +290,7 @@ def test_polls_resume_where_each_source_left_off(spark, tmp_path, database):
     database.append(outbox.where("event_type = 'early'"), "outbox")
     extract(spark, landing, [deliveries, *others], FEBRUARY)
     database.append(outbox.where("event_type = 'late'"), "outbox")
+    lines.where("_id = 'b'").select("line").write.text(f"{folder}/export/2")
     with pytest.raises(Exception, match="must be a JSON array"):
         extract(spark, landing, [replace(deliveries, fetch=lambda _: "down"), *others], APRIL, 1)
     extract(spark, landing, [deliveries, *others[:2]], APRIL)
@@ -252,7 +332,7 @@ def test_settings_take_their_secrets_from_the_environment(monkeypatch):
             "database": {"url": "jdbc:sample", "properties": {"password": "$SAMPLE_SECRET"}},
             "sources": {"bonus_outbox": "outbox"},
         },
-        "orders": {"corrupt_lines": "bad", "overlap_hours": 2, "sources": {"user_feed": "users"}},
+        "orders": {"connector": "store", "overlap_hours": 2, "sources": {"user_feed": "users"}},
         "deliveries": {
             "headers": {"Key": "$SAMPLE_SECRET"},
             "start": "2024-01-01",

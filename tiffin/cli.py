@@ -6,9 +6,11 @@ import inspect
 import json
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
-from datetime import datetime, timezone
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timezone
 from pathlib import Path
+from types import UnionType
+from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,15 +20,18 @@ from tiffin.marts.ledger import courier_ledger
 from tiffin.marts.settlement import settlement_report
 from tiffin.marts.terms import STANDARD_TERMS, Terms
 from tiffin.plans.detail import run_detail
+from tiffin.plans.detail_export import export_detail
 from tiffin.plans.refresh import run_marts
+from tiffin.plans.repair import repair_deliveries
 from tiffin.plans.runs import control_totals, run_warehouse
 from tiffin.plans.schema import DETAIL_TABLES, MART_TABLES
 from tiffin.plans.staging import STAGED_SOURCES, run_staging
 from tiffin.plans.warehouse import Warehouse
 from tiffin.quality.audit import VIOLATIONS, report_violations
 from tiffin.session import build_session
-from tiffin.sources.extract import extract, landed_counts
+from tiffin.sources.extract import PagedDeliveries, extract, landed_counts
 from tiffin.sources.feeds import SYSTEMS, read_feeds
+from tiffin.sources.jdbc import Database
 from tiffin.sources.settings import connectors_from, database_from
 from tiffin.storage.folders import scratch_space
 from tiffin.streaming import bonuses, deliveries, marts, orders
@@ -54,6 +59,38 @@ def _terms_in(path: str) -> Terms:
     return Terms.from_json(_text_of(path))
 
 
+_READERS: dict[type, Callable[[str], object]] = {
+    **{kind: kind for kind in (int, float, str)},
+    **{kind: kind.fromisoformat for kind in (date, datetime)},
+    Terms: _terms_in,
+    Database: lambda path: database_from(json.loads(_text_of(path))),
+}
+
+
+def _value_of(kind: type, text: str) -> object:
+    """A parameter's value from its text. Lists have commas; terms and databases are JSON files."""
+    if get_origin(kind) is UnionType:
+        return _value_of(get_args(kind)[0], text) if text else None
+    if get_origin(kind):
+        return tuple(_value_of(get_args(kind)[0], item) for item in text.split(",") if item)
+    if kind not in _READERS:
+        raise ValueError("it can only be given from Python")
+    return _READERS[kind](text)
+
+
+def _job_arguments(job: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, object]:
+    kinds, arguments = get_type_hints(job), {}
+    names = [name for name in list(inspect.signature(job).parameters)[2:] if name != "output"]
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in names:
+            raise SystemExit(f"{job.__name__} has no parameter {name}; it has {names}")
+        try:
+            arguments[name] = _value_of(kinds[name], text)
+        except ValueError as error:
+            raise SystemExit(f"Cannot read {name}: {error}") from error
+    return arguments
+
+
 _OPTIONS = {
     "--source": {"required": True, "help": "the folder of the source tables"},
     "--warehouse": {"required": True, "help": "the root folder of the warehouse"},
@@ -68,6 +105,11 @@ _OPTIONS = {
     "--rebuild": {"action": "store_true", "help": "refresh all groups, not only touched ones"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
     "--batch-bytes": {"type": int, "help": "the most input per source in one micro-batch"},
+    "--from": {"type": datetime.fromisoformat, "dest": "start", "help": "default: 7 days earlier"},
+    "--to": {"type": datetime.fromisoformat, "dest": "end", "help": "not included; default: today"},
+    "--restaurant": {"help": "only the deliveries of this restaurant"},
+    "--detail": {"action": "store_true", "help": "publish the dimensions and facts too"},
+    "--set": {"action": "append", "metavar": "NAME=VALUE", "help": "a parameter of the job"},
     "stream": {"choices": [*_STREAMS, *_MART_STREAMS]},
     "job": {"choices": JOBS, "metavar": "job", "help": "a name from the command 'jobs'"},
     "statement": {"help": "SQL over views such as dds_dm_orders and cdm_dm_courier_ledger"},
@@ -122,6 +164,18 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     return control_totals(warehouse)
 
 
+def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fetch a span of deliveries again and carry it through to the courier ledger."""
+    warehouse = _warehouse(spark, args)
+    endpoints = [one for one in connectors_from(args.settings) if isinstance(one, PagedDeliveries)]
+    if not endpoints:
+        raise SystemExit("The settings name no source for delivery_feed")
+    span = args.start, args.end
+    changed = repair_deliveries(warehouse, endpoints[0].fetch, *span, args.restaurant, args.terms)
+    print(f"{changed} deliveries were added or changed")
+    return control_totals(warehouse)
+
+
 def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check dimensions, facts and marts against their rules, and store the violations."""
     findings = report_violations(spark, args.warehouse, (*DETAIL_TABLES, *MART_TABLES))
@@ -132,8 +186,10 @@ def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the stored marts to a relational database."""
-    stored = {mart: _warehouse(spark, args)[mart].read() for mart in MART_TABLES}
-    return export_marts(spark, stored, database_from(json.loads(args.settings)))
+    warehouse, database = _warehouse(spark, args), database_from(json.loads(args.settings))
+    if args.detail:
+        export_detail(warehouse, database)
+    return export_marts(spark, {mart: warehouse[mart].read() for mart in MART_TABLES}, database)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -154,7 +210,7 @@ def _settlement(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Follow the files that arrive in the source tables' folders."""
-    job = _STREAMS.get(args.stream) or _MART_STREAMS[args.stream](spark, args.source, args.terms)
+    job = _STREAMS.get(args.stream) or _MART_STREAMS[args.stream](args.terms)
     streams = read_streams(spark, args.source, job.sources, args.batch_bytes)
     start(job, streams, Warehouse(spark, args.output), args.every).awaitTermination()
 
@@ -162,8 +218,10 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 def _job(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made job; its result goes to a new folder under the output, beside its tables."""
     job = JOBS[args.job]
-    keeps_tables = "output" in inspect.signature(job).parameters
-    result = job(spark, args.source, **({"output": args.output} if keeps_tables else {}))
+    arguments = _job_arguments(job, args.set or ())
+    if "output" in inspect.signature(job).parameters:
+        arguments["output"] = args.output
+    result = job(spark, args.source, **arguments)
     folder = f"{args.output}/results/{args.job}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
     result.write.parquet(folder)
     print(f"The result is in {folder}")
@@ -177,13 +235,16 @@ _COMMANDS = {
     "detail": (_detail, "--warehouse", "--table", "--strict"),
     "marts": (_marts, "--warehouse", "--terms", "--rebuild", "--strict"),
     "run": (_run, "--source", "--warehouse", "--until", "--terms", "--strict"),
+    "backfill": (
+        _backfill, "--warehouse", "--settings", "--from", "--to", "--restaurant", "--terms"
+    ),
     "audit": (_audit, "--warehouse", "--strict"),
-    "export": (_export, "--warehouse", "--settings"),
+    "export": (_export, "--warehouse", "--settings", "--detail"),
     "sql": (_sql, "--warehouse", "statement"),
     "ledger": (_ledger, "--source", "--output", "--terms"),
     "settlement": (_settlement, "--source", "--output", "--terms"),
     "stream": (_stream, "stream", "--source", "--output", "--every", "--batch-bytes", "--terms"),
-    "job": (_job, "job", "--source", "--output"),
+    "job": (_job, "job", "--source", "--output", "--set"),
 }
 
 

@@ -3,8 +3,17 @@
 from __future__ import annotations
 
 from tiffin.analytics import catalog, couriers, identity, loyalty, sales
-from tiffin.marts import export, ledger, settlement
-from tiffin.plans import detail_jobs, late_data, order_tables, outbox, runs, staging_jobs, warehouse
+from tiffin.marts import export, ledger, margin, settlement
+from tiffin.plans import (
+    detail_export,
+    detail_jobs,
+    late_data,
+    order_tables,
+    outbox,
+    runs,
+    staging_jobs,
+    warehouse,
+)
 from tiffin.prediction import delivery_time, demand, ratings
 from tiffin.quality import comparison, constraints, reconciliation, validation
 from tiffin.sources import reading
@@ -18,6 +27,7 @@ JOBS = {
         ledger.courier_ledger_per_order,
         settlement.settlement_report,
         settlement.settlement_report_monthly,
+        margin.restaurant_delivery_margin,
         # Staging
         warehouse.warehouse_init,
         staging_jobs.staging_layer_run,
@@ -64,6 +74,7 @@ JOBS = {
         outbox.bonus_lines_unnest,
         export.order_wide_export,
         export.mart_database_export,
+        detail_export.detail_database_export,
         # Data quality
         validation.validate_order_documents,
         validation.validate_reference_documents,
@@ -100,6 +111,7 @@ JOBS = {
         sales.approx_restaurant_customers,
         identity.user_identity_clusters,
         identity.user_fuzzy_match,
+        identity.customer_cross_system_match,
         # Models
         ratings.courier_rating_adjusted,
         ratings.low_rating_model,
