@@ -48,33 +48,29 @@ _STANDARD_JSON = {
 LOSSLESS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def _one_object(text: Column, shape: DataType) -> Column:
+def _one_object(text: Column, shape: DataType, text_field: str) -> Column:
     """Parse text that is exactly one JSON object; anything else gives null.
 
     ``from_json`` stops at the end of the first value and ignores what follows. So the text is put
-    between the only two keys of a frame, where trailing text is an error like any other. Both keys
-    are a hash of the text, which therefore cannot close the frame or open another.
+    in a list between two seals, where trailing text is an error like any other. A seal has a hash
+    of the text in its ``text_field``, so the text can neither close the list nor forge another.
     """
-    wrapper = StructType(
-        [
-            StructField("frame", MapType(StringType(), ArrayType(shape))),
-            StructField("corrupt", StringType()),
-        ]
-    )
+    frame = StructType([StructField("body", ArrayType(shape)), StructField("corrupt", StringType())])
+    opening = f'{{"{text_field}":"'
 
-    def parse(text: Column, seal: Column) -> Column:
-        pieces = map(F.lit, ('{"frame":{"', seal, '":[', text, '],"', seal, '":[]}}'))
+    def parse(own: Column) -> Column:
+        seal = F.xxhash64(own).cast("string")
+        pieces = (f'{{"body":[{opening}', seal, '"},', own, f",{opening}", seal, '"}]}')
 
-        def body(parsed: Column) -> Column:
-            values = F.get(F.map_values(parsed["frame"]), 0)
-            is_sealed = F.map_keys(parsed["frame"]) == F.array(seal, seal)
-            return F.when(parsed["corrupt"].isNull() & is_sealed & (F.size(values) == 1), values[0])
+        def content(parsed: Column) -> Column:
+            body = parsed["body"]
+            first, last = (F.get(body, end)[text_field] for end in (0, 2))
+            is_sealed = (F.size(body) == 3) & (first == last) & (last == seal)
+            return F.when(parsed["corrupt"].isNull() & is_sealed, body[1])
 
-        return with_value(F.from_json(F.concat(*pieces), wrapper, _STANDARD_JSON), body)
+        return with_value(F.from_json(F.concat(*map(F.lit, pieces)), frame, _STANDARD_JSON), content)
 
-    return with_value(
-        text, lambda own: with_value(F.xxhash64(own).cast("string"), lambda seal: parse(own, seal))
-    )
+    return with_value(text, parse)
 
 
 def _text_fields(fields: StructType, *, open_lists: bool) -> StructType:
@@ -92,13 +88,14 @@ def _text_fields(fields: StructType, *, open_lists: bool) -> StructType:
 def json_texts(text: Column, fields: StructType) -> Column:
     """A struct with the text of each of ``fields``, or null if ``text`` is not one JSON object.
 
-    Fields are scalars or lists of flat objects. Of a repeated key the last counts. Where Spark
-    would respell a number, the text's numbers are put in quotes first.
+    Fields are scalars, of which there is at least one, or lists of flat objects. Of a repeated key
+    the last counts. Where Spark would respell a number, the text's numbers are put in quotes first.
     """
     all_quoted = F.regexp_replace(text, _NEXT_BARE_NUMBER, '$1"$2"')
     quoted = F.when(text.rlike(_RESPELLED_NUMBER), all_quoted).otherwise(text)
-    in_one_pass = _one_object(quoted, _text_fields(fields, open_lists=True))
     lists = [field for field in fields if isinstance(field.dataType, ArrayType)]
+    scalar = next(field.name for field in fields if field not in lists)
+    in_one_pass = _one_object(quoted, _text_fields(fields, open_lists=True), scalar)
     if not lists:
         return in_one_pass
 
@@ -109,7 +106,7 @@ def json_texts(text: Column, fields: StructType) -> Column:
         return texts
 
     # A list entry that is no object fails the single pass; it must not spoil its neighbours.
-    flat = _one_object(quoted, _text_fields(fields, open_lists=False))
+    flat = _one_object(quoted, _text_fields(fields, open_lists=False), scalar)
     return F.coalesce(in_one_pass, with_value(flat, entry_by_entry))
 
 
@@ -168,7 +165,7 @@ def json_kinds(text: Column) -> Column:
             ),
         )
 
-    entries = F.map_entries(_one_object(marked, MapType(StringType(), StringType())))
+    entries = F.map_entries(_one_object(marked, MapType(StringType(), StringType()), "seal"))
     return F.transform(with_value(F.reverse(entries), last_of_each_key), describe)
 
 
