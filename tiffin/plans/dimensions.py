@@ -179,7 +179,8 @@ def load_orders(load: Load) -> None:
     Orders whose user or restaurant has not arrived are held and retried.
     """
     scope = load.scope(schema.CHANGED_ORDERS, _orders_to_resolve)
-    staged = staged_orders(load, scope)
+    table, staged = load.warehouse[schema.DM_ORDERS], staged_orders(load, scope)
+    among = table.partitions_on(load.order_days(staged.select("order_date")))
     orders = staged.where(IS_FINISHED).drop("items")
     users, restaurants = load.read(schema.DM_USERS), load.read(schema.DM_RESTAURANTS)
     linked = join_as_of(
@@ -203,8 +204,6 @@ def load_orders(load: Load) -> None:
         "active_from AS restaurant_active_from",
         "update_ts < active_from AS predates_version",
     )
-    table = load.warehouse[schema.DM_ORDERS]
-    among = table.partitions_on(load.order_days(staged.select("order_date")))
     merge = partial(table.merge, rows, scope, materialized=True, among=among)
     store_with_held(load, merge, schema.HELD_ORDERS, held, scope)
 
