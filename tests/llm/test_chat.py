@@ -29,7 +29,9 @@ def test_neighbouring_turns_of_a_role_share_a_message(spark):
 
 def test_hostile_and_odd_turns_come_back_unchanged(spark, tmp_path):
     rng, template = random.Random(0), ChatTemplate()
-    bits = ["<", "\\", "/s>", "</s>", "<|next|>", "|start|>", "<|message|>", "[", "INST]", "\n", "😀%s"]
+    bits = [
+        "<", "\\", "/s>", "</s>", "<|next|>", "|start|>", "<|message|>", "[", "INST]", "\n", "😀%s"
+    ]
 
     def hostile() -> str | None:
         return rng.choice([None, *["".join(rng.choices(bits, k=rng.randint(0, 6)))] * 9])

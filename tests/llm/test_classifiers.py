@@ -45,7 +45,9 @@ def test_quality_takes_odd_rows(spark):
     rows = [(n, prose(rng, 40).replace(" ", " " if n % 2 else "### ")) for n in range(60)]
     marks = [(n, n % 2) for n in range(60)] + [(0, 0), (1, 0), (60, 1), (61, None), (None, 1)]
     long = prose(rng, 200_000)
-    rows += [(60, None), (61, ""), (62, long), (63, long.replace(" ", "### ")), (None, "x"), rows[2]]
+    rows += [
+        (60, None), (61, ""), (62, long), (63, long.replace(" ", "### ")), (None, "x"), rows[2]
+    ]
     docs = with_clashing_columns(texts_frame(spark, rows))
     model = fit_quality_model(docs, with_clashing_columns(spark.createDataFrame(marks, LABELS)))
     scores = dict(docs.select("doc_id", model.score("text")).collect())

@@ -50,7 +50,9 @@ def test_the_mix_is_that_of_a_fair_queue(spark):
 
 
 def test_odd_rows_and_weights(spark):
-    rows = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", "z " * 100_000), (2, "b", "w"), (3, "c", "w")]
+    rows = [
+        (1, "a", "x y"), (1, "a", "x y"), (None, "a", "z " * 100_000), (2, "b", "w"), (3, "c", "w")
+    ]
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCS))
     weights = spark.createDataFrame([("a", 1), ("a", 1), ("b", None)], "source string, weight int")
     mix = plan_mix(docs, weights, budget_share=5, max_epochs=2)

@@ -34,7 +34,9 @@ def signed(bits: int) -> int:
 
 def test_the_job_equals_comparing_all_documents(spark, tmp_path):
     rng = random.Random(1)
-    texts = [None, "", " \n", "One", "oNE", "É two", "é two", "a b c", "a\tb  c d", prose(rng, 30_000)]
+    texts = [
+        None, "", " \n", "One", "oNE", "É two", "é two", "a b c", "a\tb  c d", prose(rng, 30_000)
+    ]
     for original in (prose(rng, 600) for _ in range(8)):
         texts += [original, original.upper(), *(f"{original} {prose(rng, n)}" for n in range(6))]
     docs = with_clashing_columns(texts_frame(spark, enumerate(texts)))
@@ -56,7 +58,9 @@ def test_classes_are_exact_however_crowded_the_segments(spark, distance, crowd):
         bits = rng.sample(rng.choice([range(64), range(32), range(56, 64)]), rng.randint(0, 5))
         prints.append(rng.choice(prints) ^ sum(1 << bit for bit in bits))
     rng.shuffle(prints)
-    rows = spark.createDataFrame(enumerate(map(signed, prints)), "doc_id bigint, fingerprint bigint")
+    rows = spark.createDataFrame(
+        enumerate(map(signed, prints)), "doc_id bigint, fingerprint bigint"
+    )
     classes = plain_classes(dict(enumerate(prints)), distance)
     assert_same_rows(
         fingerprint_classes(rows, distance, crowd),

@@ -36,8 +36,8 @@ def test_equal_windows_get_equal_seeds_in_any_surroundings(surroundings, shared,
     seeds, meanings = {}, {}
     for batch in (surroundings, [f"{text} {shared} {text}" for text in surroundings], [shared]):
         listed = [word for text in batch for word in words_of(text)]
-        seen = 0
-        for name, checksum, start, count in zip(*telling_symbols(Words(pa.array(batch)), window, 8)):
+        seen, symbols = 0, telling_symbols(Words(pa.array(batch)), window, 8)
+        for name, checksum, start, count in zip(*symbols):
             if checksum:
                 passage = listed[start : start + count + window - 1]
                 assert meanings.setdefault(name, passage) == passage
@@ -71,7 +71,8 @@ def patchwork(seed: int) -> list[tuple]:
 @pytest.mark.parametrize("window, long_symbol", [(13, 64), (50, 1)])
 def test_cuts_equal_a_search_of_all_windows(spark, window, long_symbol):
     rows = patchwork(window)
-    cut = cut_repeats(with_clashing_columns(texts_frame(spark, rows)), window, long_symbol).collect()
+    docs = with_clashing_columns(texts_frame(spark, rows))
+    cut = cut_repeats(docs, window, long_symbol).collect()
     assert_same_rows(
         [(row.doc_id, words_of(row.text), row.n_words, row.n_removed) for row in cut],
         [

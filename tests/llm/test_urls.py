@@ -46,7 +46,9 @@ def test_templates_pool_similar_branches_and_block_their_unlabelled_pages(spark)
 def test_the_longest_rule_wins_and_odd_urls_are_judged(spark):
     deep = "/x" * 3000
     cases = {
-        "https://WWW.Example.NET/en/1?q=/de/": ("www.example.net", "/en/1", "example.net/en/", "allow"),
+        "https://WWW.Example.NET/en/1?q=/de/": (
+            "www.example.net", "/en/1", "example.net/en/", "allow"
+        ),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://myexample.net/en/": ("myexample.net", "/en/", "net/", "block"),
         "http://example.net?x=/": ("example.net", "", None, "allow"),
@@ -62,7 +64,9 @@ def test_the_longest_rule_wins_and_odd_urls_are_judged(spark):
 
 
 def test_only_visible_words_make_a_page_junk(spark):
-    pages = ["<p>a b</p>c<script>casino</script>", "a b <i>Casino</i>", "<b x='y z'>a<!-- b c -->", None]
+    pages = [
+        "<p>a b</p>c<script>casino</script>", "a b <i>Casino</i>", "<b x='y z'>a<!-- b c -->", None
+    ]
     rows = spark.createDataFrame([(html,) for html in pages], "html string")
     labels = [row[0] for row in rows.select(looks_like_junk("html", min_words=3)).collect()]
     assert labels == [False, True, True, None]

@@ -80,7 +80,7 @@ class Bm25Index:
     def _live_runs(
         self, queries: np.ndarray, terms: np.ndarray, threshold: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Skip each cell, a query and a block, whose block maxima fall short; list the rest's runs."""
+        """The runs of each cell, a query and a block, whose block maxima reach the threshold."""
         pair, place = spread(self._run_counts[terms])
         runs = self._first_runs[terms][pair] + place
         cells = (queries * self._block_count)[pair] + self._run_blocks[runs]

@@ -102,7 +102,7 @@ def _messages(turns: Column) -> Column:
 
 
 def _pieces(messages: Column, template: ChatTemplate) -> Column:
-    """Each turn's text with the markup ``before`` and ``after`` it, and whether it is ``trained``."""
+    """Each turn's text, the markup ``before`` and ``after`` it, and whether it is ``trained``."""
 
     def pieces_of(message: Column) -> Column:
         role = template.escape(message.role)
@@ -173,7 +173,9 @@ def format_conversations(
     )
 
 
-def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def conversation_digests(
+    formatted: DataFrame, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
     """Read formatted parts back into figures by which each conversation can be checked.
 
     ``turns_sha256`` digests role, line feed, text and line feed of every turn, and ``loss_sha256``

@@ -107,14 +107,14 @@ class _Detector:
             near, margin = np.zeros(len(own), bool), rules.section_words
             for start, _ in hits:
                 near[max(start - margin, 0) : start + rules.passage_words + margin] = True
-            question, answer = self._parts[item]
-            overlaps = [_overlap(part, own[near], rules.phrase_words) for part in (question, answer)]
+            (question, answer), context = self._parts[item], own[near]
+            overlaps = [_overlap(part, context, rules.phrase_words) for part in (question, answer)]
             if rules.is_leak(*overlaps, len(question)):
                 found[text].append((self._ids[item], max(score for _, score in hits), *overlaps))
         return pa.array(found, pa.list_(_LEAK))
 
     def _retrieve(self, words: Words, hashes: np.ndarray) -> dict[tuple[int, int], list]:
-        """By text and item, the first word and the score of each passage that retrieves the item."""
+        """By text and item, the first word and the score of each passage that retrieves it."""
         rules, hits = self._rules, defaultdict(list)
         if self._index is None:
             return hits
@@ -188,5 +188,5 @@ def without_leaks(
     rules: LeakRules = LeakRules(),
     max_index_bytes: int = 16 << 20,
 ) -> DataFrame:
-    """The rows in which ``find_leaks`` finds nothing, with all their columns, whatever the names."""
+    """The rows in which ``find_leaks`` finds nothing, with all columns, whatever their names."""
     return _with_leaks(docs, items, rules, max_index_bytes).where("size(leaks) = 0").select("row.*")

@@ -115,7 +115,8 @@ def _tiles(placed: DataFrame, block_size: int) -> DataFrame:
         "IF(role = 'core', cores, 0) AS first",
         "cores + rims + IF(role = 'visitor', 0, visitors) - 1 AS last",
     )
-    paired = dealt.where("first <= last").withColumn("other", F.explode(F.sequence("first", "last")))
+    partners = F.explode(F.sequence("first", "last"))
+    paired = dealt.where("first <= last").withColumn("other", partners)
     return paired.selectExpr(
         *own, "cell", "block", "least(block, other) AS low", "greatest(block, other) AS high"
     )
@@ -181,7 +182,9 @@ def _link_points(
     found = materialize(found)
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     classed = with_component_ids(points.drop("embedding"), found).join(degrees, "node", "left")
-    return classed.selectExpr("digest", "coalesce(links, 0) + copies - 1 AS n_links", "component_id")
+    return classed.selectExpr(
+        "digest", "coalesce(links, 0) + copies - 1 AS n_links", "component_id"
+    )
 
 
 def near_duplicate_vectors(
@@ -212,6 +215,8 @@ def near_duplicate_vectors(
         lambda: _link_points(usable, min_cosine, cell_size, block_size, max_pivots),
     )
     classed = lookup(rows, linked, "digest", "left").selectExpr(
-        "vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component_id, vec_id) AS component_id"
+        "vec_id",
+        "coalesce(n_links, 0) AS n_links",
+        "coalesce(component_id, vec_id) AS component_id",
     )
     return classed.withColumn("kept", F.expr("coalesce(vec_id = component_id, false)"))

@@ -82,7 +82,7 @@ class LanguageModel:
     min_familiarity: float = 0.0
 
     def identify(self, text: Column | str, min_score: float = 0.5) -> Column:
-        """The likeliest language as ``lang``, its calibrated probability ``score``, and ``rejected``.
+        """The likeliest ``lang``, its calibrated probability ``score``, and ``rejected``.
 
         An answer is rejected if the text is unlike all that was learnt, or if it scores below
         ``min_score``: by default, if it is likelier wrong than right. So a text that quotes another
@@ -101,7 +101,9 @@ class LanguageModel:
             lang = names.take(np.where(known, chances.argmax(axis=1), len(self.languages)))
             score = np.where(known, chances.max(axis=1), 0.0)
             rejected = ~known | (score < min_score) | (evidence.familiarity < self.min_familiarity)
-            return pa.StructArray.from_arrays([lang, score, rejected], ["lang", "score", "rejected"])
+            return pa.StructArray.from_arrays(
+                [lang, score, rejected], ["lang", "score", "rejected"]
+            )
 
         verdict = text_function(judge, "lang string, score double, rejected boolean")
         return verdict(text, F.regexp_like(text, F.lit(r"\p{L}")))

@@ -58,7 +58,7 @@ class Mix:
     schedule: DataFrame
 
     def account(self) -> DataFrame:
-        """For each document: its ``size``, its source's size and ``target``, and the words ``taken``."""
+        """Each document's ``size``, its source's size and ``target``, and the words ``taken``."""
         taken = self.schedule.groupBy("entry").agg(F.count("*").alias("copies"))
         return self.entries.join(taken, "entry", "left").selectExpr(
             "entry.doc_id AS doc_id",

@@ -1,4 +1,4 @@
-"""Judging URLs by stated rules and by path templates learnt from labels, in Spark expressions alone.
+"""Judging URLs by rules and by path templates learnt from labels, in Spark expressions alone.
 
 The paths of each host form a tree. Segments that vary become wildcards, and sibling branches whose
 labels do not differ significantly are merged, so that they pool their evidence. A template is
@@ -54,7 +54,7 @@ class TemplatePolicy:
 
 
 def host_and_path(url: Column | str) -> list[Column]:
-    """The ``host``, with A to Z lower-cased, and the ``path``; both empty if there is no ``://``."""
+    """The ``host``, with A to Z lower-cased, and the ``path``; both empty without ``://``."""
     host, path = (
         F.coalesce(F.regexp_extract(url, r"://([^/?#]*)([^?#]*)", group), F.lit(""))
         for group in (1, 2)
@@ -69,7 +69,9 @@ def matching_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
     matches = (
         F.when(
             ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")
+            ),
         )
         for rule in ranked
     )
@@ -155,7 +157,7 @@ def _with_purity(branches: DataFrame, policy: TemplatePolicy) -> DataFrame:
 
 
 def _path_id(path: str) -> Column:
-    """A short name for a host's path, so that a long path is not copied for each of its segments."""
+    """A short name for a host's path, so that a long one is not copied for each segment."""
     return F.unhex(F.md5(F.concat_ws("?", "host", path)))
 
 
@@ -186,8 +188,8 @@ def judge_urls(
     ``template`` with its ``purity``. A rule's verdict goes before the template's. All counts are
     combined before they are shuffled, so one host may hold any share of the pages.
 
-    A null URL, or one without ``://``, has an empty host and path and is judged like any other. URLs
-    may be of any length. Repeated rows count and are returned as often as they occur. Without
+    A null URL, or one without ``://``, has an empty host and path and is judged like any other.
+    URLs may be of any length. Repeated rows count and are returned as often as they occur. Without
     labels only rules block. Ids may be null, other columns are ignored, and no rows give no rows.
     """
     if policy.smoothing <= 0:
