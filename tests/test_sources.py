@@ -241,7 +241,8 @@ def test_a_record_that_shows_up_after_a_later_poll_still_lands_once(spark, tmp_p
             lines = (json.dumps({"_id": n, "update_ts": t}, default=str) for n, t in times.items())
             (export / f"[{now.hour}] 100%.json").write_text("\n".join([*lines, "corrupt"]))
         store = str(tmp_path / f"store{now.hour}")
-        spark.createDataFrame(shown.items(), "_id string, update_ts timestamp_ntz").write.save(store)
+        documents = spark.createDataFrame(shown.items(), "_id string, update_ts timestamp_ntz")
+        documents.write.save(store)
         records = [{"delivery_id": name, "delivery_ts": str(time)} for name, time in shown.items()]
         connectors = [
             DocumentExport(ORDERS, str(export), f"{landing}/corrupt"),
@@ -257,7 +258,8 @@ def test_a_record_that_shows_up_after_a_later_poll_still_lands_once(spark, tmp_p
 
 
 def test_a_store_filters_by_time_itself_and_a_repeated_pull_changes_nothing(spark, tmp_path):
-    root, users = str(tmp_path / "out"), Collection("u", USERS, "parquet", {"path": f"{tmp_path}/u"})
+    root = str(tmp_path / "out")
+    users = Collection("u", USERS, "parquet", {"path": f"{tmp_path}/u"})
 
     def pull_after_adding(*documents: tuple):
         added = spark.createDataFrame(documents, "_id string, update_ts timestamp_ntz")

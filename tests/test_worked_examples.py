@@ -48,7 +48,9 @@ def validate_order_documents(sources):
         sources.order("a", [("p", -1, None), (None, 1, -1)], user=None, order_date=None, seq=1)
     sources.order("b", order_date=datetime(2021, 12, 31), order_items=[None], seq=2)
     reasons = ("no_date", "no_user", "item_incomplete", "item_negative")
-    return [*((1, one, "a") for one in reasons), (2, "date_range", "b"), (2, "item_incomplete", "b")]
+    return [
+        *((1, one, "a") for one in reasons), (2, "date_range", "b"), (2, "item_incomplete", "b")
+    ]
 
 
 @example
@@ -65,15 +67,21 @@ def validate_delivery_records(sources):
     seq = sources.rows[DELIVERIES][1]["seq"]
     for number, payload in enumerate([None, *CLOSED_EARLY]):
         sources.add(DELIVERIES, payload=payload, seq=number)
-    problems = {"rate": "unreadable", "tip_sum": "out_of_range", "address": "missing", "sum": "missing"}
-    return [(seq, *one) for one in problems.items()] + [(n, "payload", "malformed") for n in range(3)]
+    problems = {
+        "rate": "unreadable", "tip_sum": "out_of_range", "address": "missing", "sum": "missing"
+    }
+    malformed = [(number, "payload", "malformed") for number in range(3)]
+    return [(seq, *one) for one in problems.items()] + malformed
 
 
 @example
 def delivery_strict_load(sources):
     sources.delivery("a").delivery("b").delivery("a", FEBRUARY).delivery("b", APRIL)
-    sources.add(DELIVERIES, APRIL, seq=3).add(DELIVERIES, APRIL, seq=3).add(DELIVERIES, APRIL, seq=2)
-    return [(JANUARY, 2, 0, None, True, 1), (FEBRUARY, 1, 0, None, True, 1), (APRIL, 3, 2, 2, False, 0)]
+    for seq in (3, 3, 2):
+        sources.add(DELIVERIES, APRIL, seq=seq)
+    return [
+        (JANUARY, 2, 0, None, True, 1), (FEBRUARY, 1, 0, None, True, 1), (APRIL, 3, 2, 2, False, 0)
+    ]
 
 
 @example
@@ -81,7 +89,9 @@ def delivery_apply_defaults(sources):
     for seq, tip in enumerate([{}, {"tip_sum": None}, {"tip_sum": "1.005"}, {"tip_sum": -1}]):
         sources.add(DELIVERIES, payload=json.dumps({"delivery_id": "d", **tip}), seq=seq)
     sources.delivery(delivery_id=None)
-    outcomes = [(0, "defaulted"), (None, "violation"), (Decimal("1.01"), "given"), (None, "violation")]
+    outcomes = [
+        (0, "defaulted"), (None, "violation"), (Decimal("1.01"), "given"), (None, "violation")
+    ]
     return [(seq, "d", *outcome) for seq, outcome in enumerate(outcomes)]
 
 
@@ -173,7 +183,9 @@ def catalog_as_of(sources):
     moment = datetime(2024, 2, 15)
     sources.restaurant().restaurant(prices={"q": 2}, name="New", update_ts=moment, fetched_at=APRIL)
     sources.restaurant(prices={"p": 3, "later": 3}, update_ts=FEBRUARY)
-    return [("p", "Dish p", 100, "r", "New", DECEMBER, False), ("q", "Dish q", 2, "r", "New", moment, True)]
+    return [
+        ("p", "Dish p", 100, "r", "New", DECEMBER, False), ("q", "Dish q", 2, "r", "New", moment, True)
+    ]
 
 
 @example
@@ -237,12 +249,15 @@ def restaurant_delivery_margin(sources):
     for restaurant in "rs":
         sources.order(restaurant, [("p", 0, 1)], restaurant=restaurant)
         sources.delivery(restaurant, courier_id="d", rate=1)
-    return [("r", 2024, 1, 2, 100, 25, Decimal("0.01"), 100, -74.99), ("s", 2024, 1, 2, 300, 75, 0, 200, -125)]
+    return [
+        ("r", 2024, 1, 2, 100, 25, Decimal("0.01"), 100, -74.99), ("s", 2024, 1, 2, 300, 75, 0, 200, -125)
+    ]
 
 
 @example
 def user_rank_history(sources):
-    for time, number in [(JANUARY, 1), (JANUARY, 2), (JANUARY, 1), (APRIL, 2), (DECEMBER, 0), (OPEN, 3)]:
+    ranks = [(JANUARY, 1), (JANUARY, 2), (JANUARY, 1), (APRIL, 2), (DECEMBER, 0), (OPEN, 3)]
+    for time, number in ranks:
         sources.event("user_rank", time, user_id="1", rank_id=number)
     return [(1, DECEMBER, JANUARY, 0, None), (1, JANUARY, OPEN, 2, None)]
 
@@ -260,7 +275,9 @@ def user_rank_from_payments(sources):
     for row in [(3, "Again", 50), (2, "Silver", 50), (1, "Unsound", None)]:
         rank(sources, *row)
     sources.order("c").order("b", payment=Decimal(50)).order("a")
-    return [("a", "u", 0, None, None, None), ("b", "u", 0, None, None, None), ("c", "u", 50, 2, "Silver", 5)]
+    return [
+        ("a", "u", 0, None, None, None), ("b", "u", 0, None, None, None), ("c", "u", 50, 2, "Silver", 5)
+    ]
 
 
 @example

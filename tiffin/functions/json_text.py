@@ -16,7 +16,6 @@ from pyspark.sql.types import (
     IntegralType,
     MapType,
     StringType,
-    StructField,
     StructType,
     TimestampNTZType,
 )
@@ -55,7 +54,7 @@ def _one_object(text: Column, shape: DataType, text_field: str) -> Column:
     in a list between two seals, where trailing text is an error like any other. A seal has a hash
     of the text in its ``text_field``, so the text can neither close the list nor forge another.
     """
-    frame = StructType([StructField("body", ArrayType(shape)), StructField("corrupt", StringType())])
+    frame = StructType().add("body", ArrayType(shape)).add("corrupt", StringType())
     opening = f'{{"{text_field}":"'
 
     def parse(own: Column) -> Column:
@@ -68,7 +67,8 @@ def _one_object(text: Column, shape: DataType, text_field: str) -> Column:
             is_sealed = (F.size(body) == 3) & (first == last) & (last == seal)
             return F.when(parsed["corrupt"].isNull() & is_sealed, body[1])
 
-        return with_value(F.from_json(F.concat(*map(F.lit, pieces)), frame, _STANDARD_JSON), content)
+        framed = F.concat(*map(F.lit, pieces))
+        return with_value(F.from_json(framed, frame, _STANDARD_JSON), content)
 
     return with_value(text, parse)
 

@@ -33,7 +33,8 @@ def publish(
     mart = Table(spark, output, spec)
 
     def store_mart() -> None:
-        mart.amend(rows, named_keys(feeds).select(*spec.key) if any(mart.partitions()) else None)
+        scope = named_keys(feeds).select(*spec.key).distinct() if any(mart.partitions()) else None
+        mart.amend(rows, scope)
         report_violations(spark, output, [spec])
 
     rejections = (partial(set_aside, output, source, feed) for source, feed in feeds.items())

@@ -118,5 +118,7 @@ def load_product_sales(load: Load) -> None:
         }
     ).select(*schema.FCT_PRODUCT_SALES.schema.names)
     table, stale = schema.FCT_PRODUCT_SALES, schema.STALE_RESTAURANT_DAYS
-    swap = partial(load.replace_facts, table, facts, scope, stale, sales_of, days, materialized=True)
+    swap = partial(
+        load.replace_facts, table, facts, scope, stale, sales_of, days, materialized=True
+    )
     store_with_held(load, swap, schema.HELD_ITEMS, held, scope)
