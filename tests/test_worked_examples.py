@@ -184,7 +184,8 @@ def catalog_as_of(sources):
     sources.restaurant().restaurant(prices={"q": 2}, name="New", update_ts=moment, fetched_at=APRIL)
     sources.restaurant(prices={"p": 3, "later": 3}, update_ts=FEBRUARY)
     return [
-        ("p", "Dish p", 100, "r", "New", DECEMBER, False), ("q", "Dish q", 2, "r", "New", moment, True)
+        ("p", "Dish p", 100, "r", "New", DECEMBER, False),
+        ("q", "Dish q", 2, "r", "New", moment, True),
     ]
 
 
@@ -250,7 +251,8 @@ def restaurant_delivery_margin(sources):
         sources.order(restaurant, [("p", 0, 1)], restaurant=restaurant)
         sources.delivery(restaurant, courier_id="d", rate=1)
     return [
-        ("r", 2024, 1, 2, 100, 25, Decimal("0.01"), 100, -74.99), ("s", 2024, 1, 2, 300, 75, 0, 200, -125)
+        ("r", 2024, 1, 2, 100, 25, Decimal("0.01"), 100, -74.99),
+        ("s", 2024, 1, 2, 300, 75, 0, 200, -125),
     ]
 
 
@@ -276,7 +278,9 @@ def user_rank_from_payments(sources):
         rank(sources, *row)
     sources.order("c").order("b", payment=Decimal(50)).order("a")
     return [
-        ("a", "u", 0, None, None, None), ("b", "u", 0, None, None, None), ("c", "u", 50, 2, "Silver", 5)
+        ("a", "u", 0, None, None, None),
+        ("b", "u", 0, None, None, None),
+        ("c", "u", 50, 2, "Silver", 5),
     ]
 
 

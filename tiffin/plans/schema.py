@@ -14,7 +14,7 @@ from tiffin.marts.ledger import COURIER_LEDGER
 from tiffin.marts.settlement import SETTLEMENT_REPORT
 from tiffin.operators.rules import Rule, in_years, not_negative, within
 from tiffin.storage.cursors import cursor_table
-from tiffin.storage.tables import BY_LOAD, UNDIVIDED, Partitioning, TableSpec, by_month
+from tiffin.storage.tables import BY_LOAD, UNDIVIDED, Partitioning, TableSpec, by_hash, by_month
 
 STAGING, DETAIL, MARTS = LAYERS = ("stg", "dds", "cdm")
 
@@ -35,7 +35,7 @@ def _documents(name: str, partitioning: Partitioning) -> TableSpec:
 
 STG_ORDERS = _documents("ordersystem_orders", by_month("update_ts"))
 STG_RESTAURANTS = _documents("ordersystem_restaurants", UNDIVIDED)
-STG_USERS = _documents("ordersystem_users", UNDIVIDED)
+STG_USERS = _documents("ordersystem_users", by_hash("object_id"))
 
 STG_RANKS = TableSpec(
     "stg/bonussystem_ranks",
@@ -97,7 +97,7 @@ DM_USERS = TableSpec(
     "dds/dm_users",
     "id binary, user_id string, user_name string, user_login string",
     key=("user_id",),
-    partitioning=UNDIVIDED,
+    partitioning=by_hash("user_id"),
 )
 
 DM_COURIERS = TableSpec(

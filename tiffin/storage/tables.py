@@ -51,6 +51,11 @@ def by_month(time: str) -> Partitioning:
     return Partitioning("period", month, Partitioning("period_day", f"{month} * 100 + day({time})"))
 
 
+def by_hash(key: str, buckets: int = 16) -> Partitioning:
+    """Folders by a hash of the key, so that a few changed rows rewrite only a part of the table."""
+    return Partitioning("bucket", f"pmod(hash({key}), {buckets})")
+
+
 BY_LOAD = Partitioning("load_no")
 
 # For tables whose changes fall anywhere, so that every merge would touch every partition anyway.
