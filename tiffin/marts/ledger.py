@@ -143,6 +143,7 @@ def courier_ledger(
     feeds = read_feeds(spark, source, LEDGER_SOURCES)
     output = output or new_folder(spark, "ledger")
     with scratch_space(spark):
+        feeds = {**feeds, DELIVERIES: DELIVERIES.parsed_once(feeds[DELIVERIES])}
         ledger = ledger_from_feeds(feeds, terms)
         return publish(output, COURIER_LEDGER, ledger, _named_months, feeds)
 

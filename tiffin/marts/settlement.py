@@ -12,13 +12,12 @@ from tiffin.marts.terms import STANDARD_TERMS, Terms
 from tiffin.model.bonuses import bonus_lines, outbox_lines
 from tiffin.model.catalog import (
     menu_entries,
-    product_catalog,
+    product_versions,
     restaurant_documents,
     restaurant_versions,
 )
 from tiffin.model.orders import (
     closed_orders,
-    known_restaurants,
     known_users,
     order_items,
     order_states,
@@ -28,7 +27,7 @@ from tiffin.model.sales import product_sales
 from tiffin.operators.joins import lookup
 from tiffin.operators.rules import Rule, in_years, not_negative
 from tiffin.sources.feeds import ORDERS, OUTBOX, RESTAURANTS, USERS, Feeds, read_feeds
-from tiffin.storage.folders import new_folder, scratch_space
+from tiffin.storage.folders import materialize, new_folder, scratch_space
 from tiffin.storage.tables import TableSpec, by_month
 
 SETTLEMENT_SOURCES = (ORDERS, USERS, RESTAURANTS, OUTBOX)
@@ -114,23 +113,35 @@ def monthly_rollup(report: DataFrame) -> DataFrame:
     )
 
 
-def sales_from_feeds(feeds: Feeds, events: DataFrame | None = None) -> DataFrame:
-    """All sales in the source tables. ``events`` stands in for the outbox without its replays."""
+def _stored_versions(feeds: Feeds) -> DataFrame:
+    return materialize(restaurant_versions(restaurant_documents(feeds[RESTAURANTS])))
+
+
+def sales_from_feeds(
+    feeds: Feeds, events: DataFrame | None = None, restaurants: DataFrame | None = None
+) -> DataFrame:
+    """All sales in the source tables.
+
+    ``events`` stands in for the outbox without its replays, and ``restaurants`` for the versions.
+    """
+    if restaurants is None:
+        restaurants = _stored_versions(feeds)
     orders = with_known_parties(
         closed_orders(feeds[ORDERS]),
         known_users(feeds[USERS]),
-        known_restaurants(feeds[RESTAURANTS]),
+        restaurants.select("restaurant_id").distinct(),
     )
     lines = outbox_lines(feeds[OUTBOX]) if events is None else bonus_lines(events)
-    return product_sales(orders, lines, product_catalog(feeds[RESTAURANTS]))
+    return product_sales(orders, lines, product_versions(restaurants))
 
 
 def settlement_from_feeds(
     feeds: Feeds, terms: Terms = STANDARD_TERMS, events: DataFrame | None = None
 ) -> DataFrame:
     """The whole daily report straight from the source tables, without staging."""
-    restaurants = restaurant_versions(restaurant_documents(feeds[RESTAURANTS]))
-    return settlement_rows(with_restaurant_day(sales_from_feeds(feeds, events)), restaurants, terms)
+    restaurants = _stored_versions(feeds)
+    sales = with_restaurant_day(sales_from_feeds(feeds, events, restaurants))
+    return settlement_rows(sales, restaurants, terms)
 
 
 def _named_days(feeds: Feeds) -> DataFrame:

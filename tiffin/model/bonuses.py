@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.keys import content_digest
 from tiffin.operators.dedupe import dedupe_content, first_per_key
-from tiffin.operators.shred import shred
+from tiffin.operators.shred import shred, spread_out
 from tiffin.sources.feeds import OUTBOX
 
 TRANSACTION = "bonus_transaction"
@@ -90,7 +90,8 @@ def digested_lines(rows: DataFrame) -> DataFrame:
     A replay within the batch gives no lines, and one in a later batch gives the same keys. Replays
     are dropped after parsing, so the payload's text is never shuffled.
     """
-    return _payment_lines(first_per_key(_transactions(with_digest(rows)), ["event_digest"], ["id"]))
+    transactions = _transactions(with_digest(spread_out(rows)))
+    return _payment_lines(first_per_key(transactions, ["event_digest"], ["id"]))
 
 
 def outbox_lines(outbox: DataFrame) -> DataFrame:

@@ -9,6 +9,15 @@ from pyspark.sql.types import StructType
 from tiffin.functions.json_text import json_texts, typed_fields
 
 
+def spread_out(rows: DataFrame) -> DataFrame:
+    """Deal a scan that would keep most cores idle over more tasks, ahead of costly parsing.
+
+    A scan of enough files or bytes is left as it is, so large inputs are never shuffled as text.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.hint("rebalance") if 0 < 4 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def shred(rows: DataFrame, column: str, fields: str) -> DataFrame:
     """Add one typed column per field of the DDL ``fields``, null where it cannot be read.
 

@@ -24,6 +24,7 @@ from tiffin.sources.feeds import Feeds, Source
 from tiffin.sources.increments import Increment, available, read_increment
 from tiffin.sources.rejects import rejected_rows, set_aside
 from tiffin.storage.cursors import Cursor, last_load
+from tiffin.storage.folders import scratch_space
 from tiffin.storage.recovery import finish_interrupted_swaps
 from tiffin.storage.tables import TableSpec
 
@@ -127,6 +128,7 @@ def stage_rows(warehouse: Warehouse, source: Source, rows: DataFrame, load_no: i
 
 
 def _stage_batch(warehouse: Warehouse, source: Source, rows: DataFrame, loads: range) -> None:
+    rows = source.parsed_once(rows)
     stage = partial(stage_rows, warehouse, source, rows, loads[-1])
     reject = partial(set_aside, warehouse.root, source, rows, loads)
     if not warehouse.strict:
@@ -163,7 +165,8 @@ def write_staging(
             increment = read_increment(source, sources[source], cursor, until)
         if not increment.row_count:
             return None
-        _stage_batch(warehouse, source, increment.rows, range(cursor.load_no + 1, load_no + 1))
+        with scratch_space(warehouse.spark):
+            _stage_batch(warehouse, source, increment.rows, range(cursor.load_no + 1, load_no + 1))
         log.info("Load %d read %d rows of %s", load_no, increment.row_count, source.name)
         return StagedBatch(increment.row_count, Cursor(load_no, increment.last_position, until))
 

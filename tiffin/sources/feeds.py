@@ -24,10 +24,14 @@ from tiffin.operators.rules import (
     passes,
     within,
 )
-from tiffin.operators.shred import shred
+from tiffin.operators.shred import shred, spread_out
+from tiffin.storage.folders import materialize
 
 SYSTEMS = ("orders", "bonuses", "deliveries")
 
+# The column in which rows that have been parsed already carry the rules that they break.
+_REASONS = "_reasons"
+
 
 @dataclass(frozen=True)
 class Source:
@@ -64,12 +68,24 @@ class Source:
         """The rows with their payload, if any, read into typed columns."""
         return shred(rows, "payload", self.payload) if self.payload else rows
 
+    def parsed_once(self, rows: DataFrame) -> DataFrame:
+        """The rows in a form from which ``sound`` and ``unsound`` need not parse JSON again."""
+        if not self.payload:
+            return rows
+        judged = self.typed(spread_out(rows)).withColumn(_REASONS, broken_rules(self.rules))
+        return materialize(judged.drop("texts"))
+
     def sound(self, rows: DataFrame) -> DataFrame:
         """The typed rows that are fit to load."""
+        if _REASONS in rows.columns:
+            return rows.where(f"size({_REASONS}) = 0").drop(_REASONS)
         return self.typed(rows).where(passes(self.rules)).drop("texts")
 
     def unsound(self, rows: DataFrame) -> DataFrame:
         """All other rows as they came, each with its ``reasons``."""
+        if _REASONS in rows.columns:
+            rejected = rows.where(f"size({_REASONS}) > 0")
+            return rejected.selectExpr(*self.schema.names, f"{_REASONS} AS reasons")
         rejected = self.typed(rows).where(~passes(self.rules))
         return rejected.select(*rows.columns, broken_rules(self.rules).alias("reasons"))
 
