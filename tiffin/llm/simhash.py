@@ -138,7 +138,7 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int
 
     Of rows with the same id and text one stays. All columns pass unchanged, whatever their names.
     """
-    key = F.struct("doc_id", F.xxhash64("text").alias("variant")).alias("key")
+    key = F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("key")
     prints = docs.select(key, "doc_id", fingerprint("text", shingle).alias("fingerprint"))
     prints = materialize(prints)
     classed = lookup(prints, fingerprint_classes(prints, max_distance), "fingerprint")
