@@ -183,7 +183,7 @@ def test_a_load_can_be_stopped_after_any_write(spark, tmp_path, monkeypatch):
 
         return write_and_stop
 
-    for write in (Table.merge, Table.upsert, Table.amend):
+    for write in (Table.merge, Table.upsert, Table.amend, Table._swap):
         monkeypatch.setattr(Table, write.__name__, then_stop_once(write))
     while True:
         try:

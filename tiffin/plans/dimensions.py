@@ -28,7 +28,7 @@ from tiffin.session import run_together
 from tiffin.sources.documents import parse_documents
 from tiffin.sources.feeds import COURIERS, DELIVERIES, ORDERS, RESTAURANTS, USERS
 from tiffin.storage.folders import materialize
-from tiffin.storage.tables import TableSpec
+from tiffin.storage.tables import TableSpec, Write
 
 # The parents that a row needs; a broken rule names what it waits for.
 _ORDER_NEEDS = (not_null("user", "user_ref"), not_null("restaurant", "restaurant_ref"))
@@ -135,11 +135,11 @@ def load_timestamps(load: Load) -> None:
     The days under which the changed orders stood are looked up here, once, and noted for the order
     dimension and both facts. All four then merge into the partitions of known days only.
     """
-    table, changed = load.warehouse[schema.DM_TIMESTAMPS], load.new_orders()
-    scope = changed.select("order_key")
-    if not load.is_first:
-        load.note(schema.VACATED_DAYS, [in_scope(table.read(), scope)])
-    times = changed.where(IS_FINISHED).select(
+    table = load.warehouse[schema.DM_TIMESTAMPS]
+    scope = _newly_staged(load, schema.STG_ORDERS, "order_key")
+    load.scope(schema.VACATED_DAYS, lambda _: [in_scope(table.read(), scope)])
+    finished = load.new_orders().where(IS_FINISHED)
+    times = finished.select(
         "id",
         "order_key",
         whole_seconds("order_date").alias("ts"),
@@ -204,8 +204,8 @@ def load_orders(load: Load) -> None:
         "active_from AS restaurant_active_from",
         "update_ts < active_from AS predates_version",
     )
-    merge = partial(table.merge, rows, scope, materialized=True, among=among)
-    store_with_held(load, merge, schema.HELD_ORDERS, held, scope)
+    prepare = partial(table.prepare_merge, rows, scope, among)
+    store_with_held(load, prepare, schema.HELD_ORDERS, held, scope)
 
 
 def _orders_to_redeliver(load: Load) -> Iterator[DataFrame]:
@@ -229,6 +229,9 @@ def load_deliveries(load: Load) -> None:
     deliveries = DELIVERIES.typed(staged.selectExpr("order_key", "object_value AS payload")).select(
         "order_key", "delivery_id", "courier_id", "address", "delivery_ts", "rate", "tip_sum"
     )
+    if not load.is_first:
+        # Parsed while the orders still load, and stored so that the joins know the batch's size.
+        deliveries = materialize(deliveries)
     couriers = load.read(schema.DM_COURIERS).selectExpr("courier_id", "id AS courier_ref")
     orders = in_scope(load.read(schema.DM_ORDERS), scope).selectExpr("order_key", "id AS order_ref")
     linked = lookup(lookup(deliveries, couriers, "courier_id", "left"), orders, "order_key", "left")
@@ -245,14 +248,24 @@ def load_deliveries(load: Load) -> None:
         "order_key",
         "courier_id AS courier_key",
     )
-    merge = partial(load.warehouse[schema.DM_DELIVERIES].merge, rows, scope, materialized=True)
-    store_with_held(load, merge, schema.HELD_DELIVERIES, held, scope)
+    prepare = partial(load.warehouse[schema.DM_DELIVERIES].prepare_merge, rows, scope)
+    store_with_held(load, prepare, schema.HELD_DELIVERIES, held, scope)
 
 
 def store_with_held(
-    load: Load, store: Callable[[], None], spec: TableSpec, held: DataFrame, scope: DataFrame | None
+    load: Load,
+    prepare_ready: Callable[[], Write],
+    spec: TableSpec,
+    held: DataFrame,
+    scope: DataFrame | None,
 ) -> None:
-    """Once the parents are loaded, store the ready rows and swap the held ones, side by side."""
-    load.await_parents()
-    hold = partial(load.warehouse[spec].merge, held, scope, materialized=True)
-    run_together(load.warehouse.spark, [store, hold])
+    """Store the ready rows and swap the held ones, side by side. Only writes wait for parents."""
+
+    def store(prepare: Callable[[], Write]) -> None:
+        write = prepare()
+        load.await_parents()
+        write()
+
+    prepare_held = partial(load.warehouse[spec].prepare_merge, held, scope)
+    jobs = [partial(store, prepare_ready), partial(store, prepare_held)]
+    run_together(load.warehouse.spark, jobs)

@@ -62,8 +62,9 @@ def load_order_deliveries(load: Load) -> None:
         "id AS delivery_id", "order_key", "order_id", "courier_id", "courier_key", "rate", "tip_sum"
     )
     facts = payable.join(deliveries, "order_key")
-    stale = schema.STALE_COURIER_MONTHS
-    load.replace_facts(schema.FCT_ORDER_DELIVERY, facts, scope, stale, delivered_orders_of, days)
+    table, stale = schema.FCT_ORDER_DELIVERY, schema.STALE_COURIER_MONTHS
+    swap = load.prepare_facts(table, facts, scope, stale, delivered_orders_of, days)
+    swap()
 
 
 def load_bonus_lines(load: Load) -> None:
@@ -118,7 +119,7 @@ def load_product_sales(load: Load) -> None:
         }
     ).select(*schema.FCT_PRODUCT_SALES.schema.names)
     table, stale = schema.FCT_PRODUCT_SALES, schema.STALE_RESTAURANT_DAYS
-    swap = partial(
-        load.replace_facts, table, facts, scope, stale, sales_of, days, materialized=True
+    prepare = partial(
+        load.prepare_facts, table, facts, scope, stale, sales_of, days, materialized=True
     )
-    store_with_held(load, swap, schema.HELD_ITEMS, held, scope)
+    store_with_held(load, prepare, schema.HELD_ITEMS, held, scope)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from tiffin.functions.times import at
 from tiffin.operators.joins import in_scope, union_all
 from tiffin.plans.schema import VACATED_DAYS
 from tiffin.plans.warehouse import Warehouse
+from tiffin.session import run_together
 from tiffin.storage.folders import materialize
-from tiffin.storage.tables import Table, TableSpec
+from tiffin.storage.tables import Table, TableSpec, Write
 
 
 @dataclass(frozen=True)
@@ -101,7 +103,7 @@ class Load:
             self.promised[log].set_result(None)
         return self.noted(log)
 
-    def replace_facts(
+    def prepare_facts(
         self,
         spec: TableSpec,
         facts: DataFrame,
@@ -111,15 +113,19 @@ class Load:
         days: list[date] | None,
         *,
         materialized: bool = False,
-    ) -> None:
-        """Swap the facts in ``scope``, noting first the mart groups of the old and the new ones.
+    ) -> Write:
+        """Note the mart groups of the old and new facts in ``scope``, and return their swap.
 
         Only the partitions of ``days`` are read.
         """
         table = self.warehouse[spec]
         if scope is None:
-            table.merge(facts, scope)
-            return
+            return partial(table.merge, facts, scope)
         facts, among = facts if materialized else materialize(facts), table.partitions_on(days)
-        self.note(stale_groups, map(with_group, [in_scope(table.read(among), scope), facts]))
-        table.merge(facts, scope, materialized=True, among=among)
+
+        def note_groups() -> None:
+            self.note(stale_groups, map(with_group, [in_scope(table.read(among), scope), facts]))
+
+        prepare = partial(table.prepare_merge, facts, scope, among)
+        swap, _ = run_together(table.spark, [prepare, note_groups])
+        return swap

@@ -9,10 +9,10 @@ repaired by running it again. A table takes one writer at a time.
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,8 @@ from tiffin.storage.folders import exists, list_folder, materialize, scratch_spa
 # which other tools can learn the schema of an empty table.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+Write = Callable[[], None]
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -97,6 +99,11 @@ class TableSpec:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
+    @cached_property
+    def dtypes(self) -> list[tuple[str, str]]:
+        """The name and type of each column, as ``DataFrame.dtypes`` gives them."""
+        return [(column.name, column.dataType.simpleString()) for column in self.schema]
+
     @property
     def rules(self) -> tuple[Rule, ...]:
         """The null rule and the declared checks."""
@@ -147,14 +154,16 @@ class Table:
         else:
             present = set(self.partitions())
             paths = [self._folder(value) for value in partitions if str(value) in present]
-        schema = self.spec.schema
         if not paths:
-            nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema)
+            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.spec.dtypes)
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        schema, folder = self.spec.schema, self.partitioning.column
+        reader = self.spark.read.option("basePath", self.location)
         if self.partitioning.expression:
-            schema = StructType([*schema, StructField(self.partitioning.column, IntegerType())])
-        stored = self.spark.read.schema(schema).option("basePath", self.location).parquet(*paths)
-        return stored.selectExpr(*(f"`{name}`" for name in self.spec.schema.names))
+            with_folder = StructType([*schema, StructField(folder, IntegerType())])
+            return reader.schema(with_folder).parquet(*paths).drop(folder)
+        stored = reader.schema(schema).parquet(*paths)
+        return stored.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def fetch(self, scope: DataFrame | None, condition: Column | str = "true") -> DataFrame:
         """The rows of a wide table that meet a condition and match ``scope``, unless it is None.
@@ -220,10 +229,11 @@ class Table:
             changes = materialize(self._conform(changes))
             moves = self._contest(changes).select("_held_in", self.partitioning.value, "_wins")
             moves = moves.distinct().collect()
-            holding = {old for old, _, _ in moves} - {None}
-            winners = self._contest(changes, holding).where("_wins").select(*changes.columns)
+            # Only the partitions that hold an equal or greater version are read a second time.
+            if resisting := {old for old, _, wins in moves if not wins}:
+                changes = self._contest(changes, resisting).where("_wins").select(*changes.columns)
             won = [(old, new) for old, new, wins in moves if wins]
-            self._move(winners, winners.select(*key), won)
+            self._move(changes, changes.select(*key), won)
 
     def amend(self, rows: DataFrame, scope: DataFrame | None) -> None:
         """Like ``merge``, but compare first, so that rows which stay equal cause no rewrite."""
@@ -260,11 +270,22 @@ class Table:
             self.overwrite_partitions(rows)
             return
         with scratch_space(self.spark):
-            rows = self._conform(rows)
             if not materialized:
-                rows = materialize(rows)
-            losing, keeping, gaining = self._effect(self.read(among), rows, scope)
-            self._swap(rows, scope, losing, gaining, emptied=losing - keeping - gaining)
+                rows = materialize(self._conform(rows))
+            self.prepare_merge(rows, scope, among)()
+
+    def prepare_merge(
+        self, rows: DataFrame, scope: DataFrame | None, among: Iterable[object] | None = None
+    ) -> Write:
+        """Find what a ``merge`` of materialized rows touches, and return the write that is left.
+
+        Nothing changes before that is called, so this may run beside what has to precede it.
+        """
+        rows = self._conform(rows)
+        if not any(self.partitions()):
+            return partial(self.overwrite_partitions, rows)
+        losing, keeping, gaining = self._effect(self.read(among), rows, scope)
+        return partial(self._swap, rows, scope, losing, gaining, losing - keeping - gaining)
 
     def _contest(self, changes: DataFrame, among: Iterable[object] | None = None) -> DataFrame:
         """Each change with the partition that its key is ``_held_in``, and whether it ``_wins``."""
@@ -316,12 +337,9 @@ class Table:
             self.overwrite_partitions(rows)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        rows = apply_defaults(rows, self.spec.defaults).selectExpr(
-            *(
-                f"CAST(`{column.name}` AS {column.dataType.simpleString()}) AS `{column.name}`"
-                for column in self.spec.schema
-            )
-        )
+        if rows.dtypes != self.spec.dtypes:
+            casts = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.spec.dtypes)
+            rows = apply_defaults(rows, self.spec.defaults).selectExpr(*casts)
         return enforce(rows, self.spec.rules, self.spec.name) if self.strict else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
