@@ -25,10 +25,11 @@ from tiffin.storage.folders import materialize, scratch_space
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the corpus's own languages rejects.
 
-    Null, empty and letterless texts go. A null ``lang`` only keeps a row out of training, but if no
-    row has one, nothing is learnt and all go. Repeated rows share their fate.
+    Null, empty and letterless texts go. A null ``lang`` only keeps a row out of training. If no
+    row has one, there is nothing to judge by and all stay. Repeated rows share their fate.
     """
-    return docs.where(~fit_language_model(docs).identify("text").rejected)
+    model = fit_language_model(docs)
+    return docs.where(~model.identify("text").rejected) if model.languages else docs
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -39,6 +39,12 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path):
     assert {row.doc_id for row in mixed} <= texts.keys()
 
 
+def test_a_corpus_without_language_labels_is_not_thrown_away(spark, tmp_path):
+    rng = random.Random(0)
+    docs = spark.createDataFrame([(n, prose(rng, 50), None, "web", 0) for n in range(5)], DOCS)
+    assert corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).count() == 5
+
+
 def test_no_documents_give_an_empty_mix(spark, tmp_path):
     for name, schema in (("documents", DOCS), ("benchmark", BENCHMARK)):
         spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
