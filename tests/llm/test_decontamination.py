@@ -33,10 +33,11 @@ def plain_share(query: list[int], entry: list[int], entries: list[list[int]]) ->
 @settings(max_examples=200, deadline=None)
 @given(BAGS, BAGS, st.sampled_from([0.05, 0.5, 0.8, 1.0]), st.sampled_from([1, 3, 8]))
 def test_skipping_loses_no_entry_above_the_threshold(entries, queries, threshold, block_size):
-    index = Bm25Index([np.array(entry, np.uint64) for entry in entries], block_size=block_size)
+    hashed = [np.array(entry, np.uint64) for entry in entries]
+    index = Bm25Index(hashed, threshold, block_size=block_size)
     numbers = np.repeat(np.arange(len(queries)), list(map(len, queries)))
     terms = index.terms_of(np.concatenate(queries).astype(np.uint64))
-    hits = sorted(hit for batch in index.search(numbers, terms, threshold) for hit in zip(*batch))
+    hits = sorted(hit for batch in index.search(numbers, terms) for hit in zip(*batch))
     expected = [
         (number, place, pytest.approx(share))
         for number, query in enumerate(queries)
@@ -46,6 +47,18 @@ def test_skipping_loses_no_entry_above_the_threshold(entries, queries, threshold
     assert hits == expected
 
 
+def test_a_word_of_every_entry_counts_without_its_list_being_walked():
+    entries = [[0, *range(n, n + 3)] for n in range(1, 3000, 3)]
+    query = entries[500][:3]
+    threshold = plain_share(query, entries[500], entries)
+    assert plain_share(query[1:], entries[500], entries) < threshold - 1e-6
+    index = Bm25Index([np.array(entry, np.uint64) for entry in entries], threshold)
+    terms = index.terms_of(np.array(query, np.uint64))
+    hits = [hit for batch in index.search(np.zeros(3, int), terms) for hit in zip(*batch)]
+    assert hits == [(0, 500, pytest.approx(threshold))]
+    assert index._leading.lengths[terms].tolist() == [0, 1, 1]
+
+
 @pytest.mark.parametrize("max_index_bytes", [1 << 20, 5000])
 def test_planted_items_are_found_and_clean_texts_are_not(spark, max_index_bytes):
     rng = random.Random(0)

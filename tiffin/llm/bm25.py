@@ -2,7 +2,8 @@
 
 See Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011). Here the blocks
 of all posting lists cover the same ranges of entries, and the threshold is fixed, so the queries of
-a batch can advance together as arrays.
+a batch can advance together as arrays. The long lists of common words are never walked: they are
+entered only at the blocks to which rarer words lead.
 """
 
 from __future__ import annotations
@@ -18,21 +19,50 @@ from tiffin.llm.arrays import bounds_of, changes, portions, sorted_set, spread
 _WORK_LIMIT = 1 << 18
 # Sums in another order may differ by rounding.
 _SLACK = 1e-9
+# The part of the threshold that an entry may reach through words too common to lead to its block.
+_COMMON_SHARE = 0.4
 
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+def _running_totals(values: np.ndarray, groups: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Each value plus those that rank before it in its group. Groups are numbered from 0."""
+    order, totals = np.lexsort((ranks, groups)), np.bincount(groups, values)
+    running = np.empty(len(values))
+    running[order] = np.cumsum(values[order])
+    return running - (np.cumsum(totals) - totals)[groups]
+
+
+class _RunLists:
+    """The numbers of some ``chosen`` runs, listed under their ``keys``."""
+
+    def __init__(self, chosen: np.ndarray, keys: np.ndarray, key_count: int) -> None:
+        self._runs = np.flatnonzero(chosen)[np.argsort(keys[chosen], kind="stable")]
+        self.lengths = np.bincount(keys[chosen], minlength=key_count)
+        self._starts = bounds_of(self.lengths)
+
+    def under(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All runs under these keys, after the place of the key that each is under."""
+        owners, places = spread(self.lengths[keys])
+        return owners, self._runs[self._starts[keys][owners] + places]
+
+
 class Bm25Index:
     """An inverted index over entries that are non-empty sequences of word hashes.
 
     A query is a set of words. It scores the share of an entry's own BM25 score that it reaches, so
-    one threshold suits long and short entries, and a query with all of an entry's words scores 1.
+    one ``threshold`` suits entries of any length, and a query with all of their words scores 1.
     """
 
     def __init__(
-        self, entries: Sequence[np.ndarray], k1: float = 1.2, b: float = 0.75, block_size: int = 8
+        self,
+        entries: Sequence[np.ndarray],
+        threshold: float,
+        k1: float = 1.2,
+        b: float = 0.75,
+        block_size: int = 4,
     ) -> None:
-        self._size, self._block_size = len(entries), block_size
+        self._size, self._block_size, self._threshold = len(entries), block_size, threshold - _SLACK
         self._block_count = -(-len(entries) // block_size)
         lengths = np.array([len(entry) for entry in entries])
         terms, vocabulary = pd.factorize(np.concatenate(entries))
@@ -50,17 +80,22 @@ class Bm25Index:
         # A run is the part of one term's list that falls into one block.
         runs = np.flatnonzero(changes(term) | changes(entry // block_size))
         self._run_bounds = np.append(runs, len(term))
-        self._run_blocks = entry[runs] // block_size
+        self._run_terms, self._run_blocks = term[runs], entry[runs] // block_size
         self._run_maxima = np.maximum.reduceat(self._impacts, runs)
-        self._run_counts = np.bincount(term[runs])
-        self._first_runs = bounds_of(self._run_counts)
+        # A run follows if its word is among the commonest of every entry in it; all others lead.
+        from_commoner = _running_totals(self._impacts, entry, -holders[term])
+        follows = np.logical_and.reduceat(from_commoner < _COMMON_SHARE * threshold, runs)
+        self._leading = _RunLists(~follows, self._run_terms, len(vocabulary))
+        self._following = _RunLists(follows, self._run_blocks, self._block_count)
+        owed = np.bincount(entry, self._impacts * np.repeat(follows, np.diff(self._run_bounds)))
+        self._following_maxima = np.maximum.reduceat(owed, np.arange(0, self._size, block_size))
 
     def terms_of(self, words: np.ndarray) -> np.ndarray:
         """The term number of each word hash, or -1 if no entry has the word."""
         return self._vocabulary.get_indexer(words)
 
-    def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> Iterator[Hits]:
-        """Every ``(query, entry, score)`` that reaches ``threshold``, in batches of arrays.
+    def search(self, queries: np.ndarray, terms: np.ndarray) -> Iterator[Hits]:
+        """Every ``(query, entry, score)`` that reaches the threshold, in batches of arrays.
 
         The two arguments list, pair by pair, which query has which term.
         """
@@ -68,33 +103,37 @@ class Bm25Index:
         queries, terms = pairs >> 32, pairs & 0xFFFFFFFF
         is_first = changes(queries)
         firsts, numbers = np.flatnonzero(is_first), np.cumsum(is_first) - 1
-        costs = np.add.reduceat(self._run_counts[terms], firsts) + self._block_count
+        costs = np.add.reduceat(self._leading.lengths[terms], firsts) + self._block_count
         bounds = np.append(firsts, len(pairs))
         for part in portions(costs, _WORK_LIMIT):
             own = slice(bounds[part.start], bounds[part.stop])
-            cells, runs = self._live_runs(numbers[own] - part.start, terms[own], threshold - _SLACK)
-            for cell, slot, score in self._wand(cells, runs, threshold - _SLACK):
+            cells, runs = self._live_runs(numbers[own] - part.start, terms[own])
+            for cell, slot, score in self._wand(cells, runs):
                 number, block = np.divmod(cell, self._block_count)
                 yield queries[firsts[part][number]], block * self._block_size + slot, score
 
-    def _live_runs(
-        self, queries: np.ndarray, terms: np.ndarray, threshold: float
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def _live_runs(self, queries: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The runs of each cell, a query and a block, whose block maxima reach the threshold."""
-        pair, place = spread(self._run_counts[terms])
-        runs = self._first_runs[terms][pair] + place
+        pair, runs = self._leading.under(terms)
         cells = (queries * self._block_count)[pair] + self._run_blocks[runs]
-        live = np.flatnonzero((np.bincount(cells, self._run_maxima[runs]) >= threshold)[cells])
-        return cells[live], runs[live]
-
-    def _wand(self, cells: np.ndarray, runs: np.ndarray, threshold: float) -> Iterator[Hits]:
+        led = np.bincount(cells, self._run_maxima[runs], (queries[-1] + 1) * self._block_count)
+        bounds = led.reshape(-1, self._block_count) + self._following_maxima
+        is_live = (bounds >= self._threshold).ravel()
+        kept, live = np.flatnonzero(is_live[cells]), np.flatnonzero(is_live)
+        cell, followers = self._following.under(live % self._block_count)
+        asked = queries << 32 | terms
+        wanted = live[cell] // self._block_count << 32 | self._run_terms[followers]
+        found = asked.take(np.searchsorted(asked, wanted), mode="clip") == wanted
+        return np.append(cells[kept], live[cell[found]]), np.append(runs[kept], followers[found])
+
+    def _wand(self, cells: np.ndarray, runs: np.ndarray) -> Iterator[Hits]:
         """Walk a cursor along each run, scoring only the entries that become a pivot.
 
         The pivot is the first entry at which the maxima of the cursors up to it reach the
         threshold. No entry before it can, so the cursors behind jump to it.
         """
         names, cell = np.unique(cells, return_inverse=True)
-        at, width = self._run_bounds[runs], self._block_size
+        at, width, threshold = self._run_bounds[runs], self._block_size, self._threshold
         while len(at):
             slots = cell * width + self._slots[at]
             maxima = np.bincount(slots, self._run_maxima[runs], len(names) * width)

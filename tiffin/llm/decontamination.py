@@ -95,7 +95,7 @@ class _Detector:
             if count := math.ceil(len(words) / rules.section_words):
                 sections += np.array_split(words, count)
                 self._section_items += [item] * count
-        self._index = Bm25Index(sections) if sections else None
+        self._index = Bm25Index(sections, rules.min_score) if sections else None
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, the items that it holds."""
@@ -123,7 +123,7 @@ class _Detector:
         starts = places * stride
         passages, offsets = spread(np.minimum(words.counts[texts] - starts, rules.passage_words))
         terms = self._index.terms_of(hashes)[(words.bounds[texts] + starts)[passages] + offsets]
-        for batch in self._index.search(passages, terms, rules.min_score):
+        for batch in self._index.search(passages, terms):
             for passage, section, score in zip(*batch):
                 key = texts[passage], self._section_items[section]
                 hits[key].append((starts[passage], round(score, 9)))
