@@ -10,7 +10,8 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ _MEASURES = ("score", "question_overlap", "answer_overlap")
 _LEAKS = f"array<struct<item_id bigint, {', '.join(f'{name} double' for name in _MEASURES)}>>"
 _LEAK = pa.struct({"item_id": pa.int64(), **dict.fromkeys(_MEASURES, pa.float64())})
 
+Phrase = tuple[int, ...]
+
 
 @dataclass(frozen=True)
 class LeakRules:
@@ -58,6 +61,14 @@ class LeakRules:
         )
 
 
+@dataclass(slots=True)
+class _Match:
+    """An item's best score in a text, and its phrases that stand near where it was retrieved."""
+
+    score: float = 0.0
+    quoted: set[Phrase] = field(default_factory=set)
+
+
 def _plain_words(texts: pa.Array) -> Words:
     """Lower-cased runs of letters and digits, so that case and punctuation hide nothing."""
     spaced = pc.replace_substring_regex(texts, r"[^\x00-\x7f\p{L}\p{M}\p{N}]+", " ")
@@ -69,19 +80,20 @@ def _word_lists(texts: pa.ChunkedArray) -> list[np.ndarray]:
     return np.split(words.hashes(), words.bounds[1:])[:-1]
 
 
-def _phrases(words: np.ndarray, length: int) -> Iterator[tuple[int, ...]]:
+def _phrases(words: np.ndarray, length: int) -> Iterator[Phrase]:
     listed = words.tolist()
     return zip(*(listed[shift:] for shift in range(length)))
 
 
-def _overlap(part: np.ndarray, context: np.ndarray, phrase_words: int) -> float:
-    """The share of ``part`` in phrases that ``context`` has. Of no words, none is missing."""
+def _overlap(part: np.ndarray, quoted: set[Phrase], phrase_words: int) -> float:
+    """The share of ``part`` in ``quoted`` phrases. Of no words, none is missing."""
     length = min(phrase_words, len(part))
     if not length:
         return 1.0
-    present = set(_phrases(context, length))
-    found = [phrase in present for phrase in _phrases(part, length)]
-    return np.count_nonzero(np.convolve(found, np.ones(length))) / len(part)
+    if not quoted:
+        return 0.0
+    starts = (start for start, phrase in enumerate(_phrases(part, length)) if phrase in quoted)
+    return len({start + shift for start in starts for shift in range(length)}) / len(part)
 
 
 class _Detector:
@@ -89,44 +101,62 @@ class _Detector:
 
     def __init__(self, items: pa.Table, rules: LeakRules) -> None:
         self._rules, self._ids = rules, items["item_id"].to_pylist()
-        self._parts = list(zip(_word_lists(items["question"]), _word_lists(items["answer"])))
-        sections, self._section_items = [], []
-        for item, words in enumerate(map(np.concatenate, self._parts)):
+        questions, answers = _word_lists(items["question"]), _word_lists(items["answer"])
+        self._words = [np.concatenate(parts) for parts in zip(questions, answers)]
+        self._question_lengths = [len(question) for question in questions]
+        self._phrase_lengths = {min(rules.phrase_words, len(part)) for part in questions + answers}
+        sections, self._section_places = [], []
+        for item, words in enumerate(self._words):
             if count := math.ceil(len(words) / rules.section_words):
-                sections += np.array_split(words, count)
-                self._section_items += [item] * count
+                for places in np.array_split(np.arange(len(words)), count):
+                    sections.append(words[places])
+                    self._section_places.append((item, int(places[0])))
         self._index = Bm25Index(sections, rules.min_score) if sections else None
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, the items that it holds."""
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
-        words, rules = _plain_words(texts), self._rules
-        hashes = words.hashes()
-        for (text, item), hits in self._retrieve(words, hashes).items():
-            own = hashes[words.bounds[text] : words.bounds[text + 1]]
-            near, margin = np.zeros(len(own), bool), rules.section_words
-            for start, _ in hits:
-                near[max(start - margin, 0) : start + rules.passage_words + margin] = True
-            (question, answer), context = self._parts[item], own[near]
-            overlaps = [_overlap(part, context, rules.phrase_words) for part in (question, answer)]
-            if rules.is_leak(*overlaps, len(question)):
-                found[text].append((self._ids[item], max(score for _, score in hits), *overlaps))
+        for (text, item), match in self._matches(_plain_words(texts)).items():
+            words, asked = self._words[item], self._question_lengths[item]
+            parts = words[:asked], words[asked:]
+            overlaps = [_overlap(part, match.quoted, self._rules.phrase_words) for part in parts]
+            if self._rules.is_leak(*overlaps, asked):
+                found[text].append((self._ids[item], round(match.score, 9), *overlaps))
         return pa.array(found, pa.list_(_LEAK))
 
+    def _matches(self, words: Words) -> dict[tuple[int, int], _Match]:
+        """By text and retrieved item, what they share. A passage is cut into phrases only once."""
+        hashes, matches = words.hashes(), defaultdict(_Match)
+        for (text, start), hits in self._retrieve(words, hashes).items():
+            own = hashes[words.bounds[text] : words.bounds[text + 1]]
+            present = set(self._phrases_near(own, start, self._rules.section_words))
+            for section, score in hits:
+                item, place = self._section_places[section]
+                sought = self._phrases_near(self._words[item], place, self._rules.passage_words)
+                match = matches[text, item]
+                match.score = max(match.score, score)
+                match.quoted |= present.intersection(sought)
+        return matches
+
+    def _phrases_near(self, words: np.ndarray, start: int, margin: int) -> Iterator[Phrase]:
+        """The phrases in the passage from ``start`` and the ``margin`` on both its sides."""
+        near = words[max(start - margin, 0) : start + self._rules.passage_words + margin]
+        return chain.from_iterable(_phrases(near, length) for length in self._phrase_lengths)
+
     def _retrieve(self, words: Words, hashes: np.ndarray) -> dict[tuple[int, int], list]:
-        """By text and item, the first word and the score of each passage that retrieves it."""
+        """By text and first word of a passage, the sections that it retrieves and their scores."""
         rules, hits = self._rules, defaultdict(list)
         if self._index is None:
             return hits
         stride = rules.passage_words - rules.section_words
-        texts, places = spread(np.maximum(words.counts - rules.section_words - 1, 0) // stride + 1)
-        starts = places * stride
+        texts, steps = spread(np.maximum(words.counts - rules.section_words - 1, 0) // stride + 1)
+        starts = steps * stride
         passages, offsets = spread(np.minimum(words.counts[texts] - starts, rules.passage_words))
         terms = self._index.terms_of(hashes)[(words.bounds[texts] + starts)[passages] + offsets]
+        places = list(zip(texts.tolist(), starts.tolist()))
         for batch in self._index.search(passages, terms):
-            for passage, section, score in zip(*batch):
-                key = texts[passage], self._section_items[section]
-                hits[key].append((starts[passage], round(score, 9)))
+            for passage, section, score in zip(*(column.tolist() for column in batch)):
+                hits[places[passage]].append((section, score))
         return hits
 
 
