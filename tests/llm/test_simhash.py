@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import re
 from itertools import combinations
 
 import pytest
 import xxhash
 
 from tests.llm.corpus import least_reachable, prose, texts_frame, with_clashing_columns, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, executed_plan
 from tiffin.llm.queries import simhash_classes
 from tiffin.llm.simhash import fingerprint_classes, near_duplicate_classes, without_near_duplicates
 
@@ -77,5 +78,13 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert_same_rows(kept, [row + tuple(docs.columns[2:]) for row in stay])
 
 
+def test_texts_are_sorted_only_where_rows_repeat_and_then_thinned_before_the_shuffle(spark):
+    distinct = [(1, "a b c"), (2, "a b c"), (3, "d e f")]
+    assert "Sort" not in executed_plan(without_near_duplicates(texts_frame(spark, distinct)))
+    kept = without_near_duplicates(texts_frame(spark, distinct + [(3, "d e f")] * 5000))
+    assert re.search(r"WindowGroupLimit .*Partial", executed_plan(kept))
+    assert_same_rows(kept, [(1, "a b c"), (3, "d e f")])
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicate_classes(texts_frame(spark, [])).isEmpty()

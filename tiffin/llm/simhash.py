@@ -12,11 +12,12 @@ from itertools import combinations, pairwise, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.frames import run_phase, with_component_ids
 from tiffin.llm.words import text_function
+from tiffin.operators.dedupe import first_per_key
 from tiffin.operators.joins import lookup
 from tiffin.storage.folders import materialize
 
@@ -142,9 +143,13 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int
     prints = docs.select(key, "doc_id", fingerprint("text", shingle).alias("fingerprint"))
     prints = materialize(prints)
     classed = lookup(prints, fingerprint_classes(prints, max_distance), "fingerprint")
-    keepers = classed.where("doc_id <=> component_id").select("key").distinct()
+    keepers = materialize(classed.where("doc_id <=> component_id").groupBy("key").count())
     rows = docs.select(key, F.struct("*").alias("row"))
-    kept = rows.join(keepers.hint("shuffle_hash"), "key", "semi")
-    by_content = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
-    numbered = kept.withColumn("copy", F.row_number().over(by_content))
-    return numbered.where("copy = 1").select("row.*")
+    single, repeated = keepers.where("count = 1"), keepers.where("count > 1")
+    kept = rows.join(single.hint("shuffle_hash"), "key", "semi")
+    if not repeated.isEmpty():
+        # Only these rows are sorted, and each task passes on one of a key, however many it has.
+        copies = lookup(rows, repeated.select("key"), "key", "semi")
+        by_content = [F.to_json(F.col("row").dropFields("text"))]
+        kept = kept.unionByName(first_per_key(copies, ["key"], by_content))
+    return kept.select("row.*")
