@@ -8,18 +8,19 @@ Extra columns pass through every stage, and a table without rows gives an empty
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm.decontamination import as_completion_items, without_leaks
-from tiffin.llm.frames import read_table
+from tiffin.llm.frames import read_table, run_phase
 from tiffin.llm.language import fit_language_model
 from tiffin.llm.mixing import cycling_weights, plan_mix
 from tiffin.llm.simhash import without_near_duplicates
 from tiffin.llm.substrings import without_repeats
 from tiffin.session import build_session
-from tiffin.storage.folders import materialize, scratch_space
+from tiffin.storage.folders import scratch_space
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,11 +71,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir`` and return the mix."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in ``sf_dir`` and return the mix.
+
+    A stage's working tables and shuffle files are freed once its result is stored. The last stage
+    writes straight to the new folder ``output``, if given, in files that follow the mix's order.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES, 1):
+        path = output if number == len(STAGES) else None
+        docs = run_phase(spark, partial(stage, spark, docs, sf_dir), path)
     return docs
 
 
@@ -85,7 +91,7 @@ def main() -> None:
     arguments = parser.parse_args()
     spark = build_session()
     with scratch_space(spark):
-        run(spark, arguments.source).orderBy("position").write.parquet(arguments.output)
+        run(spark, arguments.source, arguments.output)
 
 
 if __name__ == "__main__":

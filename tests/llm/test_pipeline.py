@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pyarrow.parquet as pq
+
 import corpus_pipeline
 from tests.llm.corpus import LANGUAGES, prose, with_clashing_columns
-from tiffin.storage.folders import materialize
+from tiffin.storage.folders import list_folder, materialize, scratch_path, scratch_space
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 BENCHMARK = "item_id bigint, text string"
@@ -39,6 +41,17 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path):
     assert {row.doc_id for row in mixed} <= texts.keys()
 
 
+def test_the_mix_is_written_once_in_order_and_no_working_tables_stay(spark, small_tables, tmp_path):
+    with scratch_space(spark):
+        mix = corpus_pipeline.run(spark, small_tables, str(tmp_path / "mix"))
+        stored = list(list_folder(spark, scratch_path(spark).rpartition("/")[0]))
+    assert len(stored) == len(corpus_pipeline.STAGES) - 1
+    files = sorted((tmp_path / "mix").glob("*.parquet"))
+    positions = [place for file in files for place in pq.read_table(file)["position"].to_pylist()]
+    assert positions == sorted(set(positions))
+    assert mix.count() == len(positions) > 0
+
+
 def test_a_corpus_without_language_labels_is_not_thrown_away(spark, tmp_path):
     rng = random.Random(0)
     docs = spark.createDataFrame([(n, prose(rng, 50), None, "web", 0) for n in range(5)], DOCS)

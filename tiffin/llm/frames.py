@@ -21,12 +21,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def run_phase(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+def run_phase(
+    spark: SparkSession, build: Callable[[], DataFrame], path: str | None = None
+) -> DataFrame:
     """Store what ``build`` returns, and free the shuffle files and scratch tables that it took.
 
-    A job made of such phases needs the disk space of the largest, not of all together.
+    A job made of such phases needs the disk space of the largest, not of all together. The
+    result goes to the new folder ``path``, or else to scratch space.
     """
-    path, before = scratch_path(spark), spark.conf.get(_FREE_SHUFFLES)
+    path, before = path or scratch_path(spark), spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         with scratch_space(spark):
