@@ -95,6 +95,20 @@ def test_a_stop_before_the_cursor_doubles_neither_rows_nor_rejects(spark, tmp_pa
     assert_same_rows(rejected, [(["no_event_type"], 1), (["no_event_ts"], 2)])
 
 
+def test_staging_events_twice_opens_no_file_of_another_month(spark, tmp_path):
+    sources = Sources().event("old", DECEMBER).event("new", APRIL)
+    feeds = read_feeds(spark, sources.write(tmp_path / "in"), [OUTBOX])
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    table = warehouse[schema.STG_EVENTS]
+    run_staging(warehouse, feeds, FEBRUARY)
+    (old_file,) = (tmp_path / "out" / schema.STG_EVENTS.path).rglob("*.parquet")
+    # Made-up damage, so that any read of the old month fails.
+    old_file.write_bytes(b"not a Parquet file")
+    write_staging(warehouse, feeds)
+    run_staging(warehouse, feeds)
+    assert_same_rows(table.read(table.partitions_on([APRIL])).select("event_type"), [("new",)])
+
+
 def test_a_strict_load_stores_nothing_of_a_batch_with_a_bad_row(spark, tmp_path):
     folder = Sources().delivery("a").delivery("b", rate=6).write(tmp_path / "in")
     warehouse = Warehouse(spark, str(tmp_path / "out"), strict=True)

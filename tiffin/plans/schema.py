@@ -60,6 +60,8 @@ STG_EVENTS = TableSpec(
     key=("id",),
     partitioning=by_month("event_ts"),
     version=("load_no",),
+    # The outbox is a log: an event may be read again, but is never given another time.
+    keys_stay=True,
 )
 
 STG_COURIERS = TableSpec(

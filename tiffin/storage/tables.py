@@ -79,6 +79,7 @@ class TableSpec:
         checks: Rules on single rows.
         parents: For each surrogate reference, the table whose ``id`` it names.
         defaults: Values for columns that incoming rows lack altogether.
+        keys_stay: Whether a key never changes its partition, so that an upsert searches no other.
     """
 
     path: str
@@ -90,6 +91,7 @@ class TableSpec:
     checks: tuple[Rule, ...] = ()
     parents: Mapping[str, TableSpec] = field(default_factory=dict)
     defaults: Mapping[str, object] = field(default_factory=dict)
+    keys_stay: bool = False
 
     @property
     def name(self) -> str:
@@ -227,8 +229,9 @@ class Table:
             return
         with scratch_space(self.spark):
             changes = materialize(self._conform(changes))
-            moves = self._contest(changes).select("_held_in", self.partitioning.value, "_wins")
-            moves = moves.distinct().collect()
+            among = self.partitions_of(changes) if self.spec.keys_stay else None
+            judged = self._contest(changes, among)
+            moves = judged.select("_held_in", self.partitioning.value, "_wins").distinct().collect()
             # Only the partitions that hold an equal or greater version are read a second time.
             if resisting := {old for old, _, wins in moves if not wins}:
                 changes = self._contest(changes, resisting).where("_wins").select(*changes.columns)
