@@ -109,6 +109,16 @@ def test_staging_events_twice_opens_no_file_of_another_month(spark, tmp_path):
     assert_same_rows(table.read(table.partitions_on([APRIL])).select("event_type"), [("new",)])
 
 
+def test_a_list_entry_is_staged_once_wherever_it_falls_among_the_seen_ones(spark, tmp_path):
+    sources = Sources().courier("a", fetched_at=APRIL).courier("b").courier("c", fetched_at=APRIL)
+    feeds = read_feeds(spark, sources.courier("d").write(tmp_path / "in"), [COURIERS])
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    for until in (FEBRUARY, None):
+        assert run_staging(warehouse, feeds, until)[COURIERS].rows_read == 2
+    journal = warehouse[schema.COURIER_JOURNAL].read().select("object_id", "load_no")
+    assert_same_rows(journal, [("a", 2), ("b", 1), ("c", 2), ("d", 1)])
+
+
 def test_a_strict_load_stores_nothing_of_a_batch_with_a_bad_row(spark, tmp_path):
     folder = Sources().delivery("a").delivery("b", rate=6).write(tmp_path / "in")
     warehouse = Warehouse(spark, str(tmp_path / "out"), strict=True)

@@ -142,11 +142,16 @@ def _stage_batch(warehouse: Warehouse, source: Source, rows: DataFrame, loads: r
 def _unseen_entries(
     warehouse: Warehouse, source: Source, pulls: DataFrame, last_load: int
 ) -> Increment:
-    """The rows of a list that no finished load has put in its journal or rejected."""
+    """The rows of a list that no finished load has put in its journal or rejected.
+
+    They are found by ``seq`` alone. Their range then reaches the scans, which skip older pulls.
+    """
     journal = warehouse[STAGING_OF[source].journal].read().select("source_seq", "load_no")
     seen = warehouse[rejected_rows(source)].read().select("seq", "load_no").union(journal)
     unseen = lookup(pulls, seen.where(F.col("load_no") <= last_load).distinct(), "seq", "anti")
-    return Increment(unseen, unseen.count(), last_position=None)
+    row_count, lowest, highest = unseen.agg(F.count("*"), F.min("seq"), F.max("seq")).first()
+    bounded = unseen.where(F.col("seq").between(lowest, highest))
+    return Increment(bounded, row_count, last_position=None)
 
 
 def write_staging(
