@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, data_files
 from tiffin.operators.rules import not_negative
 from tiffin.quality.audit import report_violations
 from tiffin.storage.cursors import Cursor, Cursors
-from tiffin.storage.folders import materialize, scratch_space
+from tiffin.storage.folders import list_folder, materialize, scratch_space
 from tiffin.storage.tables import UNDIVIDED, Table, TableSpec, by_month
 
 JAN, FEB, MAR = (date(2024, month, 5) for month in (1, 2, 3))
@@ -166,3 +166,12 @@ def test_scratch_lies_in_the_checkpoint_folder_and_only_its_own_files_are_remove
         assert all(file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in files)
     assert files and not any(file.exists() for file in files)
     assert kept.count() == 3
+
+
+def test_a_listing_has_every_visible_name_as_it_is_spelled(spark, tmp_path):
+    visible = ["day=1", "name=a b, c%20d", "two\nlines"]
+    for name in (*visible, "_temporary", ".hidden"):
+        (tmp_path / name).mkdir()
+    assert sorted(list_folder(spark, str(tmp_path))) == visible
+    assert not list(list_folder(spark, str(tmp_path / "day=1")))
+    assert not list(list_folder(spark, str(tmp_path / "missing")))

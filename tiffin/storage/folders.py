@@ -29,11 +29,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def _paths_of(spark: SparkSession, listing: JavaObject) -> list[str]:
+    """The paths of a listing, fetched as one text so that a long one takes no more JVM calls."""
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
 def list_folder(spark: SparkSession, path: str) -> Iterator[str]:
     """The names in a folder, without hidden ones; none if the folder does not exist."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
-        names = (status.getPath().getName() for status in file_system.listStatus(location))
+        entries = _paths_of(spark, file_system.listStatus(location))
+        names = (entry.rpartition("/")[2] for entry in entries)
         yield from (name for name in names if not name.startswith(("_", ".")))
 
 
