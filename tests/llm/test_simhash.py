@@ -11,8 +11,10 @@ import xxhash
 
 from tests.llm.corpus import least_reachable, prose, texts_frame, with_clashing_columns, words_of
 from tests.support import assert_same_rows, executed_plan
+from tiffin.llm import simhash
 from tiffin.llm.queries import simhash_classes
 from tiffin.llm.simhash import fingerprint_classes, near_duplicate_classes, without_near_duplicates
+from tiffin.storage.folders import materialize
 
 
 def plain_simhash(text: str | None) -> int:
@@ -87,3 +89,9 @@ def test_texts_are_sorted_only_where_rows_repeat_and_then_thinned_before_the_shu
 
 def test_no_rows_give_no_rows(spark):
     assert near_duplicate_classes(texts_frame(spark, [])).isEmpty()
+
+
+def test_exploded_fingerprints_are_not_broadcast_however_small_their_file(spark):
+    nodes = materialize(spark.range(20).selectExpr("id AS node"))
+    for links in (simhash._variant_links(nodes, nodes, 2), simhash._midpoint_links(nodes, 2)):
+        assert "Broadcast" not in executed_plan(links)

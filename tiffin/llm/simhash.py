@@ -65,6 +65,15 @@ def _signatures(nodes: DataFrame, bit_sets: list[set[int]]) -> DataFrame:
     return slots.withColumn("bits", F.expr("node & mask")).drop("mask")
 
 
+def _never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the join with these rows shuffled, however small Spark takes either side to be.
+
+    Spark sizes rows by the files that they come from. It sees neither that a fingerprint has been
+    exploded into dozens of rows, nor how well a million copies of one have been compressed.
+    """
+    return rows.hint("merge")
+
+
 def _crowded(nodes: DataFrame, max_distance: int, crowd: int) -> DataFrame:
     """The fingerprints with a segment that over ``crowd`` distinct fingerprints have."""
     segments = _signatures(nodes, _segments(max_distance))
@@ -75,7 +84,7 @@ def _crowded(nodes: DataFrame, max_distance: int, crowd: int) -> DataFrame:
 def _variant_links(probes: DataFrame, nodes: DataFrame, max_distance: int) -> DataFrame:
     """Link each of ``probes`` to the fingerprints near it."""
     variants = [segment - {bit} for segment in _segments(max_distance) for bit in sorted(segment)]
-    index = _signatures(nodes, variants).withColumnRenamed("node", "root")
+    index = _never_broadcast(_signatures(nodes, variants).withColumnRenamed("node", "root"))
     # Slot i blanks bit i. Equal segments agree in all their slots, and one of these is enough.
     first_slots = ", ".join(str(min(segment)) for segment in _segments(max_distance))
     verified = (
@@ -98,7 +107,8 @@ def _midpoint_links(nodes: DataFrame, max_distance: int) -> DataFrame:
         "node", "node ^ flip AS midpoint", f"bit_count(flip) <= {inner} AS is_inner"
     )
     hubs = around.where("is_inner").groupBy("midpoint").agg(F.min("node").alias("root"))
-    return lookup(around, hubs, "midpoint", condition="node <> root").select("node", "root")
+    found = lookup(around, _never_broadcast(hubs), "midpoint", condition="node <> root")
+    return found.select("node", "root")
 
 
 def fingerprint_classes(prints: DataFrame, max_distance: int = 2, crowd: int = 64) -> DataFrame:
@@ -141,7 +151,7 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int
     """
     key = F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("key")
     prints = docs.select(key, "doc_id", fingerprint("text", shingle).alias("fingerprint"))
-    prints = materialize(prints)
+    prints = _never_broadcast(materialize(prints))
     classed = lookup(prints, fingerprint_classes(prints, max_distance), "fingerprint")
     keepers = materialize(classed.where("doc_id <=> component_id").groupBy("key").count())
     rows = docs.select(key, F.struct("*").alias("row"))
