@@ -95,3 +95,8 @@ def test_exploded_fingerprints_are_not_broadcast_however_small_their_file(spark)
     nodes = materialize(spark.range(20).selectExpr("id AS node"))
     for links in (simhash._variant_links(nodes, nodes, 2), simhash._midpoint_links(nodes, 2)):
         assert "Broadcast" not in executed_plan(links)
+
+
+def test_documents_meet_their_classes_without_a_broadcast(spark):
+    docs = texts_frame(spark, [(1, "a b c"), (2, "a b c"), (3, "d e f")])
+    assert "Broadcast" not in executed_plan(near_duplicate_classes(docs))

@@ -141,7 +141,8 @@ def near_duplicate_classes(docs: DataFrame, shingle: int = 3, max_distance: int
     a class with no other has a null one. Other columns are ignored; no rows give no rows.
     """
     prints = materialize(docs.select("doc_id", fingerprint("text", shingle).alias("fingerprint")))
-    return lookup(prints, fingerprint_classes(prints, max_distance), "fingerprint")
+    classes = fingerprint_classes(prints, max_distance)
+    return lookup(prints, _never_broadcast(classes), "fingerprint")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
