@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.support import data_files, settings
+from tests.support import assert_same_rows, data_files, settings
 from tiffin.storage.tables import Table, TableSpec, by_month
 
 NOTES = TableSpec("notes", "id bigint, day date, text string", ("id",), by_month("day"))
@@ -60,3 +60,13 @@ def test_a_monthly_table_is_written_compactly_and_without_a_shuffle(spark, table
     assert not shuffles
     chunks = (pq.read_metadata(file).row_group(0).column(0) for file in data_files(table.location))
     assert {chunk.compression for chunk in chunks} == {"ZSTD"}
+
+
+@pytest.mark.parametrize("method", ["upsert", "merge"])
+def test_a_batch_of_mostly_new_keys_shuffles_no_stored_text(spark, table, method):
+    batch = notes(spark, 4999, 30_000, "new")
+    scope = [batch.select("id")] if method == "merge" else []
+    with recorded_shuffles(spark, broadcast_up_to="4k") as shuffles:
+        getattr(table, method)(batch, *scope)
+    assert shuffles and not carrying(shuffles, "text")
+    assert_same_rows(table.read().groupBy("text").count(), [("old", 4999), ("new", 25_001)])

@@ -230,13 +230,12 @@ class Table:
         with scratch_space(self.spark):
             changes = materialize(self._conform(changes), compact=True)
             among = self.partitions_of(changes) if self.spec.keys_stay else None
-            judged = self._contest(changes, among)
-            moves = judged.select("_held_in", self.partitioning.value, "_wins").distinct().collect()
-            # Only the partitions that hold an equal or greater version are read a second time.
-            if resisting := {old for old, _, wins in moves if not wins}:
-                changes = self._contest(changes, resisting).where("_wins").select(*changes.columns)
-            won = [(old, new) for old, new, wins in moves if wins]
-            self._move(changes, changes.select(*key), won)
+            contested = materialize(self._contest(changes, among))
+            outcomes = contested.select("_held_in", "_wins").distinct().collect()
+            if not all(wins for _, wins in outcomes):
+                changes = lookup(changes, contested.where("NOT _wins").select(*key), key, "anti")
+            losing = self.read(place for place, wins in outcomes if wins)
+            self._prepare_swap(losing, changes, contested.where("_wins").select(*key))()
 
     def amend(self, rows: DataFrame, scope: DataFrame | None) -> None:
         """Like ``merge``, but compare first, so that rows which stay equal cause no rewrite."""
@@ -251,7 +250,7 @@ class Table:
             changes = materialize(changes)
             moves = changes.select("_place", F.col("new._place").alias("_to")).distinct().collect()
             written = changes.dropna(subset="new").select(*key, "new.*").drop("_place")
-            self._move(written, changes.select(*key), moves)
+            self._move(written, changes.dropna(subset="_place").select(*key), moves)
 
     def merge(
         self,
@@ -287,18 +286,33 @@ class Table:
         rows = self._conform(rows)
         if not any(self.partitions()):
             return partial(self.overwrite_partitions, rows)
-        losing, keeping, gaining = self._effect(self.read(among), rows, scope)
-        return partial(self._swap, rows, scope, losing, gaining, losing - keeping - gaining)
+        stored = self.read(among)
+        if scope is not None:
+            scope = self._stored_part(stored, scope).select(*scope.columns)
+        return self._prepare_swap(stored, rows, scope)
 
-    def _contest(self, changes: DataFrame, among: Iterable[object] | None = None) -> DataFrame:
-        """Each change with the partition that its key is ``_held_in``, and whether it ``_wins``."""
+    def _stored_part(self, stored: DataFrame, scope: DataFrame) -> DataFrame:
+        """The values of ``scope`` that stored rows have, with the partitions they are ``_held_in``.
+
+        A batch is mostly new keys. Without them the scope can often be broadcast, and then whole
+        stored rows meet it without being shuffled.
+        """
+        place = self.partitioning.value.alias("_held_in")
+        return materialize(in_scope(stored, scope).select(*scope.columns, place).distinct())
+
+    def _prepare_swap(self, stored: DataFrame, rows: DataFrame, scope: DataFrame | None) -> Write:
+        losing, keeping, gaining = self._effect(stored, rows, scope)
+        return partial(self._swap, rows, scope, losing, gaining, losing - keeping)
+
+    def _contest(self, changes: DataFrame, among: Iterable[object] | None) -> DataFrame:
+        """Each stored key of a change, where it is ``_held_in``, and if the change ``_wins``."""
         key, version = self.spec.key, self.spec.version
         rank = F.struct(*map(F.expr, version or key))
-        stored = in_scope(self.read(among), changes.select(*key)).select(
+        stored = self.read(among).select(
             *key, rank.alias("_rank"), self.partitioning.value.alias("_held_in")
         )
         wins = F.coalesce(rank > F.col("_rank"), F.lit(True)) if version else F.lit(True)
-        return changes.join(stored, list(key), "left").withColumn("_wins", wins)
+        return changes.join(stored, list(key)).select(*key, "_held_in", wins.alias("_wins"))
 
     def _effect(self, stored: DataFrame, rows: DataFrame, scope: DataFrame | None) -> list[set]:
         """The partitions that lose, keep and gain rows in a merge. It reads key columns only."""
@@ -324,19 +338,22 @@ class Table:
         self._swap(rows, scope, losing, gaining, emptied)
 
     def _swap(
-        self, rows: DataFrame, scope: DataFrame | None, losing: set, gaining: set, emptied: set
+        self, rows: DataFrame, scope: DataFrame | None, losing: set, gaining: set, drained: set
     ) -> None:
+        """Rewrite what loses or gains rows. The ``drained`` partitions are known to keep none."""
         if not losing:
             if gaining:
                 self.append(rows)
             return
-        if emptied:
+        if emptied := drained - gaining:
             # Emptied partitions go first, so that a stop in between leaves no key stored twice.
-            rows, scope = materialize(rows), None if scope is None else materialize(scope)
+            rows = materialize(rows, compact=True)
             self.clear(emptied)
-        if rewritten := (losing | gaining) - emptied:
-            if scope is not None:
-                rows = rows.unionByName(self._others(rewritten, scope))
+        if thinned := losing - drained:
+            rows = rows.unionByName(self._others(thinned, scope))
+        if scope is not None and (growing := gaining - losing):
+            rows = rows.unionByName(self.read(growing))
+        if thinned or gaining:
             self.overwrite_partitions(rows)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
