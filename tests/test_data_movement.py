@@ -10,7 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from tests.sample_data import APRIL, FEBRUARY, Sources
 from tests.support import assert_same_rows, data_files, settings
+from tiffin.operators import dedupe
+from tiffin.plans.runs import run_warehouse
+from tiffin.plans.staging import STAGED_SOURCES
+from tiffin.plans.warehouse import Warehouse
+from tiffin.sources.feeds import read_feeds
 from tiffin.storage.tables import Table, TableSpec, by_month
 
 NOTES = TableSpec("notes", "id bigint, day date, text string", ("id",), by_month("day"))
@@ -70,3 +76,38 @@ def test_a_batch_of_mostly_new_keys_shuffles_no_stored_text(spark, table, method
         getattr(table, method)(batch, *scope)
     assert shuffles and not carrying(shuffles, "text")
     assert_same_rows(table.read().groupBy("text").count(), [("old", 4999), ("new", 25_001)])
+
+
+@pytest.fixture(scope="module")
+def two_orders(tmp_path_factory) -> str:
+    """Source tables with a paid and delivered order in January and another in April."""
+    sources = Sources().parties().order().delivery().transaction()
+    sources.order("new", order_date=APRIL, update_ts=APRIL, fetched_at=APRIL)
+    sources.delivery("new", APRIL, delivery_ts=APRIL).transaction("new", event_ts=APRIL)
+    return sources.write(tmp_path_factory.mktemp("two_orders"))
+
+
+@pytest.fixture(scope="module")
+def load_shuffles(spark, two_orders) -> list[set[str]]:
+    """The shuffles of a first and a later warehouse load, were no table small."""
+    warehouse, feeds = Warehouse.at(spark, None), read_feeds(spark, two_orders, STAGED_SOURCES)
+    with recorded_shuffles(spark) as shuffles:
+        for until in (FEBRUARY, None):
+            run_warehouse(warehouse, feeds, until)
+    assert carrying(shuffles, "order_key")
+    return shuffles
+
+
+def test_events_that_come_once_are_staged_without_a_shuffle(load_shuffles):
+    assert not carrying(load_shuffles, "event_value")
+
+
+@pytest.mark.parametrize("limit", [1, 2], ids=["many", "few"])
+def test_the_first_of_each_key_stays_however_many_keys_repeat(spark, monkeypatch, limit):
+    monkeypatch.setattr(dedupe, "FEW_REPEATS", limit)
+    values = [("a", 2), ("a", 1), ("a", 1), ("b", 5), (None, 4), (None, 3), ("", 6)]
+    rows = spark.createDataFrame(values, "key string, value int")
+    assert_same_rows(
+        dedupe.first_of_few_repeats(rows, ["key"], ["value"]),
+        [("a", 1), ("b", 5), (None, 3), ("", 6)],
+    )

@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiffin.storage.folders import materialize
+
+# Up to this many repeated keys are sent to every task.
+FEW_REPEATS = 500_000
+
 
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int, place: str
@@ -25,6 +30,30 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, key, order, 1, "_place").drop("_place")
 
 
+def first_of_few_repeats(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[Column | str],
+    keys: DataFrame | None = None,
+) -> DataFrame:
+    """Like ``first_per_key``, for wide rows that are cheap to read again and seldom share a key.
+
+    The keys are counted first, and only the rows of repeated ones are shuffled; all rows are if
+    more than ``FEW_REPEATS`` keys repeat. ``keys`` may give the key of every row more cheaply.
+    """
+    counted = (rows if keys is None else keys).groupBy(*key).agg(F.count("*").alias("_rows"))
+    renamed = (F.col(column).alias(f"_repeated_{column}") for column in key)
+    repeated = materialize(counted.where("_rows > 1").select(*renamed))
+    found = repeated.count()
+    if not found:
+        return rows
+    if found > FEW_REPEATS:
+        return first_per_key(rows, key, order)
+    equal = [F.col(column).eqNullSafe(F.col(f"_repeated_{column}")) for column in key]
+    single, rivals = (rows.join(F.broadcast(repeated), equal, how) for how in ("anti", "semi"))
+    return single.unionByName(first_per_key(rivals, key, order))
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The row of each key with the greatest ``version``, a list of columns or SQL expressions."""
     return first_per_key(rows, key, [F.expr(part).desc() for part in version])

@@ -62,6 +62,7 @@ STG_EVENTS = TableSpec(
     version=("load_no",),
     # The outbox is a log: an event may be read again, but is never given another time.
     keys_stay=True,
+    few_repeats=True,
 )
 
 STG_COURIERS = TableSpec(

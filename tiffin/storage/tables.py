@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tiffin.operators.dedupe import latest_per_key
+from tiffin.operators.dedupe import first_of_few_repeats, first_per_key
 from tiffin.operators.diff import keyed_changes
 from tiffin.operators.joins import in_scope, lookup
 from tiffin.operators.rules import Rule, apply_defaults, enforce, not_null
@@ -80,6 +80,7 @@ class TableSpec:
         parents: For each surrogate reference, the table whose ``id`` it names.
         defaults: Values for columns that incoming rows lack altogether.
         keys_stay: Whether a key never changes its partition, so that an upsert searches no other.
+        few_repeats: Whether a batch seldom has a key twice, so that an upsert seeks those first.
     """
 
     path: str
@@ -92,6 +93,7 @@ class TableSpec:
     parents: Mapping[str, TableSpec] = field(default_factory=dict)
     defaults: Mapping[str, object] = field(default_factory=dict)
     keys_stay: bool = False
+    few_repeats: bool = False
 
     @property
     def name(self) -> str:
@@ -222,12 +224,13 @@ class Table:
         No file is rewritten unless a stored row is replaced.
         """
         key, version = self.spec.key, self.spec.version
-        if version:
-            changes = latest_per_key(changes, key, version)
-        if not any(self.partitions()):
-            self.overwrite_partitions(changes)
-            return
         with scratch_space(self.spark):
+            if version:
+                first = first_of_few_repeats if self.spec.few_repeats else first_per_key
+                changes = first(changes, key, [F.expr(part).desc() for part in version])
+            if not any(self.partitions()):
+                self.overwrite_partitions(changes)
+                return
             changes = materialize(self._conform(changes), compact=True)
             among = self.partitions_of(changes) if self.spec.keys_stay else None
             contested = materialize(self._contest(changes, among))
