@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from tests.sample_data import APRIL, FEBRUARY, Sources
 from tests.support import assert_same_rows, data_files, settings
 from tiffin.operators import dedupe
+from tiffin.plans.detail_jobs import sales_fact_corrections
 from tiffin.plans.runs import run_warehouse
 from tiffin.plans.staging import STAGED_SOURCES
 from tiffin.plans.warehouse import Warehouse
@@ -111,3 +112,10 @@ def test_the_first_of_each_key_stays_however_many_keys_repeat(spark, monkeypatch
         dedupe.first_of_few_repeats(rows, ["key"], ["value"]),
         [("a", 1), ("b", 5), (None, 3), ("", 6)],
     )
+
+
+def test_corrections_shuffle_the_sales_only_to_compare_them(spark, two_orders):
+    corrections = sales_fact_corrections(spark, two_orders)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert len(shuffles_of(corrections)) == 2
+    assert_same_rows(corrections, [("new", "p", "inserted", None, None, 1, 100)])

@@ -139,8 +139,8 @@ def sales_fact_corrections(
     """Store the sales fact as of ``cut``, load the later rows, and list the sales that changed."""
     tables = [schema.FCT_PRODUCT_SALES]
     warehouse = load_tables(Warehouse.at(spark, output), source, tables, cut)
-    before = materialize(views.product_sales(warehouse))
-    after = views.product_sales(load_tables(warehouse, source, tables))
+    before = materialize(views.recorded_sales(warehouse), compact=True)
+    after = views.recorded_sales(load_tables(warehouse, source, tables))
     changes = keyed_changes(before, after, ["order_key", "product_id"])
     return changes.where("change <> 'unchanged'").selectExpr(
         "order_key",
