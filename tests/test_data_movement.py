@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from tests.sample_data import APRIL, FEBRUARY, Sources
 from tests.support import assert_same_rows, data_files, settings
 from tiffin.operators import dedupe
+from tiffin.plans import schema
 from tiffin.plans.detail_jobs import sales_fact_corrections
 from tiffin.plans.runs import run_warehouse
-from tiffin.plans.staging import STAGED_SOURCES
+from tiffin.plans.staging import STAGED_SOURCES, stage_rows
 from tiffin.plans.warehouse import Warehouse
-from tiffin.sources.feeds import read_feeds
+from tiffin.sources.feeds import DELIVERIES, read_feeds
 from tiffin.storage.tables import Table, TableSpec, by_month
+from tiffin.streaming.runner import StreamJob, deliver
 
 NOTES = TableSpec("notes", "id bigint, day date, text string", ("id",), by_month("day"))
 
@@ -119,3 +121,15 @@ def test_corrections_shuffle_the_sales_only_to_compare_them(spark, two_orders):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert len(shuffles_of(corrections)) == 2
     assert_same_rows(corrections, [("new", "p", "inserted", None, None, 1, 100)])
+
+
+def test_streamed_deliveries_that_come_once_are_staged_without_a_shuffle(spark, two_orders):
+    def stage(load, batch) -> None:
+        stage_rows(load.warehouse, DELIVERIES, batch[DELIVERIES], load.number)
+
+    job, store = StreamJob((DELIVERIES,), stage), Warehouse.at(spark, None)
+    with recorded_shuffles(spark) as shuffles:
+        deliver(job, store, read_feeds(spark, two_orders, job.sources))
+    assert shuffles and not carrying(shuffles, "object_value")
+    staged = store[schema.STG_DELIVERIES].read()
+    assert_same_rows(staged.select("object_id"), [("d-o",), ("d-new",)])

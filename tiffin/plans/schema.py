@@ -79,6 +79,7 @@ STG_DELIVERIES = TableSpec(
     key=("object_id",),
     partitioning=by_month("delivery_ts"),
     version=("source_seq",),
+    few_repeats=True,
 )
 
 # No later layer reads this list, so it is created only by its own load.

@@ -18,7 +18,7 @@ from tiffin.session import run_together
 from tiffin.sources.feeds import Feeds, Source, read_feeds
 from tiffin.sources.increments import MID_FEBRUARY, MID_MARCH, cut_into_loads
 from tiffin.sources.rejects import set_aside
-from tiffin.storage.folders import scratch_space
+from tiffin.storage.folders import COMPACT_CODEC, scratch_space
 from tiffin.storage.recovery import finish_interrupted_swaps
 
 
@@ -26,7 +26,8 @@ from tiffin.storage.recovery import finish_interrupted_swaps
 class StreamJob:
     """The sources that a job reads as streams, and how it merges one batch of them.
 
-    Spark may hand over a batch again after a failure, so ``apply`` must be idempotent.
+    Spark may hand over a batch again after a failure, so ``apply`` must be idempotent. It gets
+    the rows ``parsed_once``, to be read through their source's ``sound``.
     """
 
     sources: tuple[Source, ...]
@@ -57,13 +58,14 @@ def start(
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         load = Load(store, after=batch_id, number=batch_id + 1)
-        feeds = {
+        arrived = {
             source: batch.dropna(subset=source.name).select(f"{source.name}.*")
             for source in job.sources
         }
         loads = range(load.number, load.number + 1)
-        rejections = (partial(set_aside, store.root, *feed, loads) for feed in feeds.items())
         with scratch_space(store.spark):
+            feeds = {source: source.parsed_once(rows) for source, rows in arrived.items()}
+            rejections = (partial(set_aside, store.root, *feed, loads) for feed in feeds.items())
             run_together(store.spark, [partial(job.apply, load, feeds), *rejections])
 
     finish_interrupted_swaps(store.spark, store.root)
@@ -82,7 +84,11 @@ def deliver(job: StreamJob, store: Warehouse, arrivals: Feeds) -> None:
     """Put rows in the store's inbox, then start the job, let it catch up, and stop it."""
     inbox = f"{store.root}/inbox"
     landings = (
-        partial(rows.write.mode("append").parquet, f"{inbox}/{source.name}.parquet")
+        partial(
+            rows.write.mode("append").parquet,
+            f"{inbox}/{source.name}.parquet",
+            compression=COMPACT_CODEC,
+        )
         for source, rows in arrivals.items()
     )
     run_together(store.spark, landings)
