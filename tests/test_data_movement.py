@@ -133,3 +133,10 @@ def test_streamed_deliveries_that_come_once_are_staged_without_a_shuffle(spark,
     assert shuffles and not carrying(shuffles, "object_value")
     staged = store[schema.STG_DELIVERIES].read()
     assert_same_rows(staged.select("object_id"), [("d-o",), ("d-new",)])
+
+
+def test_a_fetch_of_mostly_unknown_keys_shuffles_no_stored_text(spark, table):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        fetched = table.fetch(spark.range(4999, 30_000))
+        assert not shuffles_of(fetched)
+    assert_same_rows(fetched.select("id", "text"), [(4999, "old")])

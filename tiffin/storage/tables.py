@@ -177,8 +177,9 @@ class Table:
         rows = self.read().where(condition)
         if scope is None:
             return rows
-        holding = self.partitions_of(in_scope(rows, scope))
-        return in_scope(self.read(holding).where(condition), scope)
+        found = self._stored_part(rows, scope)
+        holding = [place for (place,) in found.select("_held_in").distinct().collect()]
+        return in_scope(self.read(holding).where(condition), found.select(*scope.columns))
 
     def partitions_of(self, rows: DataFrame) -> list[object]:
         """The partition values that some rows fall in."""
