@@ -18,8 +18,9 @@ from tiffin.plans.detail_jobs import sales_fact_corrections
 from tiffin.plans.runs import run_warehouse
 from tiffin.plans.staging import STAGED_SOURCES, stage_rows
 from tiffin.plans.warehouse import Warehouse
+from tiffin.quality.audit import report_violations
 from tiffin.sources.feeds import DELIVERIES, read_feeds
-from tiffin.storage.tables import Table, TableSpec, by_month
+from tiffin.storage.tables import UNDIVIDED, Table, TableSpec, by_month
 from tiffin.streaming.runner import StreamJob, deliver
 
 NOTES = TableSpec("notes", "id bigint, day date, text string", ("id",), by_month("day"))
@@ -140,3 +141,13 @@ def test_a_fetch_of_mostly_unknown_keys_shuffles_no_stored_text(spark, table):
         fetched = table.fetch(spark.range(4999, 30_000))
         assert not shuffles_of(fetched)
     assert_same_rows(fetched.select("id", "text"), [(4999, "old")])
+
+
+def test_an_audit_sends_an_id_once_for_all_tables_but_tells_them_apart(spark, tmp_path, table):
+    parents = {"note_id": NOTES}
+    spec = TableSpec("tags", "id bigint, note_id bigint", ("id",), UNDIVIDED, parents=parents)
+    Table(spark, str(tmp_path), spec).append(spark.createDataFrame([(1, 1), (-1, -1)], spec.schema))
+    with recorded_shuffles(spark) as shuffles:
+        findings = report_violations(spark, str(tmp_path), [spec, NOTES])
+    assert shuffles and not carrying(shuffles, "owner")
+    assert_same_rows(findings, [("tags", "orphan:note_id", '{"id":-1}')])

@@ -40,6 +40,18 @@ def _id_mentions(spec: TableSpec, rows: DataFrame, audited: bool) -> DataFrame:
     return rows.selectExpr(f"inline(array({entries}))").dropna(subset="id")
 
 
+def _count_owners(mentions: DataFrame, tables: set[str]) -> DataFrame:
+    """The ``owners`` of each ``id`` in each table, null where that ``owner`` is not mentioned.
+
+    An order shares its id with its time, delivery and delivery fact, so all travel in one row.
+    """
+    names = sorted(tables)
+    sums = (F.sum(F.when(F.col("owner") == name, F.col("owners"))) for name in names)
+    by_table = F.map_from_arrays(F.lit(names), F.array(*sums)).alias("by_table")
+    counted = mentions.groupBy("id").agg(by_table)
+    return counted.select("id", F.explode("by_table").alias("owner", "owners"))
+
+
 def _id_violations(
     stored: Mapping[TableSpec, DataFrame], specs: Sequence[TableSpec]
 ) -> Iterator[DataFrame]:
@@ -52,7 +64,7 @@ def _id_violations(
     if not linked:
         return
     mentions = union_all(_id_mentions(spec, stored[spec], spec in specs) for spec in linked)
-    counted = mentions.groupBy("owner", "id").agg(F.sum("owners").alias("owners"))
+    counted = _count_owners(mentions, {spec.name for spec in stored})
     faulty = materialize(counted.where("owners <> 1"))
     if faulty.isEmpty():
         return
