@@ -151,3 +151,8 @@ def test_an_audit_sends_an_id_once_for_all_tables_but_tells_them_apart(spark, tm
         findings = report_violations(spark, str(tmp_path), [spec, NOTES])
     assert shuffles and not carrying(shuffles, "owner")
     assert_same_rows(findings, [("tags", "orphan:note_id", '{"id":-1}')])
+
+
+def test_orders_meet_their_parents_without_surrogate_ids(load_shuffles):
+    orders = carrying(load_shuffles, "order_key", "final_status", "user_id")
+    assert orders and not set().union(*orders) & {"id", "user_ref", "restaurant_ref"}

@@ -1,4 +1,7 @@
-"""The seven dimension loads. Each reads staged JSON and brings one table up to date."""
+"""The seven dimension loads. Each reads staged JSON and brings one table up to date.
+
+Surrogate ids do not compress, so rows are joined by business ids and get their surrogates last.
+"""
 
 from __future__ import annotations
 
@@ -31,7 +34,7 @@ from tiffin.storage.folders import materialize
 from tiffin.storage.tables import TableSpec, Write
 
 # The parents that a row needs; a broken rule names what it waits for.
-_ORDER_NEEDS = (not_null("user", "user_ref"), not_null("restaurant", "restaurant_ref"))
+_ORDER_NEEDS = (not_null("user", "has_user"), not_null("restaurant", "active_from"))
 _DELIVERY_NEEDS = (not_null("order", "order_ref"), not_null("courier", "courier_ref"))
 
 
@@ -126,7 +129,7 @@ def parsed_orders(envelopes: DataFrame) -> DataFrame:
     fields = ["order_date", "final_status", "restaurant", "order_user", "order_items"]
     named = envelopes.withColumnRenamed("object_id", "order_id")
     documents = parse_documents(ORDERS, named, "object_value", fields)
-    return flatten_orders(documents.select("id", "order_id", "update_ts", *fields))
+    return flatten_orders(documents.select("order_id", "update_ts", *fields))
 
 
 def load_timestamps(load: Load) -> None:
@@ -140,7 +143,7 @@ def load_timestamps(load: Load) -> None:
     load.scope(schema.VACATED_DAYS, lambda _: [in_scope(table.read(), scope)])
     finished = load.new_orders().where(IS_FINISHED)
     times = finished.select(
-        "id",
+        surrogate_id("order_key").alias("id"),
         "order_key",
         whole_seconds("order_date").alias("ts"),
         *calendar_parts(F.col("order_date")),
@@ -184,13 +187,19 @@ def load_orders(load: Load) -> None:
     orders = staged.where(IS_FINISHED).drop("items")
     users, restaurants = load.read(schema.DM_USERS), load.read(schema.DM_RESTAURANTS)
     linked = join_as_of(
-        lookup(orders, users.selectExpr("user_id", "id AS user_ref"), "user_id", "left"),
-        restaurants.selectExpr("restaurant_id", "active_from", "id AS restaurant_ref"),
+        lookup(orders, users.selectExpr("user_id", "true AS has_user"), "user_id", "left"),
+        restaurants.select("restaurant_id", "active_from"),
         "restaurant_id",
         "update_ts",
     )
     ready, held = ready_and_held(linked.withColumn("waiting_for", broken_rules(_ORDER_NEEDS)))
-    rows = ready.withColumn("order_ts", whole_seconds("order_date")).selectExpr(
+    derived = {
+        "id": surrogate_id("order_key"),
+        "user_ref": surrogate_id("user_id"),
+        "restaurant_ref": surrogate_id("restaurant_id", "active_from"),
+        "order_ts": whole_seconds("order_date"),
+    }
+    rows = ready.withColumns(derived).selectExpr(
         "id",
         "user_ref AS user_id",
         "restaurant_ref AS restaurant_id",
