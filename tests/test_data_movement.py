@@ -156,3 +156,8 @@ def test_an_audit_sends_an_id_once_for_all_tables_but_tells_them_apart(spark, tm
 def test_orders_meet_their_parents_without_surrogate_ids(load_shuffles):
     orders = carrying(load_shuffles, "order_key", "final_status", "user_id")
     assert orders and not set().union(*orders) & {"id", "user_ref", "restaurant_ref"}
+
+
+def test_new_deliveries_reach_their_fact_without_shuffling_texts_or_ids(load_shuffles):
+    assert not carrying(load_shuffles, "object_value", "order_key")
+    assert not carrying(load_shuffles, "order_timestamp_id")

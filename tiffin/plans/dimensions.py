@@ -228,13 +228,22 @@ def _orders_to_redeliver(load: Load) -> Iterator[DataFrame]:
     yield no_longer_waiting(held, "courier", _newly_staged(load, schema.STG_COURIERS, "courier_id"))
 
 
+def _staged_deliveries(load: Load, scope: DataFrame | None) -> DataFrame:
+    """The staged deliveries in ``scope``, which includes all new ones. Only others are sought."""
+    table = load.warehouse[schema.STG_DELIVERIES]
+    if scope is None:
+        return table.read()
+    older = table.fetch(scope, F.col("load_no") <= load.after)
+    return load.new_rows(schema.STG_DELIVERIES).unionByName(older)
+
+
 def load_deliveries(load: Load) -> None:
     """Link deliveries to their order and courier, keeping the last one of each order.
 
     Deliveries whose order or courier has not arrived are held and retried; they displace nothing.
     """
     scope = load.scope(schema.CHANGED_DELIVERIES, _orders_to_redeliver)
-    staged = load.warehouse[schema.STG_DELIVERIES].fetch(scope)
+    staged = _staged_deliveries(load, scope)
     deliveries = DELIVERIES.typed(staged.selectExpr("order_key", "object_value AS payload")).select(
         "order_key", "delivery_id", "courier_id", "address", "delivery_ts", "rate", "tip_sum"
     )

@@ -50,18 +50,18 @@ def load_order_deliveries(load: Load) -> None:
     days = load.order_days(in_scope(load.read(schema.DM_ORDERS), scope).select("order_ts"))
     dimension = load.warehouse[schema.DM_ORDERS]
     orders = in_scope(dimension.read(dimension.partitions_on(days)), scope)
-    payable = orders.where("order_status = 'CLOSED' AND order_sum IS NOT NULL").selectExpr(
-        "id",
-        "order_key",
-        "restaurant_id",
-        "timestamp_id AS order_timestamp_id",
-        "order_sum",
-        "order_ts",
+    payable = orders.where("order_status = 'CLOSED' AND order_sum IS NOT NULL").select(
+        "order_key", "restaurant_id", "order_sum", "order_ts"
     )
-    deliveries = in_scope(load.read(schema.DM_DELIVERIES), scope).selectExpr(
-        "id AS delivery_id", "order_key", "order_id", "courier_id", "courier_key", "rate", "tip_sum"
+    deliveries = in_scope(load.read(schema.DM_DELIVERIES), scope).select(
+        "order_key", "courier_key", "rate", "tip_sum"
     )
-    facts = payable.join(deliveries, "order_key")
+    # An order's time, delivery and fact all stand under the order's own surrogate id.
+    shared = ("id", "order_id", "order_timestamp_id", "delivery_id")
+    ids = dict.fromkeys(shared, surrogate_id("order_key"))
+    # Spark underrates a few columns of a table with many ids, and would broadcast too many rows.
+    joined = payable.join(deliveries.hint("merge"), "order_key")
+    facts = joined.withColumns({**ids, "courier_id": surrogate_id("courier_key")})
     table, stale = schema.FCT_ORDER_DELIVERY, schema.STALE_COURIER_MONTHS
     swap = load.prepare_facts(table, facts, scope, stale, delivered_orders_of, days)
     swap()
