@@ -161,3 +161,8 @@ def test_orders_meet_their_parents_without_surrogate_ids(load_shuffles):
 def test_new_deliveries_reach_their_fact_without_shuffling_texts_or_ids(load_shuffles):
     assert not carrying(load_shuffles, "object_value", "order_key")
     assert not carrying(load_shuffles, "order_timestamp_id")
+
+
+def test_deliveries_meet_their_parents_without_surrogate_ids(load_shuffles):
+    deliveries = carrying(load_shuffles, "delivery_id", "address")
+    assert deliveries and not set().union(*deliveries) & {"order_ref", "courier_ref"}

@@ -35,7 +35,7 @@ from tiffin.storage.tables import TableSpec, Write
 
 # The parents that a row needs; a broken rule names what it waits for.
 _ORDER_NEEDS = (not_null("user", "has_user"), not_null("restaurant", "active_from"))
-_DELIVERY_NEEDS = (not_null("order", "order_ref"), not_null("courier", "courier_ref"))
+_DELIVERY_NEEDS = (not_null("order", "has_order"), not_null("courier", "has_courier"))
 
 
 def load_users(load: Load) -> None:
@@ -249,12 +249,16 @@ def load_deliveries(load: Load) -> None:
     )
     if not load.is_first:
         # Parsed while the orders still load, and stored so that the joins know the batch's size.
-        deliveries = materialize(deliveries)
-    couriers = load.read(schema.DM_COURIERS).selectExpr("courier_id", "id AS courier_ref")
-    orders = in_scope(load.read(schema.DM_ORDERS), scope).selectExpr("order_key", "id AS order_ref")
+        deliveries = materialize(deliveries, compact=True)
+    couriers = load.read(schema.DM_COURIERS).selectExpr("courier_id", "true AS has_courier")
+    orders = in_scope(load.read(schema.DM_ORDERS), scope)
+    # Spark underrates one column of a table with many ids, and would broadcast millions of keys.
+    orders = orders.selectExpr("order_key", "true AS has_order").hint("merge")
     linked = lookup(lookup(deliveries, couriers, "courier_id", "left"), orders, "order_key", "left")
     ready, held = ready_and_held(linked.withColumn("waiting_for", broken_rules(_DELIVERY_NEEDS)))
-    rows = last_delivery_per_order(ready).selectExpr(
+    ids = {"order_ref": surrogate_id("order_key"), "courier_ref": surrogate_id("courier_id")}
+    counted = last_delivery_per_order(ready).withColumns(ids)
+    rows = counted.selectExpr(
         "order_ref AS id",
         "delivery_id",
         "courier_ref AS courier_id",
