@@ -166,3 +166,7 @@ def test_new_deliveries_reach_their_fact_without_shuffling_texts_or_ids(load_shu
 def test_deliveries_meet_their_parents_without_surrogate_ids(load_shuffles):
     deliveries = carrying(load_shuffles, "delivery_id", "address")
     assert deliveries and not set().union(*deliveries) & {"order_ref", "courier_ref"}
+
+
+def test_transactions_without_a_replay_are_unnested_without_a_shuffle(load_shuffles):
+    assert not carrying(load_shuffles, "product_payments")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.keys import content_digest
-from tiffin.operators.dedupe import dedupe_content, first_per_key
+from tiffin.operators.dedupe import dedupe_content, first_of_few_repeats, first_per_key
 from tiffin.operators.shred import shred, spread_out
 from tiffin.sources.feeds import OUTBOX
 
@@ -84,14 +84,17 @@ def bonus_lines(events: DataFrame) -> DataFrame:
     return _payment_lines(_transactions(events))
 
 
-def digested_lines(rows: DataFrame) -> DataFrame:
+def digested_lines(rows: DataFrame, *, few_replays: bool = False) -> DataFrame:
     """The bonus lines of a batch of sound outbox rows, keyed by ``event_digest`` and ``line_no``.
 
     A replay within the batch gives no lines, and one in a later batch gives the same keys. Replays
-    are dropped after parsing, so the payload's text is never shuffled.
+    are dropped after parsing, so the payload's text is never shuffled. With ``few_replays`` they
+    are sought in a pass of their own, and a transaction that has none is not shuffled at all.
     """
-    transactions = _transactions(with_digest(spread_out(rows)))
-    return _payment_lines(first_per_key(transactions, ["event_digest"], ["id"]))
+    events = with_digest(spread_out(rows)).where(F.col("event_type") == TRANSACTION)
+    if few_replays:
+        return _payment_lines(first_of_few_repeats(events, ["event_digest"], ["id"], _transactions))
+    return _payment_lines(first_per_key(_transactions(events), ["event_digest"], ["id"]))
 
 
 def outbox_lines(outbox: DataFrame) -> DataFrame:

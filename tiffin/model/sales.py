@@ -34,8 +34,9 @@ def ordered_products(orders: DataFrame, lines: DataFrame, products: DataFrame) -
     bonuses = lines.groupBy("order_key", "product_id").agg(
         F.sum("bonus_payment").alias("bonus_payment"), F.sum("bonus_grant").alias("bonus_grant")
     )
+    # Both sums are shuffled by this key already, so a broadcast would only cost memory.
     return join_as_of(
-        items.join(bonuses, ["order_key", "product_id"], "left"),
+        items.join(bonuses.hint("merge"), ["order_key", "product_id"], "left"),
         products.select("product_id", "active_from", "restaurant_id"),
         "product_id",
         "update_ts",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,24 +34,25 @@ def first_of_few_repeats(
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[Column | str],
-    keys: DataFrame | None = None,
+    shape: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Like ``first_per_key``, for wide rows that are cheap to read again and seldom share a key.
 
     The keys are counted first, and only the rows of repeated ones are shuffled; all rows are if
-    more than ``FEW_REPEATS`` keys repeat. ``keys`` may give the key of every row more cheaply.
+    more than ``FEW_REPEATS`` keys repeat. ``shape`` is costly work on single rows, such as parsing.
+    It keeps the key and the order, and is done once for each row, ahead of any shuffle.
     """
-    counted = (rows if keys is None else keys).groupBy(*key).agg(F.count("*").alias("_rows"))
+    counted = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
     renamed = (F.col(column).alias(f"_repeated_{column}") for column in key)
     repeated = materialize(counted.where("_rows > 1").select(*renamed))
     found = repeated.count()
     if not found:
-        return rows
+        return shape(rows)
     if found > FEW_REPEATS:
-        return first_per_key(rows, key, order)
+        return first_per_key(shape(rows), key, order)
     equal = [F.col(column).eqNullSafe(F.col(f"_repeated_{column}")) for column in key]
     single, rivals = (rows.join(F.broadcast(repeated), equal, how) for how in ("anti", "semi"))
-    return single.unionByName(first_per_key(rivals, key, order))
+    return shape(single).unionByName(first_per_key(shape(rivals), key, order))
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:

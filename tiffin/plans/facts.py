@@ -75,7 +75,8 @@ def load_bonus_lines(load: Load) -> None:
 def add_bonus_lines(load: Load, events: DataFrame) -> None:
     """Store the lines of sound outbox rows. A replay has its event's time, and so its partition."""
     table = load.warehouse[schema.BONUS_LINES]
-    table.insert_new(digested_lines(events), None if load.is_first else table.partitions_of(events))
+    lines = digested_lines(events, few_replays=True)
+    table.insert_new(lines, None if load.is_first else table.partitions_of(events))
 
 
 def _orders_to_resell(load: Load) -> Iterator[DataFrame]:
