@@ -178,8 +178,10 @@ class Table:
         if scope is None:
             return rows
         found = self._stored_part(rows, scope)
-        holding = [place for (place,) in found.select("_held_in").distinct().collect()]
-        return in_scope(self.read(holding).where(condition), found.select(*scope.columns))
+        holding = dict(found.groupBy("_held_in").count().collect())
+        if sum(holding.values()) < scope.count():
+            scope = found.select(*scope.columns)
+        return in_scope(self.read(holding).where(condition), scope)
 
     def partitions_of(self, rows: DataFrame) -> list[object]:
         """The partition values that some rows fall in."""
