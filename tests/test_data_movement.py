@@ -11,15 +11,16 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.sample_data import APRIL, FEBRUARY, Sources
-from tests.support import assert_same_rows, data_files, settings
+from tests.support import assert_same_rows, data_files, executed_plan, settings
 from tiffin.operators import dedupe
 from tiffin.plans import schema
+from tiffin.plans.detail import run_detail, sources_of
 from tiffin.plans.detail_jobs import sales_fact_corrections
 from tiffin.plans.runs import run_warehouse
-from tiffin.plans.staging import STAGED_SOURCES, stage_rows
+from tiffin.plans.staging import STAGED_SOURCES, STAGING_OF, run_staging, stage_rows
 from tiffin.plans.warehouse import Warehouse
 from tiffin.quality.audit import report_violations
-from tiffin.sources.feeds import DELIVERIES, read_feeds
+from tiffin.sources.feeds import DELIVERIES, ORDERS, read_feeds
 from tiffin.storage.tables import UNDIVIDED, Table, TableSpec, by_month
 from tiffin.streaming.runner import StreamJob, deliver
 
@@ -170,3 +171,36 @@ def test_deliveries_meet_their_parents_without_surrogate_ids(load_shuffles):
 
 def test_transactions_without_a_replay_are_unnested_without_a_shuffle(load_shuffles):
     assert not carrying(load_shuffles, "product_payments")
+
+
+def test_order_states_are_sorted_by_a_hash_and_never_shuffled_as_json(spark, tmp_path):
+    sources = Sources().order(update_ts=APRIL).order().order("other", update_ts=FEBRUARY)
+    feed, store = ORDERS.read(spark, sources.write(tmp_path)), Warehouse.at(spark, None)
+    assert re.search(r"\bhash\(order_id", executed_plan(STAGING_OF[ORDERS].shape(feed)))
+    with recorded_shuffles(spark) as shuffles:
+        stage_rows(store, ORDERS, feed, 1)
+    assert len(shuffles) == 1 and not carrying(shuffles, "object_value")
+    staged = store[schema.STG_ORDERS].read().select("object_id", "update_ts")
+    assert_same_rows(staged, [("o", APRIL), ("other", FEBRUARY)])
+
+
+def test_a_parsed_batch_keeps_the_wanted_fields_but_judges_all(spark, tmp_path):
+    feed = DELIVERIES.read(spark, Sources().delivery("a").delivery("b", rate=9).write(tmp_path))
+    parsed = DELIVERIES.parsed_once(feed, ["order_id"])
+    assert_same_rows(DELIVERIES.sound(parsed).drop(*feed.columns), [("a",)])
+    assert [row.reasons for row in DELIVERIES.unsound(parsed).collect()] == [["rate:out_of_range"]]
+
+
+def test_a_batch_of_deliveries_loads_only_the_tables_built_on_them(spark, tmp_path, caplog):
+    folder = Sources().parties().order().delivery().delivery("o", APRIL, rate=2).write(tmp_path)
+    store, facts = Warehouse.at(spark, None), [schema.FCT_ORDER_DELIVERY]
+    feeds = read_feeds(spark, folder, sources_of(facts))
+    run_staging(store, feeds, FEBRUARY)
+    run_detail(store, facts)
+    run_staging(store, feeds)
+    with caplog.at_level("INFO", "tiffin.plans.detail"):
+        run_detail(store, [schema.DM_DELIVERIES])
+        run_detail(store, facts)
+    assert caplog.messages == ["Load 2 is in dm_deliveries", "Load 2 is in fct_order_delivery"]
+    assert {cursor.load_no for cursor in store.cursors(schema.DETAIL).read().values()} == {2}
+    assert_same_rows(store[facts[0]].read().select("order_key", "rate"), [("o", 2)])
