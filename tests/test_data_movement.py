@@ -198,6 +198,7 @@ def test_a_batch_of_deliveries_loads_only_the_tables_built_on_them(spark, tmp_pa
     run_staging(store, feeds, FEBRUARY)
     run_detail(store, facts)
     run_staging(store, feeds)
+    caplog.clear()
     with caplog.at_level("INFO", "tiffin.plans.detail"):
         run_detail(store, [schema.DM_DELIVERIES])
         run_detail(store, facts)
